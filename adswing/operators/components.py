@@ -1,0 +1,46 @@
+"""Connected components by alternating stars (Kiveris et al., "Connected Components in MapReduce
+and Beyond", 2014).
+
+Each pass roughly halves the longest chain and never adds edges. A node's least neighbour is found
+by aggregation and joined back, so no task has to hold all the neighbours of a hub.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from adswing.operators.frames import aggregate, look_up, project
+from adswing.session import materialize
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Map each ``node`` to the least node of its component, its ``root``. Roots have no row.
+
+    ``edges`` has two columns of one orderable type, without nulls.
+    """
+    ends = ", ".join(edges.columns)
+    downhill = project(edges, [], node=f"greatest({ends})", root=f"least({ends})")
+    edges = materialize(downhill.where("node != root").distinct())
+    while not _only_stars(edges):
+        edges = materialize(_small_star(_large_star(edges)))
+    return edges
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Hand each node's greater neighbours on to its least neighbour."""
+    onward = aggregate(edges, ["node"], onward="min(root)").withColumnRenamed("node", "root")
+    return project(look_up(edges, onward, ["root"], "left"), ["node"], root="coalesce(onward, root)")
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Tie each node and its lesser neighbours to the least of them."""
+    lowest = aggregate(edges, ["node"], lowest="min(root)")
+    tied = look_up(edges, lowest, ["node"]).selectExpr("IF(root = lowest, node, root)", "lowest")
+    return tied.toDF("node", "root").distinct()
+
+
+def _only_stars(edges: DataFrame) -> bool:
+    """Whether every node that points at a root has no other edge."""
+    ends = edges.selectExpr("stack(2, node, true, root, false) AS (id, points)")
+    degrees = aggregate(ends, ["id"], degree="count(*)", points="bool_or(points)")
+    return degrees.where("points AND degree > 1").isEmpty()

@@ -1,0 +1,49 @@
+"""Small DataFrame idioms that the other operators are written in."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
+
+
+def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
+    """Add or replace columns, each given as an expression over the existing ones."""
+    return frame.withColumns({name: F.expr(value) for name, value in columns.items()})
+
+
+def project(frame: DataFrame, kept: Sequence[str], /, **columns: str) -> DataFrame:
+    """The ``kept`` columns, followed by new ones given as expressions."""
+    return frame.selectExpr(*kept, *(f"{value} AS {name}" for name, value in columns.items()))
+
+
+def aggregate(frame: DataFrame, keys: Sequence[str], /, **columns: str) -> DataFrame:
+    """One row per value of ``keys``, with the given aggregate expressions."""
+    aggregates = [F.expr(f"{value} AS {name}") for name, value in columns.items()]
+    return frame.groupBy(*keys).agg(*aggregates)
+
+
+def as_doubles(frame: DataFrame) -> DataFrame:
+    """Turn exact sums into doubles, once nothing more has to be added to them."""
+    exact = [field.name for field in frame.schema if isinstance(field.dataType, DecimalType)]
+    return derive(frame, **{name: f"double({name})" for name in exact})
+
+
+def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on ``keys``, treating null as a key value like any other.
+
+    This is also the join for ``rows`` with a hot key. Adaptive execution splits a skewed join only
+    if both sides come straight out of a shuffle. A ``table`` that was just aggregated by ``keys``
+    skips that shuffle under plain equality, but not under null-safe equality.
+    """
+    twins = {key: f"_other_{key}" for key in keys}
+    same = " AND ".join(f"{key} <=> {twin}" for key, twin in twins.items())
+    return rows.join(table.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
+
+
+def unnest(frame: DataFrame, records: str, position: str = "position") -> DataFrame:
+    """One row per struct of an array: the struct in ``item`` and its place, counted from 1."""
+    items = frame.selectExpr("*", f"posexplode({records}) AS (_index, item)")
+    return derive(items, **{position: "_index + 1"}).drop("_index")

@@ -1,0 +1,120 @@
+"""Ranking that never puts a whole table, or a whole hot group, into one task.
+
+A plain window sorts each group on one executor. These operators give the same results for groups
+of any size, provided that the order leaves no ties.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from adswing.operators.frames import aggregate, derive, look_up
+from adswing.session import materialize
+
+
+def ordering(*, largest: Sequence[str] = (), then: Sequence[str] = ()) -> list[Column]:
+    """Descending by the ``largest`` expressions, then ascending by the others; nulls come last."""
+    descending = [F.expr(value).desc_nulls_last() for value in largest]
+    return descending + [F.expr(value).asc_nulls_last() for value in then]
+
+
+def pick(frame: DataFrame, within: Sequence[str], preference: str) -> DataFrame:
+    """The row of each group with the greatest ``preference``; rows where it is null can't win."""
+    others = ", ".join(column for column in frame.columns if column not in within)
+    candidates = frame.where(f"{preference} IS NOT NULL")
+    winners = aggregate(candidates, within, winner=f"max_by(struct({others}), {preference})")
+    return winners.select(*within, "winner.*")
+
+
+def top_rows(frame: DataFrame, order: Sequence[Column], limit: int) -> DataFrame:
+    """The first ``limit`` rows with their ``position``. Each task passes on only its own best."""
+    leaders = frame.orderBy(*order).limit(limit)
+    return leaders.withColumn("position", F.row_number().over(Window.orderBy(*order)))
+
+
+def top_within(
+    frame: DataFrame,
+    within: Sequence[str],
+    order: Sequence[Column],
+    limit: int,
+    spread_by: Sequence[str],
+    totals: Mapping[str, str],
+) -> DataFrame:
+    """The first ``limit`` rows of each group with their ``rank``, and sums over the whole group.
+
+    Each group is salted by ``spread_by`` into as many slices as there are shuffle partitions. Only
+    a slice's own leaders, which carry its sums, go on to meet those of the other slices. ``totals``
+    maps each new column to the column that it sums.
+    """
+    slices = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+    def leaders(rows: DataFrame, keys: Sequence[str], terms: Mapping[str, str]) -> DataFrame:
+        ordered = Window.partitionBy(*keys).orderBy(*order)
+        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        sums = {name: F.expr(f"sum({term})").over(whole) for name, term in terms.items()}
+        ranked = rows.withColumns({**sums, "rank": F.row_number().over(ordered)})
+        return ranked.where(f"rank <= {limit}")
+
+    salted = derive(frame, _slice=f"pmod(xxhash64({', '.join(spread_by)}), {slices})")
+    finalists = leaders(salted, [*within, "_slice"], totals)
+    once_per_slice = {name: f"IF(rank = 1, {name}, NULL)" for name in totals}
+    return leaders(finalists, within, once_per_slice).drop("_slice")
+
+
+def number_rows(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
+    """Every row with its ``position`` in the whole table.
+
+    The rows are sorted into ranges; only the size of each range is collected.
+    """
+    ranges = _sorted_ranges(frame, order)
+    sizes = sorted(aggregate(ranges, ["_block"], first="min(_row)", rows="count(*)").collect())
+    starts = accumulate((size.rows for size in sizes), initial=1)
+    shifts = {size["_block"]: start - size.first for size, start in zip(sizes, starts)}
+    table = ", ".join(f"{shifts.get(block, 0)}L" for block in range(max(shifts, default=0) + 1))
+    return derive(ranges, position=f"int(_row + array({table})[_block])").drop("_block", "_row")
+
+
+def number_within(
+    frame: DataFrame,
+    within: Sequence[str],
+    order: Sequence[Column],
+    name: str = "position",
+    totals: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Every row with its place in its group. A large group spans as many ranges as it needs."""
+    ranges = _sorted_ranges(frame, [*ordering(then=within), *order])
+    return number_blocks(ranges, within, name, totals)
+
+
+def number_blocks(
+    blocks: DataFrame, within: Sequence[str], name: str, totals: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Number the rows of groups that are already cut into ordered blocks.
+
+    ``_block`` orders a group's blocks, and ``_row`` counts up without gaps inside each of them.
+    The only window runs over one summary row per block. ``totals`` is as in :func:`top_within`.
+    """
+    totals = totals or {}
+    keys = [*within, "_block"]
+    sums = {column: f"sum({term})" for column, term in totals.items()}
+    summary = aggregate(blocks, keys, _first="min(_row)", _rows="count(*)", **sums)
+    group = f"PARTITION BY {', '.join(within)}"
+    summary = derive(
+        summary,
+        _shift=f"sum(_rows) OVER ({group} ORDER BY _block) - _rows - _first + 1",
+        **{column: f"sum({column}) OVER ({group})" for column in totals},
+    )
+    numbered = derive(look_up(blocks, summary, keys), **{name: "int(_row + _shift)"})
+    return numbered.drop("_block", "_row", "_first", "_rows", "_shift")
+
+
+def _sorted_ranges(frame: DataFrame, order: Sequence[Column]) -> DataFrame:
+    # Range bounds come from a sample, so the ranges are stored before anything relies on them.
+    ranges = frame.repartitionByRange(*order).sortWithinPartitions(*order)
+    return materialize(
+        derive(ranges, _block="spark_partition_id()", _row="monotonically_increasing_id()")
+    )
