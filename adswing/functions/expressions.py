@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Mapping, Sequence
 from datetime import date
 
@@ -14,7 +15,8 @@ def literal(value: str | date | None) -> str:
         return NO_TEXT
     if isinstance(value, date):
         return f"DATE '{value.isoformat()}'"
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    # The brace is escaped so that Spark doesn't take ``${name}`` for a variable.
+    return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
 
 
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:

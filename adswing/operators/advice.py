@@ -10,20 +10,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from adswing.functions import wording
-from adswing.functions.expressions import (
-    NO_TEXT,
-    first_label,
-    joined,
-    literal,
-    record,
-    relabel,
-    shortlist,
-)
+from adswing.functions.expressions import NO_TEXT, first_label, joined, literal, record, relabel, shortlist
 from adswing.functions.metrics import pct_change, ratio
 from adswing.functions.wording import render
 from adswing.operators.compare import SIDES
 from adswing.operators.feeds import SEGMENT
-from adswing.operators.frames import derive, project, unnest
+from adswing.operators.frames import aggregate, derive, look_up, project, unnest
 from adswing.rules import Rules
 
 # The cause that each kind of driver stands for. Equal scores go to the first listed.
@@ -89,6 +81,33 @@ def client_summary(gated: DataFrame, rules: Rules) -> DataFrame:
     )
 
 
+def country_summary(flags: DataFrame, summaries: DataFrame) -> DataFrame:
+    """One line per country with a flag: the client summary of its flagged segment with the most spend.
+
+    ``lead_share`` is that segment's part of the country's flagged spend, and so says how far the
+    line speaks for the country.
+    """
+    explained = look_up(flags.select(*SEGMENT, "mode", "curr_spend"), summaries, SEGMENT)
+    countries = aggregate(
+        explained,
+        ["region"],
+        flags="count(*)",
+        cpi_up="count_if(mode = 'up')",
+        cpi_down="count_if(mode = 'down')",
+        flagged_spend="double(sum(CAST(curr_spend AS DECIMAL(28, 2))))",
+        lead="min_by((os, app_id, curr_spend, cpi_cause, summary), (-curr_spend, os, app_id IS NULL, app_id))",
+    )
+    return project(
+        countries,
+        ["region", "flags", "cpi_up", "cpi_down", "flagged_spend"],
+        lead_os="lead.os",
+        lead_app_id="lead.app_id",
+        lead_share=f"{ratio('lead.curr_spend', 'flagged_spend')} * 100",
+        cpi_cause="lead.cpi_cause",
+        summary="lead.summary",
+    )
+
+
 def _action_rules(rules: Rules) -> list[_Action]:
     """The actions in order of priority."""
     up, down = f">= {rules.move_pct}", f"<= {-rules.move_pct}"

@@ -14,7 +14,7 @@ from adswing.functions.expressions import first_label, literal
 from adswing.functions.metrics import ratio
 from adswing.operators.compare import SIDES, relative_change
 from adswing.operators.feeds import stack_feeds
-from adswing.operators.frames import aggregate, as_doubles, derive, look_up, project
+from adswing.operators.frames import aggregate, derive, look_up, project
 from adswing.operators.ranking import number_rows, number_within, ordering
 from adswing.rules import CohortTokens
 
@@ -70,6 +70,22 @@ def country_cpi(region_feed: DataFrame, campaign_feed: DataFrame, delivery: Data
     return _with_cpi(look_up(bi, delivered, _COUNTRY_WEEK, "left"))
 
 
+def cohort_overview(cohort: DataFrame) -> DataFrame:
+    """The figures of each group, and of ``all`` the cohort, over all countries.
+
+    Delivery spend knows no country, so a campaign's counts once however many countries it ran in.
+    """
+    sums = {"bi_spend": "sum(bi_spend)", "dnu": "sum(dnu)"}
+    campaigns = aggregate(cohort, ["cohort_group", *_CAMPAIGN_WEEK], **sums, delivery_spend="max(delivery_spend)")
+    weeks = aggregate(
+        derive(campaigns, cohort_group="explode(array(cohort_group, 'all'))"),
+        ["cohort_group", "period_tag"],
+        **sums,
+        delivery_spend="sum(delivery_spend)",
+    )
+    return _side_by_side(_with_cpi(weeks), ["cohort_group"]).drop("running")
+
+
 def cohort_by_country(cohort: DataFrame, countries: DataFrame) -> DataFrame:
     """The whole cohort's figures in each country, largest spend first."""
     sums = {column: f"sum({column})" for column in ("bi_spend", "delivery_spend", "dnu")}
@@ -103,15 +119,18 @@ def _with_cpi(sums: DataFrame) -> DataFrame:
     return derive(sums, spend=spend, cpi=cpi, cpi_source=source)
 
 
-def _against_country(weeks: DataFrame, keys: list[str], countries: DataFrame) -> DataFrame:
-    """Both weeks side by side, with their changes and the country's current figures."""
+def _side_by_side(weeks: DataFrame, keys: list[str]) -> DataFrame:
+    """Both weeks in one row with their changes; ``running`` says whether the current one exists."""
     figures = {
-        f"{side}_{measure}": f"max(IF(period_tag = '{tag}', {measure}, NULL))"
+        f"{side}_{measure}": f"max(IF(period_tag = '{tag}', double({measure}), NULL))"
         for measure in ("spend", "dnu", "cpi")
         for side, tag in SIDES.items()
     }
     wide = aggregate(weeks, keys, **figures, running="bool_or(period_tag = 'current')")
-    yardstick = project(
-        countries.where("period_tag = 'current'"), ["region"], country_dnu="dnu", country_cpi="cpi"
-    )
-    return relative_change(as_doubles(look_up(wide, yardstick, ["region"], "left")), ["dnu", "cpi"])
+    return relative_change(wide, ["dnu", "cpi"])
+
+
+def _against_country(weeks: DataFrame, keys: list[str], countries: DataFrame) -> DataFrame:
+    current = countries.where("period_tag = 'current'")
+    yardstick = project(current, ["region"], country_dnu="double(dnu)", country_cpi="cpi")
+    return look_up(_side_by_side(weeks, keys), yardstick, ["region"], "left")

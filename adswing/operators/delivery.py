@@ -2,118 +2,141 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from adswing.functions.dates import week_start
 from adswing.functions.expressions import NO_TEXT, literal
 from adswing.functions.metrics import total
-from adswing.operators.compare import pivot_periods, tag_period
+from adswing.operators.compare import both, pivot_periods, tag_period
 from adswing.operators.frames import aggregate, as_doubles, derive
 from adswing.periods import Periods
 from adswing.sources.tables import Tables
 
 MEMBER = ("dim_name", "dim_sub", "dim_extra")
-DELIVERY_MEASURES = ("spend", "installs", "impressions", "clicks")
+CAMPAIGN_MEMBER = ("campaign_name", "detail_type", *MEMBER)
 BUNDLE_WEEK = ("week_start", "campaign_name", "bundle")
+DELIVERY_MEASURES = ("spend", "installs", "impressions", "clicks")
+PERIOD_SUMS = tuple(both(*DELIVERY_MEASURES))
+
 UNKNOWN = literal("(unknown)")
 NO_EVENT = literal("n/a")
 
+# What a fact can be grouped by, with the stand-ins for missing values.
+LABELS = {
+    "event": f"coalesce(campaign.payout_event, campaign.kpi_actions, {NO_EVENT})",
+    "exchange": "exchange",
+    "creative_name": f"coalesce(creative.group_title, creative.title, creative.id, {UNKNOWN})",
+    "creative_format": f"coalesce(creative.format, {UNKNOWN})",
+    "placement": f"coalesce(creative.inventory_format, {UNKNOWN})",
+    "bundle": f"coalesce(publisher.app_market_bundle, {UNKNOWN})",
+}
+
 
-@dataclass(frozen=True)
-class Dimension:
-    """The fact table of one kind of drill-down, and the expressions that identify a member."""
+class Dimension(NamedTuple):
+    """The fact table of one kind of drill-down, and the labels or constants that make a member."""
 
     table: str
-    name: str
-    sub: str
-    extra: str = NO_TEXT
+    member: tuple[str, str, str]
 
 
 DIMENSIONS = {
-    "campaign": Dimension(
-        "delivery_core",
-        name="campaign.title",
-        sub=f"coalesce(campaign.payout_event, campaign.kpi_actions, {NO_EVENT})",
-    ),
-    "media": Dimension("delivery_core", name="exchange", sub="'exchange'"),
-    "creative": Dimension(
-        "delivery_creative",
-        name=f"coalesce(creative.group_title, creative.title, creative.id, {UNKNOWN})",
-        sub=f"coalesce(creative.format, {UNKNOWN})",
-        extra=f"coalesce(creative.inventory_format, {UNKNOWN})",
-    ),
-    "bundle": Dimension(
-        "delivery_publisher",
-        name=f"coalesce(publisher.app_market_bundle, {UNKNOWN})",
-        sub="'bundle'",
-    ),
+    "campaign": Dimension("delivery_core", ("campaign_name", "event", NO_TEXT)),
+    "media": Dimension("delivery_core", ("exchange", "'exchange'", NO_TEXT)),
+    "creative": Dimension("delivery_creative", ("creative_name", "creative_format", "placement")),
+    "bundle": Dimension("delivery_publisher", ("bundle", "'bundle'", NO_TEXT)),
 }
 KINDS = tuple(DIMENSIONS)
 
 
-def conform_facts(facts: DataFrame) -> DataFrame:
-    """A delivery table with ``campaign_name`` and ``spend`` named as in the BI feeds."""
-    return facts.selectExpr("*", "campaign.title AS campaign_name", "gross_spend_usd AS spend")
+def conform_facts(facts: DataFrame, *labels: str) -> DataFrame:
+    """A delivery table with ``campaign_name`` and ``spend`` as in the BI feeds, and some labels."""
+    named = {label: LABELS[label] for label in labels}
+    return derive(facts, campaign_name="campaign.title", spend="gross_spend_usd", **named)
 
 
-def titled_facts(facts: DataFrame) -> DataFrame:
+def titled_facts(facts: DataFrame, *labels: str) -> DataFrame:
     """The conformed facts that name their campaign, which is their only link to a segment."""
-    return conform_facts(facts).where("campaign_name IS NOT NULL")
+    return conform_facts(facts, *labels).where("campaign_name IS NOT NULL")
 
 
-def scan_delivery_facts(facts: DataFrame, periods: Periods) -> DataFrame:
+def scan_delivery_facts(facts: DataFrame, periods: Periods, *labels: str) -> DataFrame:
     """The titled facts of both periods, tagged."""
-    return tag_period(titled_facts(facts), "date_utc", periods)
+    return tag_period(titled_facts(facts, *labels), "date_utc", periods)
 
 
-def project_dimension(facts: DataFrame, kinds: Sequence[str]) -> DataFrame:
-    """Each scanned fact once per kind, as the member that it belongs to."""
-    members = [
-        (literal(kind), DIMENSIONS[kind].name, DIMENSIONS[kind].sub, DIMENSIONS[kind].extra)
-        for kind in kinds
-    ]
+def project_dimension(rows: DataFrame, kinds: Sequence[str], figures: Sequence[str]) -> DataFrame:
+    """Each labelled row's ``figures`` once per kind, under the member that they belong to."""
+    members = [(literal(kind), *DIMENSIONS[kind].member) for kind in kinds]
     names = ("detail_type", *MEMBER)
     if len(members) == 1:
         member = [f"{value} AS {name}" for value, name in zip(members[0], names)]
     else:
         values = ", ".join(value for member in members for value in member)
         member = [f"stack({len(members)}, {values}) AS ({', '.join(names)})"]
-    return facts.selectExpr("campaign_name", *member, "date_utc", "period_tag", *DELIVERY_MEASURES)
+    return rows.selectExpr("campaign_name", *member, *figures)
 
 
 def member_facts(tables: Tables, periods: Periods, kinds: Sequence[str] = KINDS) -> DataFrame:
-    """The facts of the given kinds in one long frame. Kinds that share a table share its scan."""
-    if not kinds or not set(kinds) <= set(KINDS):
-        raise ValueError(f"kinds must be some of {KINDS}, not {tuple(kinds)}")
-    by_table: dict[str, list[str]] = {}
-    for kind in dict.fromkeys(kinds):
-        by_table.setdefault(DIMENSIONS[kind].table, []).append(kind)
-    parts = [
-        project_dimension(scan_delivery_facts(tables[table], periods), its_kinds)
-        for table, its_kinds in by_table.items()
-    ]
+    """The single facts of the given kinds in one long frame."""
+    figures = ("date_utc", "period_tag", *DELIVERY_MEASURES)
+    parts = (
+        project_dimension(scan_delivery_facts(tables[table], periods, *_labels(served)), served, figures)
+        for table, served in _by_table(kinds).items()
+    )
     return reduce(DataFrame.unionByName, parts)
 
 
-def campaign_member_totals(facts: DataFrame) -> DataFrame:
-    """Both periods' exact sums per campaign and member.
+def member_subtotals(
+    tables: Tables,
+    periods: Periods,
+    kinds: Sequence[str] = KINDS,
+    prune: Callable[[DataFrame], DataFrame] = lambda facts: facts,
+) -> DataFrame:
+    """Both periods' exact sums by campaign and member, in one pass over each fact table.
 
     This runs before any join, so a hot campaign's days collapse inside the scanning tasks and its
-    members spread over the whole cluster.
+    members spread over the cluster. Kinds that share a table are summed together at their common
+    grain, so a member may have several rows. ``prune`` may drop facts during the scan.
     """
-    return pivot_periods(facts, ["campaign_name", "detail_type", *MEMBER], DELIVERY_MEASURES)
+    parts = []
+    for table, served in _by_table(kinds).items():
+        labels = _labels(served)
+        facts = prune(scan_delivery_facts(tables[table], periods, *labels))
+        sums = pivot_periods(facts, ["campaign_name", *labels], DELIVERY_MEASURES)
+        parts.append(project_dimension(sums, served, PERIOD_SUMS))
+    return reduce(DataFrame.unionByName, parts)
+
+
+def add_up(subtotals: DataFrame, keys: Sequence[str], columns: Sequence[str] = PERIOD_SUMS) -> DataFrame:
+    """Exact sums of sums, one row per key."""
+    return aggregate(subtotals, keys, **{column: f"sum({column})" for column in columns})
+
+
+def campaign_member_totals(subtotals: DataFrame) -> DataFrame:
+    """Exactly one row per campaign and member."""
+    return add_up(subtotals, CAMPAIGN_MEMBER)
 
 
 def weekly_bundle_totals(delivery_publisher: DataFrame) -> DataFrame:
     """Sums per Sunday-to-Saturday week, campaign and publisher app. Works on streams too."""
-    facts = derive(
-        titled_facts(delivery_publisher).where("date_utc IS NOT NULL"),
-        week_start=week_start("date_utc"),
-        bundle=DIMENSIONS["bundle"].name,
-    )
+    dated = titled_facts(delivery_publisher, "bundle").where("date_utc IS NOT NULL")
+    facts = derive(dated, week_start=week_start("date_utc"))
     sums = {measure: total(measure) for measure in DELIVERY_MEASURES}
     return as_doubles(aggregate(facts, BUNDLE_WEEK, fact_rows="count(*)", **sums))
+
+
+def _by_table(kinds: Sequence[str]) -> dict[str, list[str]]:
+    if not kinds or not set(kinds) <= set(KINDS):
+        raise ValueError(f"kinds must be some of {KINDS}, not {tuple(kinds)}")
+    served: dict[str, list[str]] = {}
+    for kind in dict.fromkeys(kinds):
+        served.setdefault(DIMENSIONS[kind].table, []).append(kind)
+    return served
+
+
+def _labels(kinds: Sequence[str]) -> list[str]:
+    return [part for kind in kinds for part in DIMENSIONS[kind].member if part in LABELS]

@@ -8,16 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from adswing.functions import formats, wording
-from adswing.functions.expressions import (
-    NO_TEXT,
-    by_label,
-    first_label,
-    joined,
-    literal,
-    record,
-    relabel,
-    shortlist,
-)
+from adswing.functions.expressions import NO_TEXT, by_label, first_label, joined, literal, record, relabel, shortlist
 from adswing.functions.wording import render
 from adswing.operators.delivery import KINDS
 from adswing.operators.drivers import DRIVER_KINDS, EXIT_KINDS

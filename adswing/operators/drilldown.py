@@ -2,107 +2,41 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from adswing.functions.metrics import ratio, total
+from adswing.functions.metrics import ratio
 from adswing.operators.compare import (
     RATES,
     SIDES,
     both,
     delivery_rates,
-    period_totals,
     publish_precision,
     relative_change,
     share_shift,
     spend_share,
     with_changes,
 )
-from adswing.operators.delivery import DELIVERY_MEASURES, MEMBER, NO_EVENT
-from adswing.operators.feeds import SEGMENT, campaign_links
-from adswing.operators.frames import aggregate, as_doubles, derive, look_up
-from adswing.operators.ranking import number_within, ordering, top_within
-from adswing.rules import Rules
+from adswing.operators.delivery import NO_EVENT, PERIOD_SUMS
+from adswing.operators.feeds import SEGMENT
+from adswing.operators.frames import aggregate, as_doubles, derive
+from adswing.operators.members import SEGMENT_MEMBER
 
-BREAKDOWN = (*SEGMENT, "detail_type")
 SHARES = (*both("share"), "share_chg_pp")
-MEMBER_FIGURES = ("rank", *both(*DELIVERY_MEASURES), *SHARES, *with_changes(*RATES))
-DETAIL_COLUMNS = (*BREAKDOWN, *MEMBER, *MEMBER_FIGURES)
-
-SPEND_TOTALS = {f"{side}_total": f"{side}_spend" for side in SIDES}
-
-# Campaign names are broadcast up to this size, counting a hash table entry for each.
-MAX_BROADCAST_BYTES = 64 * 2**20
-HASH_ENTRY_BYTES = 64
-
-
-def campaign_bridge(segments: DataFrame, campaign_feed: DataFrame) -> DataFrame:
-    """One link per given segment and campaign that spent in it, however many days it did."""
-    links = campaign_links(campaign_feed).select(*SEGMENT, "campaign_name").distinct()
-    return look_up(links, segments.select(*SEGMENT), SEGMENT, "left_semi")
-
-
-def linked_facts(
-    facts: DataFrame, bridge: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES
-) -> DataFrame:
-    """Drop the facts of unlinked campaigns during the scan, if the bridge is measured to be small.
-
-    With a larger bridge all facts pass; joining their totals to it drops the same campaigns later.
-    """
-    names = bridge.select("campaign_name")
-    size = total(f"octet_length(campaign_name) + {HASH_ENTRY_BYTES}")
-    if aggregate(names, [], size=size).first().size > max_bytes:
-        return facts
-    return facts.join(F.broadcast(names), "campaign_name", "left_semi")
-
-
-def attach_segments(campaign_totals: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Credit each campaign in full to every segment it is linked to.
-
-    Delivery facts carry no segment, so the results must not be added up across segments.
-    """
-    return look_up(campaign_totals, bridge, ["campaign_name"])
-
-
-def member_period_totals(facts: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Exact sums per segment, member and period that has facts, in long form."""
-    campaigns = period_totals(facts, ["campaign_name", "detail_type", *MEMBER], DELIVERY_MEASURES)
-    return period_totals(attach_segments(campaigns, bridge), [*BREAKDOWN, *MEMBER], DELIVERY_MEASURES)
-
-
-def member_pivot(credited: DataFrame) -> DataFrame:
-    """Both periods' exact sums per segment and member, over all the segment's campaigns."""
-    sums = {column: f"sum({column})" for column in both(*DELIVERY_MEASURES)}
-    return aggregate(credited, [*BREAKDOWN, *MEMBER], **sums)
-
-
-def material_members(members: DataFrame, rules: Rules) -> DataFrame:
-    """The members that reached the spend floor in either period. Shares are of these only."""
-    return members.where(f"greatest(prev_spend, curr_spend) >= {rules.min_member_spend}")
-
-
-def member_rank(members: DataFrame) -> DataFrame:
-    """All members with their ``rank`` and their breakdown's total spend."""
-    return number_within(members, BREAKDOWN, _by_size(), "rank", SPEND_TOTALS)
-
-
-def top_members(members: DataFrame, rules: Rules) -> DataFrame:
-    """The leading members with their ``rank`` and the total spend of all members."""
-    return top_within(members, BREAKDOWN, _by_size(), rules.members_kept, MEMBER, SPEND_TOTALS)
+MEMBER_FIGURES = ("rank", *PERIOD_SUMS, *SHARES, *with_changes(*RATES))
 
 
 def member_comparison(ranked: DataFrame) -> DataFrame:
     """Ranked members with their unrounded rates, spend shares and changes."""
     compared = relative_change(delivery_rates(as_doubles(ranked)), RATES)
-    return share_shift(spend_share(compared)).select(*DETAIL_COLUMNS)
+    return share_shift(spend_share(compared)).select(*SEGMENT_MEMBER, *MEMBER_FIGURES)
 
 
-def all_details(members: DataFrame, rules: Rules) -> DataFrame:
+def all_details(leaders: DataFrame) -> DataFrame:
     """The published drill-down: the leading members of each kind, rounded.
 
     From here on a segment has a fixed maximum of rows, so working per segment is safe.
     """
-    return publish_precision(member_comparison(top_members(members, rules)))
+    return publish_precision(member_comparison(leaders))
 
 
 def event_rollup(details: DataFrame) -> DataFrame:
@@ -148,8 +82,3 @@ def segment_details(flags: DataFrame, details: DataFrame) -> DataFrame:
 def _segment_context(flags: DataFrame) -> DataFrame:
     renamed = ["prev_cpi AS seg_prev_cpi", "cpi_chg_pct AS seg_cpi_chg_pct"]
     return flags.selectExpr(*SEGMENT, "mode", "trigger_metric", *renamed)
-
-
-def _by_size() -> list[Column]:
-    # The larger of the two spends keeps a member that stopped in view.
-    return ordering(largest=["double(greatest(prev_spend, curr_spend))"], then=MEMBER)

@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from adswing.functions.dates import between
 from adswing.functions.expressions import literal
 from adswing.functions.metrics import per_thousand, ratio, total
+from adswing.operators.bridge import attach_segments
 from adswing.operators.compare import SIDES
-from adswing.operators.delivery import DIMENSIONS, titled_facts
-from adswing.operators.drilldown import attach_segments
+from adswing.operators.delivery import titled_facts
 from adswing.operators.feeds import SEGMENT
 from adswing.operators.frames import aggregate, derive, look_up, project
 from adswing.periods import Periods
@@ -93,10 +93,10 @@ def expected_bundle_installs(delivery_publisher: DataFrame, periods: Periods) ->
     """
     past = f"date_utc < {literal(periods.curr_start)} AND impressions > 0 AND installs >= 0"
     current = between("date_utc", periods.curr_start, periods.curr_end)
-    facts = titled_facts(delivery_publisher).where(f"date_utc <= {literal(periods.curr_end)}")
+    facts = titled_facts(delivery_publisher, "bundle").where(f"date_utc <= {literal(periods.curr_end)}")
     pairs = materialize(
         aggregate(
-            derive(facts, bundle=DIMENSIONS["bundle"].name),
+            facts,
             ["campaign_name", "bundle"],
             shown=total("impressions", past),
             won=total("installs", past),

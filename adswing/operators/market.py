@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from adswing.operators.bridge import attach_segments
 from adswing.operators.compare import both, delivery_rates, pivot_periods, relative_change, tag_period
-from adswing.operators.delivery import scan_delivery_facts
-from adswing.operators.drilldown import attach_segments
+from adswing.operators.delivery import add_up, scan_delivery_facts
 from adswing.operators.feeds import SEGMENT
 from adswing.operators.frames import aggregate, derive, look_up, project
 from adswing.periods import Periods
@@ -33,8 +33,7 @@ def client_prices(delivery_core: DataFrame, bridge: DataFrame, periods: Periods)
     """The change in CPM over all delivery of each segment's campaigns, without floor or cut."""
     measures = ["spend", "impressions"]
     campaigns = pivot_periods(scan_delivery_facts(delivery_core, periods), ["campaign_name"], measures)
-    sums = {column: f"sum({column})" for column in both(*measures)}
-    segments = aggregate(attach_segments(campaigns, bridge), SEGMENT, **sums)
+    segments = add_up(attach_segments(campaigns, bridge), SEGMENT, both(*measures))
     changes = relative_change(delivery_rates(segments, ["cpm"]), ["cpm"])
     return project(changes, SEGMENT, client_cpm_chg_pct="cpm_chg_pct")
 

@@ -53,7 +53,9 @@ def top_within(
     slices = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def leaders(rows: DataFrame, keys: Sequence[str], terms: Mapping[str, str]) -> DataFrame:
-        ordered = Window.partitionBy(*keys).orderBy(*order)
+        # Leading with a hash of the keys lets the sort tell groups apart without comparing texts.
+        rows = derive(rows, _hash=f"xxhash64({', '.join(keys)})")
+        ordered = Window.partitionBy("_hash", *keys).orderBy(*order)
         whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
         sums = {name: F.expr(f"sum({term})").over(whole) for name, term in terms.items()}
         ranked = rows.withColumns({**sums, "rank": F.row_number().over(ordered)})
@@ -62,7 +64,7 @@ def top_within(
     salted = derive(frame, _slice=f"pmod(xxhash64({', '.join(spread_by)}), {slices})")
     finalists = leaders(salted, [*within, "_slice"], totals)
     once_per_slice = {name: f"IF(rank = 1, {name}, NULL)" for name in totals}
-    return leaders(finalists, within, once_per_slice).drop("_slice")
+    return leaders(finalists, within, once_per_slice).drop("_slice", "_hash")
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column]) -> DataFrame:

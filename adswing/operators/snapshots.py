@@ -4,14 +4,14 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adswing.functions.expressions import first_label, literal
 from adswing.functions.metrics import is_finite, ratio, total
 from adswing.operators.cohort import in_cohort
-from adswing.operators.frames import aggregate, derive
-from adswing.operators.ranking import ordering, top_rows
+from adswing.operators.frames import aggregate, as_doubles, derive
+from adswing.operators.ranking import number_rows, ordering, top_rows
 from adswing.rules import CohortTokens, Rules
 
 # Says whether a theme was seen in the asset itself or is only inferred from its group's name.
@@ -44,16 +44,8 @@ def top_creatives(snapshot: DataFrame, tokens: CohortTokens, rules: Rules) -> Da
 
     CPI is given only where every row of a creative has BI new users; a part would overstate it.
     """
-    creatives = aggregate(
-        in_cohort(snapshot.where("creative_id IS NOT NULL"), tokens),
-        ["creative_id", "snapshot_date", "partial_day"],
-        spend=total("spend"),
-        dnu=f"IF(bool_and({is_finite('bi_dnu')}), sum(bi_dnu), NULL)",
-        **{column: f"min({column})" for column in (*_LABELS, *_SPECS)},
-    )
-    order = ordering(largest=["spend"], then=["creative_id"])
     described = derive(
-        top_rows(creatives, order, rules.top_creatives),
+        top_rows(_cohort_creatives(snapshot, tokens), _by_spend(), rules.top_creatives),
         spend="double(spend)",
         cpi=f"IF(dnu > 0, {ratio('spend', 'dnu')}, NULL)",
         theme="coalesce(reviewed_theme, nullif(creative_group, ''))",
@@ -63,3 +55,30 @@ def top_creatives(snapshot: DataFrame, tokens: CohortTokens, rules: Rules) -> Da
         *("creative_id", "position", "creative_group", "spend", "cpi", "screenshot_url"),
         *("theme", "theme_source", *_SPECS, "snapshot_date", "partial_day"),
     )
+
+
+def creative_review_queue(snapshots: DataFrame, as_of: date, tokens: CohortTokens) -> DataFrame:
+    """The cohort creatives in the newest snapshot that have never been reviewed, by spend.
+
+    A theme counts as seen only once someone has looked at the asset; this is the order to do that in.
+    """
+    reviews = snapshots.where(f"snapshot_date <= {literal(as_of)} AND reviewed_theme IS NOT NULL")
+    running = _cohort_creatives(latest_creative_snapshot(snapshots, as_of), tokens)
+    waiting = running.join(reviews.select("creative_id").distinct(), "creative_id", "left_anti")
+    return as_doubles(number_rows(waiting, _by_spend())).select(
+        "creative_id", "position", "creative_group", "spend", "screenshot_url", "snapshot_date"
+    )
+
+
+def _cohort_creatives(snapshot: DataFrame, tokens: CohortTokens) -> DataFrame:
+    return aggregate(
+        in_cohort(snapshot.where("creative_id IS NOT NULL"), tokens),
+        ["creative_id", "snapshot_date", "partial_day"],
+        spend=total("spend"),
+        dnu=f"IF(bool_and({is_finite('bi_dnu')}), sum(bi_dnu), NULL)",
+        **{column: f"min({column})" for column in (*_LABELS, *_SPECS)},
+    )
+
+
+def _by_spend() -> list[Column]:
+    return ordering(largest=["spend"], then=["creative_id"])

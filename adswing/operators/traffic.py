@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from adswing.functions.dates import between
 from adswing.functions.expressions import first_label
 from adswing.functions.metrics import per_thousand, ratio, total
+from adswing.operators.bridge import attach_segments
 from adswing.operators.compare import (
     both,
     delivery_rates,
@@ -18,21 +19,22 @@ from adswing.operators.compare import (
     spend_share,
     with_changes,
 )
-from adswing.operators.delivery import DIMENSIONS, UNKNOWN, titled_facts
-from adswing.operators.drilldown import BREAKDOWN, SHARES, SPEND_TOTALS, attach_segments
+from adswing.operators.delivery import UNKNOWN, add_up, scan_delivery_facts, titled_facts
+from adswing.operators.drilldown import SHARES
 from adswing.operators.feeds import SEGMENT
 from adswing.operators.frames import aggregate, as_doubles, derive, look_up, project
+from adswing.operators.members import BREAKDOWN, SPEND_TOTALS, Members
 from adswing.operators.ranking import number_within, ordering
+from adswing.periods import Periods
 from adswing.rules import Rules
 
 
-def creative_format_trend(creative_facts: DataFrame, bridge: DataFrame) -> DataFrame:
+def creative_format_trend(delivery_creative: DataFrame, bridge: DataFrame, periods: Periods) -> DataFrame:
     """Cost, efficiency and spend share per segment and creative format, without floor or cut."""
     measures, rates = ["spend", "installs", "impressions"], ["cpi", "ipm"]
-    by_format = creative_facts.withColumnRenamed("dim_sub", "creative_format")
-    campaigns = pivot_periods(by_format, ["campaign_name", "creative_format"], measures)
-    sums = {column: f"sum({column})" for column in both(*measures)}
-    formats = aggregate(attach_segments(campaigns, bridge), [*SEGMENT, "creative_format"], **sums)
+    facts = scan_delivery_facts(delivery_creative, periods, "creative_format")
+    campaigns = pivot_periods(facts, ["campaign_name", "creative_format"], measures)
+    formats = add_up(attach_segments(campaigns, bridge), [*SEGMENT, "creative_format"], both(*measures))
 
     in_segment = f"OVER (PARTITION BY {', '.join(SEGMENT)})"
     totals = {name: f"sum({spend}) {in_segment}" for name, spend in SPEND_TOTALS.items()}
@@ -53,10 +55,7 @@ def creative_fatigue(delivery_creative: DataFrame, last_day: date, rules: Rules)
         name: between("date_utc", first_day + timedelta(7 * n), first_day + timedelta(7 * n + 6))
         for n, name in enumerate(("first", "middle", "last"))
     }
-    facts = derive(
-        titled_facts(delivery_creative).where(between("date_utc", first_day, last_day)),
-        creative_name=DIMENSIONS["creative"].name,
-    )
+    facts = titled_facts(delivery_creative, "creative_name").where(between("date_utc", first_day, last_day))
 
     def install_rate(week: str) -> str:
         shown = total("impressions", week)
@@ -101,22 +100,26 @@ def bundle_blocklist(members: DataFrame, flags: DataFrame, rules: Rules) -> Data
     return listed.select(*SEGMENT, "bundle", "position", *figures)
 
 
-def constant_mix_cpi(members: DataFrame) -> DataFrame:
+def constant_mix_cpi(members: Members) -> DataFrame:
     """What the previous period's installs would cost at each member's current CPI.
 
     The step from ``prev_cpi`` to that figure is the members' own cost; the rest of the way to
     ``curr_cpi`` is mix.
     """
     continuing = "prev_installs > 0 AND curr_installs > 0"
-    rated = derive(delivery_rates(members, ["cpi"]), repriced=f"{continuing} AND curr_cpi != prev_cpi")
+    prev_cpi, curr_cpi = ratio("prev_spend", "prev_installs"), ratio("curr_spend", "curr_installs")
+    repriced = f"{continuing} AND {curr_cpi} != {prev_cpi}"
     # Spend whose price stands is added exactly, so that no change in cost shows as exactly none.
-    spend = f"double({total('prev_spend', 'NOT repriced')}) + {total('prev_installs * curr_cpi', 'repriced')}"
-    return aggregate(
-        rated,
-        BREAKDOWN,
-        members="count(*)",
-        continuing=f"count_if({continuing})",
-        prev_cpi=ratio("sum(prev_spend)", "sum(prev_installs)"),
-        constant_mix_cpi=ratio(spend, "sum(prev_installs)"),
-        curr_cpi=ratio("sum(curr_spend)", "sum(curr_installs)"),
+    terms = {
+        "continuing": f"bigint({continuing})",
+        "kept_spend": f"IF({repriced}, 0, prev_spend)",
+        "repriced_spend": f"IF({repriced}, prev_installs * {curr_cpi}, 0)",
+        **{column: column for column in both("spend", "installs")},
+    }
+    return project(
+        members.sums(terms),
+        [*BREAKDOWN, "members", "continuing"],
+        prev_cpi=prev_cpi,
+        constant_mix_cpi=ratio("double(kept_spend) + repriced_spend", "prev_installs"),
+        curr_cpi=curr_cpi,
     )

@@ -9,6 +9,8 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame
 
 from adswing.operators import delivery, diagnosis, drilldown, drivers, edits, feeds, market, segments
+from adswing.operators.bridge import MeasuredBridge, campaign_bridge, measure_bridge
+from adswing.operators.members import Members, segment_members
 from adswing.periods import Periods
 from adswing.rules import Rules
 from adswing.session import materialize
@@ -91,28 +93,27 @@ class Attribution:
     def bridge(self) -> DataFrame:
         """The campaigns of the segments to drill into."""
         drilled = self.top_segments if self.top_only else self.triggered
-        return drilldown.campaign_bridge(drilled, self.campaign_feed)
+        return campaign_bridge(drilled, self.campaign_feed)
 
-    @_step
-    def facts(self) -> DataFrame:
-        """The delivery facts by member. A stored bridge can be measured, and so can prune them."""
-        facts = delivery.member_facts(self.tables, self.periods, self.kinds)
-        return drilldown.linked_facts(facts, self.bridge) if "bridge" in self.store else facts
+    @cached_property
+    def measured_bridge(self) -> MeasuredBridge:
+        """The bridge, always stored, because its shape decides how the facts are joined."""
+        return measure_bridge(self.bridge)
 
     @_step
-    def credited(self) -> DataFrame:
-        """Each campaign's member totals, once per segment that it ran in."""
-        return drilldown.attach_segments(delivery.campaign_member_totals(self.facts), self.bridge)
+    def subtotals(self) -> DataFrame:
+        """The delivery facts summed by campaign and member."""
+        return delivery.member_subtotals(self.tables, self.periods, self.kinds, self.measured_bridge.prune)
 
-    @_step
-    def members(self) -> DataFrame:
+    @cached_property
+    def members(self) -> Members:
         """Every segment's members that pass the spend floor."""
-        return drilldown.material_members(drilldown.member_pivot(self.credited), self.rules)
+        return segment_members(self.subtotals, self.measured_bridge, self.rules)
 
     @_step
     def details(self) -> DataFrame:
         """The published drill-down."""
-        return drilldown.all_details(self.members, self.rules)
+        return drilldown.all_details(self.members.leaders())
 
     @_step
     def scores(self) -> DataFrame:
@@ -133,15 +134,20 @@ class Attribution:
     @_step
     def assessment(self) -> DataFrame:
         """The findings compared with the market, with the verdict on competition."""
-        return market.competition_gate(self.against_market(self.findings), self.details, self.rules)
+        return self.competition_gate(self.findings)
 
     @_step
     def edits(self) -> DataFrame:
         """The edits made during the periods."""
         return edits.member_edits(self.tables["edit_history"], self.periods)
 
-    def against_market(self, flags: DataFrame) -> DataFrame:
-        """Add the market comparison to a frame with one row per flag."""
-        prices = market.client_prices(self.tables["delivery_core"], self.bridge, self.periods)
+    def market_comparison(self, flags: DataFrame, bridge: DataFrame) -> DataFrame:
+        """Add the comparison with the market to a frame with one row per flag."""
+        prices = market.client_prices(self.tables["delivery_core"], bridge, self.periods)
         trend = market.market_trend(self.tables["market_daily"], self.periods)
         return market.market_comparison(flags, prices, trend)
+
+    def competition_gate(self, flags: DataFrame) -> DataFrame:
+        """Add that comparison and the verdict on competition."""
+        compared = self.market_comparison(flags, self.measured_bridge.links)
+        return market.competition_gate(compared, self.details, self.rules)

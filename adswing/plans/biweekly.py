@@ -36,7 +36,7 @@ def run_biweekly_report(
     before anything is written.
     """
     tables = read_checked(spark, source, REPORT_INPUTS)
-    shared = {"triggered", "bridge", "details", "conclusions"}
+    shared = {"triggered", "details", "conclusions"}
     run = Attribution(tables, periods, rules, top_only=True, store=shared)
     run.require_coverage()
 

@@ -13,14 +13,13 @@ from adswing.sources.tables import TableFolder
 def market_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each flagged segment's cost changes against the non-gaming market of its country and OS."""
     run = settings.attribution(spark, data_dir)
-    return run.against_market(run.flags).select(*SEGMENT, *market.COMPARISON_COLUMNS)
+    return run.market_comparison(run.flags, run.bridge).select(*SEGMENT, *market.COMPARISON_COLUMNS)
 
 
 def competition_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether media prices support the claim that competition intensified, per flagged segment."""
-    run = settings.attribution(spark, data_dir, kinds=["media"])
-    gated = market.competition_gate(run.against_market(run.flags), run.details, settings.rules)
-    return gated.select(*SEGMENT, *market.GATE_COLUMNS)
+    run = settings.attribution(spark, data_dir, kinds=["media"], store={"triggered"})
+    return run.competition_gate(run.flags).select(*SEGMENT, *market.GATE_COLUMNS)
 
 
 def primary_cause(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -62,3 +61,9 @@ def recommended_actions(spark: SparkSession, data_dir: str, settings: Settings =
 def client_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One line per flagged segment to send to the client: cause, figures, market and actions."""
     return advice.client_summary(settings.explanation(spark, data_dir).assessment, settings.rules)
+
+
+def country_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """One line per country with a flag, taken from its flagged segment with the most spend."""
+    run = settings.explanation(spark, data_dir)
+    return advice.country_summary(run.flags, advice.client_summary(run.assessment, settings.rules))

@@ -34,6 +34,11 @@ def country_cpi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
     )
 
 
+def cohort_overview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The weekly spend, new users and cost of the test group, the reuse group and the whole cohort."""
+    return cohort.cohort_overview(_weeks(spark, data_dir, settings).campaigns)
+
+
 def cohort_by_country(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cohort's new users, share, spend and cost in each country, with weekly changes."""
     weeks = _weeks(spark, data_dir, settings)
@@ -60,6 +65,12 @@ def top_creatives(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
     return snapshots.top_creatives(snapshot, settings.tokens, settings.rules)
 
 
+def creative_review_queue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The running cohort creatives whose image or video nobody has looked at yet, by spend."""
+    table = TableFolder(spark, data_dir)["creative_snapshot"]
+    return snapshots.creative_review_queue(table, settings.run_date, settings.tokens)
+
+
 def creative_theme_from_name(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every creative's theme as guessed from its group's name, next to its review if it has one."""
     return themes.creative_theme_from_name(TableFolder(spark, data_dir)["creative_snapshot"])

@@ -24,6 +24,7 @@ UNSTATED_COLUMNS = {
     "segment_diagnosis": ("headline", "reason_text", "evidence_text"),
     "segment_report": ("line_text",),
     "client_summary": ("summary",),
+    "country_summary": ("summary",),
     "biweekly_attribution_report": ("headline",),
     "weekly_client_report": ("summary",),
     "creative_theme_from_name": ("guessed_theme",),

@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adswing.operators import diagnosis, display, drilldown, drivers, mechanisms, segments
 from adswing.operators.compare import both
-from adswing.operators.delivery import MEMBER
 from adswing.operators.feeds import SEGMENT
+from adswing.operators.members import SEGMENT_MEMBER
 from adswing.queries.settings import DEFAULTS, Settings
 
-_PICK = (*drilldown.BREAKDOWN, *MEMBER, "rank", "mode")
+_PICK = (*SEGMENT_MEMBER, "rank", "mode")
 
 
 def volume_mechanism(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

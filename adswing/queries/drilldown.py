@@ -4,17 +4,26 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adswing.operators import compare, drilldown, drivers, mechanisms, segments, summary, traffic
+from adswing.operators import (
+    bridge,
+    compare,
+    delivery,
+    drilldown,
+    drivers,
+    mechanisms,
+    members,
+    segments,
+    summary,
+    traffic,
+)
 from adswing.operators.compare import both
-from adswing.operators.delivery import DELIVERY_MEASURES, MEMBER
-from adswing.operators.drilldown import BREAKDOWN
+from adswing.operators.delivery import CAMPAIGN_MEMBER, DELIVERY_MEASURES, MEMBER
 from adswing.operators.feeds import SEGMENT, segment_key
 from adswing.operators.frames import as_doubles
+from adswing.operators.members import SEGMENT_MEMBER
 from adswing.queries.settings import DEFAULTS, Settings
 from adswing.sources.tables import TableFolder
 
-_IDENTITY = (*BREAKDOWN, *MEMBER)
-
 
 def campaign_bridge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The campaigns that spent in each flagged segment; delivery is credited through these links."""
@@ -25,55 +34,60 @@ def campaign_bridge(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def attach_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What each campaign contributes to each member of each flagged segment."""
-    return as_doubles(settings.attribution(spark, data_dir).credited)
+    run = settings.attribution(spark, data_dir)
+    totals = delivery.campaign_member_totals(run.subtotals)
+    return as_doubles(bridge.attach_segments(totals, run.measured_bridge.links))
 
 
 def member_period_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Delivery per flagged segment, member and period, in long form."""
     run = settings.attribution(spark, data_dir)
-    return as_doubles(drilldown.member_period_totals(run.facts, run.bridge))
+    facts = delivery.member_facts(run.tables, run.periods)
+    credited = bridge.attach_segments(compare.period_totals(facts, CAMPAIGN_MEMBER, DELIVERY_MEASURES), run.bridge)
+    return as_doubles(compare.period_totals(credited, SEGMENT_MEMBER, DELIVERY_MEASURES))
 
 
 def member_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Delivery per flagged segment and member, however small, with the periods side by side."""
-    return as_doubles(drilldown.member_pivot(settings.attribution(spark, data_dir).credited))
+    run = settings.attribution(spark, data_dir)
+    return as_doubles(members.member_pivot(bridge.attach_segments(run.subtotals, run.measured_bridge.links)))
 
 
 def material_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The members that reach the spend floor in either period."""
-    return as_doubles(settings.attribution(spark, data_dir).members)
+    return as_doubles(settings.attribution(spark, data_dir).members.rows())
 
 
 def delivery_rates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each material member's CPI, CPM and IPM in both periods."""
     rated = compare.delivery_rates(material_members(spark, data_dir, settings))
-    return rated.select(*_IDENTITY, *both(*compare.RATES))
+    return rated.select(*SEGMENT_MEMBER, *both(*compare.RATES))
 
 
 def member_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every material member of every flagged segment: rank, rates, shares and changes, unrounded."""
-    return drilldown.member_comparison(drilldown.member_rank(settings.attribution(spark, data_dir).members))
+    return drilldown.member_comparison(members.member_rank(settings.attribution(spark, data_dir).members.rows()))
 
 
 def member_rank(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each material member's rank in its segment and kind, by the larger of its two spends."""
-    return _ranked_spends(spark, data_dir, settings).select(*_IDENTITY, "rank", *both("spend"))
+    return _ranked_spends(spark, data_dir, settings).select(*SEGMENT_MEMBER, "rank", *both("spend"))
 
 
 def spend_share(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each material member's share of its segment's spend in both periods."""
-    return compare.spend_share(_ranked_spends(spark, data_dir, settings)).select(*_IDENTITY, *both("share"))
+    return compare.spend_share(_ranked_spends(spark, data_dir, settings)).select(*SEGMENT_MEMBER, *both("share"))
 
 
 def share_shift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many points of spend share each material member won or lost."""
-    return compare.share_shift(_ranked_spends(spark, data_dir, settings)).select(*_IDENTITY, "share_chg_pp")
+    return compare.share_shift(_ranked_spends(spark, data_dir, settings)).select(*SEGMENT_MEMBER, "share_chg_pp")
 
 
 def top_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The members that make the published drill-down, with their spend and that of all members."""
-    leaders = drilldown.top_members(settings.attribution(spark, data_dir).members, settings.rules)
-    return as_doubles(leaders.select(*_IDENTITY, "rank", *both("spend", "total")))
+    leaders = settings.attribution(spark, data_dir).members.leaders()
+    return as_doubles(leaders.select(*SEGMENT_MEMBER, "rank", *both("spend", "total")))
 
 
 def all_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -130,25 +144,25 @@ def run_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 def top_spender(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The member with the most current spend in each flagged segment and kind."""
     details = all_details(spark, data_dir, settings)
-    return drivers.top_spender(details.select(*_IDENTITY, "rank", "curr_spend", "curr_share"))
+    return drivers.top_spender(details.select(*SEGMENT_MEMBER, "rank", "curr_spend", "curr_share"))
 
 
 def cost_mechanism(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether price, efficiency or mix moved each drill-down member's cost per install."""
     explained = mechanisms.cost_mechanism(all_details(spark, data_dir, settings), settings.rules)
-    return explained.select(*_IDENTITY, "cpi_chg_pct", "cpm_chg_pct", "ipm_chg_pct", "share_chg_pp", "mechanism")
+    return explained.select(*SEGMENT_MEMBER, "cpi_chg_pct", "cpm_chg_pct", "ipm_chg_pct", "share_chg_pp", "mechanism")
 
 
 def member_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each drill-down member exited, is new or is ongoing."""
     marked = mechanisms.member_status(all_details(spark, data_dir, settings), settings.rules)
-    return marked.select(*_IDENTITY, "rank", *both("spend"), "status")
+    return marked.select(*SEGMENT_MEMBER, "rank", *both("spend"), "status")
 
 
 def creative_format_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cost, efficiency and spend share by creative format in every flagged segment."""
-    run = settings.attribution(spark, data_dir, kinds=["creative"])
-    return traffic.creative_format_trend(run.facts, run.bridge)
+    run = settings.attribution(spark, data_dir)
+    return traffic.creative_format_trend(run.tables["delivery_creative"], run.bridge, run.periods)
 
 
 def creative_fatigue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -160,7 +174,7 @@ def creative_fatigue(spark: SparkSession, data_dir: str, settings: Settings = DE
 def bundle_blocklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every costly publisher app to block or reduce in each flagged segment, of any rank."""
     run = settings.attribution(spark, data_dir, kinds=["bundle"])
-    return traffic.bundle_blocklist(run.members, run.flags, settings.rules)
+    return traffic.bundle_blocklist(run.members.rows(), run.flags, settings.rules)
 
 
 def constant_mix_cpi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -174,5 +188,5 @@ def _top_drilldown(spark: SparkSession, data_dir: str, settings: Settings, kind:
 
 
 def _ranked_spends(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
-    spends = settings.attribution(spark, data_dir).members.select(*_IDENTITY, *both("spend"))
-    return as_doubles(drilldown.member_rank(spends))
+    spends = settings.attribution(spark, data_dir).members.rows().select(*SEGMENT_MEMBER, *both("spend"))
+    return as_doubles(members.member_rank(spends))

@@ -74,12 +74,13 @@ def scan_delivery_facts(spark: SparkSession, data_dir: str, settings: Settings =
 
 def project_dimension(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every delivery fact in the periods as the campaign, exchange, creative or app it belongs to."""
-    return settings.attribution(spark, data_dir).facts
+    return delivery.member_facts(TableFolder(spark, data_dir), settings.periods)
 
 
 def campaign_member_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The three delivery tables reduced to both periods' totals per campaign and member."""
-    return as_doubles(delivery.campaign_member_totals(project_dimension(spark, data_dir, settings)))
+    subtotals = delivery.member_subtotals(TableFolder(spark, data_dir), settings.periods)
+    return as_doubles(delivery.campaign_member_totals(subtotals))
 
 
 def _scan_feeds(tables: TableFolder, names: tuple[str, str], settings: Settings) -> DataFrame:

@@ -37,7 +37,11 @@ class Settings:
     @property
     def backfill_dates(self) -> list[date]:
         """The runs of a trial backfill: the three before ``run_date``, itself and the next one."""
-        return [self.run_date + timedelta(weeks=offset) for offset in range(-3, 2)]
+        return self.run_dates(back=3, ahead=1)
+
+    def run_dates(self, back: int, ahead: int = 0) -> list[date]:
+        """``run_date`` with the same weekday of some weeks before and after it."""
+        return [self.run_date + timedelta(weeks=offset) for offset in range(-back, ahead + 1)]
 
     def attribution(
         self,

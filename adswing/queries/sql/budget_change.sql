@@ -8,7 +8,8 @@ WITH budgets AS (
     WHERE complete AND object_type = 'campaign' AND field = 'budget'
     GROUP BY ALL
 )
-SELECT region, os, app_id, dim_name AS campaign_name, dim_sub, prev_spend, curr_spend, coalesce(edits, 0) AS budget_edits,
+SELECT region, os, app_id, dim_name AS campaign_name, dim_sub, prev_spend, curr_spend,
+       coalesce(edits, 0) AS budget_edits,
        CASE WHEN edits > 0 THEN 'budget_changed'
             WHEN prev_spend <= 0 THEN 'scale_up_signal'
             WHEN (curr_spend / prev_spend - 1) * 100 >= 10 THEN 'scale_up_signal'

@@ -7,7 +7,7 @@ SELECT region, os, app_id, dnu_factor, cpi_cause,
 FROM primary_cause
 LEFT JOIN (SELECT * FROM best_driver WHERE detail_type = 'event') e USING (region, os, app_id)
 LEFT JOIN (SELECT * FROM best_driver WHERE detail_type = 'media') m USING (region, os, app_id)
-LEFT JOIN market_comparison USING (region, os, app_id)
 JOIN (SELECT [region, os, app_id] AS segment, string_agg(action, ',' ORDER BY priority) AS actions
       FROM recommended_actions
       GROUP BY ALL) ON segment IS NOT DISTINCT FROM [region, os, app_id]
+JOIN (SELECT [region, os, app_id] AS segment, market_cpi_chg_pct, cpi_gap_pp FROM market_comparison) USING (segment)

@@ -2,7 +2,8 @@
 -- over: weeks
 -- uses: cohort_cpi, country_cpi
 SELECT c.region, c.campaign_name, c.cohort_group,
-       row_number() OVER (PARTITION BY c.cohort_group ORDER BY c.spend DESC, c.region, c.campaign_name)::INT AS position,
+       row_number() OVER (PARTITION BY c.cohort_group
+                          ORDER BY c.spend DESC, c.region, c.campaign_name)::INT AS position,
        c.spend AS curr_spend, c.dnu AS curr_dnu, p.cpi AS prev_cpi, c.cpi AS curr_cpi,
        (c.cpi / nullif(p.cpi, 0) - 1) * 100 AS cpi_chg_pct, k.cpi AS country_cpi,
        CASE c.cpi <= k.cpi WHEN true THEN 'scale' WHEN false THEN 'adjust' END AS advice

@@ -2,7 +2,9 @@
 -- over: weeks
 -- uses: union_region_feeds, union_campaign_feeds, scan_delivery_facts
 WITH bi AS (
-    SELECT region, period_tag, sum(spend)::DOUBLE AS bi_spend, sum(dnu)::DOUBLE AS dnu FROM union_region_feeds GROUP BY ALL
+    SELECT region, period_tag, sum(spend)::DOUBLE AS bi_spend, sum(dnu)::DOUBLE AS dnu
+    FROM union_region_feeds
+    GROUP BY ALL
 ), delivery AS (
     SELECT region, period_tag, sum(spend)::DOUBLE AS delivery_spend
     FROM (SELECT DISTINCT region, period_tag, campaign_name FROM union_campaign_feeds WHERE campaign_name <> '')

@@ -2,7 +2,8 @@
 -- uses: all_details, member_status
 WITH texts AS (
     SELECT d.*, status, coalesce(share_chg_pp, 0) AS shift,
-           [replace(replace(replace(replace(replace(x, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#x27;')
+           [replace(replace(replace(replace(replace(
+                x, '&', '&amp;'), '<', '&lt;'), '>', '&gt;'), '"', '&quot;'), '''', '&#x27;')
             FOR x IN [coalesce(d.dim_name, ''),
                       concat_ws(' · ', nullif(nullif(d.dim_sub, ''), 'NULL'), nullif(nullif(d.dim_extra, ''), 'NULL'))]
            ] AS labels,

@@ -6,4 +6,5 @@ SELECT p.region || '|' || p.os || '|' || p.app_id AS segment_key, p.region, p.os
        CASE WHEN abs(cpi_chg_pct) < 10 THEN 'volume' WHEN cpi_chg_pct > 0 THEN 'up' ELSE 'down' END AS mode,
        row_number() OVER (ORDER BY curr_spend DESC, abs(cpi_chg_pct) DESC, p.region, p.os, p.app_id)::INT AS position
 FROM publish_precision p
-JOIN trigger_labels t ON p.region IS NOT DISTINCT FROM t.region AND p.os = t.os AND p.app_id IS NOT DISTINCT FROM t.app_id
+JOIN trigger_labels t
+  ON p.region IS NOT DISTINCT FROM t.region AND p.os = t.os AND p.app_id IS NOT DISTINCT FROM t.app_id

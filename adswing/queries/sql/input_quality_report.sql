@@ -6,15 +6,16 @@ WITH lines(table_name, day, unlinked, spend, whole_row) AS (
     SELECT 'ios_region_daily', p_date, coalesce(region, '') = '' OR app_id IS NULL, rebate_cost_daily_avg, to_json(t)
     FROM ios_region_daily t
     UNION ALL
-    SELECT 'android_campaign_daily', p_date, '' IN (coalesce(region, ''), coalesce(campaign_name, '')) OR app_id IS NULL,
-           spend, to_json(t)
+    SELECT 'android_campaign_daily', p_date,
+           '' IN (coalesce(region, ''), coalesce(campaign_name, '')) OR app_id IS NULL, spend, to_json(t)
     FROM android_campaign_daily t
     UNION ALL
     SELECT 'ios_campaign_daily', p_date, '' IN (coalesce(region, ''), coalesce(campaign_name, '')) OR app_id IS NULL,
            rebate_cost_daily_avg, to_json(t)
     FROM ios_campaign_daily t
     UNION ALL
-    SELECT 'delivery_core', date_utc, coalesce(campaign.title, '') = '', gross_spend_usd, to_json(t) FROM delivery_core t
+    SELECT 'delivery_core', date_utc, coalesce(campaign.title, '') = '', gross_spend_usd, to_json(t)
+    FROM delivery_core t
     UNION ALL
     SELECT 'delivery_creative', date_utc, coalesce(campaign.title, '') = '', gross_spend_usd, to_json(t)
     FROM delivery_creative t

@@ -3,8 +3,8 @@
 WITH signed AS (
     SELECT *, CASE mode WHEN 'up' THEN 1 WHEN 'down' THEN -1 END AS way FROM best_driver
 ), passed AS (
-    SELECT *, row_number() OVER (PARTITION BY region, os, app_id
-                                 ORDER BY list_position(['campaign', 'media', 'creative', 'bundle'], detail_type)) AS place
+    SELECT *, list_position(['campaign', 'media', 'creative', 'bundle'], detail_type) AS slot,
+           row_number() OVER (PARTITION BY region, os, app_id ORDER BY slot) AS place
     FROM signed
     WHERE CASE detail_type
               WHEN 'event' THEN false

@@ -2,7 +2,8 @@
 -- uses: exact_segment_members
 WITH ranked AS (
     SELECT * REPLACE (prev_spend::DOUBLE AS prev_spend, curr_spend::DOUBLE AS curr_spend),
-           row_number() OVER (kind ORDER BY greatest(prev_spend, curr_spend) DESC, dim_name, dim_sub, dim_extra) AS place,
+           row_number() OVER (kind ORDER BY greatest(prev_spend, curr_spend) DESC, dim_name, dim_sub, dim_extra)
+               AS place,
            prev_spend::DOUBLE / nullif(sum(prev_spend) OVER kind, 0)::DOUBLE AS prev_part,
            curr_spend::DOUBLE / nullif(sum(curr_spend) OVER kind, 0)::DOUBLE AS curr_part
     FROM exact_segment_members

@@ -1,10 +1,10 @@
 -- Each flag's actions by priority.
 -- uses: flag_texts, market_comparison, best_driver, all_details
 WITH segments AS (
-    SELECT *, mode = 'volume' AND dnu_chg_pct > 0 AND spend_chg_pct >= 10 AS scaling,
+    SELECT f.*, cpi_gap_pp, mode = 'volume' AND dnu_chg_pct > 0 AND spend_chg_pct >= 10 AS scaling,
            cpi_chg_pct > 0 AND market_cpi_chg_pct > 0 AS market_up
-    FROM flag_texts
-    LEFT JOIN market_comparison USING (region, os, app_id)
+    FROM flag_texts f
+    JOIN market_comparison m ON [f.region, f.os, f.app_id] IS NOT DISTINCT FROM [m.region, m.os, m.app_id]
 ), members AS (
     SELECT b.*, scaling, b.cpi_chg_pct >= 10 AS costly,
            (curr_installs / nullif(curr_clicks, 0) / nullif(prev_installs / nullif(prev_clicks, 0), 0) - 1) * 100 AS cvr

@@ -7,7 +7,8 @@ WITH members AS (
            0 AS cpm, 0 AS ipm
     FROM event_rollup
 )
-SELECT m.*, mode, coalesce(curr_share, 0) AS weight, coalesce(share_chg_pp, 0) AS shift, coalesce(m.cpi_chg_pct, 0) AS cpi,
+SELECT m.*, mode,
+       coalesce(curr_share, 0) AS weight, coalesce(share_chg_pp, 0) AS shift, coalesce(m.cpi_chg_pct, 0) AS cpi,
        CASE mode
            WHEN 'up' THEN 2 * weight + 3 * greatest(shift, 0) + 0.45 * greatest(cpi, 0)
                           + 0.35 * greatest(cpm, 0) - 0.35 * least(ipm, 0)

@@ -12,7 +12,8 @@ WITH creatives AS (
 SELECT creative_id, row_number() OVER (ORDER BY spent DESC, creative_id)::INT AS position, creative_group,
        spent::DOUBLE AS spend, CASE WHEN users > 0 THEN spend / users END AS cpi, screenshot_url,
        coalesce(reviewed_theme, nullif(creative_group, '')) AS theme,
-       CASE WHEN reviewed_theme IS NOT NULL THEN 'reviewed' WHEN theme IS NOT NULL THEN 'name_inferred' END AS theme_source,
+       CASE WHEN reviewed_theme IS NOT NULL THEN 'reviewed'
+            WHEN theme IS NOT NULL THEN 'name_inferred' END AS theme_source,
        duration_s, aspect_ratio, placement, snapshot_date, partial_day
 FROM creatives
 QUALIFY position <= 10

@@ -19,7 +19,8 @@ SELECT sunday + 8 AS run_date, sunday AS curr_start, sunday + 6 AS curr_end, reg
        round(old_dnu * 100) / 100 AS prev_dnu, round(dnu * 100) / 100 AS curr_dnu,
        round(old_cpi * 10000) / 10000 AS prev_cpi, round(cpi * 10000) / 10000 AS curr_cpi,
        round(cpi_move * 10) / 10 + 0 AS cpi_chg_pct, round(dnu_move * 10) / 10 + 0 AS dnu_chg_pct,
-       CASE WHEN abs(cpi_move) < 10 THEN 'DNU' WHEN abs(dnu_move) < 10 THEN 'CPI' ELSE 'CPI & DNU' END AS trigger_metric,
+       CASE WHEN abs(cpi_move) < 10 THEN 'DNU' WHEN abs(dnu_move) < 10 THEN 'CPI'
+            ELSE 'CPI & DNU' END AS trigger_metric,
        CASE WHEN cpi_move >= 10 THEN 'cpi_up' WHEN cpi_move <= -10 THEN 'cpi_down'
             WHEN dnu_move > 0 THEN 'dnu_up' ELSE 'dnu_down' END AS direction,
        CASE WHEN abs(cpi_chg_pct) < 10 THEN 'volume' WHEN cpi_chg_pct > 0 THEN 'up' ELSE 'down' END AS mode

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, fields
 
 
 @dataclass(frozen=True)
@@ -56,6 +57,14 @@ class Rules:
     # Days with spend and new users that a segment needs for an elasticity fit.
     min_fit_days: int = 14
 
+    def __post_init__(self) -> None:
+        for field in fields(self):
+            value = getattr(self, field.name)
+            if field.type == "int" and not (isinstance(value, int) and value >= 1):
+                raise ValueError(f"{field.name} must be a whole number from 1, not {value!r}")
+            if not (isinstance(value, int | float) and 0 <= value < math.inf):
+                raise ValueError(f"{field.name} must be a finite number from 0, not {value!r}")
+
 
 @dataclass(frozen=True)
 class CohortTokens:

@@ -7,8 +7,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from adswing.operators import drilldown
-from adswing.operators.delivery import campaign_member_totals, member_facts
+from adswing.operators import drilldown, members
+from adswing.operators.bridge import attach_segments
+from adswing.operators.delivery import member_subtotals
 from adswing.operators.feeds import SEGMENT
 from adswing.operators.frames import look_up, project
 from adswing.periods import Periods
@@ -44,7 +45,7 @@ class MediaDrilldown:
         """Start or resume the stream. Give ``feeds`` if the BI feeds aren't in ``input_dir``."""
         bridge = self._settled_bridge(feeds or input_dir)
         core = read_stream(self._spark, input_dir, "delivery_core", pace.files_per_batch)
-        totals = campaign_member_totals(member_facts({"delivery_core": core}, self._periods, ["media"]))
+        totals = member_subtotals({"delivery_core": core}, self._periods, ["media"])
         return start_updates(totals, partial(self._refresh, bridge), self._folder, pace)
 
     def read(self) -> DataFrame:
@@ -64,8 +65,8 @@ class MediaDrilldown:
         campaigns = self._totals.upsert(changed).select("campaign_name")
         touched = bridge.join(campaigns, "campaign_name", "left_semi").select(*SEGMENT).distinct()
         links = look_up(bridge, touched, SEGMENT, "left_semi")
-        members = drilldown.member_pivot(drilldown.attach_segments(self._totals.read(), links))
-        details = drilldown.all_details(drilldown.material_members(members, self._rules), self._rules)
+        exchanges = members.member_pivot(attach_segments(self._totals.read(), links))
+        leaders = members.top_members(members.material_members(exchanges, self._rules), self._rules)
         # Corrections can shorten a segment's list, so every place that isn't refilled is withdrawn.
         places = project(touched, SEGMENT, rank=f"explode(sequence(1, {self._rules.members_kept}))")
-        self._details.upsert(details, withdraw=places)
+        self._details.upsert(drilldown.all_details(leaders), withdraw=places)

@@ -8,7 +8,6 @@ from pathlib import Path
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from adswing.sources.schemas import SCHEMAS
 from adswing.sources.tables import table_path
@@ -24,10 +23,12 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
-def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, unstated: Sequence[str] = ()) -> pa.Table:
-    """Compare names, order and types of the columns, and all rows in any order. Returns the result."""
-    whole = result.toArrow()
-    actual, expected = whole.drop_columns(list(unstated)), run_sql(data_dir, sql)
+def assert_matches_sql(result: pa.Table, data_dir: str, sql: str, unstated: Sequence[str] = ()) -> None:
+    assert_same_table(result.drop_columns(list(unstated)), run_sql(data_dir, sql))
+
+
+def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
+    """Compare the names, order and types of the columns, and all rows in any order."""
     assert actual.column_names == expected.column_names
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
@@ -35,7 +36,6 @@ def assert_matches_sql(result: DataFrame, data_dir: str, sql: str, unstated: Seq
         if got != wanted:
             differing = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
             assert not differing, f"{differing} in {got}"
-    return whole
 
 
 def _types(table: pa.Table) -> dict[str, str]:
