@@ -61,7 +61,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("adswing").setLevel(logging.INFO)
     try:
-        args.run(build_session(args.master), args, settings)
+        args.run(build_session(config=dict(args.conf)), args, settings)
     except (SchemaError, StaleFeedsError) as refusal:
         print(f"adswing: {refusal}", file=sys.stderr)
         return EXIT_BAD_DATA if isinstance(refusal, SchemaError) else EXIT_TRY_LATER
@@ -92,13 +92,14 @@ def _backfill(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 
 def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    """Load CSV extracts into stored tables."""
+    """Load CSV extracts into stored tables, and count what was set aside."""
     if args.csv:
         lines = read_extract_folder(spark, args.input)
     else:
         lines = read_checked(spark, args.input, ["extract_lines"])["extract_lines"]
     stored = ExtractTables(spark, args.output)
-    (stored.restate if args.restate else stored.ingest)(lines)
+    load = stored.restate(lines) if args.restate else stored.ingest(lines)
+    print(f"stored={load.stored.count()} rejected_lines={load.rejected.count()}")
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -158,7 +159,7 @@ def _add_settings(command: argparse.ArgumentParser) -> None:
     option("--rule", type=_rule, action="append", default=[], metavar="NAME=VALUE", help="change a threshold")
     option("--test-token", default=tokens.test, help="marks the names of the cohort's test campaigns")
     option("--reuse-token", default=tokens.reuse, help="marks the names of the cohort's reuse campaigns")
-    option("--master", help="Spark master; leave out under spark-submit")
+    option("--conf", type=_pair, action="append", default=[], metavar="NAME=VALUE", help="change a Spark setting")
 
 
 def _positive(text: str) -> int:
@@ -167,8 +168,15 @@ def _positive(text: str) -> int:
     return int(text)
 
 
+def _pair(text: str) -> tuple[str, str]:
+    name, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not NAME=VALUE")
+    return name, value
+
+
 def _rule(text: str) -> tuple[str, float]:
-    name, _, value = text.partition("=")
+    name, value = _pair(text)
     types = {field.name: _positive if field.type == "int" else float for field in fields(Rules)}
     if name not in types:
         raise argparse.ArgumentTypeError(f"choose one of {', '.join(types)}")

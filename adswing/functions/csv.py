@@ -23,7 +23,8 @@ def well_quoted(line: str) -> str:
 
 def raw_fields(line: str) -> str:
     """The fields of a well-quoted line as an array, still quoted."""
-    return f"regexp_extract_all(',' || {line}, {literal(f',({_FIELD})')}, 1)"
+    matched = f"regexp_extract_all(',' || {line}, {literal(f',({_FIELD})')}, 1)"
+    return f"""IF(contains({line}, '"'), {matched}, split({line}, ','))"""
 
 
 def unquoted(field: str) -> str:

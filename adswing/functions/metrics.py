@@ -34,7 +34,10 @@ def pct_change(previous: str, current: str) -> str:
 
 def rounded(value: str, places: int) -> str:
     """Round a double half away from zero, judged by its binary value and not by its digits."""
-    return f"(round({value} * {10**places}) / {10**places})"
+    # Spark's round() goes through a decimal text for every value; this stays in doubles.
+    scaled = f"({value} * {10**places})"
+    whole = f"IF(abs({scaled} % 1) = 0.5, {scaled} + {scaled} % 1, rint({scaled}) + 0)"
+    return f"({whole} / {10**places})"
 
 
 def is_finite(value: str) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from adswing.functions.expressions import first_label, literal
 from adswing.functions.metrics import ratio
 from adswing.operators.compare import SIDES, relative_change
+from adswing.operators.delivery import add_up
 from adswing.operators.feeds import stack_feeds
 from adswing.operators.frames import aggregate, derive, look_up, project
 from adswing.operators.ranking import number_rows, number_within, ordering
@@ -46,28 +47,21 @@ def cohort_campaigns(
     )
 
 
-def campaign_delivery(facts: DataFrame) -> DataFrame:
-    """Each campaign's delivery spend per week, from scanned core facts."""
-    return aggregate(facts, _CAMPAIGN_WEEK, delivery_spend="sum(spend)")
+def campaign_weeks(campaign_feed: DataFrame, facts: DataFrame) -> DataFrame:
+    """Each named campaign's BI sums per country and week, next to its whole delivery spend that week."""
+    bi = aggregate(campaign_feed.where("campaign_name != ''"), ["region", *_CAMPAIGN_WEEK], **_BI_SUMS)
+    return bi.join(aggregate(facts, _CAMPAIGN_WEEK, delivery_spend="sum(spend)"), list(_CAMPAIGN_WEEK), "left")
 
 
-def cohort_cpi(campaign_feed: DataFrame, delivery: DataFrame, tokens: CohortTokens) -> DataFrame:
+def cohort_cpi(campaigns: DataFrame, tokens: CohortTokens) -> DataFrame:
     """Each cohort campaign's spend, new users and CPI per country and week."""
-    bi = aggregate(
-        in_cohort(campaign_feed, tokens), ["region", *_CAMPAIGN_WEEK, "cohort_group"], **_BI_SUMS
-    )
-    cohort_delivery = in_cohort(delivery, tokens).drop("cohort_group")
-    return _with_cpi(bi.join(cohort_delivery, list(_CAMPAIGN_WEEK), "left"))
+    return _with_cpi(in_cohort(campaigns, tokens))
 
 
-def country_cpi(region_feed: DataFrame, campaign_feed: DataFrame, delivery: DataFrame) -> DataFrame:
+def country_cpi(region_feed: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Each country's spend, new users and CPI per week, over all apps and both platforms."""
-    ran = campaign_feed.where("campaign_name != ''").select("region", *_CAMPAIGN_WEEK).distinct()
-    delivered = aggregate(
-        ran.join(delivery, list(_CAMPAIGN_WEEK)), _COUNTRY_WEEK, delivery_spend="sum(delivery_spend)"
-    )
     bi = aggregate(region_feed, _COUNTRY_WEEK, **_BI_SUMS)
-    return _with_cpi(look_up(bi, delivered, _COUNTRY_WEEK, "left"))
+    return _with_cpi(look_up(bi, add_up(campaigns, _COUNTRY_WEEK, ["delivery_spend"]), _COUNTRY_WEEK, "left"))
 
 
 def cohort_overview(cohort: DataFrame) -> DataFrame:

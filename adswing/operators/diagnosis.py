@@ -66,12 +66,12 @@ def main_reasons(findings: DataFrame, rules: Rules) -> DataFrame:
 
 def evidence_lines(findings: DataFrame, rules: Rules) -> DataFrame:
     """The evidence behind each segment's conclusion, in reading order."""
-    return unnest(_with_evidence(findings, rules), "evidence").select(*SEGMENT, "position", "item.*")
+    return unnest(_with_exits(findings, rules), _evidence(rules)).select(*SEGMENT, "position", "item.*")
 
 
 def conclusions(findings: DataFrame, rules: Rules) -> DataFrame:
     """Add ``headline``, ``reason_text`` and the arrays ``reasons`` and ``evidence``."""
-    concluded = derive(_with_evidence(headline(findings), rules), reasons=_reasons(rules))
+    concluded = derive(_with_exits(headline(findings), rules), reasons=_reasons(rules), evidence=_evidence(rules))
     reason_line = render(wording.REASON_LINE, reasons="array_join(reasons.text, '; ')")
     scale_note = relabel("scale_code", wording.SCALE_NOTES)
     return derive(concluded, reason_text=joined(" ", reason_line, scale_note))
@@ -99,6 +99,10 @@ def _exits(rules: Rules) -> str:
     return shortlist(exits, rules.max_exits)
 
 
+def _with_exits(findings: DataFrame, rules: Rules) -> DataFrame:
+    return derive(findings, exits=_exits(rules))
+
+
 def _reason_gates(rules: Rules) -> dict[str, dict[str, str]]:
     """When a kind's best driver counts as a reason, by mode. Modes not listed never pass."""
     up, down = f">= {rules.move_pct}", f"<= {-rules.move_pct}"
@@ -138,7 +142,7 @@ def _reasons(rules: Rules) -> str:
     return shortlist(gated, rules.max_reasons, fallback=reason("overall"))
 
 
-def _with_evidence(findings: DataFrame, rules: Rules) -> DataFrame:
+def _evidence(rules: Rules) -> str:
     def line(kind: str, text: str, **figures: str) -> str:
         blank = {"dim_name": NO_TEXT, "share": _NO_FIGURE, "cpi_chg_pct": _NO_FIGURE, "code": NO_TEXT}
         return record(evidence_kind=literal(kind), **(blank | figures), line_text=text)
@@ -168,5 +172,4 @@ def _with_evidence(findings: DataFrame, rules: Rules) -> DataFrame:
         (telling, driver_line("event")),
         *((f"{kind} IS NOT NULL", driver_line(kind)) for kind in KINDS),
     ]
-    with_exits = derive(findings, exits=_exits(rules))
-    return derive(with_exits, evidence=shortlist(lines, rules.max_evidence_lines)).drop("exits")
+    return shortlist(lines, rules.max_evidence_lines)

@@ -17,8 +17,8 @@ from adswing.periods import Periods
 from adswing.rules import Rules
 from adswing.session import materialize
 
-# 2^14 registers: a standard error of 0.8% in at most 16 KB. Small sets are kept exactly.
-HLL_PRECISION = 14
+# 2^13 registers: a standard error of 1.2% in at most 8 KB. Small sets are kept exactly.
+HLL_PRECISION = 13
 # Quantiles are off by at most one thousandth of the rows.
 QUANTILE_ACCURACY = 1000
 # How many installs' worth of trust a broader estimate gets against a narrower one's own history.
@@ -110,8 +110,10 @@ def expected_bundle_installs(delivery_publisher: DataFrame, periods: Periods) ->
 
     overall = aggregate(pairs, [], rate=ratio("sum(won)", "sum(shown)")).first().rate
     rated = pairs.withColumn("rate", F.lit(overall or 0.0))
+    # Adding decimals makes a prediction the same to the last bit on every run.
+    expected = "double(sum(CAST(shown * rate AS DECIMAL(38, 6))))"
     for key in ("campaign_name", "bundle"):
-        factors = aggregate(rated, [key], factor=correction("sum(won)", "sum(shown * rate)"))
+        factors = aggregate(rated, [key], factor=correction("sum(won)", expected))
         rated = derive(look_up(rated, factors, [key]), rate="rate * factor").drop("factor")
     return project(
         rated.where("curr_impressions > 0"),

@@ -16,6 +16,8 @@ EXTRACT_COLUMNS = (*RECORD_KEY, *FEED_MEASURES)
 # Of two records with one key, the greater in these columns restates the other.
 RESTATEMENT_ORDER = ("exported_at", "extract_id", "line_no")
 
+_LINE = (*ORIGIN, "csv_line")
+
 
 def screen_lines(lines: DataFrame) -> DataFrame:
     """Each line worth reading, once, with the ``reason`` for rejecting it or null.
@@ -25,51 +27,59 @@ def screen_lines(lines: DataFrame) -> DataFrame:
     """
     header = literal(",".join(EXTRACT_COLUMNS))
     headed = aggregate(lines.where(f"line_no = 1 AND csv_line = {header}"), ["extract_id"], headed="true")
-    checked = look_up(lines.select(*ORIGIN, "csv_line").distinct(), headed, ["extract_id"], "left")
+    checked = look_up(lines.select(*_LINE).distinct(), headed, ["extract_id"], "left")
     reasons = {"bad_header": "headed IS NULL", "bad_quoting": f"NOT {csv.well_quoted('csv_line')}"}
     content = checked.where("headed IS NULL OR (line_no > 1 AND csv_line != '')")
-    return derive(content, reason=first_label(reasons)).drop("headed")
+    return project(content, _LINE, reason=first_label(reasons))
 
 
-def typed_records(screened: DataFrame, default: float = 0.0) -> DataFrame:
-    """The accepted lines as typed rows. ``defaulted`` counts the measures that were unreadable."""
-    split = project(screened.where("reason IS NULL"), ORIGIN, raw=csv.raw_fields("csv_line"))
+def parse_lines(screened: DataFrame) -> DataFrame:
+    """Add the fields of the accepted lines, each null if it is missing or unreadable.
+
+    Store the result before filtering it: Spark would push a filter down by parsing the line again.
+    """
+    split = derive(screened, raw=f"IF(reason IS NULL, {csv.raw_fields('csv_line')}, NULL)")
     texts = {name: csv.unquoted(f"get(raw, {index})") for index, name in enumerate(EXTRACT_COLUMNS)}
-    parsed = derive(
-        project(split, ORIGIN, **texts),
+    return derive(
+        project(split, screened.columns, **texts),
         p_date=csv.as_date("p_date"),
         **{measure: csv.as_number(measure) for measure in FEED_MEASURES},
     )
-    return derive(
-        parsed,
+
+
+def typed_records(parsed: DataFrame, default: float = 0.0) -> DataFrame:
+    """The accepted lines as typed rows. ``defaulted`` counts the measures that were unreadable."""
+    return project(
+        parsed.where("reason IS NULL"),
+        [*ORIGIN, *RECORD_KEY],
         **{measure: f"coalesce({measure}, {default}D)" for measure in FEED_MEASURES},
         defaulted=" + ".join(f"int({measure} IS NULL)" for measure in FEED_MEASURES),
     )
 
 
-def rejected_lines(screened: DataFrame) -> DataFrame:
-    """The lines that were set aside, with their text and reason."""
-    return screened.where("reason IS NOT NULL")
+def latest_records(records: DataFrame) -> DataFrame:
+    """The latest figures of each day, segment and campaign, from the records that have a whole key."""
+    keyed = records.dropna(subset=RECORD_KEY).select(*EXTRACT_COLUMNS, *RESTATEMENT_ORDER)
+    return pick(keyed, RECORD_KEY, f"({', '.join(RESTATEMENT_ORDER)})")
+
 
+def rejected_lines(parsed: DataFrame) -> DataFrame:
+    """The lines that can't be read, with their text and reason."""
+    return parsed.where("reason IS NOT NULL").select(*_LINE, "reason")
 
-def rejected_extracts(screened: DataFrame) -> DataFrame:
+
+def keyless_lines(parsed: DataFrame) -> DataFrame:
+    """The readable lines without a whole key, with a ``reason`` that names the missing parts."""
+    missing = ", ".join(f"IF({part} IS NULL, {literal(part)}, NULL)" for part in RECORD_KEY)
+    incomplete = parsed.where("reason IS NULL").where(" OR ".join(f"{part} IS NULL" for part in RECORD_KEY))
+    return project(incomplete, _LINE, reason=f"'incomplete_key: ' || concat_ws(', ', {missing})")
+
+
+def rejected_extracts(parsed: DataFrame) -> DataFrame:
     """The extracts that were set aside whole, with what stood in place of the header."""
     return aggregate(
-        screened.where("reason = 'bad_header'"),
+        parsed.where("reason = 'bad_header'"),
         ["extract_id", "reason"],
         first_line="max(IF(line_no = 1, csv_line, NULL))",
         lines="count(*)",
     )
-
-
-def latest_records(records: DataFrame) -> DataFrame:
-    """The latest figures of each day, segment and campaign, from the records that have a whole key."""
-    keyed = records.dropna(subset=RECORD_KEY).select(*EXTRACT_COLUMNS, *RESTATEMENT_ORDER)
-    return pick(keyed, RECORD_KEY, f"({', '.join(RESTATEMENT_ORDER)})")
-
-
-def keyless_records(records: DataFrame) -> DataFrame:
-    """The records without a whole key, with a ``reason`` that names the missing parts."""
-    missing = ", ".join(f"IF({part} IS NULL, {literal(part)}, NULL)" for part in RECORD_KEY)
-    incomplete = records.where(" OR ".join(f"{part} IS NULL" for part in RECORD_KEY))
-    return derive(incomplete, reason=f"'incomplete_key: ' || concat_ws(', ', {missing})")

@@ -79,9 +79,11 @@ class PooledMembers(Members):
     up once. A segment differs from its pool only in the members that its other campaigns touch.
     """
 
+    def rows(self) -> DataFrame:
+        return self._with_touched(look_up(self._pools, material_members(self._common, self.rules), ["pool"]))
+
     def leaders(self) -> DataFrame:
-        touched = material_members(self._touched, self.rules).select(*SEGMENT_MEMBER, *PERIOD_SUMS)
-        leaders = top_members(touched.unionByName(self._untouched_leaders()), self.rules, totals={})
+        leaders = top_members(self._with_touched(self._pool_leaders()), self.rules, totals={})
         return leaders.join(self.sums(SPEND_TOTALS).drop("members"), list(BREAKDOWN))
 
     def sums(self, terms: Mapping[str, str]) -> DataFrame:
@@ -97,8 +99,14 @@ class PooledMembers(Members):
         ]
         return add_up(reduce(DataFrame.unionByName, parts), BREAKDOWN, list(terms)).where("members > 0")
 
-    def _untouched_leaders(self) -> DataFrame:
-        """The pool's members that a segment takes over as they are and that can reach its top.
+    def _with_touched(self, inherited: DataFrame) -> DataFrame:
+        """Members that segments inherit from their pools, with the touched ones put right or added."""
+        columns = (*SEGMENT_MEMBER, *PERIOD_SUMS)
+        untouched = look_up(inherited, self._touched.select(*SEGMENT_MEMBER), SEGMENT_MEMBER, "left_anti")
+        return untouched.select(*columns).unionByName(material_members(self._touched, self.rules).select(*columns))
+
+    def _pool_leaders(self) -> DataFrame:
+        """For each segment, those members of its pool that can reach its top without being touched.
 
         A member moves up only when one above it shrinks through negative spend, so it is enough to
         look one place further down the pool's ranking for each member that shrank.
@@ -109,8 +117,7 @@ class PooledMembers(Members):
         depth = f"{self.rules.members_kept} + int(coalesce(shrunk, 0))"
         places = project(depths, [*BREAKDOWN, "pool"], rank=f"explode(sequence(1, {depth}))")
         ranking = number_within(material_members(self._common, self.rules), _POOL_KIND, _by_size(), "rank")
-        candidates = look_up(places, ranking, [*_POOL_KIND, "rank"]).drop("pool", "rank")
-        return look_up(candidates, self._touched.select(*SEGMENT_MEMBER), SEGMENT_MEMBER, "left_anti")
+        return look_up(places, ranking, [*_POOL_KIND, "rank"])
 
     @cached_property
     def _is_shared(self) -> Column:

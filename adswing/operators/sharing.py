@@ -15,9 +15,8 @@ from adswing.session import materialize
 def allocated_segment_delivery(campaign_feed: DataFrame, facts: DataFrame) -> DataFrame:
     """Delivery split among a campaign's segments by their BI spend, so that it adds up."""
     campaign = ["campaign_name", "period_tag"]
-    active = campaign_links(campaign_feed)
-    stakes = aggregate(active, [*SEGMENT, *campaign], stake="sum(spend)")
-    pots = aggregate(active, campaign, all_stakes="sum(spend)").join(
+    stakes = aggregate(campaign_links(campaign_feed), [*SEGMENT, *campaign], stake="sum(spend)")
+    pots = aggregate(stakes, campaign, all_stakes="sum(stake)").join(
         period_totals(facts, ["campaign_name"], ["spend", "installs"]), campaign, "left"
     )
     return aggregate(
@@ -34,11 +33,10 @@ def shared_campaign_groups(campaign_feed: DataFrame) -> DataFrame:
 
     Drill-down figures can be added safely only across different groups.
     """
-    links = campaign_links(campaign_feed).select(*SEGMENT, "campaign_name").distinct()
-    links = segment_key(links)
+    links = materialize(segment_key(campaign_links(campaign_feed).select(*SEGMENT, "campaign_name").distinct()))
     # Tying a campaign's segments to the least of them connects them all, with one edge each.
     hubs = aggregate(links, ["campaign_name"], hub="min(segment_key)")
-    spokes = materialize(look_up(links, hubs, ["campaign_name"]))
+    spokes = look_up(links, hubs, ["campaign_name"])
     roots = connected_components(spokes.select("segment_key", "hub"))
 
     # Counting a campaign at its hub counts it exactly once in its group.

@@ -9,14 +9,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from adswing.operators.frames import aggregate, derive, look_up, project
+from adswing.operators.frames import aggregate, derive, look_up
 from adswing.operators.snapshots import THEME_SOURCE
 from adswing.session import materialize
 
 # Reviews that each word is assumed to have against it, so that a rare word can't look certain.
 DOUBT = 2
 
-# The cue that every name has. It points to the commonest theme and decides when no word can.
+# The cue that every creative has. It points to the commonest theme and decides when no word can.
 _ANY_NAME = "''"
 
 
@@ -32,24 +32,20 @@ def creative_theme_from_name(snapshots: DataFrame) -> DataFrame:
     )
     cues = _cues(creatives)
     votes = _held_out_votes(look_up(cues, _decision_list(cues), ["cue"], "left"))
-    guesses = aggregate(
-        votes,
-        creatives.columns,
-        guessed_theme=f"max_by(theme, IF(support > 0, (cue != {_ANY_NAME}, reliability, cue), NULL))",
-    )
+    strength = f"IF(creative_group != '' AND support > 0, (cue != {_ANY_NAME}, reliability, cue), NULL)"
+    guesses = aggregate(votes, creatives.columns, guessed_theme=f"max_by(theme, {strength})")
     return derive(guesses, theme_source=THEME_SOURCE)
 
 
 def _cues(creatives: DataFrame) -> DataFrame:
-    """One row per creative and distinct word of its name; a nameless one has a null cue."""
-    words = r"regexp_extract_all(lower(upper(creative_group)), '[\\p{L}\\p{M}\\p{N}]+', 0)"
-    cues = f"IF(creative_group != '', array_union({words}, array({_ANY_NAME})), NULL)"
-    return project(creatives, ["*"], cue=f"explode_outer({cues})")
+    """One row per creative and cue, which is a distinct word of its name in any case."""
+    words = r"regexp_extract_all(lower(upper(coalesce(creative_group, ''))), '[\\p{L}\\p{M}\\p{N}]+', 0)"
+    return derive(creatives, cue=f"explode(array_union({words}, array({_ANY_NAME})))")
 
 
 def _decision_list(cues: DataFrame) -> DataFrame:
     """One row per cue with its two commonest themes: one review less can only swap those."""
-    counts = aggregate(cues.dropna(subset=["cue", "reviewed_theme"]), ["cue", "reviewed_theme"], n="count(*)")
+    counts = aggregate(cues.where("reviewed_theme IS NOT NULL"), ["cue", "reviewed_theme"], n="count(*)")
     place = "row_number() OVER (PARTITION BY cue ORDER BY n DESC, reviewed_theme DESC)"
     return aggregate(
         derive(counts, place=place, tally="struct(n, reviewed_theme AS theme)"),

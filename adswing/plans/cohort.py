@@ -3,9 +3,8 @@
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
 from datetime import date, datetime
-from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +14,7 @@ from adswing.operators.frames import project
 from adswing.periods import Periods
 from adswing.plans.attribution import Attribution
 from adswing.rules import CohortTokens, Rules
-from adswing.session import concurrently, materialize
+from adswing.session import materialize
 from adswing.sources.reports import Publication, ReportStore
 from adswing.sources.schemas import CAMPAIGN_FEEDS, REGION_FEEDS
 from adswing.sources.tables import Tables, read_checked
@@ -26,31 +25,20 @@ INPUTS = (*REGION_FEEDS, *CAMPAIGN_FEEDS, "delivery_core", "creative_snapshot")
 log = logging.getLogger(__name__)
 
 
-@dataclass
-class CohortWeeks:
-    """The weekly figures that the cohort tables are made of."""
+class CohortFigures(NamedTuple):
+    """What the cohort tables are made of: weekly figures of its campaigns, and of whole countries."""
 
-    tables: Tables
-    weeks: Periods
-    tokens: CohortTokens = CohortTokens()
+    campaigns: DataFrame
+    countries: DataFrame
 
-    @cached_property
-    def campaigns(self) -> DataFrame:
-        """Each cohort campaign per country and week."""
-        return cohort.cohort_cpi(self._feeds.campaign_feed, self._delivery, self.tokens)
 
-    @cached_property
-    def countries(self) -> DataFrame:
-        """Each country as a whole per week."""
-        return cohort.country_cpi(self._feeds.region_feed, self._feeds.campaign_feed, self._delivery)
-
-    @cached_property
-    def _feeds(self) -> Attribution:
-        return Attribution(self.tables, self.weeks)
-
-    @cached_property
-    def _delivery(self) -> DataFrame:
-        return cohort.campaign_delivery(scan_delivery_facts(self.tables["delivery_core"], self.weeks))
+def cohort_figures(tables: Tables, weeks: Periods, tokens: CohortTokens, store: bool = False) -> CohortFigures:
+    """The figures of both weeks. With ``store``, using both of them scans no table twice."""
+    feeds = Attribution(tables, weeks)
+    campaigns = cohort.campaign_weeks(feeds.campaign_feed, scan_delivery_facts(tables["delivery_core"], weeks))
+    if store:
+        campaigns = materialize(campaigns)
+    return CohortFigures(cohort.cohort_cpi(campaigns, tokens), cohort.country_cpi(feeds.region_feed, campaigns))
 
 
 def run_cohort_report(
@@ -67,15 +55,15 @@ def run_cohort_report(
     Creatives come from the newest snapshot known on ``run_date`` and keep that snapshot's date.
     """
     tables = read_checked(spark, source, INPUTS)
-    figures = CohortWeeks(tables, Periods.weeks_before(run_date), tokens)
-    campaigns, countries = concurrently(spark, materialize, [figures.campaigns, figures.countries])
+    weeks = Periods.weeks_before(run_date)
+    campaigns, countries = cohort_figures(tables, weeks, tokens, store=True)
     snapshot = snapshots.latest_creative_snapshot(tables["creative_snapshot"], run_date)
     outputs = {
         "countries": cohort.cohort_by_country(campaigns, countries),
         "campaigns": cohort.cohort_by_campaign(campaigns, countries),
         "creatives": snapshots.top_creatives(snapshot, tokens, rules),
     }
-    report = ReportStore(spark, output_dir, REPORT).publish(figures.weeks, outputs, generated)
+    report = ReportStore(spark, output_dir, REPORT).publish(weeks, outputs, generated)
     log.info("stored %s", report.folder)
     return report
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adswing.operators import extracts
@@ -12,6 +14,13 @@ from adswing.sources.schemas import check_schema
 _LINE = ("extract_id", "line_no")
 
 
+class Load(NamedTuple):
+    """What one load stored, and the lines that it set aside."""
+
+    stored: DataFrame
+    rejected: DataFrame
+
+
 class ExtractTables:
     """The tables that extracts are loaded into, and the quarantine for what can't be loaded.
 
@@ -28,27 +37,28 @@ class ExtractTables:
         )
         self.rejected_extracts = KeyedTable(spark, f"{output_dir}/rejected_extracts", ["extract_id"])
         self.rejected_lines = KeyedTable(spark, f"{output_dir}/rejected_lines", _LINE)
-        self.rejected_records = KeyedTable(spark, f"{output_dir}/rejected_records", _LINE)
 
-    def ingest(self, lines: DataFrame) -> None:
+    def ingest(self, lines: DataFrame) -> Load:
         """Add every readable line to ``records`` as a typed row."""
-        screened = self._screen(lines)
-        self._write(screened, {self.records: extracts.typed_records(screened)})
+        parsed = _parse(lines)
+        return self._write(parsed, self.records, extracts.typed_records(parsed), extracts.rejected_lines(parsed))
 
-    def restate(self, lines: DataFrame) -> None:
+    def restate(self, lines: DataFrame) -> Load:
         """Bring ``campaign_daily`` up to date. The latest export wins, in whatever order they come."""
-        screened = self._screen(lines)
-        records = extracts.typed_records(screened)
-        latest, keyless = extracts.latest_records(records), extracts.keyless_records(records)
-        self._write(screened, {self.campaign_daily: latest, self.rejected_records: keyless})
+        parsed = _parse(lines)
+        latest = extracts.latest_records(extracts.typed_records(parsed))
+        rejected = extracts.rejected_lines(parsed).unionByName(extracts.keyless_lines(parsed))
+        return self._write(parsed, self.campaign_daily, latest, rejected)
 
-    def _screen(self, lines: DataFrame) -> DataFrame:
-        return materialize(extracts.screen_lines(check_schema("extract_lines", lines)))
-
-    def _write(self, screened: DataFrame, changes: dict[KeyedTable, DataFrame]) -> None:
+    def _write(self, parsed: DataFrame, target: KeyedTable, rows: DataFrame, rejected: DataFrame) -> Load:
         changes = {
-            **changes,
-            self.rejected_extracts: extracts.rejected_extracts(screened),
-            self.rejected_lines: extracts.rejected_lines(screened),
+            target: rows,
+            self.rejected_lines: rejected,
+            self.rejected_extracts: extracts.rejected_extracts(parsed),
         }
-        concurrently(self._spark, lambda table: table.upsert(changes[table]), changes)
+        stored, quarantined, _ = concurrently(self._spark, lambda table: table.upsert(changes[table]), changes)
+        return Load(stored, quarantined)
+
+
+def _parse(lines: DataFrame) -> DataFrame:
+    return materialize(extracts.parse_lines(extracts.screen_lines(check_schema("extract_lines", lines))))

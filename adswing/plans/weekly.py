@@ -38,7 +38,7 @@ def run_weekly_report(
     """
     tables = read_checked(spark, source, (*REPORT_INPUTS, "market_daily", "edit_history"))
     weeks = Periods.weeks_before(run_date)
-    run = Attribution(tables, weeks, rules, store={"triggered", "details", "assessment"})
+    run = Attribution(tables, weeks, rules, store={"triggered", "details", "assessment", "edits"})
     run.require_coverage()
 
     outputs = {

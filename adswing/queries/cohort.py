@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adswing.operators import cohort, snapshots, themes
 from adswing.operators.frames import as_doubles
-from adswing.plans.cohort import CohortWeeks
+from adswing.plans.cohort import CohortFigures, cohort_figures
 from adswing.queries.settings import DEFAULTS, Settings
 from adswing.sources.schemas import CAMPAIGN_FEEDS
 from adswing.sources.tables import TableFolder
@@ -21,7 +21,7 @@ def cohort_campaigns(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def cohort_cpi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cohort campaign's weekly cost per new user by country, and which spend it rests on."""
-    return as_doubles(_weeks(spark, data_dir, settings).campaigns).selectExpr(
+    return as_doubles(_figures(spark, data_dir, settings).campaigns).selectExpr(
         *("region", "campaign_name", "period_tag AS week_tag", "cohort_group"),
         *("bi_spend", "delivery_spend", "spend", "dnu", "cpi", "cpi_source"),
     )
@@ -29,26 +29,24 @@ def cohort_cpi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS
 
 def country_cpi(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each country's weekly new users and cost per new user, the yardstick for the cohort."""
-    return as_doubles(_weeks(spark, data_dir, settings).countries).selectExpr(
+    return as_doubles(_figures(spark, data_dir, settings).countries).selectExpr(
         "region", "period_tag AS week_tag", "bi_spend", "delivery_spend", "dnu", "cpi", "cpi_source"
     )
 
 
 def cohort_overview(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The weekly spend, new users and cost of the test group, the reuse group and the whole cohort."""
-    return cohort.cohort_overview(_weeks(spark, data_dir, settings).campaigns)
+    return cohort.cohort_overview(_figures(spark, data_dir, settings).campaigns)
 
 
 def cohort_by_country(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The cohort's new users, share, spend and cost in each country, with weekly changes."""
-    weeks = _weeks(spark, data_dir, settings)
-    return cohort.cohort_by_country(weeks.campaigns, weeks.countries)
+    return cohort.cohort_by_country(*_figures(spark, data_dir, settings, store=True))
 
 
 def cohort_by_campaign(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Test and reuse campaigns in separate lists, with their cost and advice to scale or adjust."""
-    weeks = _weeks(spark, data_dir, settings)
-    return cohort.cohort_by_campaign(weeks.campaigns, weeks.countries)
+    return cohort.cohort_by_campaign(*_figures(spark, data_dir, settings, store=True))
 
 
 def latest_creative_snapshot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -76,5 +74,5 @@ def creative_theme_from_name(spark: SparkSession, data_dir: str, settings: Setti
     return themes.creative_theme_from_name(TableFolder(spark, data_dir)["creative_snapshot"])
 
 
-def _weeks(spark: SparkSession, data_dir: str, settings: Settings) -> CohortWeeks:
-    return CohortWeeks(TableFolder(spark, data_dir), settings.weeks, settings.tokens)
+def _figures(spark: SparkSession, data_dir: str, settings: Settings, store: bool = False) -> CohortFigures:
+    return cohort_figures(TableFolder(spark, data_dir), settings.weeks, settings.tokens, store)

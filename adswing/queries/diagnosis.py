@@ -46,7 +46,7 @@ def best_driver(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT
 
 def suspected_exit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The largest stopped campaign, creative and publisher app whose former cost fits each move."""
-    run = settings.attribution(spark, data_dir, kinds=drivers.EXIT_KINDS)
+    run = settings.attribution(spark, data_dir, kinds=drivers.EXIT_KINDS, store={"triggered"})
     members = drilldown.with_segment_context(run.details, run.flags)
     figures = (*both("spend"), "prev_share", "prev_cpi", "seg_prev_cpi")
     return drivers.suspected_exit(members.select(*_PICK, *figures), settings.rules)

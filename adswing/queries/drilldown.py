@@ -122,13 +122,13 @@ def event_rollup(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def with_segment_context(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The drill-down rows with their segment's mode, trigger and BI cost."""
-    run = settings.attribution(spark, data_dir)
+    run = settings.attribution(spark, data_dir, store={"triggered"})
     return drilldown.with_segment_context(run.details, run.flags)
 
 
 def segment_details(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every flag with its drill-down rows, including flags that delivery data can't explain."""
-    run = settings.attribution(spark, data_dir)
+    run = settings.attribution(spark, data_dir, store={"triggered"})
     return drilldown.segment_details(run.flags, run.details).select(
         *(*SEGMENT, "mode", "trigger_metric", "seg_prev_cpi", "seg_cpi_chg_pct", "has_details"),
         *("detail_type", "rank", *MEMBER, *both("spend", "cpi"), "cpi_chg_pct"),
@@ -137,7 +137,7 @@ def segment_details(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def run_counts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How many flags and drill-down rows a run has."""
-    run = settings.attribution(spark, data_dir)
+    run = settings.attribution(spark, data_dir, store={"triggered"})
     return summary.run_counts(run.flags, run.details)
 
 
@@ -173,7 +173,7 @@ def creative_fatigue(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 def bundle_blocklist(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every costly publisher app to block or reduce in each flagged segment, of any rank."""
-    run = settings.attribution(spark, data_dir, kinds=["bundle"])
+    run = settings.attribution(spark, data_dir, kinds=["bundle"], store={"triggered"})
     return traffic.bundle_blocklist(run.members.rows(), run.flags, settings.rules)
 
 
@@ -183,7 +183,7 @@ def constant_mix_cpi(spark: SparkSession, data_dir: str, settings: Settings = DE
 
 
 def _top_drilldown(spark: SparkSession, data_dir: str, settings: Settings, kind: str) -> DataFrame:
-    run = settings.attribution(spark, data_dir, kinds=[kind], top_only=True, store={"bridge"})
+    run = settings.attribution(spark, data_dir, kinds=[kind], top_only=True)
     return run.details.drop("detail_type")
 
 

@@ -38,10 +38,10 @@ class KeyedTable:
     def upsert(
         self, rows: DataFrame, withdraw: DataFrame | None = None, note: Record | None = None
     ) -> DataFrame:
-        """Store ``rows`` and remove those keys of ``withdraw`` that aren't among them, at once.
+        """Store ``rows``, one per key, and remove the keys of ``withdraw`` that aren't among them.
 
-        ``note`` is committed along with them. Returns the rows as stored, so that a caller can go
-        on with them without computing them again.
+        Both happen in one commit, along with ``note``. Returns the rows as stored, so that a
+        caller can go on with them without computing them again.
         """
         last = self._log.latest() or {"number": 0, "parts": [], "note": {}}
         number = last["number"] + 1
@@ -98,7 +98,8 @@ class KeyedTable:
         return read_committed(self._spark, record["schema"], *paths)
 
     def _merged(self, record: Record) -> DataFrame:
-        return pick(self._read_parts(record, record["parts"]), self._keys, self._precedence)
+        stored = self._read_parts(record, record["parts"])
+        return stored if len(record["parts"]) == 1 else pick(stored, self._keys, self._precedence)
 
 
 def _visible(stored: DataFrame) -> DataFrame:

@@ -62,7 +62,7 @@ REPORT_INPUTS = (*REGION_FEEDS, *CAMPAIGN_FEEDS, *DELIVERY_FACTS)
 
 
 class SchemaError(ValueError):
-    """An input table lacks a declared column or holds it in another type."""
+    """An input table is missing, lacks a declared column or holds it in another type."""
 
 
 def check_schema(name: str, table: DataFrame) -> DataFrame:

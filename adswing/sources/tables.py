@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from adswing.session import concurrently
-from adswing.sources.schemas import SCHEMAS, check_schema
+from adswing.sources.schemas import SCHEMAS, SchemaError, check_schema
 
 Tables = Mapping[str, DataFrame]
 
@@ -49,9 +50,11 @@ def read_checked(spark: SparkSession, source: str | Tables, names: Sequence[str]
     """
 
     def read(name: str) -> DataFrame:
-        if isinstance(source, str):
-            return check_schema(name, spark.read.parquet(table_path(source, name)))
-        return check_schema(name, source[name])
+        try:
+            table = spark.read.parquet(table_path(source, name)) if isinstance(source, str) else source[name]
+        except (AnalysisException, KeyError) as error:
+            raise SchemaError(f"table {name} can't be opened: {error}") from error
+        return check_schema(name, table)
 
     return dict(zip(names, concurrently(spark, read, names)))
 

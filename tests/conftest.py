@@ -19,7 +19,6 @@ def spark(tmp_path_factory):
         # Far from UTC, so that a date taken in the session's zone shows up as a wrong result.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
-        "spark.ui.showConsoleProgress": "false",
     }
     session = build_session("local[*]", config)
     session.sparkContext.setLogLevel("ERROR")

@@ -90,7 +90,7 @@ def test_current_installs_do_not_inform_their_own_prediction(spark, awkward_dir)
         {(row.campaign_name, row.bundle): row.expected_installs for row in predictions.collect()}
         for predictions in (estimates.expected_bundle_installs(version, PERIODS) for version in (facts, altered))
     )
-    assert after == pytest.approx(before, rel=1e-12)
+    assert after == before
     assert all(0 <= expected < math.inf for expected in before.values())
 
 
@@ -114,7 +114,7 @@ def guess_from_scratch(group, others):
 
     votes = []
     for cue in cues(group):
-        tally = Counter(theme for name, theme in others if name and theme and cue in cues(name))
+        tally = Counter(theme for name, theme in others if theme and cue in cues(name or ""))
         if tally:
             support, theme = max((count, theme) for theme, count in tally.items())
             votes.append((cue != "", support / (tally.total() + themes.DOUBT), cue, theme))

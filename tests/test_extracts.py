@@ -26,7 +26,8 @@ def extract(spark, extract_id, exported, *lines):
 
 def parse(spark, lines, *columns):
     screened = extracts.screen_lines(extract(spark, 1, "2026-07-02", HEADER, *lines))
-    return [row[1:] for row in values(extracts.typed_records(screened), "line_no", *columns)]
+    records = extracts.typed_records(extracts.parse_lines(screened))
+    return [row[1:] for row in values(records, "line_no", *columns)]
 
 
 def test_only_plain_finite_numbers_are_read(spark):
@@ -81,7 +82,7 @@ def test_an_older_export_never_overwrites_a_newer_one(spark, tmp_path):
 
     figures = values(stored.campaign_daily.read(), "campaign_name", "spend", "dnu", "extract_id")
     assert figures == [("kept", 2, 2, 9), ("restated", 0, 8, 5)]
-    assert values(stored.rejected_records.read(), "line_no", "reason") == [(4, "incomplete_key: campaign_name")]
+    assert values(stored.rejected_lines.read(), "line_no", "reason") == [(4, "incomplete_key: campaign_name")]
 
 
 def test_lines_of_a_file_are_numbered_across_its_splits(spark, tmp_path):

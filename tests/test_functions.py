@@ -4,6 +4,7 @@ import html
 import math
 import random
 from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
@@ -44,6 +45,13 @@ def test_rounding_goes_half_away_from_zero_on_the_scaled_double(spark):
     assert math.copysign(1, evaluate(spark, rounded("x", 1), [-0.04])[0]) == 1
 
 
+def test_rounding_agrees_with_exact_decimal_arithmetic(spark):
+    ties = [step + 0.5 for step in range(-50, 50)] + [2.0**51 + 0.5, 2.0**53 - 1]
+    numbers = [math.nextafter(tie, target) for tie in ties for target in (-math.inf, tie, math.inf)]
+    expected = [float(Decimal(x).to_integral_value(ROUND_HALF_UP)) for x in numbers]
+    assert evaluate(spark, rounded("x", 0), numbers) == expected
+
+
 def test_a_change_without_a_base_is_null(spark):
     assert evaluate(spark, pct_change("x", "5"), [0, None, 4]) == [None, None, 25.0]
 

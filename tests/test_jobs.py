@@ -109,6 +109,11 @@ def test_the_command_line_tells_a_scheduler_to_try_later(spark, data_dir, output
     assert "2026-07-18" in capsys.readouterr().err
 
 
+def test_the_command_line_names_a_missing_table(spark, tmp_path, output_dir, capsys):
+    assert cli.main(["load", "--input", str(tmp_path), "--output", str(output_dir)]) == cli.EXIT_BAD_DATA
+    assert "table extract_lines" in capsys.readouterr().err
+
+
 def test_the_command_line_passes_dates_and_thresholds_to_a_query(spark, data_dir, output_dir):
     options = ["--run-date", "2026-07-06", "--days", "7", "--rule", "move_pct=0"]
     assert cli.main(["query", "fluctuation_trigger", "--input", data_dir, "--output", str(output_dir), *options]) == 0

@@ -7,6 +7,7 @@ import pytest
 from adswing import Rules
 from adswing.operators import delivery, drilldown, members, traffic
 from adswing.operators.bridge import MAX_POOLED_CAMPAIGNS, measure_bridge
+from adswing.operators.frames import as_doubles
 from adswing.queries.definitions import definition
 from adswing.queries.settings import DEFAULTS
 from tests.awkward import awkward_rows
@@ -42,6 +43,7 @@ def test_pooling_widely_shared_campaigns_changes_no_result(spark, tmp_path):
     run = DEFAULTS.attribution(spark, data_dir)
     assert isinstance(run.members, members.PooledMembers)
     assert_matches_sql(run.details.toArrow(), data_dir, definition("all_details"))
+    assert_matches_sql(as_doubles(run.members.rows()).toArrow(), data_dir, definition("material_members"))
     assert_matches_sql(traffic.constant_mix_cpi(run.members).toArrow(), data_dir, definition("constant_mix_cpi"))
 
 
