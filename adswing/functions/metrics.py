@@ -7,6 +7,11 @@ doubles in one fixed order, because thresholds are tested on the last bit of the
 from __future__ import annotations
 
 
+def exact(value: str) -> str:
+    """Any number as a decimal with six places; null if it is NaN, infinite or out of range."""
+    return f"try_cast({value} AS DECIMAL(18, 6))"
+
+
 def sum_or_null(value: str, where: str | None = None) -> str:
     """The sum over the rows that satisfy ``where``; null if they have no value."""
     return f"sum(IF({where}, {value}, NULL))" if where else f"sum({value})"

@@ -8,14 +8,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from adswing.functions.expressions import joined
 from adswing.functions.metrics import total
 from adswing.operators.feeds import SEGMENT, campaign_links
 from adswing.operators.frames import aggregate, look_up
 from adswing.operators.ranking import ordering
 from adswing.session import materialize
 
-# Campaign names are broadcast up to this size, counting a hash table entry for each.
-MAX_BROADCAST_BYTES = 64 * 2**20
+# A bridge is broadcast up to this size, counting its texts and a hash table entry for each link.
+MAX_BROADCAST_BYTES = 32 * 2**20
 HASH_ENTRY_BYTES = 64
 
 # From this many segments, a campaign's members are pooled instead of copied to each segment.
@@ -47,7 +48,7 @@ class MeasuredBridge:
     widely_shared: Sequence[str]
 
     def prune(self, facts: DataFrame) -> DataFrame:
-        """Drop the facts of unlinked campaigns during the scan, if the names fit a broadcast.
+        """Drop the facts of unlinked campaigns during the scan, if the bridge fits a broadcast.
 
         Otherwise all facts pass, and joining their sums to the links drops the same campaigns.
         """
@@ -55,16 +56,20 @@ class MeasuredBridge:
             return facts
         return facts.join(F.broadcast(self.links.select("campaign_name")), "campaign_name", "left_semi")
 
+    def credit(self, campaign_totals: DataFrame) -> DataFrame:
+        """:func:`attach_segments`, without shuffling the totals if the bridge fits a broadcast."""
+        return attach_segments(campaign_totals, F.broadcast(self.links) if self.fits_broadcast else self.links)
+
 
 def measure_bridge(
     bridge: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, wide_from: int = WIDELY_SHARED_FROM
 ) -> MeasuredBridge:
     """Store a bridge, and find out its size and its most widely shared campaigns."""
     links = materialize(bridge)
-    reach = aggregate(links, ["campaign_name"], segments="count(*)")
+    link_bytes = f"octet_length({joined('', *links.columns)}) + {HASH_ENTRY_BYTES}"
+    reach = aggregate(links, ["campaign_name"], segments="count(*)", size=f"sum({link_bytes})")
     is_wide = f"segments >= {wide_from}"
-    size = total(f"segments * (octet_length(campaign_name) + {HASH_ENTRY_BYTES})")
-    found = aggregate(reach, [], size=size, any_wide=f"bool_or({is_wide})").first()
+    found = aggregate(reach, [], size=total("size"), any_wide=f"bool_or({is_wide})").first()
 
     widest = []
     if found.any_wide:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 
 from adswing.functions.dates import week_start
 from adswing.functions.expressions import NO_TEXT, literal
-from adswing.functions.metrics import total
+from adswing.functions.metrics import exact, total
 from adswing.operators.compare import both, pivot_periods, tag_period
 from adswing.operators.frames import aggregate, as_doubles, derive
 from adswing.periods import Periods
@@ -55,7 +55,7 @@ KINDS = tuple(DIMENSIONS)
 def conform_facts(facts: DataFrame, *labels: str) -> DataFrame:
     """A delivery table with ``campaign_name`` and ``spend`` as in the BI feeds, and some labels."""
     named = {label: LABELS[label] for label in labels}
-    return derive(facts, campaign_name="campaign.title", spend="gross_spend_usd", **named)
+    return derive(facts, campaign_name="campaign.title", spend=exact("gross_spend_usd"), **named)
 
 
 def titled_facts(facts: DataFrame, *labels: str) -> DataFrame:

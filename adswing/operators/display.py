@@ -1,4 +1,4 @@
-"""The report's tables as formatted text, ready to be placed in a page."""
+"""The report's tables as formatted text."""
 
 from __future__ import annotations
 
@@ -45,7 +45,10 @@ def detail_table(details: DataFrame, rules: Rules) -> DataFrame:
 
 
 def segment_report(concluded: DataFrame, details: DataFrame, rules: Rules) -> DataFrame:
-    """Each segment's report block as numbered lines: conclusion, evidence, then the four tables."""
+    """Each segment's report block as numbered lines: conclusion, evidence, then the four tables.
+
+    The tables' lines are HTML-escaped, as in :func:`detail_table`. All other text is plain.
+    """
 
     def line(text: str, subject: str = NO_TEXT, no_data: str = "false") -> str:
         return record(subject=subject, no_data=no_data, line_text=text)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from adswing.functions.dates import between
 from adswing.functions.expressions import literal, record
+from adswing.functions.metrics import exact
 from adswing.operators.compare import tag_period
 from adswing.operators.frames import aggregate, derive
 from adswing.periods import Periods
@@ -31,19 +32,15 @@ class StaleFeedsError(RuntimeError):
 
 
 def conform_feed(feed: DataFrame, os: str, spend: str = "spend", dnu: str = "dnu") -> DataFrame:
-    """One platform's region or campaign feed in the common shape.
-
-    New users become decimals so that they add up exactly; one that is NaN, infinite or out of
-    range becomes null.
-    """
+    """One platform's region or campaign feed in the common shape, with measures that add up exactly."""
     return feed.selectExpr(
         "region",
         f"{literal(os)} AS os",
         "string(app_id) AS app_id",
         "p_date",
         *(["campaign_name"] if "campaign_name" in feed.columns else []),
-        f"try_cast({spend} AS DECIMAL(18, 6)) AS spend",
-        f"try_cast({dnu} AS DECIMAL(18, 6)) AS dnu",
+        f"{exact(spend)} AS spend",
+        f"{exact(dnu)} AS dnu",
     )
 
 

@@ -61,7 +61,7 @@ class Members:
 
     def rows(self) -> DataFrame:
         """One row for every one of them."""
-        return material_members(member_pivot(attach_segments(self.subtotals, self.bridge.links)), self.rules)
+        return material_members(member_pivot(self.bridge.credit(self.subtotals)), self.rules)
 
     def leaders(self) -> DataFrame:
         """Their :func:`top_members`."""

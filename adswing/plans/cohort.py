@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adswing.operators import cohort, snapshots
 from adswing.operators.delivery import scan_delivery_facts
+from adswing.operators.feeds import union_campaign_feeds, union_region_feeds
 from adswing.operators.frames import project
 from adswing.periods import Periods
-from adswing.plans.attribution import Attribution
 from adswing.rules import CohortTokens, Rules
 from adswing.session import materialize
 from adswing.sources.reports import Publication, ReportStore
@@ -34,11 +34,12 @@ class CohortFigures(NamedTuple):
 
 def cohort_figures(tables: Tables, weeks: Periods, tokens: CohortTokens, store: bool = False) -> CohortFigures:
     """The figures of both weeks. With ``store``, using both of them scans no table twice."""
-    feeds = Attribution(tables, weeks)
-    campaigns = cohort.campaign_weeks(feeds.campaign_feed, scan_delivery_facts(tables["delivery_core"], weeks))
+    region_feed = union_region_feeds(*(tables[name] for name in REGION_FEEDS), weeks)
+    campaign_feed = union_campaign_feeds(*(tables[name] for name in CAMPAIGN_FEEDS), weeks)
+    campaigns = cohort.campaign_weeks(campaign_feed, scan_delivery_facts(tables["delivery_core"], weeks))
     if store:
         campaigns = materialize(campaigns)
-    return CohortFigures(cohort.cohort_cpi(campaigns, tokens), cohort.country_cpi(feeds.region_feed, campaigns))
+    return CohortFigures(cohort.cohort_cpi(campaigns, tokens), cohort.country_cpi(region_feed, campaigns))
 
 
 def run_cohort_report(

@@ -31,7 +31,7 @@ class KeyedTable:
         self._spark = spark
         self._folder = folder
         self._keys = keys
-        self._precedence = f"({', '.join([*newest_by, '_commit', '_live'])})"
+        self._newest_by = newest_by
         self._max_parts = max_parts
         self._log = CommitLog(spark, folder)
 
@@ -43,6 +43,8 @@ class KeyedTable:
         Both happen in one commit, along with ``note``. Returns the rows as stored, so that a
         caller can go on with them without computing them again.
         """
+        if withdraw is not None and self._newest_by:
+            raise ValueError("a withdrawal has no place in the order of newest_by")
         last = self._log.latest() or {"number": 0, "parts": [], "note": {}}
         number = last["number"] + 1
         changes = derive(rows, _live="true")
@@ -99,7 +101,9 @@ class KeyedTable:
 
     def _merged(self, record: Record) -> DataFrame:
         stored = self._read_parts(record, record["parts"])
-        return stored if len(record["parts"]) == 1 else pick(stored, self._keys, self._precedence)
+        if len(record["parts"]) == 1:
+            return stored
+        return pick(stored, self._keys, f"({', '.join([*self._newest_by, '_commit', '_live'])})")
 
 
 def _visible(stored: DataFrame) -> DataFrame:

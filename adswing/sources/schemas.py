@@ -8,7 +8,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, DecimalType, StructType
 
 # The iOS feeds' names for the day's spend and new users. Despite the names, they add up.
 IOS_SPEND = "rebate_cost_daily_avg"
@@ -60,6 +60,8 @@ CAMPAIGN_FEEDS = ("android_campaign_daily", "ios_campaign_daily")
 DELIVERY_FACTS = ("delivery_core", "delivery_creative", "delivery_publisher")
 REPORT_INPUTS = (*REGION_FEEDS, *CAMPAIGN_FEEDS, *DELIVERY_FACTS)
 
+_NARROWER = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint"), "double": ("float",)}
+
 
 class SchemaError(ValueError):
     """An input table is missing, lacks a declared column or holds it in another type."""
@@ -68,7 +70,7 @@ class SchemaError(ValueError):
 def check_schema(name: str, table: DataFrame) -> DataFrame:
     """Return ``table`` if it has every declared column in its declared type, else raise.
 
-    Further columns and struct fields are welcome, and their order doesn't matter.
+    Narrower number types and further columns or struct fields are welcome, in any order.
     """
     problems = list(_differences(StructType.fromDDL(SCHEMAS[name]), table.schema))
     if problems:
@@ -85,5 +87,11 @@ def _differences(declared: StructType, found: StructType, prefix: str = "") -> I
         actual = found[field.name].dataType
         if isinstance(wanted, StructType) and isinstance(actual, StructType):
             yield from _differences(wanted, actual, f"{column}.")
-        elif actual != wanted:
+        elif not _fits(actual, wanted):
             yield f"column {column} is {actual.simpleString()}, not {wanted.simpleString()}"
+
+
+def _fits(actual: DataType, wanted: DataType) -> bool:
+    if isinstance(actual, DecimalType) and isinstance(wanted, DecimalType):
+        return actual.scale <= wanted.scale and actual.precision - actual.scale <= wanted.precision - wanted.scale
+    return actual == wanted or actual.simpleString() in _NARROWER.get(wanted.simpleString(), ())

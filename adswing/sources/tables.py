@@ -51,7 +51,7 @@ def read_checked(spark: SparkSession, source: str | Tables, names: Sequence[str]
 
     def read(name: str) -> DataFrame:
         try:
-            table = spark.read.parquet(table_path(source, name)) if isinstance(source, str) else source[name]
+            table = source[name] if isinstance(source, Mapping) else spark.read.parquet(table_path(source, name))
         except (AnalysisException, KeyError) as error:
             raise SchemaError(f"table {name} can't be opened: {error}") from error
         return check_schema(name, table)

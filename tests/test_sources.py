@@ -42,6 +42,13 @@ def test_further_columns_and_fields_are_accepted(spark):
     check_schema("delivery_publisher", frame(spark, ddl, []))
 
 
+def test_a_number_type_may_be_narrower_but_not_wider(spark):
+    narrower = SCHEMAS["market_daily"].replace("bigint", "int").replace("(18,6)", "(14,2)")
+    check_schema("market_daily", frame(spark, narrower, []))
+    with pytest.raises(SchemaError, match=r"spend is decimal\(15,2\)"):
+        check_schema("market_daily", frame(spark, narrower.replace("(14,2)", "(15,2)"), []))
+
+
 def test_a_log_finds_its_last_record_and_refuses_a_taken_number(spark, tmp_path):
     log = CommitLog(spark, str(tmp_path))
     assert log.latest() is None
