@@ -15,7 +15,7 @@ from adswing.functions.metrics import pct_change, ratio
 from adswing.functions.wording import render
 from adswing.operators.compare import SIDES
 from adswing.operators.feeds import SEGMENT
-from adswing.operators.frames import aggregate, derive, look_up, project, unnest
+from adswing.relational.frames import aggregate, derive, look_up, project, unnest
 from adswing.rules import Rules
 
 # The cause that each kind of driver stands for. Equal scores go to the first listed.

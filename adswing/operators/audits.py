@@ -15,8 +15,8 @@ from adswing.functions.metrics import sum_or_null, total
 from adswing.operators.compare import within_periods
 from adswing.operators.delivery import conform_facts, titled_facts
 from adswing.operators.feeds import FEED_MEASURES, SEGMENT, campaign_links
-from adswing.operators.frames import aggregate, as_doubles, derive, project
 from adswing.periods import Periods
+from adswing.relational.frames import aggregate, as_doubles, derive, project
 from adswing.sources.schemas import IOS_SPEND
 from adswing.sources.tables import Tables
 

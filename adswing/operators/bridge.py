@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from adswing.functions.expressions import joined
 from adswing.functions.metrics import total
 from adswing.operators.feeds import SEGMENT, campaign_links
-from adswing.operators.frames import aggregate, look_up
-from adswing.operators.ranking import ordering
+from adswing.relational.frames import aggregate, look_up
+from adswing.relational.ranking import ordering
 from adswing.session import materialize
 
 # A bridge is broadcast up to this size, counting its texts and a hash table entry for each link.

@@ -15,8 +15,8 @@ from adswing.functions.metrics import ratio
 from adswing.operators.compare import SIDES, relative_change
 from adswing.operators.delivery import add_up
 from adswing.operators.feeds import stack_feeds
-from adswing.operators.frames import aggregate, derive, look_up, project
-from adswing.operators.ranking import number_rows, number_within, ordering
+from adswing.relational.frames import aggregate, derive, look_up, project
+from adswing.relational.ranking import number_rows, number_within, ordering
 from adswing.rules import CohortTokens
 
 _BI_SUMS = {"bi_spend": "sum(spend)", "dnu": "sum(dnu)"}
@@ -39,12 +39,9 @@ def cohort_campaigns(
     """Every cohort campaign ever seen, and whether BI, delivery or both know it."""
     bi = project(stack_feeds(android, ios), ["campaign_name"], from_bi="true")
     delivery = project(delivery_core, [], campaign_name="campaign.title", from_bi="false")
-    return aggregate(
-        in_cohort(bi.unionByName(delivery), tokens),
-        ["campaign_name", "cohort_group"],
-        in_bi="bool_or(from_bi)",
-        in_delivery="bool_or(NOT from_bi)",
-    )
+    seen = {"in_bi": "bool_or(from_bi)", "in_delivery": "bool_or(NOT from_bi)"}
+    names = aggregate(bi.unionByName(delivery), ["campaign_name"], **seen)
+    return in_cohort(names, tokens).select("campaign_name", "cohort_group", *seen)
 
 
 def campaign_weeks(campaign_feed: DataFrame, facts: DataFrame) -> DataFrame:
@@ -82,8 +79,7 @@ def cohort_overview(cohort: DataFrame) -> DataFrame:
 
 def cohort_by_country(cohort: DataFrame, countries: DataFrame) -> DataFrame:
     """The whole cohort's figures in each country, largest spend first."""
-    sums = {column: f"sum({column})" for column in ("bi_spend", "delivery_spend", "dnu")}
-    weeks = _with_cpi(aggregate(cohort, _COUNTRY_WEEK, **sums))
+    weeks = _with_cpi(add_up(cohort, _COUNTRY_WEEK, ["bi_spend", "delivery_spend", "dnu"]))
     compared = _against_country(weeks, ["region"], countries)
     compared = derive(compared, dnu_share_pct=f"{ratio('curr_dnu', 'country_dnu')} * 100")
     return number_rows(compared, ordering(largest=["curr_spend"], then=["region"])).select(

@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame
 from adswing.functions.dates import between
 from adswing.functions.expressions import first_label
 from adswing.functions.metrics import pct_change, per_thousand, ratio, rounded, total
-from adswing.operators.frames import aggregate, derive
 from adswing.periods import Periods
+from adswing.relational.frames import aggregate, derive
 
 # Column prefix and tag of each period.
 SIDES = {"prev": "previous", "curr": "current"}

@@ -13,7 +13,7 @@ from adswing.functions.wording import render
 from adswing.operators.delivery import KINDS
 from adswing.operators.drivers import DRIVER_KINDS, EXIT_KINDS
 from adswing.operators.feeds import SEGMENT
-from adswing.operators.frames import derive, unnest
+from adswing.relational.frames import derive, unnest
 from adswing.rules import Rules
 
 # What an exit did to cost, by the segment's mode.
@@ -131,6 +131,8 @@ def _reason_gates(rules: Rules) -> dict[str, dict[str, str]]:
 
 
 def _reasons(rules: Rules) -> str:
+    """The array of a segment's reasons, each with its member and its text."""
+
     def reason(kind: str, name: str = NO_TEXT, sub: str = NO_TEXT) -> str:
         text = render(wording.REASONS[kind], of=kind)
         return record(reason_kind=literal(kind), dim_name=name, dim_sub=sub, text=text)
@@ -143,6 +145,8 @@ def _reasons(rules: Rules) -> str:
 
 
 def _evidence(rules: Rules) -> str:
+    """The array of a segment's evidence lines: scale, the column ``exits``, then the best drivers."""
+
     def line(kind: str, text: str, **figures: str) -> str:
         blank = {"dim_name": NO_TEXT, "share": _NO_FIGURE, "cpi_chg_pct": _NO_FIGURE, "code": NO_TEXT}
         return record(evidence_kind=literal(kind), **(blank | figures), line_text=text)

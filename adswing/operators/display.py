@@ -9,9 +9,9 @@ from adswing.functions.expressions import NO_TEXT, by_label, joined, literal, re
 from adswing.functions.wording import render
 from adswing.operators.delivery import KINDS
 from adswing.operators.feeds import SEGMENT, segment_key
-from adswing.operators.frames import aggregate, derive, project, unnest
 from adswing.operators.mechanisms import member_status
 from adswing.operators.members import BREAKDOWN
+from adswing.relational.frames import aggregate, derive, project, unnest
 from adswing.rules import Rules
 
 RATE_FORMATS = {"cpi": formats.cost, "cpm": formats.cost, "ipm": formats.rate}

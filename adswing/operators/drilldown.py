@@ -18,8 +18,8 @@ from adswing.operators.compare import (
 )
 from adswing.operators.delivery import NO_EVENT, PERIOD_SUMS
 from adswing.operators.feeds import SEGMENT
-from adswing.operators.frames import aggregate, as_doubles, derive
 from adswing.operators.members import SEGMENT_MEMBER
+from adswing.relational.frames import aggregate, as_doubles, derive
 
 SHARES = (*both("share"), "share_chg_pp")
 MEMBER_FIGURES = ("rank", *PERIOD_SUMS, *SHARES, *with_changes(*RATES))

@@ -7,10 +7,10 @@ from pyspark.sql import DataFrame
 from adswing.functions.expressions import by_label, literal
 from adswing.operators.delivery import KINDS
 from adswing.operators.feeds import SEGMENT
-from adswing.operators.frames import aggregate, derive
 from adswing.operators.mechanisms import cost_mechanism, member_status, scale_mechanism, volume_mechanism
 from adswing.operators.members import BREAKDOWN
-from adswing.operators.ranking import pick
+from adswing.relational.frames import aggregate, derive
+from adswing.relational.ranking import pick
 from adswing.rules import Rules
 
 DRIVER_KINDS = ("event", *KINDS)

@@ -10,9 +10,9 @@ from adswing.functions.metrics import pct_change, ratio, total
 from adswing.operators.delivery import KINDS, MEMBER, titled_facts
 from adswing.operators.drivers import EXIT_KINDS
 from adswing.operators.feeds import SEGMENT
-from adswing.operators.frames import aggregate, as_doubles, derive, look_up, project
 from adswing.operators.members import BREAKDOWN
 from adswing.periods import Periods
+from adswing.relational.frames import aggregate, as_doubles, derive, look_up, project
 from adswing.rules import Rules
 
 TARGET = (*BREAKDOWN, "dim_name")

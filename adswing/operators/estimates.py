@@ -12,8 +12,8 @@ from adswing.operators.bridge import attach_segments
 from adswing.operators.compare import SIDES
 from adswing.operators.delivery import titled_facts
 from adswing.operators.feeds import SEGMENT
-from adswing.operators.frames import aggregate, derive, look_up, project
 from adswing.periods import Periods
+from adswing.relational.frames import aggregate, derive, look_up, project
 from adswing.rules import Rules
 from adswing.session import materialize
 

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame
 from adswing.functions import csv
 from adswing.functions.expressions import first_label, literal
 from adswing.operators.feeds import FEED_MEASURES, SEGMENT
-from adswing.operators.frames import aggregate, derive, look_up, project
-from adswing.operators.ranking import pick
+from adswing.relational.frames import aggregate, derive, look_up, project
+from adswing.relational.ranking import pick
 
 ORIGIN = ("extract_id", "line_no", "exported_at")
 RECORD_KEY = ("p_date", *SEGMENT, "campaign_name")

@@ -10,8 +10,8 @@ from adswing.functions.dates import between
 from adswing.functions.expressions import literal, record
 from adswing.functions.metrics import exact
 from adswing.operators.compare import tag_period
-from adswing.operators.frames import aggregate, derive
 from adswing.periods import Periods
+from adswing.relational.frames import aggregate, derive
 from adswing.sources.schemas import IOS_DNU, IOS_SPEND
 
 SEGMENT = ("region", "os", "app_id")

@@ -8,8 +8,8 @@ from adswing.operators.bridge import attach_segments
 from adswing.operators.compare import both, delivery_rates, pivot_periods, relative_change, tag_period
 from adswing.operators.delivery import add_up, scan_delivery_facts
 from adswing.operators.feeds import SEGMENT
-from adswing.operators.frames import aggregate, derive, look_up, project
 from adswing.periods import Periods
+from adswing.relational.frames import aggregate, derive, look_up, project
 from adswing.rules import Rules
 
 MARKET = ("region", "os")

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from adswing.functions.expressions import first_label, relabel
-from adswing.operators.frames import derive
+from adswing.relational.frames import derive
 from adswing.rules import Rules
 
 # What a rise or a cut in spend did to cost, by the segment's mode.

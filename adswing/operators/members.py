@@ -17,8 +17,8 @@ from adswing.operators.bridge import MeasuredBridge, attach_segments
 from adswing.operators.compare import SIDES
 from adswing.operators.delivery import MEMBER, PERIOD_SUMS, add_up
 from adswing.operators.feeds import SEGMENT
-from adswing.operators.frames import aggregate, derive, look_up, project
-from adswing.operators.ranking import number_within, ordering, top_within
+from adswing.relational.frames import aggregate, derive, look_up, project
+from adswing.relational.ranking import number_within, ordering, top_within
 from adswing.rules import Rules
 from adswing.session import materialize
 

@@ -11,8 +11,8 @@ from adswing.functions.expressions import first_label
 from adswing.functions.metrics import ratio
 from adswing.operators.compare import SIDES, pivot_periods, publish_precision, relative_change
 from adswing.operators.feeds import FEED_MEASURES, SEGMENT
-from adswing.operators.frames import as_doubles, derive, look_up, project
-from adswing.operators.ranking import number_rows, ordering, top_rows
+from adswing.relational.frames import as_doubles, derive, look_up, project
+from adswing.relational.ranking import number_rows, ordering, top_rows
 from adswing.rules import Rules
 
 

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 
 from adswing.functions.metrics import ratio, total
 from adswing.operators.compare import period_totals
-from adswing.operators.components import connected_components
 from adswing.operators.feeds import SEGMENT, campaign_links, segment_key
-from adswing.operators.frames import aggregate, derive, look_up, project
+from adswing.relational.components import connected_components
+from adswing.relational.frames import aggregate, derive, look_up, project
 from adswing.session import materialize
 
 

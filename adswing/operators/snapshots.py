@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from adswing.functions.expressions import first_label, literal
 from adswing.functions.metrics import is_finite, ratio, total
 from adswing.operators.cohort import in_cohort
-from adswing.operators.frames import aggregate, as_doubles, derive
-from adswing.operators.ranking import number_rows, ordering, top_rows
+from adswing.relational.frames import aggregate, as_doubles, derive
+from adswing.relational.ranking import number_rows, ordering, top_rows
 from adswing.rules import CohortTokens, Rules
 
 # Says whether a theme was seen in the asset itself or is only inferred from its group's name.

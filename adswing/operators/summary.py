@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adswing.operators.frames import aggregate, derive
-from adswing.operators.ranking import number_within, ordering
 from adswing.operators.segments import report_order
+from adswing.relational.frames import aggregate, derive
+from adswing.relational.ranking import number_within, ordering
 from adswing.rules import Rules
 
 COUNTERS = ("flags", "cpi_up", "cpi_down", "dnu_moves")

@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from adswing.operators.frames import aggregate, derive, look_up
 from adswing.operators.snapshots import THEME_SOURCE
+from adswing.relational.frames import aggregate, derive, look_up
 from adswing.session import materialize
 
 # Reviews that each word is assumed to have against it, so that a rare word can't look certain.

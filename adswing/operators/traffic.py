@@ -22,10 +22,10 @@ from adswing.operators.compare import (
 from adswing.operators.delivery import UNKNOWN, add_up, scan_delivery_facts, titled_facts
 from adswing.operators.drilldown import SHARES
 from adswing.operators.feeds import SEGMENT
-from adswing.operators.frames import aggregate, as_doubles, derive, look_up, project
 from adswing.operators.members import BREAKDOWN, SPEND_TOTALS, Members
-from adswing.operators.ranking import number_within, ordering
 from adswing.periods import Periods
+from adswing.relational.frames import aggregate, as_doubles, derive, look_up, project
+from adswing.relational.ranking import number_within, ordering
 from adswing.rules import Rules
 
 

@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from adswing.functions.dates import week_start
 from adswing.functions.metrics import total
 from adswing.operators.feeds import SEGMENT
-from adswing.operators.frames import aggregate, derive
 from adswing.operators.segments import fluctuation_trigger, publish_flags, segment_comparison, segment_pivot
+from adswing.relational.frames import aggregate, derive
 from adswing.rules import Rules
 
 WEEKLY_FLAG_COLUMNS = (

@@ -9,9 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adswing.operators import diagnosis, display, segments, summary
 from adswing.operators.feeds import SEGMENT, segment_key
-from adswing.operators.frames import aggregate, look_up
 from adswing.periods import Periods
 from adswing.plans.attribution import Attribution
+from adswing.relational.frames import aggregate, look_up
 from adswing.rules import Rules
 from adswing.sources.reports import Publication, ReportStore
 from adswing.sources.schemas import REPORT_INPUTS

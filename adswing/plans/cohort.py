@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adswing.operators import cohort, snapshots
 from adswing.operators.delivery import scan_delivery_facts
 from adswing.operators.feeds import union_campaign_feeds, union_region_feeds
-from adswing.operators.frames import project
 from adswing.periods import Periods
+from adswing.relational.frames import project
 from adswing.rules import CohortTokens, Rules
 from adswing.session import materialize
 from adswing.sources.reports import Publication, ReportStore

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adswing.functions.expressions import literal, record
 from adswing.operators import diagnosis, feeds, segments, summary
-from adswing.operators.frames import aggregate, derive
 from adswing.periods import Periods
 from adswing.plans.attribution import Attribution
+from adswing.relational.frames import aggregate, derive
 from adswing.rules import Rules
 from adswing.session import concurrently
 from adswing.sources.commits import CommitLog

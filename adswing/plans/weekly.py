@@ -9,10 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adswing.operators import advice, diagnosis, edits, segments
 from adswing.operators.feeds import SEGMENT
-from adswing.operators.frames import aggregate, look_up, project
 from adswing.operators.market import COMPARISON_COLUMNS, GATE_COLUMNS
 from adswing.periods import Periods
 from adswing.plans.attribution import Attribution
+from adswing.relational.frames import aggregate, look_up, project
 from adswing.rules import Rules
 from adswing.sources.reports import Publication, ReportStore
 from adswing.sources.schemas import REPORT_INPUTS

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adswing.operators import cohort, snapshots, themes
-from adswing.operators.frames import as_doubles
 from adswing.plans.cohort import CohortFigures, cohort_figures
 from adswing.queries.settings import DEFAULTS, Settings
+from adswing.relational.frames import as_doubles
 from adswing.sources.schemas import CAMPAIGN_FEEDS
 from adswing.sources.tables import TableFolder
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import re
 from dataclasses import asdict
+from functools import cache
 from importlib import resources
 
 from adswing.periods import Periods
@@ -51,6 +52,7 @@ def statement(name: str, periods: Periods) -> str:
     return "WITH " + ",\n".join(parts) + f"\nSELECT * FROM (\n{_text(name)})"
 
 
+@cache
 def _text(name: str) -> str:
     return (resources.files(__package__) / "sql" / f"{name}.sql").read_text(encoding="utf-8")
 

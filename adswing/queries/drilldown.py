@@ -19,9 +19,9 @@ from adswing.operators import (
 from adswing.operators.compare import both
 from adswing.operators.delivery import CAMPAIGN_MEMBER, DELIVERY_MEASURES, MEMBER
 from adswing.operators.feeds import SEGMENT, segment_key
-from adswing.operators.frames import as_doubles
 from adswing.operators.members import SEGMENT_MEMBER
 from adswing.queries.settings import DEFAULTS, Settings
+from adswing.relational.frames import as_doubles
 from adswing.sources.tables import TableFolder
 
 
@@ -36,7 +36,7 @@ def attach_segments(spark: SparkSession, data_dir: str, settings: Settings = DEF
     """What each campaign contributes to each member of each flagged segment."""
     run = settings.attribution(spark, data_dir)
     totals = delivery.campaign_member_totals(run.subtotals)
-    return as_doubles(bridge.attach_segments(totals, run.measured_bridge.links))
+    return as_doubles(run.measured_bridge.credit(totals))
 
 
 def member_period_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -50,7 +50,7 @@ def member_period_totals(spark: SparkSession, data_dir: str, settings: Settings
 def member_pivot(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Delivery per flagged segment and member, however small, with the periods side by side."""
     run = settings.attribution(spark, data_dir)
-    return as_doubles(members.member_pivot(bridge.attach_segments(run.subtotals, run.measured_bridge.links)))
+    return as_doubles(members.member_pivot(run.measured_bridge.credit(run.subtotals)))
 
 
 def material_members(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -7,8 +7,8 @@ from pyspark.sql import DataFrame, SparkSession
 from adswing.functions.expressions import literal
 from adswing.operators import compare, delivery, feeds
 from adswing.operators.feeds import FEED_MEASURES, SEGMENT
-from adswing.operators.frames import as_doubles, derive
 from adswing.queries.settings import DEFAULTS, Settings
+from adswing.relational.frames import as_doubles, derive
 from adswing.sources.schemas import CAMPAIGN_FEEDS, REGION_FEEDS
 from adswing.sources.tables import TableFolder
 

@@ -10,9 +10,9 @@ from adswing.functions.expressions import literal
 from adswing.operators import compare, feeds, segments, summary, weekly
 from adswing.operators.compare import both
 from adswing.operators.feeds import FEED_MEASURES, SEGMENT
-from adswing.operators.frames import as_doubles, project
-from adswing.operators.ranking import number_within
 from adswing.queries.settings import DEFAULTS, Settings
+from adswing.relational.frames import as_doubles, project
+from adswing.relational.ranking import number_within
 
 _FIGURES = both("spend", "dnu", "cpi")
 _CHANGES = ("cpi_chg_pct", "dnu_chg_pct")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from adswing.operators.frames import aggregate, look_up, project
+from adswing.relational.frames import aggregate, look_up, project
 from adswing.session import materialize
 
 

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adswing.operators.frames import aggregate, derive, look_up
+from adswing.relational.frames import aggregate, derive, look_up
 from adswing.session import materialize
 
 

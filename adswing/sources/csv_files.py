@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adswing.operators.frames import project
-from adswing.operators.ranking import number_blocks
+from adswing.relational.frames import project
+from adswing.relational.ranking import number_blocks
 from adswing.session import materialize
 
 

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adswing.operators.frames import derive
-from adswing.operators.ranking import pick
+from adswing.relational.frames import derive
+from adswing.relational.ranking import pick
 from adswing.sources.commits import CommitLog, Record, read_committed, subfolders
 
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from adswing.functions.expressions import record
+from adswing.functions.metrics import exact
 from adswing.operators.delivery import BUNDLE_WEEK, weekly_bundle_totals
+from adswing.relational.frames import project
 from adswing.sources.keyed import KeyedTable
 from adswing.sources.tables import read_stream
 from adswing.streaming.runner import Pace, start_updates
@@ -27,3 +30,17 @@ class BundleTotals:
     def read(self) -> DataFrame:
         """The totals as of the last finished batch."""
         return self._totals.read()
+
+    def as_facts(self) -> DataFrame:
+        """The totals in the shape of ``delivery_publisher``, each dated on its week's Sunday.
+
+        A report on whole weeks can take this in place of that table, and gives the same results.
+        """
+        return project(
+            self.read(),
+            ["installs", "impressions", "clicks"],
+            date_utc="week_start",
+            campaign=record(title="campaign_name"),
+            publisher=record(app_market_bundle="bundle"),
+            gross_spend_usd=exact("spend"),
+        )

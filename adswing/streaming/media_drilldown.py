@@ -11,9 +11,9 @@ from adswing.operators import drilldown, members
 from adswing.operators.bridge import attach_segments
 from adswing.operators.delivery import member_subtotals
 from adswing.operators.feeds import SEGMENT
-from adswing.operators.frames import look_up, project
 from adswing.periods import Periods
 from adswing.plans.attribution import Attribution
+from adswing.relational.frames import look_up, project
 from adswing.rules import Rules
 from adswing.sources.keyed import KeyedTable
 from adswing.sources.reports import ReportStore

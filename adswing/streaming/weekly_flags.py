@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adswing.operators import weekly
 from adswing.operators.feeds import PLATFORMS, SEGMENT, stack_feeds
-from adswing.operators.frames import aggregate, look_up
+from adswing.relational.frames import aggregate, look_up
 from adswing.rules import Rules
 from adswing.sources.keyed import KeyedTable
 from adswing.sources.schemas import REGION_FEEDS

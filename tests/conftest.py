@@ -15,7 +15,8 @@ from tests.builders import write_tables
 def spark(tmp_path_factory):
     config = {
         "spark.driver.memory": "4g",
-        "spark.sql.shuffle.partitions": "4",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
+        "spark.sql.shuffle.partitions": "3",
         # Far from UTC, so that a date taken in the session's zone shows up as a wrong result.
         "spark.sql.session.timeZone": "Pacific/Kiritimati",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

@@ -32,19 +32,20 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert actual.column_names == expected.column_names
     assert _types(actual) == _types(expected)
     assert actual.num_rows == expected.num_rows
-    for got, wanted in zip(_sorted_rows(actual), _sorted_rows(expected)):
-        if got != wanted:
-            differing = {name: (got[name], wanted[name]) for name in got if not _same(got[name], wanted[name])}
-            assert not differing, f"{differing} in {got}"
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            for row, (got, wanted) in enumerate(zip(actual[name].to_pylist(), expected[name].to_pylist())):
+                assert _same(got, wanted), f"{name} should be {wanted!r} in {actual.slice(row, 1).to_pylist()}"
 
 
 def _types(table: pa.Table) -> dict[str, str]:
     return {field.name: "timestamp" if pa.types.is_timestamp(field.type) else str(field.type) for field in table.schema}
 
 
-def _sorted_rows(table: pa.Table) -> list[dict]:
+def _sorted(table: pa.Table) -> pa.Table:
     exact_first = sorted(table.schema, key=lambda field: pa.types.is_floating(field.type))
-    return table.sort_by([(field.name, "ascending") for field in exact_first]).to_pylist()
+    return table.sort_by([(field.name, "ascending") for field in exact_first])
 
 
 def _same(got: object, wanted: object) -> bool:

@@ -2,7 +2,7 @@ from __future__ import annotations
 
 import random
 
-from adswing.operators import components
+from adswing.relational import components
 from tests.builders import frame, values
 
 

@@ -7,9 +7,9 @@ import pytest
 from adswing import Rules
 from adswing.operators import delivery, drilldown, members, traffic
 from adswing.operators.bridge import MAX_POOLED_CAMPAIGNS, measure_bridge
-from adswing.operators.frames import as_doubles
 from adswing.queries.definitions import definition
 from adswing.queries.settings import DEFAULTS
+from adswing.relational.frames import as_doubles
 from tests.awkward import awkward_rows
 from tests.builders import PERIODS, Inputs, values, write_tables
 from tests.sql_check import assert_matches_sql

@@ -7,7 +7,7 @@ from itertools import groupby
 
 import pytest
 
-from adswing.operators.ranking import number_rows, number_within, ordering, pick, top_rows, top_within
+from adswing.relational.ranking import number_rows, number_within, ordering, pick, top_rows, top_within
 from tests.builders import configured, frame, values
 
 COLUMNS = "team string, points bigint, id int"

@@ -8,8 +8,8 @@ from types import SimpleNamespace
 import pytest
 
 from adswing.operators import delivery
-from adswing.operators.frames import aggregate, look_up
 from adswing.queries.catalog import QUERIES
+from adswing.relational.frames import aggregate, look_up
 from adswing.session import shared_folder
 from adswing.sources.tables import TableFolder, table_path
 from tests.builders import PERIODS, configured

@@ -8,13 +8,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from adswing import Rules
+from adswing.plans.attribution import Attribution
+from adswing.queries.definitions import definition
 from adswing.sources.keyed import KeyedTable
+from adswing.sources.schemas import check_schema
+from adswing.sources.tables import TableFolder
 from adswing.streaming.bundle_totals import BundleTotals
 from adswing.streaming.edit_state import EditState
 from adswing.streaming.media_drilldown import MediaDrilldown
 from adswing.streaming.runner import Pace
 from adswing.streaming.weekly_flags import WeeklyFlags
 from tests.builders import CURR, PERIODS, Inputs, add_file, utc, values
+from tests.sql_check import assert_matches_sql
 
 
 def catch_up(job, inbox, pace=Pace()):
@@ -50,6 +55,14 @@ def test_bundle_totals_count_a_replayed_batch_once(spark, tmp_path, monkeypatch)
     ]
 
 
+def test_a_drilldown_from_the_weekly_totals_equals_that_from_the_daily_rows(spark, awkward_dir, tmp_path):
+    job = BundleTotals(spark, str(tmp_path))
+    catch_up(job, awkward_dir)
+    weekly_facts = check_schema("delivery_publisher", job.as_facts())
+    run = Attribution({**TableFolder(spark, awkward_dir), "delivery_publisher": weekly_facts}, PERIODS)
+    assert_matches_sql(run.details.toArrow(), awkward_dir, definition("all_details"))
+
+
 def test_edit_state_ignores_redelivery_and_sorts_late_edits_in(spark, tmp_path):
     def edit(edit_id, day, old, new):
         return (edit_id, utc(f"2026-07-0{day}"), None, "iOS", 1, "campaign", "c", "c", "budget", old, new)
