@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -12,18 +11,12 @@ from adswing.functions.expressions import joined
 from adswing.functions.metrics import total
 from adswing.operators.feeds import SEGMENT, campaign_links
 from adswing.relational.frames import aggregate, look_up
-from adswing.relational.ranking import ordering
 from adswing.session import materialize
 
 # A bridge is broadcast up to this size, counting its texts and a hash table entry for each link.
 MAX_BROADCAST_BYTES = 32 * 2**20
 HASH_ENTRY_BYTES = 64
 
-# From this many segments, a campaign's members are pooled instead of copied to each segment.
-WIDELY_SHARED_FROM = 32
-# A pool is named by one bit per campaign. Campaigns beyond these are credited the plain way.
-MAX_POOLED_CAMPAIGNS = 64
-
 
 def campaign_bridge(segments: DataFrame, campaign_feed: DataFrame) -> DataFrame:
     """One link per given segment and campaign that spent in it, however many days it did."""
@@ -45,7 +38,7 @@ class MeasuredBridge:
 
     links: DataFrame
     fits_broadcast: bool
-    widely_shared: Sequence[str]
+    most_segments_per_campaign: int
 
     def prune(self, facts: DataFrame) -> DataFrame:
         """Drop the facts of unlinked campaigns during the scan, if the bridge fits a broadcast.
@@ -61,18 +54,10 @@ class MeasuredBridge:
         return attach_segments(campaign_totals, F.broadcast(self.links) if self.fits_broadcast else self.links)
 
 
-def measure_bridge(
-    bridge: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES, wide_from: int = WIDELY_SHARED_FROM
-) -> MeasuredBridge:
-    """Store a bridge, and find out its size and its most widely shared campaigns."""
+def measure_bridge(bridge: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> MeasuredBridge:
+    """Store a bridge, and find out its size and how widely it shares a campaign."""
     links = materialize(bridge)
     link_bytes = f"octet_length({joined('', *links.columns)}) + {HASH_ENTRY_BYTES}"
-    reach = aggregate(links, ["campaign_name"], segments="count(*)", size=f"sum({link_bytes})")
-    is_wide = f"segments >= {wide_from}"
-    found = aggregate(reach, [], size=total("size"), any_wide=f"bool_or({is_wide})").first()
-
-    widest = []
-    if found.any_wide:
-        order = ordering(largest=["segments"], then=["campaign_name"])
-        widest = reach.where(is_wide).orderBy(*order).take(MAX_POOLED_CAMPAIGNS)
-    return MeasuredBridge(links, found.size <= max_bytes, [row.campaign_name for row in widest])
+    campaigns = aggregate(links, ["campaign_name"], segments="count(*)", size=f"sum({link_bytes})")
+    found = aggregate(campaigns, [], size=total("size"), widest="coalesce(max(segments), 0)").first()
+    return MeasuredBridge(links, found.size <= max_bytes, found.widest)

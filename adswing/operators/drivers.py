@@ -17,7 +17,7 @@ DRIVER_KINDS = ("event", *KINDS)
 # The kinds that get blocked, removed or paused by hand, the most specific first.
 EXIT_KINDS = ("bundle", "creative", "campaign")
 
-# The driver score of each mode: (weight, the part of the figure that counts, figure).
+# The terms of a member's score in each mode: (weight, the part of the figure that counts, figure).
 SCORE_TERMS = {
     "up": [
         (2, "all", "curr_share"),

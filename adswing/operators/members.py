@@ -6,7 +6,7 @@ needs only each segment's leaders and totals. :class:`PooledMembers` gets exactl
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -26,6 +26,13 @@ BREAKDOWN = (*SEGMENT, "detail_type")
 SEGMENT_MEMBER = (*BREAKDOWN, *MEMBER)
 SPEND_TOTALS = {f"{side}_total": f"{side}_spend" for side in SIDES}
 
+# Below this many segments per campaign, copying members multiplies no more than summing days saved.
+WIDELY_SHARED_FROM = 32
+# A campaign is worth pooling if its copies would add this part to the rows of all campaigns.
+POOLING_FROM = 0.25
+# A pool is named by one bit per campaign. Campaigns beyond these are credited the plain way.
+MAX_POOLED_CAMPAIGNS = 64
+
 # Going by the larger of the two spends keeps a member that stopped in view.
 _SIZE = "greatest(prev_spend, curr_spend)"
 _POOL_KIND = ("pool", "detail_type")
@@ -72,13 +79,20 @@ class Members:
         return _sum_terms(self.rows(), BREAKDOWN, {"members": "1L", **terms})
 
 
+@dataclass(frozen=True)
 class PooledMembers(Members):
-    """The same results, without copying the widely shared campaigns to every segment.
+    """The same results, without copying the ``pooled`` campaigns to every segment that runs them.
 
-    Segments that run the same widely shared campaigns form a pool, whose *common* members are added
-    up once. A segment differs from its pool only in the members that its other campaigns touch.
+    Segments that run the same pooled campaigns form a pool, whose *common* members are added up
+    once. A segment differs from its pool only in the members that its other campaigns touch.
     """
 
+    pooled: Sequence[str]
+
+    def __post_init__(self) -> None:
+        if not 1 <= len(self.pooled) <= MAX_POOLED_CAMPAIGNS:
+            raise ValueError(f"between 1 and {MAX_POOLED_CAMPAIGNS} campaigns can be pooled")
+
     def rows(self) -> DataFrame:
         return self._with_touched(look_up(self._pools, material_members(self._common, self.rules), ["pool"]))
 
@@ -120,42 +134,51 @@ class PooledMembers(Members):
         return look_up(places, ranking, [*_POOL_KIND, "rank"])
 
     @cached_property
-    def _is_shared(self) -> Column:
-        return F.col("campaign_name").isin(list(self.bridge.widely_shared))
+    def _is_pooled(self) -> Column:
+        return F.col("campaign_name").isin(list(self.pooled))
 
     @cached_property
     def _pools(self) -> DataFrame:
-        """The ``pool`` of each segment that runs a widely shared campaign."""
-        place = F.array_position(F.lit(list(self.bridge.widely_shared)), F.col("campaign_name"))
-        shared = self.bridge.links.where(self._is_shared).withColumn("place", place)
+        """The ``pool`` of each segment that runs a pooled campaign."""
+        place = F.array_position(F.lit(list(self.pooled)), F.col("campaign_name"))
+        shared = self.bridge.links.where(self._is_pooled).withColumn("place", place)
         return aggregate(shared, SEGMENT, pool="bit_or(shiftleft(1L, int(place) - 1))")
 
     @cached_property
     def _common(self) -> DataFrame:
-        """Each pool's members, from its widely shared campaigns alone."""
-        shared = self.bridge.links.where(self._is_shared).join(self._pools, list(SEGMENT))
+        """Each pool's members, from its pooled campaigns alone."""
+        shared = self.bridge.links.where(self._is_pooled).join(self._pools, list(SEGMENT))
         links = shared.select("pool", "campaign_name").distinct()
-        credited = attach_segments(self._stored_subtotals.where(self._is_shared), links)
+        credited = attach_segments(self.subtotals.where(self._is_pooled), links)
         return materialize(add_up(credited, [*_POOL_KIND, *MEMBER]))
 
     @cached_property
     def _touched(self) -> DataFrame:
         """The members of the other campaigns with their whole sums, and in ``common`` the pool's part."""
-        own = member_pivot(attach_segments(self._stored_subtotals, self.bridge.links.where(~self._is_shared)))
+        own = member_pivot(attach_segments(self.subtotals, self.bridge.links.where(~self._is_pooled)))
         pool_member = [*_POOL_KIND, *MEMBER]
         common = project(self._common, pool_member, common=f"struct({', '.join(PERIOD_SUMS)})")
         both_parts = look_up(look_up(own, self._pools, SEGMENT, "left"), common, pool_member, "left")
         whole = {column: f"{column} + coalesce(common.{column}, 0)" for column in PERIOD_SUMS}
         return materialize(derive(both_parts, **whole))
 
-    @cached_property
-    def _stored_subtotals(self) -> DataFrame:
-        return materialize(self.subtotals)
-
 
 def segment_members(subtotals: DataFrame, bridge: MeasuredBridge, rules: Rules) -> Members:
-    """The members of the bridge's segments, pooled if any campaign is widely shared."""
-    return (PooledMembers if bridge.widely_shared else Members)(subtotals, bridge, rules)
+    """The members of the bridge's segments, pooled where that is measured to pay off."""
+    if bridge.most_segments_per_campaign < WIDELY_SHARED_FROM:
+        return Members(subtotals, bridge, rules)
+    stored = materialize(subtotals)
+    pooled = most_copied_campaigns(stored, bridge.links, min_copies=POOLING_FROM * stored.count())
+    return PooledMembers(stored, bridge, rules, pooled) if pooled else Members(stored, bridge, rules)
+
+
+def most_copied_campaigns(subtotals: DataFrame, links: DataFrame, min_copies: float) -> list[str]:
+    """The campaigns that would add the most rows by being credited to each of their segments."""
+    sizes = aggregate(subtotals, ["campaign_name"], rows="count(*)")
+    reach = aggregate(links, ["campaign_name"], segments="count(*)")
+    copied = derive(sizes.join(reach, "campaign_name"), copies="double(rows) * (segments - 1)")
+    costliest = copied.where(f"copies >= {min_copies}").orderBy(*ordering(largest=["copies"], then=["campaign_name"]))
+    return [row.campaign_name for row in costliest.take(MAX_POOLED_CAMPAIGNS)]
 
 
 def _sum_terms(members: DataFrame, keys: tuple[str, ...], terms: Mapping[str, str]) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Iterable
-from datetime import date, datetime
+from datetime import date, datetime, time
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -53,6 +53,7 @@ class Backfill:
 
     A week counts as published only once all its tables are committed, and is never redone after
     that. A week that the feeds don't cover yet is recorded as refused and tried on every start.
+    Rows are stamped with their run date, not the clock, so interruptions leave no trace in them.
     """
 
     def __init__(self, spark: SparkSession, output_dir: str, run_dates: Iterable[date]) -> None:
@@ -78,7 +79,8 @@ class Backfill:
             try:
                 if self.store.find(weeks) is None:
                     feeds.require_coverage(reached, weeks)
-                    write_report_tables(tables, self.store, weeks, rules=rules, diagnose=False)
+                    stamp = datetime.combine(run_date, time.min)
+                    write_report_tables(tables, self.store, weeks, stamp, rules, diagnose=False)
                 outcome = {"status": "published"}
             except feeds.StaleFeedsError as stale:
                 outcome = {"status": "refused", "reason": str(stale)}

@@ -6,7 +6,7 @@ import pytest
 
 from adswing import Rules
 from adswing.operators import delivery, drilldown, members, traffic
-from adswing.operators.bridge import MAX_POOLED_CAMPAIGNS, measure_bridge
+from adswing.operators.bridge import measure_bridge
 from adswing.queries.definitions import definition
 from adswing.queries.settings import DEFAULTS
 from adswing.relational.frames import as_doubles
@@ -41,17 +41,25 @@ def test_a_bridge_too_large_to_broadcast_gives_the_same_drilldown(spark, awkward
 def test_pooling_widely_shared_campaigns_changes_no_result(spark, tmp_path):
     data_dir = write_tables(tmp_path, awkward_rows(seed=2, everywhere=3))
     run = DEFAULTS.attribution(spark, data_dir)
-    assert isinstance(run.members, members.PooledMembers)
+    assert sorted(run.members.pooled) == ["everywhere0", "everywhere1", "everywhere2"]
     assert_matches_sql(run.details.toArrow(), data_dir, definition("all_details"))
     assert_matches_sql(as_doubles(run.members.rows()).toArrow(), data_dir, definition("material_members"))
     assert_matches_sql(traffic.constant_mix_cpi(run.members).toArrow(), data_dir, definition("constant_mix_cpi"))
 
 
-def test_campaigns_beyond_the_pooled_ones_are_still_credited(spark, awkward_dir):
-    run = DEFAULTS.attribution(spark, awkward_dir)
-    run.measured_bridge = measure_bridge(run.bridge, wide_from=1)
-    assert len(run.measured_bridge.widely_shared) == MAX_POOLED_CAMPAIGNS
-    assert_matches_sql(run.details.toArrow(), awkward_dir, definition("all_details"))
+def test_campaigns_beyond_the_pooled_ones_are_still_credited(spark, tmp_path):
+    data_dir = write_tables(tmp_path, awkward_rows(seed=3, everywhere=members.MAX_POOLED_CAMPAIGNS + 6))
+    run = DEFAULTS.attribution(spark, data_dir)
+    assert len(run.members.pooled) == members.MAX_POOLED_CAMPAIGNS
+    assert_matches_sql(run.details.toArrow(), data_dir, definition("all_details"))
+
+
+def test_a_widely_shared_campaign_with_little_delivery_is_not_worth_pooling(spark, tmp_path):
+    rows = awkward_rows(seed=2, everywhere=1)
+    rows["delivery_publisher"] = [row for row in rows["delivery_publisher"] if row[1] != {"title": "everywhere0"}]
+    run = DEFAULTS.attribution(spark, write_tables(tmp_path, rows), kinds=["bundle"])
+    assert run.measured_bridge.most_segments_per_campaign >= members.WIDELY_SHARED_FROM
+    assert not isinstance(run.members, members.PooledMembers)
 
 
 def test_a_refund_lets_members_from_deep_in_the_pool_move_up(spark, tmp_path):
@@ -63,7 +71,7 @@ def test_a_refund_lets_members_from_deep_in_the_pool_move_up(spark, tmp_path):
     inputs.publisher("refunds", "a", (0, -400))
     inputs.publisher("refunds", "b", (0, -250))
     run = DEFAULTS.attribution(spark, inputs.write(tmp_path), kinds=["bundle"])
-    pooled = members.PooledMembers(run.subtotals, measure_bridge(run.bridge, wide_from=2), Rules(members_kept=2))
+    pooled = members.PooledMembers(run.subtotals, run.measured_bridge, Rules(members_kept=2), ["shared"])
     assert values(drilldown.all_details(pooled.leaders()), "region", "rank", "dim_name", "curr_share") == [
         ("JP", 1, "a", 40.0),
         ("JP", 2, "b", 30.0),
