@@ -10,13 +10,16 @@ from pyspark.sql import functions as F
 from adswing.functions.expressions import joined
 from adswing.functions.metrics import total
 from adswing.operators.feeds import SEGMENT, campaign_links
-from adswing.relational.frames import aggregate, look_up
+from adswing.relational.frames import aggregate, fan_out, look_up
 from adswing.session import materialize
 
 # A bridge is broadcast up to this size, counting its texts and a hash table entry for each link.
 MAX_BROADCAST_BYTES = 32 * 2**20
 HASH_ENTRY_BYTES = 64
 
+# A campaign in fewer segments than this is copied about as often as summing its days has saved.
+WIDELY_SHARED_FROM = 32
+
 
 def campaign_bridge(segments: DataFrame, campaign_feed: DataFrame) -> DataFrame:
     """One link per given segment and campaign that spent in it, however many days it did."""
@@ -38,7 +41,7 @@ class MeasuredBridge:
 
     links: DataFrame
     fits_broadcast: bool
-    most_segments_per_campaign: int
+    shares_widely: bool
 
     def prune(self, facts: DataFrame) -> DataFrame:
         """Drop the facts of unlinked campaigns during the scan, if the bridge fits a broadcast.
@@ -50,8 +53,12 @@ class MeasuredBridge:
         return facts.join(F.broadcast(self.links.select("campaign_name")), "campaign_name", "left_semi")
 
     def credit(self, campaign_totals: DataFrame) -> DataFrame:
-        """:func:`attach_segments`, without shuffling the totals if the bridge fits a broadcast."""
-        return attach_segments(campaign_totals, F.broadcast(self.links) if self.fits_broadcast else self.links)
+        """:func:`attach_segments`, by the join that suits the measurements."""
+        if self.fits_broadcast:
+            return attach_segments(campaign_totals, F.broadcast(self.links))
+        if self.shares_widely:
+            return fan_out(self.links, campaign_totals, ["campaign_name"]).select(*campaign_totals.columns, *SEGMENT)
+        return attach_segments(campaign_totals, self.links)
 
 
 def measure_bridge(bridge: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> MeasuredBridge:
@@ -60,4 +67,4 @@ def measure_bridge(bridge: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> M
     link_bytes = f"octet_length({joined('', *links.columns)}) + {HASH_ENTRY_BYTES}"
     campaigns = aggregate(links, ["campaign_name"], segments="count(*)", size=f"sum({link_bytes})")
     found = aggregate(campaigns, [], size=total("size"), widest="coalesce(max(segments), 0)").first()
-    return MeasuredBridge(links, found.size <= max_bytes, found.widest)
+    return MeasuredBridge(links, found.size <= max_bytes, found.widest >= WIDELY_SHARED_FROM)

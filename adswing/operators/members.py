@@ -17,7 +17,7 @@ from adswing.operators.bridge import MeasuredBridge, attach_segments
 from adswing.operators.compare import SIDES
 from adswing.operators.delivery import MEMBER, PERIOD_SUMS, add_up
 from adswing.operators.feeds import SEGMENT
-from adswing.relational.frames import aggregate, derive, look_up, project
+from adswing.relational.frames import aggregate, derive, fan_out, look_up, project
 from adswing.relational.ranking import number_within, ordering, top_within
 from adswing.rules import Rules
 from adswing.session import materialize
@@ -26,8 +26,6 @@ BREAKDOWN = (*SEGMENT, "detail_type")
 SEGMENT_MEMBER = (*BREAKDOWN, *MEMBER)
 SPEND_TOTALS = {f"{side}_total": f"{side}_spend" for side in SIDES}
 
-# Below this many segments per campaign, copying members multiplies no more than summing days saved.
-WIDELY_SHARED_FROM = 32
 # A campaign is worth pooling if its copies would add this part to the rows of all campaigns.
 POOLING_FROM = 0.25
 # A pool is named by one bit per campaign. Campaigns beyond these are credited the plain way.
@@ -94,7 +92,7 @@ class PooledMembers(Members):
             raise ValueError(f"between 1 and {MAX_POOLED_CAMPAIGNS} campaigns can be pooled")
 
     def rows(self) -> DataFrame:
-        return self._with_touched(look_up(self._pools, material_members(self._common, self.rules), ["pool"]))
+        return self._with_touched(fan_out(self._pools, material_members(self._common, self.rules), ["pool"]))
 
     def leaders(self) -> DataFrame:
         leaders = top_members(self._with_touched(self._pool_leaders()), self.rules, totals={})
@@ -165,7 +163,7 @@ class PooledMembers(Members):
 
 def segment_members(subtotals: DataFrame, bridge: MeasuredBridge, rules: Rules) -> Members:
     """The members of the bridge's segments, pooled where that is measured to pay off."""
-    if bridge.most_segments_per_campaign < WIDELY_SHARED_FROM:
+    if not bridge.shares_widely:
         return Members(subtotals, bridge, rules)
     stored = materialize(subtotals)
     pooled = most_copied_campaigns(stored, bridge.links, min_copies=POOLING_FROM * stored.count())

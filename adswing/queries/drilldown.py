@@ -4,18 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adswing.operators import (
-    bridge,
-    compare,
-    delivery,
-    drilldown,
-    drivers,
-    mechanisms,
-    members,
-    segments,
-    summary,
-    traffic,
-)
+from adswing.operators import compare, delivery, drilldown, drivers, mechanisms, members, segments, summary, traffic
 from adswing.operators.compare import both
 from adswing.operators.delivery import CAMPAIGN_MEMBER, DELIVERY_MEASURES, MEMBER
 from adswing.operators.feeds import SEGMENT, segment_key
@@ -43,7 +32,7 @@ def member_period_totals(spark: SparkSession, data_dir: str, settings: Settings
     """Delivery per flagged segment, member and period, in long form."""
     run = settings.attribution(spark, data_dir)
     facts = delivery.member_facts(run.tables, run.periods)
-    credited = bridge.attach_segments(compare.period_totals(facts, CAMPAIGN_MEMBER, DELIVERY_MEASURES), run.bridge)
+    credited = run.measured_bridge.credit(compare.period_totals(facts, CAMPAIGN_MEMBER, DELIVERY_MEASURES))
     return as_doubles(compare.period_totals(credited, SEGMENT_MEMBER, DELIVERY_MEASURES))
 
 

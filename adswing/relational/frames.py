@@ -8,6 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+# Slices land on partitions by hash, so it takes several per partition to fill them evenly.
+_SLICES_PER_PARTITION = 4
+
 
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
     """Add or replace columns, each given as an expression over the existing ones."""
@@ -43,6 +46,26 @@ def look_up(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
     return rows.join(table.withColumnsRenamed(twins), F.expr(same), how).drop(*twins.values())
 
 
+def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """An inner join for keys that have many rows on both sides, with the result spread evenly.
+
+    Adaptive execution sees only the size of a join's inputs, so it would leave such a key to one
+    task. Here a key's ``left`` rows are salted into slices and its ``right`` rows copied to each.
+    """
+    partitions = shuffle_partitions(left)
+    cuts = aggregate(left, keys, _slices=f"least(count(*), {_SLICES_PER_PARTITION * partitions})")
+    salted = derive(look_up(left, cuts, keys), _slice=f"pmod(xxhash64({', '.join(left.columns)}), _slices)")
+    copied = derive(look_up(right, cuts, keys), _slice="explode(sequence(0, _slices - 1))")
+    on = [*keys, "_slice"]
+    salted, copied = (side.drop("_slices").repartition(partitions, *on) for side in (salted, copied))
+    return salted.join(copied, on).drop("_slice")
+
+
+def shuffle_partitions(frame: DataFrame) -> int:
+    """How many ways the session splits a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def unnest(frame: DataFrame, records: str, position: str = "position") -> DataFrame:
     """One row per struct of an array: the struct in ``item`` and its place, counted from 1."""
     items = frame.selectExpr("*", f"posexplode({records}) AS (_index, item)")

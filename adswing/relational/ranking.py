@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adswing.relational.frames import aggregate, derive, look_up
+from adswing.relational.frames import aggregate, derive, look_up, shuffle_partitions
 from adswing.session import materialize
 
 
@@ -50,7 +50,6 @@ def top_within(
     a slice's own leaders, which carry its sums, go on to meet those of the other slices. ``totals``
     maps each new column to the column that it sums.
     """
-    slices = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def leaders(rows: DataFrame, keys: Sequence[str], terms: Mapping[str, str]) -> DataFrame:
         # Leading with a hash of the keys lets the sort tell groups apart without comparing texts.
@@ -61,7 +60,7 @@ def top_within(
         ranked = rows.withColumns({**sums, "rank": F.row_number().over(ordered)})
         return ranked.where(f"rank <= {limit}")
 
-    salted = derive(frame, _slice=f"pmod(xxhash64({', '.join(spread_by)}), {slices})")
+    salted = derive(frame, _slice=f"pmod(xxhash64({', '.join(spread_by)}), {shuffle_partitions(frame)})")
     finalists = leaders(salted, [*within, "_slice"], totals)
     once_per_slice = {name: f"IF(rank = 1, {name}, NULL)" for name in totals}
     return leaders(finalists, within, once_per_slice).drop("_slice", "_hash")

@@ -14,21 +14,21 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# Results are the same without these settings. They split hot keys, keep the streams' state off the
-# heap, and save time and disk.
-RECOMMENDED_CONFIG = {
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Results are the same without any of these settings. The first group saves time and disk.
+STARTUP_CONFIG = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+}
+# The second splits hot keys and keeps the streams' state off the heap. A cluster's own choice wins.
+SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
-    "spark.ui.showConsoleProgress": "false",
 }
 
 
@@ -37,7 +37,11 @@ def build_session(master: str | None = None, config: Mapping[str, str] | None =
     builder = SparkSession.builder.appName("adswing")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**RECOMMENDED_CONFIG, **(config or {})}).getOrCreate()
+    spark = builder.config(map={**STARTUP_CONFIG, **(config or {})}).getOrCreate()
+    for key, value in SQL_DEFAULTS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

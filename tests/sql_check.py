@@ -3,16 +3,42 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
+import pytest
+from pyspark.sql import SparkSession
 
 from adswing.sources.schemas import SCHEMAS
 from adswing.sources.tables import table_path
 
 
+@contextmanager
+def started_cases(
+    spark: SparkSession, request: pytest.FixtureRequest, queries: Mapping[str, Callable]
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """The coming results of a module's selected cases, each a query ``name`` and a ``data`` fixture.
+
+    Queries this small mostly wait, so several run at a time.
+    """
+    selected = (item for item in request.session.items if item.module is request.module)
+    cases = [item.callspec.params for item in selected if hasattr(item, "callspec")]
+    folders = {data: request.getfixturevalue(data) for data in {case["data"] for case in cases}}
+
+    def run(name: str, data: str) -> pa.Table:
+        return queries[name](spark, folders[data]).toArrow()
+
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {(case["name"], case["data"]): pool.submit(run, **case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")

@@ -1,7 +1,9 @@
-"""Crediting campaigns to segments, by both of the ways there are to do it."""
+"""Crediting campaigns to segments, by each of the ways there are to do it."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 import pytest
 
 from adswing import Rules
@@ -31,11 +33,13 @@ def test_an_unknown_kind_is_refused():
         delivery.member_subtotals({}, PERIODS, ["placement"])
 
 
-def test_a_bridge_too_large_to_broadcast_gives_the_same_drilldown(spark, awkward_dir):
+@pytest.mark.parametrize("shares_widely", [False, True])
+def test_a_bridge_too_large_to_broadcast_credits_the_same_rows(spark, awkward_dir, shares_widely):
     run = DEFAULTS.attribution(spark, awkward_dir)
-    run.measured_bridge = measure_bridge(run.bridge, max_bytes=100)
+    run.measured_bridge = replace(measure_bridge(run.bridge, max_bytes=100), shares_widely=shares_widely)
     assert not run.measured_bridge.fits_broadcast
-    assert_matches_sql(run.details.toArrow(), awkward_dir, definition("all_details"))
+    credited = run.measured_bridge.credit(delivery.campaign_member_totals(run.subtotals))
+    assert_matches_sql(as_doubles(credited).toArrow(), awkward_dir, definition("attach_segments"))
 
 
 def test_pooling_widely_shared_campaigns_changes_no_result(spark, tmp_path):
@@ -58,7 +62,7 @@ def test_a_widely_shared_campaign_with_little_delivery_is_not_worth_pooling(spar
     rows = awkward_rows(seed=2, everywhere=1)
     rows["delivery_publisher"] = [row for row in rows["delivery_publisher"] if row[1] != {"title": "everywhere0"}]
     run = DEFAULTS.attribution(spark, write_tables(tmp_path, rows), kinds=["bundle"])
-    assert run.measured_bridge.most_segments_per_campaign >= members.WIDELY_SHARED_FROM
+    assert run.measured_bridge.shares_widely
     assert not isinstance(run.members, members.PooledMembers)
 
 

@@ -9,8 +9,8 @@ import pytest
 
 from adswing.operators import delivery
 from adswing.queries.catalog import QUERIES
-from adswing.relational.frames import aggregate, look_up
-from adswing.session import shared_folder
+from adswing.relational.frames import aggregate, fan_out, look_up, shuffle_partitions
+from adswing.session import build_session, shared_folder
 from adswing.sources.tables import TableFolder, table_path
 from tests.builders import PERIODS, configured
 
@@ -79,6 +79,22 @@ def test_a_look_up_on_a_hot_key_is_split_among_tasks(spark, plan_of, how):
     assert "skew=true" in plan_of(joined)
 
 
+def test_a_key_with_many_rows_on_both_sides_is_joined_by_all_tasks(spark):
+    left = spark.range(0, 600, numPartitions=1).selectExpr("IF(id = 0, 'rare', 'hot') AS key", "id AS a")
+    right = spark.range(0, 100, numPartitions=1).selectExpr("IF(id < 2, 'rare', 'hot') AS key", "id AS b")
+    pairs = fan_out(left, right, ["key"]).selectExpr("a", "b", "spark_partition_id() AS task").toArrow().to_pydict()
+    expected = [(a, b) for a in range(600) for b in range(100) if (a == 0) == (b < 2)]
+    assert sorted(zip(pairs["a"], pairs["b"])) == expected
+    assert len(set(pairs["task"])) == shuffle_partitions(left)
+
+
+def test_stream_state_is_kept_off_the_heap_unless_the_cluster_chooses_otherwise(spark):
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    assert "RocksDB" in spark.conf.get(provider)
+    with configured(spark, {provider: "their.Provider"}):
+        assert build_session().conf.get(provider) == "their.Provider"
+
+
 def session_without_checkpoints(master, setting):
     chosen = [None]
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
