@@ -27,6 +27,12 @@ def campaign_bridge(segments: DataFrame, campaign_feed: DataFrame) -> DataFrame:
     return look_up(links, segments.select(*SEGMENT), SEGMENT)
 
 
+def top_campaign_bridge(top: DataFrame, campaign_feed: DataFrame) -> DataFrame:
+    """The same for the top segments. A limit fixes their number, so they can filter the feed's scan."""
+    days = look_up(campaign_links(campaign_feed), F.broadcast(top.select(*SEGMENT)), SEGMENT)
+    return days.select(*SEGMENT, "campaign_name").distinct()
+
+
 def attach_segments(campaign_totals: DataFrame, bridge: DataFrame) -> DataFrame:
     """Credit each campaign in full to every segment it is linked to.
 

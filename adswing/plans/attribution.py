@@ -9,7 +9,7 @@ from functools import cached_property, wraps
 from pyspark.sql import DataFrame
 
 from adswing.operators import delivery, diagnosis, drilldown, drivers, edits, feeds, market, segments
-from adswing.operators.bridge import MeasuredBridge, campaign_bridge, measure_bridge
+from adswing.operators.bridge import MeasuredBridge, campaign_bridge, measure_bridge, top_campaign_bridge
 from adswing.operators.members import Members, segment_members
 from adswing.periods import Periods
 from adswing.rules import Rules
@@ -92,8 +92,9 @@ class Attribution:
     @_step
     def bridge(self) -> DataFrame:
         """The campaigns of the segments to drill into."""
-        drilled = self.top_segments if self.top_only else self.triggered
-        return campaign_bridge(drilled, self.campaign_feed)
+        if self.top_only:
+            return top_campaign_bridge(self.top_segments, self.campaign_feed)
+        return campaign_bridge(self.triggered, self.campaign_feed)
 
     @cached_property
     def measured_bridge(self) -> MeasuredBridge:

@@ -52,6 +52,7 @@ def test_a_table_partitioned_by_date_is_pruned(spark, awkward_dir, tmp_path, pla
     [
         *("overview_table", "member_comparison", "segment_report", "client_summary", "evidence_grade"),
         *("flag_streaks", "edit_effect", "cohort_by_campaign", "creative_theme_from_name", "approx_bundle_reach"),
+        "bundle_drilldown",
     ],
 )
 def test_no_step_pairs_all_rows_sorts_in_one_task_or_leaves_the_jvm(spark, awkward_dir, plan_of, monkeypatch, name):
