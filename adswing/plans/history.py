@@ -111,11 +111,12 @@ class Backfill:
         if not self.store.publications():
             return derive(ledger, **dict.fromkeys(counts, "bigint(NULL)"))
 
+        week = ["curr_start", "curr_end"]
         overall = self.store.read("summary").where("all_os AND all_apps")
-        sizes = aggregate(self.store.read("details"), ["curr_end"], detail_rows="count(*)")
-        stored = overall.select("curr_end", *summary.COUNTERS).join(sizes, "curr_end", "left")
+        sizes = aggregate(self.store.read("details"), week, detail_rows="count(*)")
+        stored = overall.select(*week, *summary.COUNTERS).join(sizes, week, "left")
         published = derive(stored.fillna(0, ["detail_rows"]), status="'published'")
-        return ledger.join(published, ["curr_end", "status"], "left").select(*ledger.columns, *counts)
+        return ledger.join(published, [*week, "status"], "left").select(*ledger.columns, *counts)
 
     def _outcomes(self, run_date: date) -> CommitLog:
         return CommitLog(self._spark, f"{self.store.folder}/_runs/{run_date}")

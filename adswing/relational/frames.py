@@ -1,4 +1,4 @@
-"""Small DataFrame idioms that the other operators are written in."""
+"""Small DataFrame idioms that the operators are written in."""
 
 from __future__ import annotations
 
