@@ -85,16 +85,17 @@ def number_within(
     order: Sequence[Column],
     name: str = "position",
     totals: Mapping[str, str] | None = None,
+    kind: str = "int",
 ) -> DataFrame:
     """Every row with its place in its group. A large group spans as many ranges as it needs."""
     ranges = _sorted_ranges(frame, [*ordering(then=within), *order])
-    return number_blocks(ranges, within, name, totals)
+    return number_blocks(ranges, within, name, totals, kind)
 
 
 def number_blocks(
-    blocks: DataFrame, within: Sequence[str], name: str, totals: Mapping[str, str] | None = None
+    blocks: DataFrame, within: Sequence[str], name: str, totals: Mapping[str, str] | None = None, kind: str = "int"
 ) -> DataFrame:
-    """Number the rows of groups that are already cut into ordered blocks.
+    """Number the rows of groups that are already cut into ordered blocks, in a column of type ``kind``.
 
     ``_block`` orders a group's blocks, and ``_row`` counts up without gaps inside each of them.
     The only window runs over one summary row per block. ``totals`` is as in :func:`top_within`.
@@ -109,7 +110,7 @@ def number_blocks(
         _shift=f"sum(_rows) OVER ({group} ORDER BY _block) - _rows - _first + 1",
         **{column: f"sum({column}) OVER ({group})" for column in totals},
     )
-    numbered = derive(look_up(blocks, summary, keys), **{name: "int(_row + _shift)"})
+    numbered = derive(look_up(blocks, summary, keys), **{name: f"CAST(_row + _shift AS {kind})"})
     return numbered.drop("_block", "_row", "_first", "_rows", "_shift")
 
 
