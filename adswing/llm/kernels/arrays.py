@@ -76,14 +76,15 @@ def scramble(values: np.ndarray) -> np.ndarray:
 
 
 def hash_strings(strings: pa.Array) -> np.ndarray:
-    """A 64-bit hash of each non-empty string: the sum of its blocks of 8 bytes, each mixed with its place."""
+    """A 64-bit hash of each string: the sum of its blocks of 8 bytes, each mixed with its place."""
     data, offsets = to_bytes(strings)
     counts = (np.diff(offsets) + 7) // 8
     starts = np.repeat(offsets[:-1], counts) + 8 * ranges(np.zeros_like(counts), counts)
     left = (np.repeat(offsets[1:], counts) - starts).astype(np.uint64)
     at_any_byte = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=1)
     blocks = at_any_byte[starts] << (64 - 8 * np.minimum(left, 8))
-    return np.add.reduceat(scramble(blocks ^ scramble(left)), offsets_of(counts)[:-1])
+    sums = np.cumulative_sum(scramble(blocks ^ scramble(left)), include_initial=True)
+    return np.diff(sums[offsets_of(counts)])
 
 
 class Words(NamedTuple):
