@@ -36,6 +36,10 @@ class Detector:
     accepts: Callable[[str], bool] = bool
     needs: tuple[str, ...] = ()
 
+    def is_completed_by(self, other: Detector) -> bool:
+        """Whether a part of the ``other`` kind vouches for this one. A weak kind does so only in return."""
+        return other.role in self.needs and (not other.needs or self.role in other.needs)
+
 
 def _looks_random(value: str) -> bool:
     return all(any(map(test, value)) for test in (str.islower, str.isupper, str.isdigit)) and len(set(value)) >= 14
@@ -127,11 +131,13 @@ def _findings(text: str, detectors: Sequence[Detector], reach: int) -> Iterator[
 def _link(parts: Sequence[_Part], reach: int) -> Iterator[tuple]:
     """The strong parts of one scope, and the weak ones that have a partner and overlap no strong one."""
     strong = _Intervals(part for part in parts if not part.detector.needs)
-    needed = {role for part in parts for role in part.detector.needs}
-    by_role = {role: _Intervals(part for part in parts if part.detector.role == role) for role in needed}
+    complements = {
+        detector: _Intervals(part for part in parts if detector.is_completed_by(part.detector))
+        for detector in {part.detector for part in parts}
+    }
     for part in parts:
         found = (part.detector.kind, part.detector.role, part.start, part.end)
-        partners = [other for role in part.detector.needs for other in by_role[role].neighbours(part, reach)]
+        partners = complements[part.detector].neighbours(part, reach)
         if not part.detector.needs:
             yield *found, False, None
         elif partners and not strong.neighbours(part, reach=-1):
