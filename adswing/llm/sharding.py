@@ -40,16 +40,18 @@ class SlotMapStore:
         record = self._log.latest() if version is None else self._log.read(version)
         return record and SlotMap(record["number"], record["shards"], tuple(record["owners"]))
 
-    def rebalance(self, loads: Sequence[int], shards: int) -> SlotMap:
+    def rebalance(self, loads: Sequence[int], shards: int, tolerance: float = 0.01) -> SlotMap:
         """Edit the latest map so that ``shards`` shards carry nearly equal bytes; a change is a new version.
 
-        No shard exceeds the mean by more than the heaviest slot.
+        Afterwards no shard exceeds the mean by more than the heaviest slot. A map in which none exceeds it by the
+        fraction ``tolerance`` is left alone.
         """
         last = self.read() or SlotMap(0, 0, (shards,) * len(loads))
         if shards < 1 or len(loads) != len(last.owners):
             raise ValueError(f"rebalancing needs at least one shard, and the loads of {len(last.owners)} slots")
         owners = _rebalanced(last.owners, loads, shards)
-        if (shards, owners) == (last.shards, last.owners):
+        even = max(_carried(last.owners, loads).values()) <= (1 + tolerance) * sum(loads) / shards
+        if shards == last.shards and (even or owners == last.owners):
             return last
         self._log.append({"shards": shards, "owners": owners}, last.version + 1)
         return SlotMap(last.version + 1, shards, owners)
@@ -88,13 +90,16 @@ def _virtual_slot(key: Column, slots: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
 
 
-def _rebalanced(owners: Sequence[int], loads: Sequence[int], shards: int) -> tuple[int, ...]:
-    """Take from each shard what it holds beyond the mean, and hand that out to the lightest, heaviest slot first."""
-    mean = sum(loads) / shards
+def _carried(owners: Sequence[int], loads: Sequence[int]) -> Counter[int]:
     carried = Counter()
     for shard, load in zip(owners, loads):
         carried[shard] += load
+    return carried
+
 
+def _rebalanced(owners: Sequence[int], loads: Sequence[int], shards: int) -> tuple[int, ...]:
+    """Take from each shard what it holds beyond the mean, and hand that out to the lightest, heaviest slot first."""
+    mean, carried = sum(loads) / shards, _carried(owners, loads)
     released = []
     for slot in sorted(range(len(loads)), key=loads.__getitem__, reverse=True):
         if loads[slot] and (owners[slot] >= shards or carried[owners[slot]] - loads[slot] >= mean):
