@@ -86,7 +86,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_column: st
     without a letter is ``und``, with score 0 and no runs. Repeated rows are labelled alike, and an empty table stays
     empty. Input columns with the names of the added ones are replaced.
     """
-    return annotate(docs, text_of(text_column), model.predict, _PREDICTION, slice_bytes=3 << 20, by_length=True)
+    # Every word holds a few numbers per language, so the more languages there are, the smaller a slice must be.
+    slice_bytes = (24 << 20) // max(len(model.languages), 8)
+    return annotate(docs, text_of(text_column), model.predict, _PREDICTION, slice_bytes, by_length=True)
 
 
 def _lexicons(labelled: DataFrame, size: int) -> dict[str, pa.Array]:

@@ -1,6 +1,6 @@
 """Grouping near-duplicate texts: MinHash bands propose, odd sketches screen, and the full sets confirm.
 
-Texts with equal sets are merged first. The others meet in two rounds, neither of which lists a bucket's pairs:
+Texts with equal sets are merged first. The others meet in two passes, neither of which lists a bucket's pairs:
 
 1. Each text meets the first text of each of its buckets. That connects most of any large group in linear time.
 2. In a bucket that still spans several components, the texts outside the largest one meet all others. So no pair that
@@ -96,13 +96,13 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 
 def _seats_with_first(followers: DataFrame) -> DataFrame:
-    """The first round. Buckets with the same first text are one group, so a pair meets once however many it shares."""
+    """The first pass. Buckets with the same first text are one group, so a pair meets once however many it shares."""
     seats = followers.selectExpr("xxhash64(first) AS group", "stack(2, true, first, false, id) AS (is_left, id)")
     return derive(seats, component="id")
 
 
 def _seats_across_components(followers: DataFrame) -> DataFrame:
-    """The second round. A bucket's outsiders meet each other, and they meet the members of its largest component.
+    """The second pass. A bucket's outsiders meet each other, and they meet the members of its largest component.
 
     For the latter, buckets with the same first insider are pooled, so a large group is sent out a few times and not
     once per band.
