@@ -1,11 +1,14 @@
 """From raw documents to the token ids of a training mix, in five stages.
 
 Each stage takes a session, the documents that the stage before it kept, and the input folder. All but the last
-return the columns of ``documents``.
+return the columns of ``documents``. In every stage, texts of any length are read whole, a null text counts as empty,
+further columns pass untouched whatever they are called, and an empty table stays empty.
 """
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from adswing.llm.exact_dedup import drop_copies
@@ -15,31 +18,43 @@ from adswing.llm.near_dedup import drop_near_duplicates
 from adswing.llm.quality import drop_low_quality, fit_quality_model
 from adswing.llm.queries import SOURCE_MIX, load_piece_model, read_table
 from adswing.llm.tokenizer import encode_texts
-from adswing.session import scratch_folder
+from adswing.session import build_session, scratch_folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a classifier learned from ``labels`` rejects. Without labels, all stay."""
+    """Drop the documents that a classifier learned from ``labels`` rejects.
+
+    A score of exactly one half passes, and so does everything if there are no labels. Repeated rows fare alike.
+    """
     return drop_low_quality(docs, fit_quality_model(docs, read_table(spark, sf_dir, "labels")))
 
 
 def remove_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each set of equal texts, that with the smallest id. Null equals empty."""
+    """Keep one row of each set of equal texts, that with the smallest id, null ids last. Repeated rows become one."""
     return drop_copies(docs)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each group that is linked at 80% similarity of five-word shingles."""
+    """Keep the smallest id of each group that is linked at 80% similarity of five-word shingles.
+
+    Exactly 80% links. Rows without an id or without words stay, and rows with the same id stay or go together.
+    """
     return drop_near_duplicates(docs, Similarity(width=5, percent=80))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Repeat or drop documents until each source has its share of the words. A repeat keeps its id."""
+    """Repeat or drop documents until each source has its share of the words.
+
+    Null is a source of its own. A repeat keeps its id, and rows with the same id and source get as many copies.
+    """
     return mix_sources(docs, SOURCE_MIX, word_count())
 
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each row's text by its token ids, and say whether they decode back to it."""
+    """Replace each row's text by its token ids, and say whether they decode back to it.
+
+    Repeated rows are encoded alike. Columns called ``token_ids``, ``n_tokens`` or ``round_trip`` are replaced.
+    """
     return encode_texts(docs, load_piece_model()).drop("text")
 
 
@@ -52,11 +67,24 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is written to the shared folder and read again from there."""
-    folder = scratch_folder(spark, "corpus")
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``, writing each one's result to ``output_dir`` or else to the shared folder."""
+    folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main() -> None:
+    """Run the pipeline from the command line."""
+    parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
+    parser.add_argument("--input", required=True, help="folder of the tables documents and labels")
+    parser.add_argument("--output", required=True, help="new folder for each stage's result")
+    args = parser.parse_args()
+    run(build_session(), args.input, args.output)
+
+
+if __name__ == "__main__":
+    main()
