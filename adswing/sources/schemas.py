@@ -6,6 +6,7 @@ Any column, struct or struct field may be null, and any row may repeat.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import DataType, DecimalType, StructType
@@ -59,6 +60,7 @@ REGION_FEEDS = ("android_region_daily", "ios_region_daily")
 CAMPAIGN_FEEDS = ("android_campaign_daily", "ios_campaign_daily")
 DELIVERY_FACTS = ("delivery_core", "delivery_creative", "delivery_publisher")
 REPORT_INPUTS = (*REGION_FEEDS, *CAMPAIGN_FEEDS, *DELIVERY_FACTS)
+WEEKLY_INPUTS = (*REPORT_INPUTS, "market_daily", "edit_history")
 
 _NARROWER = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint"), "double": ("float",)}
 
@@ -67,12 +69,18 @@ class SchemaError(ValueError):
     """An input table is missing, lacks a declared column or holds it in another type."""
 
 
+@cache
+def declared_schema(name: str) -> StructType:
+    """A table's entry in ``SCHEMAS``, parsed."""
+    return StructType.fromDDL(SCHEMAS[name])
+
+
 def check_schema(name: str, table: DataFrame) -> DataFrame:
     """Return ``table`` if it has every declared column in its declared type, else raise.
 
     Narrower number types and further columns or struct fields are welcome, in any order.
     """
-    problems = list(_differences(StructType.fromDDL(SCHEMAS[name]), table.schema))
+    problems = list(_differences(declared_schema(name), table.schema))
     if problems:
         raise SchemaError(f"table {name}: " + "; ".join(problems))
     return table

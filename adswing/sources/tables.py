@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from adswing.session import concurrently
-from adswing.sources.schemas import SCHEMAS, SchemaError, check_schema
+from adswing.sources.schemas import SCHEMAS, SchemaError, check_schema, declared_schema
 
 Tables = Mapping[str, DataFrame]
 
@@ -16,8 +16,7 @@ Tables = Mapping[str, DataFrame]
 class TableFolder(Tables):
     """The input tables in a folder, each a Parquet file or folder called ``NAME.parquet``.
 
-    A table is opened when first used, with its declared schema, which costs no Spark job. Jobs
-    that publish results use :func:`read_checked` instead.
+    A table is opened when first used, and raises ``SchemaError`` if it isn't as declared.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
@@ -27,8 +26,12 @@ class TableFolder(Tables):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            reader = self._spark.read.schema(SCHEMAS[name])
-            self._opened[name] = reader.parquet(table_path(self._folder, name))
+            declared = declared_schema(name)
+            try:
+                table = check_schema(name, self._spark.read.parquet(table_path(self._folder, name)))
+            except AnalysisException as error:
+                raise SchemaError(f"table {name} can't be opened: {error}") from error
+            self._opened[name] = table if table.schema == declared else table.to(declared)
         return self._opened[name]
 
     def __iter__(self) -> Iterator[str]:
@@ -44,17 +47,17 @@ def table_path(folder: str, name: str) -> str:
 
 
 def read_checked(spark: SparkSession, source: str | Tables, names: Sequence[str]) -> Tables:
-    """Open tables with the schemas that they really have, and reject any that isn't as declared.
+    """Open and check all of a job's tables at once, before it does any work.
 
     ``source`` is an input folder, or tables opened elsewhere, such as by ``spark.table``.
     """
+    tables = source if isinstance(source, Mapping) else TableFolder(spark, source)
 
     def read(name: str) -> DataFrame:
         try:
-            table = source[name] if isinstance(source, Mapping) else spark.read.parquet(table_path(source, name))
-        except (AnalysisException, KeyError) as error:
-            raise SchemaError(f"table {name} can't be opened: {error}") from error
-        return check_schema(name, table)
+            return check_schema(name, tables[name])
+        except KeyError as error:
+            raise SchemaError(f"table {name} is missing") from error
 
     return dict(zip(names, concurrently(spark, read, names)))
 
@@ -62,8 +65,14 @@ def read_checked(spark: SparkSession, source: str | Tables, names: Sequence[str]
 def read_stream(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Follow the Parquet files that arrive in a table's folder, with its declared schema."""
+    """Follow the Parquet files that arrive in a table's folder. Its schema is checked if some are there already."""
+    path = table_path(folder, name)
+    try:
+        check_schema(name, spark.read.parquet(path))
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise SchemaError(f"table {name} can't be opened: {error}") from error
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(table_path(folder, name))
+    return reader.parquet(path)
