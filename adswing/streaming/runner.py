@@ -8,6 +8,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from adswing.session import apply_defaults
+
 
 @dataclass(frozen=True)
 class Pace:
@@ -21,7 +23,11 @@ class Pace:
 def start_updates(
     state: DataFrame, on_change: Callable[[DataFrame], object], folder: str, pace: Pace
 ) -> StreamingQuery:
-    """Call ``on_change`` with each batch's changed rows, resuming from the progress in ``folder``."""
+    """Call ``on_change`` with each batch's changed rows, resuming from the progress in ``folder``.
+
+    The state is never evicted, so it goes to RocksDB unless the session names a store of its own.
+    """
+    apply_defaults(state.sparkSession)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
         state.writeStream.outputMode("update")

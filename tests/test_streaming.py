@@ -63,6 +63,13 @@ def test_a_drilldown_from_the_weekly_totals_equals_that_from_the_daily_rows(spar
     assert_matches_sql(run.details.toArrow(), awkward_dir, definition("all_details"))
 
 
+def test_a_stream_in_a_default_session_keeps_its_state_in_rocksdb(spark, tmp_path):
+    add_file(tmp_path, "delivery_publisher", [(CURR, {"title": "c"})])
+    stream = BundleTotals(spark.newSession(), str(tmp_path / "out")).start(str(tmp_path))
+    stream.awaitTermination()
+    assert "rocksdbPutCount" in stream.lastProgress.stateOperators[0].customMetrics
+
+
 def test_edit_state_ignores_redelivery_and_sorts_late_edits_in(spark, tmp_path):
     def edit(edit_id, day, old, new):
         return (edit_id, utc(f"2026-07-0{day}"), None, "iOS", 1, "campaign", "c", "c", "budget", old, new)
