@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from adswing.functions.expressions import joined
 from adswing.functions.metrics import total
 from adswing.operators.feeds import SEGMENT, campaign_links
-from adswing.relational.frames import aggregate, fan_out, look_up
+from adswing.relational.frames import aggregate, fan_out, look_up, sift
 from adswing.session import materialize
 
 # A bridge is broadcast up to this size, counting its texts and a hash table entry for each link.
@@ -50,13 +50,10 @@ class MeasuredBridge:
     shares_widely: bool
 
     def prune(self, facts: DataFrame) -> DataFrame:
-        """Drop the facts of unlinked campaigns during the scan, if the bridge fits a broadcast.
-
-        Otherwise all facts pass, and joining their sums to the links drops the same campaigns.
-        """
-        if not self.fits_broadcast:
-            return facts
-        return facts.join(F.broadcast(self.links.select("campaign_name")), "campaign_name", "left_semi")
+        """Drop the facts of unlinked campaigns during the scan. Any that slip through fall out in :meth:`credit`."""
+        if self.fits_broadcast:
+            return facts.join(F.broadcast(self.links.select("campaign_name")), "campaign_name", "left_semi")
+        return sift(facts, self.links, ["campaign_name"])
 
     def credit(self, campaign_totals: DataFrame) -> DataFrame:
         """:func:`attach_segments`, by the join that suits the measurements."""

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adswing.functions.dates import between
 from adswing.functions.expressions import literal
 from adswing.functions.metrics import per_thousand, ratio, total
-from adswing.operators.bridge import attach_segments
+from adswing.operators.bridge import MeasuredBridge
 from adswing.operators.compare import SIDES
 from adswing.operators.delivery import titled_facts
 from adswing.operators.feeds import SEGMENT
@@ -25,12 +25,12 @@ QUANTILE_ACCURACY = 1000
 PRIOR_INSTALLS = 10
 
 
-def approx_bundle_reach(publisher_facts: DataFrame, bridge: DataFrame) -> DataFrame:
+def approx_bundle_reach(publisher_facts: DataFrame, bridge: MeasuredBridge) -> DataFrame:
     """How many publisher apps each segment bought from, per period and in both together.
 
     Each campaign is sketched once. Only sketches are copied to the segments that share it.
     """
-    bought = derive(publisher_facts, bundle="publisher.app_market_bundle")
+    bought = derive(bridge.prune(publisher_facts), bundle="publisher.app_market_bundle")
     sketches = {
         side: f"hll_sketch_agg(IF(period_tag = '{tag}', bundle, NULL), {HLL_PRECISION})"
         for side, tag in SIDES.items()
@@ -38,7 +38,7 @@ def approx_bundle_reach(publisher_facts: DataFrame, bridge: DataFrame) -> DataFr
     campaigns = aggregate(bought.where("spend > 0 AND bundle != ''"), ["campaign_name"], **sketches)
     merged = {side: f"hll_union_agg({side})" for side in SIDES}
     return project(
-        aggregate(attach_segments(campaigns, bridge), SEGMENT, **merged),
+        aggregate(bridge.credit(campaigns), SEGMENT, **merged),
         SEGMENT,
         prev_bundles="hll_sketch_estimate(prev)",
         curr_bundles="hll_sketch_estimate(curr)",

@@ -13,7 +13,7 @@ from functools import cached_property, reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adswing.operators.bridge import MeasuredBridge, attach_segments
+from adswing.operators.bridge import MeasuredBridge
 from adswing.operators.compare import SIDES
 from adswing.operators.delivery import MEMBER, PERIOD_SUMS, add_up
 from adswing.operators.feeds import SEGMENT
@@ -53,7 +53,7 @@ def member_rank(members: DataFrame) -> DataFrame:
 
 def top_members(members: DataFrame, rules: Rules, totals: Mapping[str, str] = SPEND_TOTALS) -> DataFrame:
     """The leading members with their ``rank`` and the total spend of all members."""
-    return top_within(members, BREAKDOWN, _by_size(), rules.members_kept, MEMBER, totals)
+    return top_within(members, BREAKDOWN, _by_size(), rules.members_kept, totals)
 
 
 @dataclass(frozen=True)
@@ -73,7 +73,10 @@ class Members:
         return top_members(self.rows(), self.rules)
 
     def sums(self, terms: Mapping[str, str]) -> DataFrame:
-        """Per breakdown, the number of ``members`` and the sum of each term over them."""
+        """Per breakdown, the number of ``members`` and the sum of each term over them.
+
+        Terms must be integers or decimals. Only those add up to the same figure in any order, pooled or not.
+        """
         return _sum_terms(self.rows(), BREAKDOWN, {"members": "1L", **terms})
 
 
@@ -147,13 +150,13 @@ class PooledMembers(Members):
         """Each pool's members, from its pooled campaigns alone."""
         shared = self.bridge.links.where(self._is_pooled).join(self._pools, list(SEGMENT))
         links = shared.select("pool", "campaign_name").distinct()
-        credited = attach_segments(self.subtotals.where(self._is_pooled), links)
+        credited = fan_out(self.subtotals.where(self._is_pooled), links, ["campaign_name"])
         return materialize(add_up(credited, [*_POOL_KIND, *MEMBER]))
 
     @cached_property
     def _touched(self) -> DataFrame:
         """The members of the other campaigns with their whole sums, and in ``common`` the pool's part."""
-        own = member_pivot(attach_segments(self.subtotals, self.bridge.links.where(~self._is_pooled)))
+        own = member_pivot(self.bridge.credit(self.subtotals.where(~self._is_pooled)))
         pool_member = [*_POOL_KIND, *MEMBER]
         common = project(self._common, pool_member, common=f"struct({', '.join(PERIOD_SUMS)})")
         both_parts = look_up(look_up(own, self._pools, SEGMENT, "left"), common, pool_member, "left")

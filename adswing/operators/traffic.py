@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from adswing.functions.dates import between
 from adswing.functions.expressions import first_label
 from adswing.functions.metrics import per_thousand, ratio, total
-from adswing.operators.bridge import attach_segments
+from adswing.operators.bridge import MeasuredBridge
 from adswing.operators.compare import (
     both,
     delivery_rates,
@@ -27,14 +27,15 @@ from adswing.periods import Periods
 from adswing.relational.frames import aggregate, as_doubles, derive, look_up, project
 from adswing.relational.ranking import number_within, ordering
 from adswing.rules import Rules
+from adswing.session import materialize
 
 
-def creative_format_trend(delivery_creative: DataFrame, bridge: DataFrame, periods: Periods) -> DataFrame:
+def creative_format_trend(delivery_creative: DataFrame, bridge: MeasuredBridge, periods: Periods) -> DataFrame:
     """Cost, efficiency and spend share per segment and creative format, without floor or cut."""
     measures, rates = ["spend", "installs", "impressions"], ["cpi", "ipm"]
-    facts = scan_delivery_facts(delivery_creative, periods, "creative_format")
+    facts = bridge.prune(scan_delivery_facts(delivery_creative, periods, "creative_format"))
     campaigns = pivot_periods(facts, ["campaign_name", "creative_format"], measures)
-    formats = add_up(attach_segments(campaigns, bridge), [*SEGMENT, "creative_format"], both(*measures))
+    formats = add_up(bridge.credit(campaigns), [*SEGMENT, "creative_format"], both(*measures))
 
     in_segment = f"OVER (PARTITION BY {', '.join(SEGMENT)})"
     totals = {name: f"sum({spend}) {in_segment}" for name, spend in SPEND_TOTALS.items()}
@@ -61,19 +62,18 @@ def creative_fatigue(delivery_creative: DataFrame, last_day: date, rules: Rules)
         shown = total("impressions", week)
         return f"IF({shown} > 0, {per_thousand(total('installs', week), shown)}, NULL)"
 
-    spend = total("spend", weeks["last"])
-    cpi = ratio(spend, total("installs", weeks["last"]))
-    groups = aggregate(
+    sums = aggregate(
         facts,
         ["campaign_name", "creative_name"],
         **{f"{name}_ipm": install_rate(week) for name, week in weeks.items()},
-        curr_spend=spend,
-        curr_cpi=cpi,
+        curr_spend=total("spend", weeks["last"]),
+        installs=total("installs", weeks["last"]),
     )
-    tiring = groups.where(
+    groups = materialize(derive(sums, curr_cpi=ratio("curr_spend", "installs")))
+    tiring = groups.drop("installs").where(
         f"first_ipm > middle_ipm AND middle_ipm > last_ipm AND curr_spend >= {rules.min_member_spend}"
     )
-    campaigns = aggregate(facts.where(weeks["last"]), ["campaign_name"], campaign_cpi=cpi)
+    campaigns = aggregate(groups, ["campaign_name"], campaign_cpi=ratio("sum(curr_spend)", "sum(installs)"))
     compared = look_up(tiring, campaigns, ["campaign_name"])
     return as_doubles(compared.where("curr_cpi IS NULL OR curr_cpi > campaign_cpi"))
 
@@ -109,11 +109,11 @@ def constant_mix_cpi(members: Members) -> DataFrame:
     continuing = "prev_installs > 0 AND curr_installs > 0"
     prev_cpi, curr_cpi = ratio("prev_spend", "prev_installs"), ratio("curr_spend", "curr_installs")
     repriced = f"{continuing} AND {curr_cpi} != {prev_cpi}"
-    # Spend whose price stands is added exactly, so that no change in cost shows as exactly none.
+    # Spend whose price stands is added as it is, so that no change in cost shows as exactly none.
     terms = {
         "continuing": f"bigint({continuing})",
         "kept_spend": f"IF({repriced}, 0, prev_spend)",
-        "repriced_spend": f"IF({repriced}, prev_installs * {curr_cpi}, 0)",
+        "repriced_spend": f"CAST(IF({repriced}, prev_installs * {curr_cpi}, 0) AS DECIMAL(38, 18))",
         **{column: column for column in both("spend", "installs")},
     }
     return project(

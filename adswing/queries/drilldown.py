@@ -16,7 +16,7 @@ from adswing.sources.tables import TableFolder
 
 def campaign_bridge(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The campaigns that spent in each flagged segment; delivery is credited through these links."""
-    run = settings.attribution(spark, data_dir)
+    run = settings.attribution(spark, data_dir, store={"triggered"})
     links = segment_key(segments.mark_top(run.bridge, run.top_segments, "is_top"))
     return links.select("segment_key", *SEGMENT, "campaign_name", "is_top")
 
@@ -151,7 +151,7 @@ def member_status(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 def creative_format_trend(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Cost, efficiency and spend share by creative format in every flagged segment."""
     run = settings.attribution(spark, data_dir)
-    return traffic.creative_format_trend(run.tables["delivery_creative"], run.bridge, run.periods)
+    return traffic.creative_format_trend(run.tables["delivery_creative"], run.measured_bridge, run.periods)
 
 
 def creative_fatigue(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -14,7 +14,7 @@ def approx_bundle_reach(spark: SparkSession, data_dir: str, settings: Settings =
     """About how many publisher apps each flagged segment bought from."""
     run = settings.attribution(spark, data_dir)
     facts = scan_delivery_facts(run.tables["delivery_publisher"], run.periods)
-    return estimates.approx_bundle_reach(facts, run.bridge)
+    return estimates.approx_bundle_reach(facts, run.measured_bridge)
 
 
 def approx_cpm_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -10,6 +10,9 @@ from pyspark.sql.types import DecimalType
 
 # Slices land on partitions by hash, so it takes several per partition to fill them evenly.
 _SLICES_PER_PARTITION = 4
+_LEAST_SLICE_ROWS = 16
+# 64 million bits: with a million wanted keys, under 2% of the others get through.
+_SIEVE_WORDS = 1 << 20
 
 
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
@@ -50,15 +53,36 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     """An inner join for keys that have many rows on both sides, with the result spread evenly.
 
     Adaptive execution sees only the size of a join's inputs, so it would leave such a key to one
-    task. Here a key's ``left`` rows are salted into slices and its ``right`` rows copied to each.
+    task. Here the side on which a key has more rows is salted into slices, and the other is copied to each.
     """
     partitions = shuffle_partitions(left)
-    cuts = aggregate(left, keys, _slices=f"least(count(*), {_SLICES_PER_PARTITION * partitions})")
-    salted = derive(look_up(left, cuts, keys), _slice=f"pmod(xxhash64({', '.join(left.columns)}), _slices)")
-    copied = derive(look_up(right, cuts, keys), _slice="explode(sequence(0, _slices - 1))")
+    sides = project(left, keys, _left="true").union(project(right, keys, _left="false"))
+    cuts = project(
+        aggregate(sides, keys, lefts="count_if(_left)", rights="count_if(NOT _left)").where("least(lefts, rights) > 0"),
+        keys,
+        _cut_left="lefts >= rights",
+        _slices=f"least(ceil(greatest(lefts, rights) / {_LEAST_SLICE_ROWS}), {_SLICES_PER_PARTITION * partitions})",
+    )
     on = [*keys, "_slice"]
-    salted, copied = (side.drop("_slices").repartition(partitions, *on) for side in (salted, copied))
-    return salted.join(copied, on).drop("_slice")
+
+    def deal(side: DataFrame, is_cut: str) -> DataFrame:
+        own = f"array(pmod(xxhash64({', '.join(side.columns)}), _slices))"
+        dealt = derive(look_up(side, cuts, keys), _slice=f"explode(IF({is_cut}, {own}, sequence(0, _slices - 1)))")
+        return dealt.drop("_cut_left", "_slices").repartition(partitions, *on)
+
+    return deal(left, "_cut_left").join(deal(right, "NOT _cut_left"), on).drop("_slice")
+
+
+def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop, without a shuffle, nearly all rows whose keys aren't in ``wanted``, and none whose keys are.
+
+    The wanted keys are hashed into a bitmap of fixed size, so it can be broadcast however many they are. A join must
+    follow to remove the false matches.
+    """
+    place = f"pmod(xxhash64({', '.join(keys)}), {64 * _SIEVE_WORDS})"
+    word, bit = f"{place} DIV 64", f"shiftleft(1L, int({place} % 64))"
+    sieve = aggregate(project(wanted, keys, _word=word), ["_word"], _bits=f"bit_or({bit})")
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND _bits & {bit} != 0"), "left_semi")
 
 
 def shuffle_partitions(frame: DataFrame) -> int:

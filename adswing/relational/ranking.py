@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adswing.relational.frames import aggregate, derive, look_up, shuffle_partitions
+from adswing.relational.frames import aggregate, derive, look_up
 from adswing.session import materialize
 
 
@@ -37,33 +37,22 @@ def top_rows(frame: DataFrame, order: Sequence[Column], limit: int) -> DataFrame
 
 
 def top_within(
-    frame: DataFrame,
-    within: Sequence[str],
-    order: Sequence[Column],
-    limit: int,
-    spread_by: Sequence[str],
-    totals: Mapping[str, str],
+    frame: DataFrame, within: Sequence[str], order: Sequence[Column], limit: int, totals: Mapping[str, str]
 ) -> DataFrame:
     """The first ``limit`` rows of each group with their ``rank``, and sums over the whole group.
 
-    Each group is salted by ``spread_by`` into as many slices as there are shuffle partitions. Only
-    a slice's own leaders, which carry its sums, go on to meet those of the other slices. ``totals``
-    maps each new column to the column that it sums.
+    Each task passes on only its own leaders and its own sums, so a hot group is cut down before the shuffle.
+    ``totals`` maps each new column to the column that it sums; ``frame`` is stored if there are any.
     """
-
-    def leaders(rows: DataFrame, keys: Sequence[str], terms: Mapping[str, str]) -> DataFrame:
-        # Leading with a hash of the keys lets the sort tell groups apart without comparing texts.
-        rows = derive(rows, _hash=f"xxhash64({', '.join(keys)})")
-        ordered = Window.partitionBy("_hash", *keys).orderBy(*order)
-        whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-        sums = {name: F.expr(f"sum({term})").over(whole) for name, term in terms.items()}
-        ranked = rows.withColumns({**sums, "rank": F.row_number().over(ordered)})
-        return ranked.where(f"rank <= {limit}")
-
-    salted = derive(frame, _slice=f"pmod(xxhash64({', '.join(spread_by)}), {shuffle_partitions(frame)})")
-    finalists = leaders(salted, [*within, "_slice"], totals)
-    once_per_slice = {name: f"IF(rank = 1, {name}, NULL)" for name in totals}
-    return leaders(finalists, within, once_per_slice).drop("_slice", "_hash")
+    # The hash lets the sort tell groups apart without comparing texts, and inside a struct null equals null.
+    # So leaders and sums land on the same partitions and are joined without another shuffle.
+    group, keys = ", ".join(within), ["_hash", "_group"]
+    rows = derive(materialize(frame) if totals else frame, _hash=f"xxhash64({group})", _group=f"struct({group})")
+    rank = F.row_number().over(Window.partitionBy(*keys).orderBy(*order))
+    leaders = rows.withColumn("rank", rank).where(f"rank <= {limit}")
+    if totals:
+        leaders = leaders.join(aggregate(rows, keys, **{name: f"sum({term})" for name, term in totals.items()}), keys)
+    return leaders.drop(*keys)
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column]) -> DataFrame:

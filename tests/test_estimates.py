@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from adswing import Rules
 from adswing.operators import estimates, feeds, themes
+from adswing.operators.bridge import measure_bridge
 from adswing.queries import cohort, estimates as queries
 from adswing.queries.definitions import definition
 from tests.builders import CURR, PERIODS, PREV, frame, table, values
@@ -42,7 +43,7 @@ def test_reach_counts_an_app_of_several_large_campaigns_once(spark):
     )
     links = [("US", "iOS", "1", campaign) for campaign in "ab"]
     bridge = frame(spark, "region string, os string, app_id string, campaign_name string", links)
-    [reach] = values(estimates.approx_bundle_reach(facts, bridge), *REACH)
+    [reach] = values(estimates.approx_bundle_reach(facts, measure_bridge(bridge)), *REACH)
     assert reach == pytest.approx((0, 100_001, 100_001), rel=0.03)
 
 

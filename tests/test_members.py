@@ -2,18 +2,19 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from dataclasses import replace
 
 import pytest
 
 from adswing import Rules
 from adswing.operators import delivery, drilldown, members, traffic
-from adswing.operators.bridge import measure_bridge
+from adswing.operators.bridge import WIDELY_SHARED_FROM, measure_bridge
 from adswing.queries.definitions import definition
 from adswing.queries.settings import DEFAULTS
 from adswing.relational.frames import as_doubles
 from tests.awkward import awkward_rows
-from tests.builders import PERIODS, Inputs, values, write_tables
+from tests.builders import PERIODS, Inputs, configured, values, write_tables
 from tests.sql_check import assert_matches_sql
 
 
@@ -66,6 +67,50 @@ def test_a_widely_shared_campaign_with_little_delivery_is_not_worth_pooling(spar
     assert not isinstance(run.members, members.PooledMembers)
 
 
+def shared_inputs(segments, campaigns):
+    """In R0, an own campaign offsets the shared ones, so that no publisher app's total CPI changes there."""
+    inputs, shared = Inputs(), [f"shared{number}" for number in range(campaigns)]
+    for number in range(segments):
+        inputs.segment(f"R{number}", (1000, 1500), (500, 500), campaigns=shared + ["own"] * (number == 0))
+    for number in range(1, 8):
+        figures = (101 * number, 1_000_003 * number), (701, 3)
+        for name in shared:
+            inputs.publisher(name, f"app{number}", *figures)
+        inputs.publisher("own", f"app{number}", *((campaigns * curr, campaigns * prev) for prev, curr in figures))
+    return inputs
+
+
+@pytest.mark.parametrize("campaigns", [1, members.MAX_POOLED_CAMPAIGNS + 2])
+def test_a_segment_gets_the_same_bits_whether_or_not_its_campaigns_are_pooled(spark, tmp_path, campaigns):
+    results = []
+    for segments in (WIDELY_SHARED_FROM - 1, WIDELY_SHARED_FROM):
+        data_dir = shared_inputs(segments, campaigns).write(tmp_path / str(segments))
+        run = DEFAULTS.attribution(spark, data_dir, kinds=["bundle"])
+        assert isinstance(run.members, members.PooledMembers) == (segments == WIDELY_SHARED_FROM)
+        mix = traffic.constant_mix_cpi(run.members).where("region = 'R0'").first()
+        assert mix.constant_mix_cpi == mix.prev_cpi
+        results.append((mix, values(run.details.where("region = 'R0'"))))
+    assert results[0] == results[1]
+
+
+def test_an_unpooled_shared_campaign_is_spread_over_the_tasks(spark, tmp_path, monkeypatch):
+    inputs = Inputs()
+    for number in range(40):
+        inputs.segment(f"R{number}", (1000, 1500), (500, 500), campaigns=["pooled", "unpooled"])
+    for number in range(200):
+        inputs.publisher("unpooled", f"app{number}", (50, 50))
+    run = DEFAULTS.attribution(spark, inputs.write(tmp_path), kinds=["bundle"])
+    run.measured_bridge = measure_bridge(run.bridge, max_bytes=0)
+    credited, pivot = [], members.member_pivot
+    monkeypatch.setattr(members, "member_pivot", lambda rows: credited.append(rows) or pivot(rows))
+
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        members.PooledMembers(run.subtotals, run.measured_bridge, Rules(), ["pooled"]).rows()
+        tasks = Counter(values(credited[0].selectExpr("spark_partition_id() AS task"), "task"))
+    assert tasks.total() == 8000
+    assert len(tasks) == 3 and max(tasks.values()) < 5000
+
+
 def test_a_refund_lets_members_from_deep_in_the_pool_move_up(spark, tmp_path):
     inputs = Inputs()
     inputs.segment("JP", spend=(1000, 1500), dnu=(500, 500), campaigns=["shared"])

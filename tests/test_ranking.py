@@ -57,7 +57,7 @@ def test_number_within(spark, rows):
 
 
 def test_top_within_totals_the_rows_that_it_drops(spark, rows):
-    top = top_within(frame(spark, COLUMNS, rows), ["team"], best_first(), 3, ["id"], {"all_points": "points"})
+    top = top_within(frame(spark, COLUMNS, rows), ["team"], best_first(), 3, {"all_points": "points"})
     assert values(top, "id", "rank", "all_points") == sorted(row for row in places_and_totals(rows) if row[1] <= 3)
 
 
