@@ -33,7 +33,7 @@ class ExtractTables:
         self._spark = spark
         self.records = KeyedTable(spark, f"{output_dir}/records", _LINE)
         self.campaign_daily = KeyedTable(
-            spark, f"{output_dir}/campaign_daily", extracts.RECORD_KEY, extracts.RESTATEMENT_ORDER
+            spark, f"{output_dir}/campaign_daily", extracts.RECORD_KEY, extracts.RESTATEMENT_ORDER, dated_by="p_date"
         )
         self.rejected_extracts = KeyedTable(spark, f"{output_dir}/rejected_extracts", ["extract_id"])
         self.rejected_lines = KeyedTable(spark, f"{output_dir}/rejected_lines", _LINE)

@@ -12,6 +12,7 @@ from bisect import bisect_left
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 Record = dict[str, Any]
@@ -81,7 +82,10 @@ def subfolders(spark: SparkSession, folder: str) -> list[str]:
 
 def read_committed(spark: SparkSession, schema: Record, *paths: str) -> DataFrame:
     """Parquet folders with the schema that their commit recorded, which costs no Spark job."""
-    return spark.read.schema(StructType.fromJson(schema)).parquet(*paths)
+    struct = StructType.fromJson(schema)
+    if not paths:
+        return spark.range(0).select(F.lit(None).cast(struct).alias("row")).select("row.*").limit(0)
+    return spark.read.schema(struct).parquet(*paths)
 
 
 def _hadoop_path(spark: SparkSession, path: str) -> Any:

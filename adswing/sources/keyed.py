@@ -3,21 +3,28 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
+from adswing.functions.dates import week_start
 from adswing.relational.frames import derive
 from adswing.relational.ranking import pick
 from adswing.sources.commits import CommitLog, Record, read_committed, subfolders
 
+# By the name of a week's subfolder, the parts that hold rows of that week, oldest first.
+Weeks = dict[str, list[str]]
+
 
 class KeyedTable:
     """An upsert writes only its own rows; reading keeps the newest row of each key.
 
     "Newest" goes by the ``newest_by`` columns, then by the order of the upserts. Either way,
-    repeating the last upsert changes nothing, which is what makes retries safe. Once there are more
-    than ``max_parts`` upserts to read, they are folded into one.
+    repeating the last upsert changes nothing, which is what makes retries safe.
+
+    A table that is ``dated_by`` one of its keys is stored week by week; any other counts as a single week. Once a week
+    has more than ``max_parts`` upserts to read, they are folded into one, and the other weeks' files stay as they are.
     """
 
     def __init__(
@@ -27,25 +34,27 @@ class KeyedTable:
         keys: Sequence[str],
         newest_by: Sequence[str] = (),
         max_parts: int = 32,
+        dated_by: str | None = None,
     ) -> None:
         self._spark = spark
         self._folder = folder
         self._keys = keys
         self._newest_by = newest_by
         self._max_parts = max_parts
+        self._week = week_start(dated_by) if dated_by else "'all'"
         self._log = CommitLog(spark, folder)
 
     def upsert(
-        self, rows: DataFrame, withdraw: DataFrame | None = None, note: Record | None = None
+        self, rows: DataFrame, withdraw: DataFrame | None = None, note: Record | None = None, replace: bool = False
     ) -> DataFrame:
-        """Store ``rows``, one per key, and remove the keys of ``withdraw`` that aren't among them.
+        """Store ``rows``, one per key, and remove the other keys of ``withdraw``, or with ``replace`` all others.
 
         Both happen in one commit, along with ``note``. Returns the rows as stored, so that a
         caller can go on with them without computing them again.
         """
         if withdraw is not None and self._newest_by:
             raise ValueError("a withdrawal has no place in the order of newest_by")
-        last = self._log.latest() or {"number": 0, "parts": [], "note": {}}
+        last = self._log.latest() or {"number": 0, "weeks": {}, "note": {}}
         number = last["number"] + 1
         changes = derive(rows, _live="true")
         if withdraw is not None:
@@ -53,36 +62,47 @@ class KeyedTable:
             changes = changes.unionByName(gone, allowMissingColumns=True)
         changes = derive(changes, _commit=f"{number}L")
 
-        part = self._write(changes)
+        kept, written = {} if replace else last["weeks"], self._write(changes)
         record = {
-            "parts": [*last["parts"], part],
+            "weeks": kept | {week: kept.get(week, []) + parts for week, parts in written.items()},
             "schema": changes.schema.jsonValue(),
             "note": last["note"] if note is None else note,
         }
         self._log.append(record, number)
-        if len(record["parts"]) > self._max_parts:
-            self.compact()
-        return _visible(self._read_parts(record, [part]))
+        if any(len(parts) > self._max_parts for parts in record["weeks"].values()):
+            self.compact(self._max_parts)
+        return _visible(self._read_parts(record, written))
 
-    def read(self) -> DataFrame:
-        """The current rows. Filters on the keys reach the files."""
-        return _visible(self._merged(self._last_commit()))
+    def read(
+        self, since: date | None = None, prune: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        """The current rows, from the week of ``since`` on. ``prune`` may drop keys before their versions are merged."""
+        record = self._last_commit()
+        first = f"stored_week={since - timedelta(6)}" if since else ""
+        weeks = {week: parts for week, parts in record["weeks"].items() if week >= first}
+        layered = _with_more_parts(weeks, 1)
+        current = prune(self._read_parts(record, {week: weeks[week] for week in weeks if week not in layered}))
+        if layered:
+            current = current.unionByName(self._merged(prune(self._read_parts(record, layered))))
+        return _visible(current)
 
     def note(self) -> Record:
         """The note committed last; empty before the first."""
         return (self._log.latest() or {}).get("note", {})
 
-    def compact(self) -> None:
-        """Fold all upserts into one part."""
+    def compact(self, max_parts: int = 1) -> None:
+        """Fold the upserts of each week that has more than ``max_parts``."""
         last = self._last_commit()
-        part = self._write(self._merged(last).where("_live"))
-        self._log.append({**last, "parts": [part]}, last["number"] + 1)
+        crowded = _with_more_parts(last["weeks"], max_parts)
+        folded = self._write(self._merged(self._read_parts(last, crowded)).where("_live"))
+        untouched = {week: parts for week, parts in last["weeks"].items() if week not in crowded}
+        self._log.append({**last, "weeks": untouched | folded}, last["number"] + 1)
 
     def obsolete_folders(self) -> list[str]:
-        """Folded and unfinished parts. While no job is writing, a retention job may drop them."""
-        in_use = (self._log.latest() or {}).get("parts", [])
-        parts = subfolders(self._spark, self._folder)
-        return [f"{self._folder}/{part}" for part in parts if part not in in_use]
+        """Folded and unfinished folders. While no job is writing, a retention job may drop them."""
+        in_use = set(self._paths((self._log.latest() or {}).get("weeks", {})))
+        stored = (self._paths(self._weeks_in(part)) for part in subfolders(self._spark, self._folder))
+        return [path for paths in stored for path in paths if path not in in_use]
 
     def _last_commit(self) -> Record:
         record = self._log.latest()
@@ -90,21 +110,27 @@ class KeyedTable:
             raise LookupError(f"nothing has been stored in {self._folder} yet")
         return record
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame) -> Weeks:
         part = f"part-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self._folder}/{part}")
-        return part
+        derive(rows, stored_week=self._week).write.partitionBy("stored_week").parquet(f"{self._folder}/{part}")
+        return self._weeks_in(part)
+
+    def _weeks_in(self, part: str) -> Weeks:
+        return {week: [part] for week in subfolders(self._spark, f"{self._folder}/{part}")}
 
-    def _read_parts(self, record: Record, parts: Sequence[str]) -> DataFrame:
-        paths = (f"{self._folder}/{part}" for part in parts)
-        return read_committed(self._spark, record["schema"], *paths)
+    def _paths(self, weeks: Weeks) -> list[str]:
+        return [f"{self._folder}/{part}/{week}" for week, parts in weeks.items() for part in parts]
 
-    def _merged(self, record: Record) -> DataFrame:
-        stored = self._read_parts(record, record["parts"])
-        if len(record["parts"]) == 1:
-            return stored
+    def _read_parts(self, record: Record, weeks: Weeks) -> DataFrame:
+        return read_committed(self._spark, record["schema"], *self._paths(weeks))
+
+    def _merged(self, stored: DataFrame) -> DataFrame:
         return pick(stored, self._keys, f"({', '.join([*self._newest_by, '_commit', '_live'])})")
 
 
+def _with_more_parts(weeks: Weeks, count: int) -> Weeks:
+    return {week: parts for week, parts in weeks.items() if len(parts) > count}
+
+
 def _visible(stored: DataFrame) -> DataFrame:
     return stored.where("_live").drop("_live", "_commit")

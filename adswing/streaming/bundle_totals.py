@@ -20,7 +20,7 @@ class BundleTotals:
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self._spark = spark
         self._folder = f"{output_dir}/bundle_totals"
-        self._totals = KeyedTable(spark, f"{self._folder}/totals", BUNDLE_WEEK)
+        self._totals = KeyedTable(spark, f"{self._folder}/totals", BUNDLE_WEEK, dated_by="week_start")
 
     def start(self, input_dir: str, pace: Pace = Pace()) -> StreamingQuery:
         """Start or resume the stream."""

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from adswing.operators import drilldown, members
-from adswing.operators.bridge import attach_segments
+from adswing.operators.bridge import measure_bridge
 from adswing.operators.delivery import member_subtotals
 from adswing.operators.feeds import SEGMENT
 from adswing.periods import Periods
@@ -64,8 +64,8 @@ class MediaDrilldown:
     def _refresh(self, bridge: DataFrame, changed: DataFrame) -> None:
         campaigns = self._totals.upsert(changed).select("campaign_name")
         touched = bridge.join(campaigns, "campaign_name", "left_semi").select(*SEGMENT).distinct()
-        links = look_up(bridge, touched, SEGMENT, "left_semi")
-        exchanges = members.member_pivot(attach_segments(self._totals.read(), links))
+        links = measure_bridge(look_up(bridge, touched, SEGMENT, "left_semi"))
+        exchanges = members.member_pivot(links.credit(self._totals.read(prune=links.prune)))
         leaders = members.top_members(members.material_members(exchanges, self._rules), self._rules)
         # Corrections can shorten a segment's list, so every place that isn't refilled is withdrawn.
         places = project(touched, SEGMENT, rank=f"explode(sequence(1, {self._rules.members_kept}))")

@@ -31,8 +31,8 @@ class WeeklyFlags:
         self._spark = spark
         self._rules = rules
         self._folder = f"{output_dir}/weekly_flags"
-        self._totals = KeyedTable(spark, f"{self._folder}/totals", [*SEGMENT, "week_start"])
-        self._flags = KeyedTable(spark, f"{self._folder}/flags", _RUN)
+        self._totals = KeyedTable(spark, f"{self._folder}/totals", [*SEGMENT, "week_start"], dated_by="week_start")
+        self._flags = KeyedTable(spark, f"{self._folder}/flags", _RUN, dated_by="run_date")
 
     def start(self, input_dir: str, pace: Pace = Pace()) -> StreamingQuery:
         """Start or resume the stream."""
@@ -52,11 +52,8 @@ class WeeklyFlags:
         latest = known | {row.os: max(known.get(row.os, ""), str(row.newest)) for row in platforms}
         published, reached = _last_full_week(known), _last_full_week(latest)
 
-        history = self._totals.read()
-        if published:
-            oldest = min([published, *(row.oldest for row in platforms)])
-            history = history.where(F.col("week_start") >= F.date_sub(F.lit(oldest), 7))
-        roles = weekly.week_roles(history)
+        since = published and min([published, *(row.oldest - timedelta(7) for row in platforms)])
+        roles = weekly.week_roles(self._totals.read(since))
 
         stale = weekly.week_roles(changed).where(F.col("curr_end") <= F.lit(published))
         due = stale.select(*_RUN)

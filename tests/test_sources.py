@@ -3,15 +3,19 @@
 from __future__ import annotations
 
 from datetime import date, datetime
+from functools import partial
 
 import pytest
 
 from adswing import Periods
+from adswing.queries.segments import flagged_segments
 from adswing.sources.commits import CommitLog, ConcurrentWriteError
 from adswing.sources.keyed import KeyedTable
 from adswing.sources.reports import ReportStore
-from adswing.sources.schemas import SCHEMAS, SchemaError, check_schema
-from tests.builders import frame, values
+from adswing.sources.schemas import IOS_SPEND, SCHEMAS, SchemaError, check_schema, declared_schema
+from adswing.sources.tables import TableFolder, table_path
+from adswing.streaming.weekly_flags import WeeklyFlags
+from tests.builders import add_file, frame, values
 
 WEEK, NEXT_WEEK = (Periods.ending(date(2026, 7, day), days=7) for day in (4, 11))
 
@@ -37,6 +41,22 @@ def test_a_schema_error_names_the_table_and_every_wrong_column(spark):
     )
 
 
+def test_a_renamed_column_stops_a_single_query_and_a_stream(spark, tmp_path):
+    add_file(tmp_path, "android_region_daily", [])
+    drifted = SCHEMAS["ios_region_daily"].replace(IOS_SPEND, "cost")
+    frame(spark, drifted, []).write.parquet(table_path(str(tmp_path), "ios_region_daily"))
+    stream = WeeklyFlags(spark, str(tmp_path / "out"))
+    for start in (partial(flagged_segments, spark), stream.start):
+        with pytest.raises(SchemaError, match=f"ios_region_daily: column {IOS_SPEND} is missing"):
+            start(str(tmp_path))
+
+
+def test_a_folder_presents_its_tables_as_declared(spark, tmp_path):
+    wider = "loaded_at timestamp, " + SCHEMAS["delivery_publisher"].replace("bigint", "int")
+    frame(spark, wider, []).write.parquet(table_path(str(tmp_path), "delivery_publisher"))
+    assert TableFolder(spark, str(tmp_path))["delivery_publisher"].schema == declared_schema("delivery_publisher")
+
+
 def test_further_columns_and_fields_are_accepted(spark):
     ddl = "loaded_at timestamp, " + SCHEMAS["delivery_publisher"].replace("<title", "<id: bigint, title")
     check_schema("delivery_publisher", frame(spark, ddl, []))
@@ -103,6 +123,20 @@ def test_a_keyed_table_behaves_like_a_dict_across_compactions(spark, tmp_path):
     assert len(stored.obsolete_folders()) == 3
 
 
+def test_compaction_leaves_the_files_of_other_weeks_alone(spark, tmp_path):
+    stored = KeyedTable(spark, str(tmp_path), ["day"], max_parts=2, dated_by="day")
+    settled, busy = WEEK.curr_end, NEXT_WEEK.curr_start
+    stored.upsert(frame(spark, "day date, n int", [(settled, 0), (busy, 0)]))
+    [untouched] = set(stored.read().inputFiles()) - set(stored.read(since=busy).inputFiles())
+    for number in (1, 2):
+        stored.upsert(frame(spark, "day date, n int", [(busy, number)]))
+
+    assert values(stored.read()) == [(settled, 0), (busy, 2)]
+    assert values(stored.read(since=NEXT_WEEK.curr_end)) == [(busy, 2)]
+    assert untouched in stored.read().inputFiles() and len(stored.read().inputFiles()) == 2
+    assert [folder.endswith(str(busy)) for folder in stored.obsolete_folders()] == [True] * 3
+
+
 def test_an_interrupted_upsert_changes_nothing(spark, tmp_path):
     stored = KeyedTable(spark, str(tmp_path), ["name"])
     stored.upsert(pairs(spark, a=1), note={"step": 1})
