@@ -5,7 +5,6 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from adswing.functions.expressions import first_label, literal
 from adswing.functions.metrics import is_finite, ratio, total
@@ -29,8 +28,8 @@ def latest_creative_snapshot(snapshots: DataFrame, as_of: date) -> DataFrame:
     A snapshot is taken while its day is running, so one of that very day is marked ``partial_day``.
     """
     known = snapshots.where(f"snapshot_date <= {literal(as_of)}")
-    newest = aggregate(known, [], newest="max(snapshot_date)").scalar()
-    listing = known.where(F.col("snapshot_date") == newest).distinct()
+    newest = aggregate(known, [], newest="max(snapshot_date)").first().newest
+    listing = known.where(f"snapshot_date = {literal(newest or as_of)}").distinct()
     return listing.selectExpr(
         f"{literal(as_of)} AS as_of",
         "snapshot_date",

@@ -30,17 +30,21 @@ def creative_theme_from_name(snapshots: DataFrame) -> DataFrame:
             reviewed_theme="min(reviewed_theme)",
         )
     )
-    cues = _cues(creatives)
-    votes = _held_out_votes(look_up(cues, _decision_list(cues), ["cue"], "left"))
+    words, any_name = _words(creatives), derive(creatives, cue=_ANY_NAME)
+    decisions = materialize(_decision_list(words.unionByName(any_name)))
+    # The cue that all creatives share would be a hot join key, so its one row is attached as a scalar.
+    overall = decisions.where(f"cue = {_ANY_NAME}").selectExpr("struct(* EXCEPT (cue))").scalar()
+    fallbacks = any_name.withColumn("overall", overall).select(*any_name.columns, "overall.*")
+    votes = _held_out_votes(look_up(words, decisions, ["cue"], "left").unionByName(fallbacks))
     strength = f"IF(creative_group != '' AND support > 0, (cue != {_ANY_NAME}, reliability, cue), NULL)"
     guesses = aggregate(votes, creatives.columns, guessed_theme=f"max_by(theme, {strength})")
     return derive(guesses, theme_source=THEME_SOURCE)
 
 
-def _cues(creatives: DataFrame) -> DataFrame:
+def _words(creatives: DataFrame) -> DataFrame:
     """One row per creative and cue, which is a distinct word of its name in any case."""
     words = r"regexp_extract_all(lower(upper(coalesce(creative_group, ''))), '[\\p{L}\\p{M}\\p{N}]+', 0)"
-    return derive(creatives, cue=f"explode(array_union({words}, array({_ANY_NAME})))")
+    return derive(creatives, cue=f"explode(array_distinct({words}))")
 
 
 def _decision_list(cues: DataFrame) -> DataFrame:
