@@ -13,9 +13,11 @@ from pyspark.sql import SparkSession
 
 from adswing.operators.feeds import StaleFeedsError
 from adswing.plans.biweekly import run_biweekly_report
+from adswing.plans.briefing import run_weekly_briefing
 from adswing.plans.cohort import run_cohort_report
 from adswing.plans.extracts import ExtractTables
 from adswing.plans.history import Backfill
+from adswing.plans.reviews import StopAudit, run_follow_up
 from adswing.plans.weekly import run_weekly_report
 from adswing.queries.catalog import QUERIES
 from adswing.queries.settings import Settings
@@ -73,6 +75,22 @@ def _weekly(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
     print(run_weekly_report(spark, args.input, args.output, settings.run_date, settings.rules).folder)
 
 
+def _briefing(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Store the readable Monday briefing and print its folder."""
+    print(run_weekly_briefing(spark, args.input, args.output, settings.run_date, settings.rules).folder)
+
+
+def _follow_up(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Store what became of last Monday's advice and print its folder."""
+    print(run_follow_up(spark, args.input, args.output, settings.run_date, settings.rules).folder)
+
+
+def _audit_stops(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Check every logged stop against delivery, and count the verdicts."""
+    verdicts = StopAudit(spark, args.output).run(args.input).groupBy("verdict").count()
+    print(*(f"{verdict}={count}" for verdict, count in sorted(verdicts.collect())))
+
+
 def _biweekly(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Store the two-week report and print its folder."""
     print(run_biweekly_report(spark, args.input, args.output, settings.periods, settings.rules).folder)
@@ -131,6 +149,9 @@ def _parser() -> argparse.ArgumentParser:
         return command
 
     add("weekly", _weekly)
+    add("briefing", _briefing)
+    add("follow-up", _follow_up)
+    add("audit-stops", _audit_stops)
     add("biweekly", _biweekly)
     add("cohort", _cohort)
 

@@ -25,6 +25,11 @@ def utc_date(moment: str) -> str:
     return f"date_from_unix_date(int(floor(unix_seconds({moment}) / {SECONDS_PER_DAY})))"
 
 
+def utc_text(moment: str) -> str:
+    """A timestamp as ``2026-07-01 09:30:00 UTC``."""
+    return f"(string(TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_seconds({moment}) * INTERVAL 1 SECOND) || ' UTC')"
+
+
 def week_start(day: str) -> str:
     """The Sunday on or before a date."""
     return f"date_sub({day}, dayofweek({day}) - 1)"

@@ -36,6 +36,11 @@ def relabel(label: str, texts: Mapping[str, str]) -> str:
     return by_label(label, {name: literal(text) for name, text in texts.items()})
 
 
+def place_in(label: str, labels: Sequence[str]) -> str:
+    """The place of the row's ``label`` in a fixed list, counted from 1."""
+    return f"array_position(array({', '.join(map(literal, labels))}), {label})"
+
+
 def record(**fields: str) -> str:
     """A struct with the given fields."""
     return "struct(" + ", ".join(f"{value} AS {name}" for name, value in fields.items()) + ")"

@@ -49,7 +49,12 @@ def percent(value: str) -> str:
 
 
 def points(value: str) -> str:
-    """A shift in percentage points: ``+3.0pp``."""
+    """A shift in percentage points within a sentence: ``+3.0pp`` or ``0.0pp``."""
+    return f"concat(IF({value} > 0, '+', ''), {fixed(value, 1)}, 'pp')"
+
+
+def signed_points(value: str) -> str:
+    """The same in a table's column, where zero has a sign too: ``+0.0pp``."""
     return f"concat(IF({value} < 0, '', '+'), {fixed(value, 1)}, 'pp')"
 
 
@@ -63,6 +68,11 @@ def named(name: str) -> str:
     return f"IF({name} != '', {name}, '(unnamed)')"
 
 
+def one_line(text: str) -> str:
+    """Text with spaces for its line breaks."""
+    return rf"regexp_replace({text}, '\\R', ' ')"
+
+
 def html_text(text: str) -> str:
     """Text that is safe inside an element or attribute; null shows as empty."""
     escaped = f"coalesce({text}, '')"

@@ -9,7 +9,7 @@ from __future__ import annotations
 from string import Formatter
 
 from adswing.functions import formats
-from adswing.functions.expressions import literal
+from adswing.functions.expressions import first_label, literal
 
 SEGMENT_HEADER = (
     "{segment}: CPI {prev_cpi:cost} → {curr_cpi:cost} ({cpi_chg_pct:percent}); "
@@ -102,6 +102,29 @@ EXIT_EFFECTS = {
     "exit_unclear": "its effect on cost is unclear",
 }
 
+MARKET_RATE = "{rate} {market:percent} against the segment's {client:percent}"
+MARKET_GAP = "(gap {value:points})"
+MARKET_LINE = "Non-gaming market: {rates}."
+
+_SPENDS = "spend {prev_spend:money} → {curr_spend:money}"
+_CAMPAIGN = "Campaign {dim_name:name} (event {dim_sub:name}): "
+BUDGET_LINES = {
+    "budget_changed": _CAMPAIGN + "budget changed from {budget_from} to {budget_to}; " + _SPENDS + ".",
+    "scale_up_signal": _CAMPAIGN + _SPENDS + ", a scale-up signal only, as no budget edit is logged.",
+    "scale_down_signal": _CAMPAIGN + _SPENDS + ", a scale-down signal only, as no budget edit is logged.",
+}
+
+KIND_NAMES = {"campaign": "campaign", "media": "exchange", "creative": "creative", "bundle": "publisher app"}
+GRADED_FINDINGS = {
+    "exit": (
+        "Exit ({grade}): {kind} {dim_name:name} all but stopped, "
+        + _SPENDS
+        + " (earlier share {prev_share:share}, CPI {prev_cpi:cost}); {effect}."
+    ),
+    "driver": "Driver ({grade}): {kind} {dim_name:name}, " + f"{_SPENDS}, {_SHARE}, {_CPI}.",
+}
+PROOF = "It moved after the {field} of {object_type} {object_name:name} went from {old_value} to {new_value} at {time}."
+
 MEMBER_LINE = (
     "{label} [{status}]: spend {spend_text}, share {share_text} ({shift_text}), "
     "CPI {cpi_text} ({cpi_chg_text}), CPM {cpm_text} ({cpm_chg_text}), "
@@ -117,6 +140,11 @@ CPI_CAUSES = {
     "creative_efficiency": "a change in creative efficiency",
 }
 
+COUNTRY_ACTION = "Action {priority}: {text}. It concerns {reach}, with {segment_spend:money} of spend{share}."
+FURTHER_SEGMENTS = "and {value} more"
+COUNTRY_SHARE = " ({value:share} of the country)"
+LEAD_SEGMENT = "with the largest part from {segment} ({points:points})"
+
 ACTIONS = {
     "cut_event_budget": "cut the budget of event {dim_name:name} or move it to a cheaper event",
     "cut_campaign_budget": "cut the budget of campaign {dim_name:name}",
@@ -158,6 +186,17 @@ def render(template: str, of: str | None = None, **fields: str) -> str:
     return f"concat({', '.join(parts)})"
 
 
-def segment_label() -> str:
+def render_known(template: str, value: str) -> str:
+    """A template about one ``value``; null if that is."""
+    return f"IF({value} IS NOT NULL, {render(template, value=value)}, NULL)"
+
+
+def direction(change: str) -> str:
+    """The verb for a change."""
+    verbs = {"rose": f"{change} > 0", "fell": f"{change} < 0", "was flat": f"{change} = 0"}
+    return first_label(verbs, "can't be compared")
+
+
+def segment_label(os: str = "os", app_id: str = "app_id") -> str:
     """``US · iOS · app 42``, without the parts that are null."""
-    return "concat_ws(' · ', region, os, 'app ' || app_id)"
+    return f"concat_ws(' · ', region, {os}, 'app ' || {app_id})"

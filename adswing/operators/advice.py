@@ -5,17 +5,15 @@ These are projections of a segment's findings, once those are compared with the
 
 from __future__ import annotations
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
-from adswing.functions import wording
+from adswing.functions import formats, wording
 from adswing.functions.expressions import NO_TEXT, first_label, joined, literal, record, relabel, shortlist
 from adswing.functions.metrics import pct_change, ratio
-from adswing.functions.wording import render
+from adswing.functions.wording import render, render_known
 from adswing.operators.compare import SIDES
 from adswing.operators.feeds import SEGMENT
-from adswing.relational.frames import aggregate, derive, look_up, project, unnest
+from adswing.relational.frames import derive, project, unnest
 from adswing.rules import Rules
 
 # The cause that each kind of driver stands for. Equal scores go to the first listed.
@@ -26,27 +24,34 @@ CAUSES = {
     "creative": "creative_efficiency",
 }
 
-
-class _Action(NamedTuple):
-    code: str
-    applies: str
-    target_kind: str | None = None
+# The kind of member that an action names, if any.
+TARGET_KINDS = {
+    "cut_event_budget": "event",
+    "cut_campaign_budget": "campaign",
+    "reduce_media": "media",
+    "reduce_bundle": "bundle",
+    "replace_creative": "creative",
+}
 
 
-def primary_cause(gated: DataFrame) -> DataFrame:
-    """Add whether spend or CPI moved new users more, and the one main cause of the CPI change."""
+def dnu_factor() -> str:
+    """Whether ``spend`` or ``cpi`` changed by the larger factor, and so did more to move new users."""
 
     def swing(measure: str) -> str:
         pair = f"prev_{measure}, curr_{measure}"
         return ratio(f"greatest({pair})", f"least({pair})")
 
-    cpi_led = f"prev_cpi > 0 AND curr_cpi > 0 AND {swing('cpi')} > {swing('spend')}"
+    return first_label({"cpi": f"prev_cpi > 0 AND curr_cpi > 0 AND {swing('cpi')} > {swing('spend')}"}, "spend")
+
+
+def primary_cause(gated: DataFrame) -> DataFrame:
+    """Add whether spend or CPI moved new users more, and the one main cause of the CPI change."""
     contested = "mode = 'up' AND competition"
     best = f"greatest({', '.join(f'{kind}.score' for kind in CAUSES)})"
     leaders = " ".join(f"WHEN {kind}.score = {best} THEN {kind}" for kind in CAUSES)
     return derive(
         derive(gated, leader=f"CASE WHEN {contested} THEN NULL {leaders} END"),
-        dnu_factor=first_label({"cpi": cpi_led}, "spend"),
+        dnu_factor=dnu_factor(),
         cpi_cause=f"IF({contested}, 'competition', {relabel('leader.detail_type', CAUSES)})",
         cause_kind="leader.detail_type",
         cause_name="leader.dim_name",
@@ -77,39 +82,32 @@ def client_summary(gated: DataFrame, rules: Rules) -> DataFrame:
         quoted,
         [*SEGMENT, "dnu_factor", "cpi_cause", *figures, "market_cpi_chg_pct", "cpi_gap_pp"],
         actions="array_join(advice.action, ',')",
-        summary=rf"regexp_replace({_summary()}, '\\R', ' ')",
+        summary=formats.one_line(_summary()),
     )
 
 
-def country_summary(flags: DataFrame, summaries: DataFrame) -> DataFrame:
-    """One line per country with a flag: the client summary of its flagged segment with the most spend.
-
-    ``lead_share`` is that segment's part of the country's flagged spend, and so says how far the
-    line speaks for the country.
-    """
-    explained = look_up(flags.select(*SEGMENT, "mode", "curr_spend"), summaries, SEGMENT)
-    countries = aggregate(
-        explained,
-        ["region"],
-        flags="count(*)",
-        cpi_up="count_if(mode = 'up')",
-        cpi_down="count_if(mode = 'down')",
-        flagged_spend="double(sum(CAST(curr_spend AS DECIMAL(28, 2))))",
-        lead="min_by((os, app_id, curr_spend, cpi_cause, summary), (-curr_spend, os, app_id IS NULL, app_id))",
-    )
-    return project(
-        countries,
-        ["region", "flags", "cpi_up", "cpi_down", "flagged_spend"],
-        lead_os="lead.os",
-        lead_app_id="lead.app_id",
-        lead_share=f"{ratio('lead.curr_spend', 'flagged_spend')} * 100",
-        cpi_cause="lead.cpi_cause",
-        summary="lead.summary",
+def supporting_figures() -> list[str]:
+    """The sentences on a segment's event, its media and its market; each is null without its values."""
+
+    def member(kind: str, *rates: str) -> str:
+        figures = joined(
+            ", ",
+            render(kind.capitalize() + " {dim_name:name}", of=kind),
+            render_known("{value:share} of spend", f"{kind}.curr_share"),
+            *(render_known(rate.upper() + " {value:percent}", f"{kind}.{rate}_chg_pct") for rate in rates),
+        )
+        return f"IF({kind} IS NOT NULL, {figures}, NULL)"
+
+    market = joined(
+        ", ",
+        render_known("Non-gaming market CPI {value:percent}", "market_cpi_chg_pct"),
+        render_known("gap to the market {value:points}", "cpi_gap_pp"),
     )
+    return [member("event", "cpi"), member("media", "cpi", "cpm"), f"nullif({market}, '')"]
 
 
-def _action_rules(rules: Rules) -> list[_Action]:
-    """The actions in order of priority."""
+def action_rules(rules: Rules) -> dict[str, str]:
+    """When each action applies, in order of priority. Where none does, the action is ``monitor``."""
     up, down = f">= {rules.move_pct}", f"<= {-rules.move_pct}"
     scaling = f"(mode = 'volume' AND dnu_chg_pct > 0 AND spend_chg_pct {up})"
     # Growth at a stable cost is never answered with advice to cut or freeze a budget.
@@ -118,64 +116,41 @@ def _action_rules(rules: Rules) -> list[_Action]:
     like_market = f"abs(cpi_gap_pp) <= {rules.market_gap_pp}"
     conversion = pct_change(*(ratio(f"creative.{s}_installs", f"creative.{s}_clicks") for s in SIDES))
     decaying = f"(creative.ipm_chg_pct {down} OR {conversion} {down})"
-    return [
-        _Action("cut_event_budget", f"event.cpi_chg_pct {up} AND {not_scaling}", "event"),
-        _Action("cut_campaign_budget", f"campaign.cpi_chg_pct {up} AND {not_scaling}", "campaign"),
-        _Action("review_spend_cut", f"dnu_chg_pct < 0 AND spend_chg_pct {down}"),
-        _Action("reduce_costly_traffic", f"dnu_chg_pct < 0 AND cpi_chg_pct {up}"),
-        _Action("reduce_media", f"media.cpi_chg_pct {up} OR media.cpm_chg_pct {up}", "media"),
-        _Action("reduce_bundle", f"bundle.cpi_chg_pct {up} OR bundle.cpm_chg_pct {up}", "bundle"),
-        _Action("replace_creative", f"creative.cpi_chg_pct {up} AND {decaying}", "creative"),
-        _Action("note_market_up", market_up),
-        _Action("hold_budget", f"{market_up} AND {like_market} AND {not_scaling}"),
-        _Action("keep_scaling", scaling),
-    ]
+    return {
+        "cut_event_budget": f"event.cpi_chg_pct {up} AND {not_scaling}",
+        "cut_campaign_budget": f"campaign.cpi_chg_pct {up} AND {not_scaling}",
+        "review_spend_cut": f"dnu_chg_pct < 0 AND spend_chg_pct {down}",
+        "reduce_costly_traffic": f"dnu_chg_pct < 0 AND cpi_chg_pct {up}",
+        "reduce_media": f"media.cpi_chg_pct {up} OR media.cpm_chg_pct {up}",
+        "reduce_bundle": f"bundle.cpi_chg_pct {up} OR bundle.cpm_chg_pct {up}",
+        "replace_creative": f"creative.cpi_chg_pct {up} AND {decaying}",
+        "note_market_up": market_up,
+        "hold_budget": f"{market_up} AND {like_market} AND {not_scaling}",
+        "keep_scaling": scaling,
+    }
 
 
 def _actions(rules: Rules) -> str:
-    def entry(code: str, kind: str | None = None) -> str:
+    def entry(code: str) -> str:
+        kind = TARGET_KINDS.get(code)
         target = f"{kind}.dim_name" if kind else NO_TEXT
         return record(action=literal(code), target=target, text=render(wording.ACTIONS[code], of=kind))
 
-    candidates = [(rule.applies, entry(rule.code, rule.target_kind)) for rule in _action_rules(rules)]
+    candidates = [(applies, entry(code)) for code, applies in action_rules(rules).items()]
     return shortlist(candidates, fallback=entry("monitor"))
 
 
 def _summary() -> str:
     """Cause, event, media, market and actions, in that order; parts without values drop out."""
 
-    def direction(change: str) -> str:
-        return first_label({"rose": f"{change} > 0", "fell": f"{change} < 0"}, "was flat")
-
-    def figure(template: str, value: str) -> str:
-        return f"IF({value} IS NOT NULL, {render(template, value=value)}, NULL)"
-
-    def member(kind: str, *rates: str) -> str:
-        figures = joined(
-            ", ",
-            render(kind.capitalize() + " {dim_name:name}", of=kind),
-            figure("{value:share} of spend", f"{kind}.curr_share"),
-            *(figure(rate.upper() + " {value:percent}", f"{kind}.{rate}_chg_pct") for rate in rates),
-        )
-        return f"IF({kind} IS NOT NULL, {figures}, NULL)"
+    def cause(change: str, link: str, reason: str) -> str:
+        return f"coalesce(IF({change} != 0, {literal(link)}, ', despite ') || {reason}, '')"
 
     causes = render(
-        "DNU {dnu}, driven mainly by {factor}; CPI {cpi}{cause}",
-        dnu=direction("dnu_chg_pct"),
-        factor=relabel("dnu_factor", wording.DNU_FACTORS),
-        cpi=direction("cpi_chg_pct"),
-        cause=f"coalesce(', mainly due to ' || {relabel('cpi_cause', wording.CPI_CAUSES)}, '')",
-    )
-    market = joined(
-        ", ",
-        figure("Non-gaming market CPI {value:percent}", "market_cpi_chg_pct"),
-        figure("gap to the market {value:points}", "cpi_gap_pp"),
+        "DNU {dnu}{factor}; CPI {cpi}{cause}",
+        dnu=wording.direction("dnu_chg_pct"),
+        factor=cause("dnu_chg_pct", ", driven mainly by ", relabel("dnu_factor", wording.DNU_FACTORS)),
+        cpi=wording.direction("cpi_chg_pct"),
+        cause=cause("cpi_chg_pct", ", mainly due to ", relabel("cpi_cause", wording.CPI_CAUSES)),
     )
-    sentences = [
-        causes,
-        member("event", "cpi"),
-        member("media", "cpi", "cpm"),
-        f"nullif({market}, '')",
-        "'Next steps: ' || array_join(advice.text, '; ') || '.'",
-    ]
-    return joined(". ", *sentences)
+    return joined(". ", causes, *supporting_figures(), "'Next steps: ' || array_join(advice.text, '; ') || '.'")

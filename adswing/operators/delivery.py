@@ -13,11 +13,13 @@ from adswing.functions.expressions import NO_TEXT, literal
 from adswing.functions.metrics import exact, total
 from adswing.operators.compare import both, pivot_periods, tag_period
 from adswing.periods import Periods
-from adswing.relational.frames import aggregate, as_doubles, derive
+from adswing.relational.frames import aggregate, as_doubles, derive, sift
 from adswing.sources.tables import Tables
 
 MEMBER = ("dim_name", "dim_sub", "dim_extra")
 CAMPAIGN_MEMBER = ("campaign_name", "detail_type", *MEMBER)
+# A member as the edit log and the advice know it: by its name alone.
+CAMPAIGN_OBJECT = ("campaign_name", "detail_type", "dim_name")
 BUNDLE_WEEK = ("week_start", "campaign_name", "bundle")
 DELIVERY_MEASURES = ("spend", "installs", "impressions", "clicks")
 PERIOD_SUMS = tuple(both(*DELIVERY_MEASURES))
@@ -50,6 +52,7 @@ DIMENSIONS = {
     "bundle": Dimension("delivery_publisher", ("bundle", "'bundle'", NO_TEXT)),
 }
 KINDS = tuple(DIMENSIONS)
+CORE_KINDS = tuple(kind for kind in KINDS if DIMENSIONS[kind].table == "delivery_core")
 
 
 def conform_facts(facts: DataFrame, *labels: str) -> DataFrame:
@@ -111,6 +114,20 @@ def member_subtotals(
     return reduce(DataFrame.unionByName, parts)
 
 
+def member_days(tables: Tables, wanted: DataFrame, days: str = "date_utc IS NOT NULL") -> DataFrame:
+    """Exact spend and installs by campaign, member and day, for the ``wanted`` campaigns' objects and a few others.
+
+    Days don't collapse the facts, so these are sifted by ``CAMPAIGN_OBJECT`` before they are shuffled.
+    """
+    figures = ("date_utc", "spend", "installs")
+    parts = (
+        project_dimension(titled_facts(tables[table], *_labels(served)).where(days), served, figures)
+        for table, served in _by_table(KINDS).items()
+    )
+    facts = sift(reduce(DataFrame.unionByName, parts), wanted, CAMPAIGN_OBJECT)
+    return aggregate(facts, [*CAMPAIGN_MEMBER, "date_utc"], spend=total("spend"), installs=total("installs"))
+
+
 def add_up(subtotals: DataFrame, keys: Sequence[str], columns: Sequence[str] = PERIOD_SUMS) -> DataFrame:
     """Exact sums of sums, one row per key."""
     return aggregate(subtotals, keys, **{column: f"sum({column})" for column in columns})

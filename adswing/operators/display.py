@@ -2,23 +2,38 @@
 
 from __future__ import annotations
 
+from enum import Enum, auto
+
 from pyspark.sql import DataFrame
 
 from adswing.functions import formats, wording
-from adswing.functions.expressions import NO_TEXT, by_label, joined, literal, record
+from adswing.functions.expressions import NO_TEXT, by_label, joined, literal, place_in, record
 from adswing.functions.wording import render
 from adswing.operators.delivery import KINDS
 from adswing.operators.feeds import SEGMENT, segment_key
 from adswing.operators.mechanisms import member_status
 from adswing.operators.members import BREAKDOWN
-from adswing.relational.frames import aggregate, derive, project, unnest
+from adswing.relational.frames import aggregate, derive, look_up, project, unnest
+from adswing.relational.ranking import number_within, ordering
 from adswing.rules import Rules
 
 RATE_FORMATS = {"cpi": formats.cost, "cpm": formats.cost, "ipm": formats.rate}
+_BRIEFING_SECTIONS = ("country", "action", "headline", "reasons", "evidence", *KINDS)
+
+
+class Escape(Enum):
+    """Which text is HTML-escaped. Key columns never are."""
+
+    NOTHING = auto()
+    MEMBER_TABLES = auto()
+    EVERYTHING = auto()
 
 
-def overview_table(flags: DataFrame, rules: Rules) -> DataFrame:
-    """One display row per positioned flag, with an anchor that links to its report block."""
+def overview_table(flags: DataFrame, rules: Rules, escape: Escape = Escape.MEMBER_TABLES) -> DataFrame:
+    """One display row per positioned flag, with an anchor that links to its report block.
+
+    With everything escaped, there is also a ``segment_text`` to show in place of the keys.
+    """
 
     def change(measure: str) -> dict[str, str]:
         return {
@@ -26,7 +41,7 @@ def overview_table(flags: DataFrame, rules: Rules) -> DataFrame:
             f"{measure}_class": formats.change_class(f"{measure}_chg_pct", rules.move_pct),
         }
 
-    return project(
+    rows = project(
         segment_key(flags),
         [*SEGMENT, "position", "trigger_metric"],
         spend_text=render("{prev_spend:money} → {curr_spend:money}"),
@@ -37,17 +52,23 @@ def overview_table(flags: DataFrame, rules: Rules) -> DataFrame:
         **change("cpi"),
         anchor="'seg-' || replace(coalesce(segment_key, ''), '|', '-')",
     )
+    if escape is not Escape.EVERYTHING:
+        return rows
+    return derive(rows, anchor=formats.html_text("anchor"), segment_text=formats.html_text(wording.segment_label()))
 
 
-def detail_table(details: DataFrame, rules: Rules) -> DataFrame:
-    """One display row per leading member. Names are HTML-escaped."""
-    return _member_rows(details, rules).drop("dim_name")
+def detail_table(details: DataFrame, rules: Rules, escape: Escape = Escape.MEMBER_TABLES) -> DataFrame:
+    """One display row per leading member."""
+    return _member_rows(details, rules, escaped=escape is not Escape.NOTHING).drop("dim_name")
 
 
-def segment_report(concluded: DataFrame, details: DataFrame, rules: Rules) -> DataFrame:
+def segment_report(
+    concluded: DataFrame, details: DataFrame, rules: Rules, escape: Escape = Escape.MEMBER_TABLES
+) -> DataFrame:
     """Each segment's report block as numbered lines: conclusion, evidence, then the four tables.
 
-    The tables' lines are HTML-escaped, as in :func:`detail_table`. All other text is plain.
+    By default, each line reads as in the table that it comes from. Escape everything for a web page, and nothing for
+    plain text.
     """
 
     def line(text: str, subject: str = NO_TEXT, no_data: str = "false") -> str:
@@ -55,7 +76,7 @@ def segment_report(concluded: DataFrame, details: DataFrame, rules: Rules) -> Da
 
     label = joined(" · ", formats.named("name"), "nullif(subline, '')")
     member_lines = project(
-        _member_rows(details, rules),
+        _member_rows(details, rules, escaped=escape is Escape.MEMBER_TABLES),
         [*BREAKDOWN, "rank"],
         line=line(render(wording.MEMBER_LINE, label=label), subject="dim_name"),
     )
@@ -77,10 +98,39 @@ def segment_report(concluded: DataFrame, details: DataFrame, rules: Rules) -> Da
     block = ", ".join(record(section=literal(name), lines=lines) for name, lines in sections.items())
     by_section = unnest(concluded.join(tables, list(SEGMENT), "left"), f"array({block})", "section_no")
     by_line = unnest(by_section.select(*SEGMENT, "section_no", "item.*"), "lines", "line_no")
-    return by_line.select(*SEGMENT, "section_no", "section", "line_no", "item.*")
+    lines = by_line.select(*SEGMENT, "section_no", "section", "line_no", "item.*")
+    return derive(lines, line_text=formats.html_text("line_text")) if escape is Escape.EVERYTHING else lines
+
+
+def briefing_lines(
+    summaries: DataFrame, actions: DataFrame, flags: DataFrame, blocks: DataFrame, evidence: DataFrame
+) -> DataFrame:
+    """Each country's briefing as numbered lines of HTML: its sentence, its actions, then its segments by position.
+
+    ``blocks`` is the plain :func:`segment_report`, whose own evidence gives way to the graded ``evidence``.
+    """
+    graded = project(
+        evidence, [*SEGMENT, "grade", "line_text"], section="'evidence'", step="position", subject="dim_name"
+    )
+    prose = blocks.where("section NOT IN ('header', 'evidence')").withColumnRenamed("line_no", "step")
+    by_segment = graded.unionByName(prose.drop("section_no", "no_data"), allowMissingColumns=True)
+    lines = look_up(by_segment, flags.select(*SEGMENT, "position"), SEGMENT)
+    for opening in (
+        project(summaries, ["region"], section="'country'", line_text="summary"),
+        project(actions, ["region", "line_text"], section="'action'", step="priority", subject="target"),
+    ):
+        lines = lines.unionByName(derive(opening, position="0"), allowMissingColumns=True)
+    section_no = place_in("section", _BRIEFING_SECTIONS)
+    return project(
+        number_within(lines, ["region"], ordering(then=["position", section_no, "step"]), "line_no"),
+        ["region", "line_no", "section", "os", "app_id"],
+        subject=f"IF(subject IS NULL, NULL, {formats.html_text('subject')})",
+        grade="grade",
+        line_html=formats.html_text("line_text"),
+    )
 
 
-def _member_rows(details: DataFrame, rules: Rules) -> DataFrame:
+def _member_rows(details: DataFrame, rules: Rules, escaped: bool) -> DataFrame:
     rates = {}
     for rate, shown in RATE_FORMATS.items():
         change = f"{rate}_chg_pct"
@@ -91,17 +141,18 @@ def _member_rows(details: DataFrame, rules: Rules) -> DataFrame:
         rates[f"{rate}_class"] = formats.change_class(change, rules.move_pct)
 
     subline = [f"IF({part} IN ('', 'NULL'), NULL, {part})" for part in ("dim_sub", "dim_extra")]
+    text = formats.html_text if escaped else "coalesce({}, '')".format
     leading = derive(
         member_status(details.where(f"rank <= {rules.members_shown}"), rules),
-        name=formats.html_text("dim_name"),
-        subline=formats.html_text(joined(" · ", *subline)),
+        name=text("dim_name"),
+        subline=text(joined(" · ", *subline)),
     )
     return project(
         leading,
         [*BREAKDOWN, "rank", "dim_name", "name", "subline", "status"],
         spend_text=formats.money("curr_spend"),
         share_text=formats.share("curr_share"),
-        shift_text=formats.points("share_chg_pp"),
+        shift_text=formats.signed_points("share_chg_pp"),
         shift_class=formats.change_class("share_chg_pp", rules.move_pct),
         **rates,
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from adswing.functions.expressions import by_label, literal
-from adswing.operators.delivery import KINDS
+from adswing.operators.compare import both
+from adswing.operators.delivery import KINDS, MEMBER
 from adswing.operators.feeds import SEGMENT
 from adswing.operators.mechanisms import cost_mechanism, member_status, scale_mechanism, volume_mechanism
 from adswing.operators.members import BREAKDOWN
-from adswing.relational.frames import aggregate, derive
+from adswing.relational.frames import aggregate, derive, project
 from adswing.relational.ranking import pick
 from adswing.rules import Rules
 
@@ -37,6 +38,12 @@ SCORE_TERMS = {
 }
 _PARTS = {"all": "{}", "rise": "greatest({}, 0)", "fall": "greatest(-{}, 0)", "size": "abs({})"}
 
+# What the conclusions and the advice say about a member.
+_FINDING_FIELDS = (
+    *("detail_type", *MEMBER, "score", "mechanism", *both("spend", "share", "installs", "clicks", "cpi")),
+    *("curr_cpm", "curr_ipm", "share_chg_pp", "cpi_chg_pct", "cpm_chg_pct", "ipm_chg_pct"),
+)
+
 # Members that still spend come before those that only used to; then by score, then by rank.
 _DRIVER_PREFERENCE = "IF(curr_spend > 0 OR prev_spend > 0, (curr_spend > 0, score, -rank), NULL)"
 
@@ -80,21 +87,22 @@ def suspected_exit(members: DataFrame, rules: Rules) -> DataFrame:
     return pick(member_status(members, rules), BREAKDOWN, _exit_preference(rules)).drop("status")
 
 
-def segment_findings(flags: DataFrame, scored: DataFrame, rules: Rules) -> DataFrame:
-    """One row per flag with everything that was found out about it.
+def segment_findings(flags: DataFrame, candidates: DataFrame, rules: Rules) -> DataFrame:
+    """One row per flag with everything that was found out about it among its ``candidates``: members and events.
 
     Adds a struct per kind with its best driver (``event``, ``campaign``, ...) and its suspected
     exit (``bundle_exit``, ...), both null if there is none, the counts ``detail_rows`` and
-    ``events``, and the segment's mechanism codes. One aggregation makes all eight picks, and
-    reasons, evidence and advice are then projections of this row.
+    ``events``, and the segment's mechanism codes. One join and one aggregation on the same partitions
+    make all eight picks, and reasons, evidence and advice are then projections of this row.
     """
-    members = member_status(cost_mechanism(scored, rules), rules)
-    figures = [column for column in members.columns if column not in SEGMENT]
-    contest = members.selectExpr(
-        *BREAKDOWN,
-        f"struct({', '.join(figures)}) AS member",
-        f"{_DRIVER_PREFERENCE} AS as_driver",
-        f"{_exit_preference(rules)} AS as_exit",
+    context = project(flags, [*SEGMENT, "mode"], seg_prev_cpi="prev_cpi", flag="struct(*)")
+    members = driver_score(context.join(candidates, list(SEGMENT), "left"))
+    contest = project(
+        member_status(cost_mechanism(members, rules), rules),
+        [*BREAKDOWN, "flag"],
+        member=f"struct({', '.join(_FINDING_FIELDS)})",
+        as_driver=_DRIVER_PREFERENCE,
+        as_exit=_exit_preference(rules),
     )
 
     def winner(kind: str, preference: str) -> str:
@@ -103,13 +111,13 @@ def segment_findings(flags: DataFrame, scored: DataFrame, rules: Rules) -> DataF
     picks = aggregate(
         contest,
         SEGMENT,
+        flag="any_value(flag)",
         **{kind: winner(kind, "as_driver") for kind in DRIVER_KINDS},
         **{f"{kind}_exit": winner(kind, "as_exit") for kind in EXIT_KINDS},
         detail_rows="count_if(detail_type != 'event')",
         events="count_if(detail_type = 'event')",
     )
-    explained = scale_mechanism(volume_mechanism(flags, rules), rules)
-    return explained.join(picks, list(SEGMENT), "left").fillna(0, ["detail_rows", "events"])
+    return scale_mechanism(volume_mechanism(picks.drop(*SEGMENT).select("flag.*", "*").drop("flag"), rules), rules)
 
 
 def _exit_preference(rules: Rules) -> str:

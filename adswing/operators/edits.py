@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from adswing.functions.dates import between_utc, utc_date
+from adswing.functions.dates import between, between_utc, utc_date
 from adswing.functions.expressions import by_label, first_label, literal, record, shortlist
 from adswing.functions.metrics import pct_change, ratio, total
 from adswing.operators.delivery import KINDS, MEMBER, titled_facts
@@ -12,8 +12,9 @@ from adswing.operators.drivers import EXIT_KINDS
 from adswing.operators.feeds import SEGMENT
 from adswing.operators.members import BREAKDOWN
 from adswing.periods import Periods
-from adswing.relational.frames import aggregate, as_doubles, derive, look_up, project
+from adswing.relational.frames import aggregate, as_doubles, derive, look_up, project, sift
 from adswing.rules import Rules
+from adswing.session import materialize
 
 TARGET = (*BREAKDOWN, "dim_name")
 EDIT = ("edit_id", "edited_at", "object_type", "object_name", "field", "old_value", "new_value")
@@ -23,6 +24,27 @@ GRADES = ("confirmed", "likely", "correlated")
 # Ids don't follow time, so they only settle the order of simultaneous edits.
 _IN_TIME = "(edited_at, edit_id)"
 
+# The statuses in which an object is meant to spend nothing.
+STOPPED = "('paused', 'blocked', 'removed')"
+
+
+def intent() -> str:
+    """Whether an edit was meant to turn delivery ``up`` or ``down``; null if its values don't say."""
+
+    def amount(text: str) -> str:
+        # Compared by the length of the whole part and then as text, amounts of any size and precision stay exact.
+        whole = f"trim(LEADING '0' FROM split_part({text}, '.', 1))"
+        fraction = f"trim(TRAILING '0' FROM split_part({text}, '.', 2))"
+        number = record(size=f"length({whole})", digits=f"{whole} || {fraction}")
+        greatest = {"unlimited": record(size=str(2**31 - 1), digits="''")}
+        return by_label(text, greatest, rf"IF({text} RLIKE '^[0-9]+([.][0-9]+)?\\z', {number}, NULL)")
+
+    def exceeds(high: str, low: str) -> str:
+        tests = {"status": f"{high} = 'active' AND {low} IN {STOPPED}", "budget": f"{amount(high)} > {amount(low)}"}
+        return by_label("field", tests)
+
+    return first_label({"up": exceeds("new_value", "old_value"), "down": exceeds("old_value", "new_value")})
+
 
 def member_edits(edit_history: DataFrame, periods: Periods) -> DataFrame:
     """Each edit made during the periods, once, addressed to the drill-down member it touched.
@@ -41,14 +63,19 @@ def member_edits(edit_history: DataFrame, periods: Periods) -> DataFrame:
     return addressed.dropna(subset=TARGET).distinct()
 
 
+def logged_cuts(edits: DataFrame) -> DataFrame:
+    """How many of the :func:`member_edits` of each target were meant to turn it down, for the targets with any."""
+    return aggregate(edits.where(f"{intent()} = 'down'"), TARGET, logged_cuts="count(*)")
+
+
 def match_edits(details: DataFrame, edits: DataFrame) -> DataFrame:
     """One row per drill-down member and edit that touched it."""
     matched = look_up(edits, details.select(*BREAKDOWN, *MEMBER), TARGET)
     return matched.select(*BREAKDOWN, *MEMBER, *EDIT, "complete")
 
 
-def budget_change(details: DataFrame, edits: DataFrame, rules: Rules) -> DataFrame:
-    """Each campaign's budget change where the log proves one; spend alone is only ever a signal."""
+def budget_findings(details: DataFrame, edits: DataFrame, rules: Rules) -> DataFrame:
+    """The published campaigns, with their budget change where the log proves one; spend alone is only ever a signal."""
     budgets = aggregate(
         edits.where("complete AND object_type = 'campaign' AND field = 'budget'"),
         TARGET,
@@ -64,26 +91,19 @@ def budget_change(details: DataFrame, edits: DataFrame, rules: Rules) -> DataFra
         "scale_down_signal": f"{change} <= {-rules.move_pct}",
     }
     campaigns = details.where("detail_type = 'campaign'").join(budgets, list(TARGET), "left")
-    return campaigns.selectExpr(
-        *SEGMENT,
-        "dim_name AS campaign_name",
-        "dim_sub",
-        "prev_spend",
-        "curr_spend",
-        "coalesce(budget_edits, 0) AS budget_edits",
-        f"{first_label(findings, 'steady')} AS finding",
-        "budget_from",
-        "budget_to",
-        "last_edited_at",
-    )
+    return derive(campaigns, budget_edits="coalesce(budget_edits, 0)", finding=first_label(findings, "steady"))
 
 
-def evidence_grade(findings: DataFrame, edits: DataFrame) -> DataFrame:
-    """Grade each driver and suspected exit.
+def budget_change(details: DataFrame, edits: DataFrame, rules: Rules) -> DataFrame:
+    """The :func:`budget_findings` as a table of their own."""
+    return budget_findings(details, edits, rules).selectExpr(
+        *(*SEGMENT, "dim_name AS campaign_name", "dim_sub", "prev_spend", "curr_spend"),
+        *("budget_edits", "finding", "budget_from", "budget_to", "last_edited_at"),
+    )
 
-    ``confirmed`` takes a complete log entry and a member that moved with its segment. An exit whose
-    cost fits a CPI move is ``likely`` without one. Everything else is only ``correlated``.
-    """
+
+def claims(findings: DataFrame) -> DataFrame:
+    """One row per driver and suspected exit, with its ``member`` and whether that moved with its segment."""
     sources = {"driver": KINDS, "exit": [f"{kind}_exit" for kind in EXIT_KINDS]}
     present = [
         (f"{column} IS NOT NULL", record(finding=literal(finding), member=column))
@@ -95,28 +115,38 @@ def evidence_grade(findings: DataFrame, edits: DataFrame) -> DataFrame:
         "down": "finding = 'exit' OR member.cpi_chg_pct < 0",
         "volume": "sign(member.curr_spend - member.prev_spend) * sign(dnu_chg_pct) > 0",
     }
-    claims = project(
+    return project(
         findings.selectExpr(*SEGMENT, "mode", "dnu_chg_pct", f"inline({shortlist(present)})"),
-        [*SEGMENT, "mode", "finding", "member.detail_type", "member.dim_name"],
+        [*SEGMENT, "mode", "finding", "member", *(f"member.{part}" for part in ("detail_type", *MEMBER))],
         consistent=f"({by_label('mode', moved_along)}) IS TRUE",
     )
+
+
+def grade(proven: str) -> str:
+    """The grade of one of the :func:`claims`, given whether the log backs it.
+
+    ``confirmed`` takes that and a member that moved with its segment. An exit whose cost fits a CPI move is
+    ``likely`` without the log. Everything else is only ``correlated``.
+    """
+    grades = {"confirmed": f"consistent AND {proven}", "likely": "finding = 'exit' AND mode != 'volume'"}
+    return first_label(grades, "correlated")
+
+
+def evidence_grade(findings: DataFrame, edits: DataFrame) -> DataFrame:
+    """Grade each driver and suspected exit, taking any complete log entry of its member as proof."""
     logged = aggregate(edits.where("complete"), TARGET, complete_edits="count(*)")
-    grades = {
-        "confirmed": "consistent AND complete_edits > 0",
-        "likely": "finding = 'exit' AND mode != 'volume'",
-    }
     return project(
-        claims.join(logged, list(TARGET), "left").fillna(0, ["complete_edits"]),
+        claims(findings).join(logged, list(TARGET), "left").fillna(0, ["complete_edits"]),
         [*SEGMENT, "finding", "detail_type", "dim_name", "complete_edits", "consistent"],
-        grade=first_label(grades, "correlated"),
+        grade=grade("complete_edits > 0"),
     )
 
 
 def edit_effect(edit_history: DataFrame, delivery_core: DataFrame, days: int) -> DataFrame:
     """How each edited campaign did in the ``days`` after an edit against the ``days`` before it.
 
-    Both sides shrink to one row per campaign and day first, and the date range becomes an equi-join
-    on its days. So a campaign with very many edits and facts never pairs the two.
+    Only the facts of days around an edit leave the scan. Both sides shrink to one row per campaign and day, and the
+    date range becomes an equi-join on its days. So a campaign with very many edits and facts never pairs the two.
     """
     edit_day = ["campaign_name", "edit_date"]
     edits = project(
@@ -125,9 +155,11 @@ def edit_effect(edit_history: DataFrame, delivery_core: DataFrame, days: int) ->
         edit_date=utc_date("edited_at"),
     )
     around = f"explode(sequence(date_sub(edit_date, {days}), date_add(edit_date, {days})))"
-    wanted = project(edits.select(*edit_day).distinct(), edit_day, date_utc=around)
+    wanted = project(materialize(edits.select(*edit_day).distinct()), edit_day, date_utc=around)
     fact_day = ["campaign_name", "date_utc"]
-    daily = aggregate(titled_facts(delivery_core), fact_day, spend="sum(spend)", installs="sum(installs)")
+    span = aggregate(wanted, [], first="min(date_utc)", last="max(date_utc)").first()
+    facts = sift(titled_facts(delivery_core).where(between("date_utc", *span)), wanted, fact_day)
+    daily = aggregate(facts, fact_day, spend="sum(spend)", installs="sum(installs)")
 
     sides = {"before": "date_utc < edit_date", "after": "date_utc > edit_date"}
     sums = {f"{side}_days": f"count_if({test})" for side, test in sides.items()}
@@ -140,11 +172,16 @@ def edit_effect(edit_history: DataFrame, delivery_core: DataFrame, days: int) ->
     return derive(effects, cpi_chg_pct=pct_change("before_cpi", "after_cpi"))
 
 
+def setting_edits(edit_history: DataFrame) -> DataFrame:
+    """Each edit that says when which field of which object changed, once. Works on streams too."""
+    usable = edit_history.dropna(subset=["edited_at", "object_type", "object_name", "field"])
+    return derive(usable.dropDuplicates(["edit_id"]), app_id="string(app_id)")
+
+
 def edit_state(edit_history: DataFrame) -> DataFrame:
     """The first and the latest value of every edited field of every object. Works on streams too."""
-    usable = edit_history.dropna(subset=["edited_at", "object_type", "object_name", "field"])
     return aggregate(
-        derive(usable.dropDuplicates(["edit_id"]), app_id="string(app_id)"),
+        setting_edits(edit_history),
         OBJECT_FIELD,
         edits="count(*)",
         initial_value=f"min_by(old_value, {_IN_TIME})",

@@ -117,6 +117,12 @@ def require_coverage(reached: date | None, periods: Periods) -> None:
         raise StaleFeedsError(reached, periods.curr_end)
 
 
+def check_freshness(region_days: DataFrame, periods: Periods) -> None:
+    """:func:`require_coverage` for one run. The feeds' history is read only to say how stale they are."""
+    if date_reached(region_days.where(f"p_date >= {literal(periods.curr_end)}")) is None:
+        require_coverage(date_reached(region_days), periods)
+
+
 def _latest_date(os: str) -> str:
     return f"max(IF(os = {literal(os)}, p_date, NULL))"
 

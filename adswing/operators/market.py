@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from adswing.operators.bridge import attach_segments
 from adswing.operators.compare import both, delivery_rates, pivot_periods, relative_change, tag_period
-from adswing.operators.delivery import add_up, scan_delivery_facts
+from adswing.operators.delivery import add_up
 from adswing.operators.feeds import SEGMENT
 from adswing.periods import Periods
 from adswing.relational.frames import aggregate, derive, look_up, project
@@ -29,11 +29,11 @@ def market_trend(market_daily: DataFrame, periods: Periods) -> DataFrame:
     return project(changes, MARKET, market_cpi_chg_pct="cpi_chg_pct", market_cpm_chg_pct="cpm_chg_pct")
 
 
-def client_prices(delivery_core: DataFrame, bridge: DataFrame, periods: Periods) -> DataFrame:
-    """The change in CPM over all delivery of each segment's campaigns, without floor or cut."""
-    measures = ["spend", "impressions"]
-    campaigns = pivot_periods(scan_delivery_facts(delivery_core, periods), ["campaign_name"], measures)
-    segments = add_up(attach_segments(campaigns, bridge), SEGMENT, both(*measures))
+def client_prices(subtotals: DataFrame, bridge: DataFrame) -> DataFrame:
+    """The change in CPM over all delivery of each segment's campaigns, from their sums by exchange."""
+    measures = both("spend", "impressions")
+    campaigns = add_up(subtotals.where("detail_type = 'media'"), ["campaign_name"], measures)
+    segments = add_up(attach_segments(campaigns, bridge), SEGMENT, measures)
     changes = relative_change(delivery_rates(segments, ["cpm"]), ["cpm"])
     return project(changes, SEGMENT, client_cpm_chg_pct="cpm_chg_pct")
 
@@ -48,17 +48,21 @@ def market_comparison(flags: DataFrame, prices: DataFrame, trend: DataFrame) ->
     )
 
 
-def competition_gate(compared: DataFrame, details: DataFrame, rules: Rules) -> DataFrame:
+def rising_media(flags: DataFrame, details: DataFrame, rules: Rules) -> DataFrame:
+    """Add ``rising_media``: how many of a segment's major exchanges became dearer."""
+    rising = details.where(
+        f"detail_type = 'media' AND curr_share >= {rules.major_share_pct} AND cpm_chg_pct >= {rules.move_pct}"
+    )
+    counted = flags.join(aggregate(rising, SEGMENT, rising_media="count(*)"), list(SEGMENT), "left")
+    return counted.fillna(0, ["rising_media"])
+
+
+def competition_gate(compared: DataFrame, rules: Rules) -> DataFrame:
     """Add ``competition``: whether media prices support the claim that competition intensified.
 
     That takes a CPM rise above the market's, or several major exchanges rising together. A rise in
     CPI alone proves nothing about prices.
     """
-    move = rules.move_pct
-    rising = details.where(
-        f"detail_type = 'media' AND curr_share >= {rules.major_share_pct} AND cpm_chg_pct >= {move}"
-    )
-    counted = compared.join(aggregate(rising, SEGMENT, rising_media="count(*)"), list(SEGMENT), "left")
-    above = f"client_cpm_chg_pct >= {move} AND client_cpm_chg_pct > market_cpm_chg_pct"
-    signs = derive(counted, cpm_above_market=f"({above}) IS TRUE", rising_media="coalesce(rising_media, 0)")
+    above = f"client_cpm_chg_pct >= {rules.move_pct} AND client_cpm_chg_pct > market_cpm_chg_pct"
+    signs = derive(compared, cpm_above_market=f"({above}) IS TRUE")
     return derive(signs, competition=f"cpm_above_market OR rising_media >= {rules.min_rising_media}")

@@ -43,7 +43,12 @@ def eligible_segments(comparison: DataFrame) -> DataFrame:
 
 def fluctuation_trigger(comparison: DataFrame, rules: Rules) -> DataFrame:
     """The eligible segments whose unrounded CPI or new users moved, either way."""
-    return eligible_segments(comparison).where(f"{_moved('cpi', rules)} OR {_moved('dnu', rules)}")
+    return comparison.where(is_triggered(rules)).drop("eligible")
+
+
+def is_triggered(rules: Rules) -> str:
+    """The trigger as a condition on a compared segment; never null."""
+    return f"(eligible AND ({_moved('cpi', rules)} OR {_moved('dnu', rules)})) IS TRUE"
 
 
 def trigger_labels(triggered: DataFrame, rules: Rules) -> DataFrame:

@@ -8,15 +8,21 @@ from functools import cached_property, wraps
 
 from pyspark.sql import DataFrame
 
-from adswing.operators import delivery, diagnosis, drilldown, drivers, edits, feeds, market, segments
+from adswing.operators import delivery, diagnosis, drilldown, drivers, edits, evidence, feeds, market, segments
 from adswing.operators.bridge import MeasuredBridge, campaign_bridge, measure_bridge, top_campaign_bridge
+from adswing.operators.compare import pivot_periods
 from adswing.operators.members import Members, segment_members
 from adswing.periods import Periods
+from adswing.relational.frames import as_doubles
 from adswing.rules import Rules
 from adswing.session import materialize
 from adswing.sources.schemas import CAMPAIGN_FEEDS, REGION_FEEDS
 from adswing.sources.tables import Tables
 
+# The steps to store for a run that picks drivers, and for one that also compares them with the market.
+FOR_DIAGNOSIS = frozenset({"triggered", "details"})
+FOR_ASSESSMENT = FOR_DIAGNOSIS | {"core_subtotals"}
+
 
 def _step(build: Callable[[Attribution], DataFrame]) -> cached_property[DataFrame]:
     """Build a step's plan on first use, and store its result if the run asks for that."""
@@ -51,7 +57,7 @@ class Attribution:
 
     def require_coverage(self) -> None:
         """Raise ``StaleFeedsError`` unless both region feeds reach the end of the periods."""
-        feeds.require_coverage(feeds.date_reached(self.region_days), self.periods)
+        feeds.check_freshness(self.region_days, self.periods)
 
     @_step
     def region_days(self) -> DataFrame:
@@ -69,10 +75,15 @@ class Attribution:
         android, ios = (self.tables[name] for name in CAMPAIGN_FEEDS)
         return feeds.union_campaign_feeds(android, ios, self.periods)
 
+    @_step
+    def segment_sums(self) -> DataFrame:
+        """Every segment's exact spend and new users in both periods."""
+        return pivot_periods(self.region_feed, feeds.SEGMENT, feeds.FEED_MEASURES)
+
     @_step
     def comparison(self) -> DataFrame:
         """Every segment's figures and changes."""
-        return segments.segment_comparison(segments.segment_pivot(self.region_feed), self.rules)
+        return segments.segment_comparison(as_doubles(self.segment_sums), self.rules)
 
     @_step
     def triggered(self) -> DataFrame:
@@ -101,10 +112,18 @@ class Attribution:
         """The bridge, always stored, because its shape decides how the facts are joined."""
         return measure_bridge(self.bridge)
 
+    @_step
+    def core_subtotals(self) -> DataFrame:
+        """The part of the subtotals that the market comparison reads as well."""
+        return self._subtotals([kind for kind in self.kinds if kind in delivery.CORE_KINDS])
+
     @_step
     def subtotals(self) -> DataFrame:
         """The delivery facts summed by campaign and member."""
-        return delivery.member_subtotals(self.tables, self.periods, self.kinds, self.measured_bridge.prune)
+        if "core_subtotals" not in self.store:
+            return self._subtotals(self.kinds)
+        others = [kind for kind in self.kinds if kind not in delivery.CORE_KINDS]
+        return self.core_subtotals.unionByName(self._subtotals(others)) if others else self.core_subtotals
 
     @cached_property
     def members(self) -> Members:
@@ -116,16 +135,20 @@ class Attribution:
         """The published drill-down."""
         return drilldown.all_details(self.members.leaders())
 
+    @_step
+    def candidates(self) -> DataFrame:
+        """The published members and their events."""
+        return drivers.with_events(self.details, drilldown.event_rollup(self.details))
+
     @_step
     def scores(self) -> DataFrame:
         """Members and events, scored against their segment's move."""
-        candidates = drivers.with_events(self.details, drilldown.event_rollup(self.details))
-        return drivers.driver_score(drilldown.with_segment_context(candidates, self.flags))
+        return drivers.driver_score(drilldown.with_segment_context(self.candidates, self.flags))
 
     @_step
     def findings(self) -> DataFrame:
         """One row per flag with its best drivers and suspected exits."""
-        return drivers.segment_findings(self.flags, self.scores, self.rules)
+        return drivers.segment_findings(self.flags, self.candidates, self.rules)
 
     @_step
     def conclusions(self) -> DataFrame:
@@ -142,13 +165,31 @@ class Attribution:
         """The edits made during the periods."""
         return edits.member_edits(self.tables["edit_history"], self.periods)
 
-    def market_comparison(self, flags: DataFrame, bridge: DataFrame) -> DataFrame:
-        """Add the comparison with the market to a frame with one row per flag."""
-        prices = market.client_prices(self.tables["delivery_core"], bridge, self.periods)
-        trend = market.market_trend(self.tables["market_daily"], self.periods)
-        return market.market_comparison(flags, prices, trend)
+    @_step
+    def confirmations(self) -> DataFrame:
+        """The complete edits of the published members, each tested against what followed it."""
+        matched = edits.match_edits(self.details, self.edits).where("complete")
+        tested = evidence.edit_windows(matched, self.measured_bridge.links, self.tables, self.periods, self.rules)
+        return evidence.edit_confirmation(tested, self.flags, self.rules)
+
+    @_step
+    def graded_evidence(self) -> DataFrame:
+        """Each flag's evidence as lines of text, with the market, the budgets and the grades."""
+        budgets = edits.budget_findings(self.details, self.edits, self.rules)
+        return evidence.graded_evidence_lines(self.assessment, budgets, self.confirmations)
+
+    @_step
+    def market_trend(self) -> DataFrame:
+        """The changes of the non-gaming markets."""
+        return market.market_trend(self.tables["market_daily"], self.periods)
 
     def competition_gate(self, flags: DataFrame) -> DataFrame:
-        """Add that comparison and the verdict on competition."""
-        compared = self.market_comparison(flags, self.measured_bridge.links)
-        return market.competition_gate(compared, self.details, self.rules)
+        """Add the comparison with the market and the verdict on competition to a frame with one row per flag."""
+        if "media" not in self.kinds:
+            raise ValueError("the market comparison needs the kind media")
+        prices = market.client_prices(self.core_subtotals, self.measured_bridge.links)
+        counted = market.rising_media(flags, self.details, self.rules)
+        return market.competition_gate(market.market_comparison(counted, prices, self.market_trend), self.rules)
+
+    def _subtotals(self, kinds: Sequence[str]) -> DataFrame:
+        return delivery.member_subtotals(self.tables, self.periods, kinds, self.measured_bridge.prune)

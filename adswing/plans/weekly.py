@@ -7,15 +7,15 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adswing.operators import advice, diagnosis, edits, segments
+from adswing.operators import advice, diagnosis, display, edits, segments, summary
 from adswing.operators.feeds import SEGMENT
 from adswing.operators.market import COMPARISON_COLUMNS, GATE_COLUMNS
 from adswing.periods import Periods
-from adswing.plans.attribution import Attribution
+from adswing.plans.attribution import FOR_ASSESSMENT, Attribution
 from adswing.relational.frames import aggregate, look_up, project
 from adswing.rules import Rules
 from adswing.sources.reports import Publication, ReportStore
-from adswing.sources.schemas import REPORT_INPUTS
+from adswing.sources.schemas import WEEKLY_INPUTS
 from adswing.sources.tables import Tables, read_checked
 
 REPORT = "weekly"
@@ -36,21 +36,26 @@ def run_weekly_report(
     ``source`` is the input folder or the opened tables. A wrong schema or stale feeds stop the run
     before anything is written. Only an earlier run of the same week is replaced.
     """
-    tables = read_checked(spark, source, (*REPORT_INPUTS, "market_daily", "edit_history"))
+    tables = read_checked(spark, source, WEEKLY_INPUTS)
     weeks = Periods.weeks_before(run_date)
-    run = Attribution(tables, weeks, rules, store={"triggered", "details", "assessment", "edits"})
+    run = Attribution(tables, weeks, rules, store=FOR_ASSESSMENT | {"assessment", "edits"})
     run.require_coverage()
 
+    flags, concluded = segments.flagged_segments(run.flags), diagnosis.conclusions(run.assessment, rules)
     outputs = {
-        "flags": segments.flagged_segments(run.flags),
+        "flags": flags,
         "details": run.details,
-        "diagnosis": diagnosis.segment_diagnosis(diagnosis.conclusions(run.assessment, rules)),
+        "diagnosis": diagnosis.segment_diagnosis(concluded),
         "market": run.assessment.select(*SEGMENT, *COMPARISON_COLUMNS, *GATE_COLUMNS),
         "matched_edits": edits.match_edits(run.details, run.edits),
         "budget_changes": edits.budget_change(run.details, run.edits, rules),
         "graded_evidence": edits.evidence_grade(run.assessment, run.edits),
         "actions": advice.recommended_actions(run.assessment, rules),
         "client_summaries": advice.client_summary(run.assessment, rules),
+        "summary": summary.summary_by_filter(run.flags, rules),
+        "overview": display.overview_table(flags, rules),
+        "detail_table": display.detail_table(run.details, rules),
+        "segment_report": display.segment_report(concluded, run.details, rules),
     }
     report = ReportStore(spark, output_dir, REPORT).publish(weeks, outputs, generated)
     log.info("stored %s", report.folder)

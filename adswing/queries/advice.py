@@ -4,27 +4,31 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adswing.operators import advice, edits, market
+from adswing.operators import advice, countries, cuts, delivery, edits, market, segments, timeline
+from adswing.operators.evidence import CONFIRMATION_COLUMNS
 from adswing.operators.feeds import SEGMENT
+from adswing.plans.attribution import Attribution
 from adswing.queries.settings import DEFAULTS, Settings
 from adswing.sources.tables import TableFolder
 
 
 def market_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each flagged segment's cost changes against the non-gaming market of its country and OS."""
-    run = settings.attribution(spark, data_dir)
-    return run.market_comparison(run.flags, run.bridge).select(*SEGMENT, *market.COMPARISON_COLUMNS)
+    run = settings.attribution(spark, data_dir, store={"triggered"})
+    prices = market.client_prices(delivery.member_subtotals(run.tables, run.periods, ["media"]), run.bridge)
+    compared = market.market_comparison(run.flags, prices, run.market_trend)
+    return compared.select(*SEGMENT, *market.COMPARISON_COLUMNS)
 
 
 def competition_gate(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether media prices support the claim that competition intensified, per flagged segment."""
-    run = settings.attribution(spark, data_dir, kinds=["media"], store={"triggered"})
+    run = settings.attribution(spark, data_dir, kinds=["media"], store={"triggered", "core_subtotals"})
     return run.competition_gate(run.flags).select(*SEGMENT, *market.GATE_COLUMNS)
 
 
 def primary_cause(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether spend or cost moved each flagged segment's new users, and why its cost changed."""
-    causes = advice.primary_cause(settings.explanation(spark, data_dir).assessment)
+    causes = advice.primary_cause(settings.market_analysis(spark, data_dir).assessment)
     return causes.select(*SEGMENT, "dnu_factor", "cpi_cause", "cause_kind", "cause_name")
 
 
@@ -54,16 +58,51 @@ def evidence_grade(spark: SparkSession, data_dir: str, settings: Settings = DEFA
 
 def recommended_actions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each flagged segment's actions by priority, tied to the member that moved."""
-    run = settings.explanation(spark, data_dir)
-    return advice.recommended_actions(run.assessment, settings.rules)
+    return advice.recommended_actions(settings.market_analysis(spark, data_dir).assessment, settings.rules)
 
 
 def client_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One line per flagged segment to send to the client: cause, figures, market and actions."""
-    return advice.client_summary(settings.explanation(spark, data_dir).assessment, settings.rules)
+    return advice.client_summary(settings.market_analysis(spark, data_dir).assessment, settings.rules)
+
+
+def country_contribution(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """How many points each segment adds to its country's change in new users and in their cost."""
+    sums = settings.attribution(spark, data_dir, store={"segment_sums"}).segment_sums
+    return countries.country_contribution(sums, settings.rules).select(*countries.CONTRIBUTION_COLUMNS)
+
+
+def country_actions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each flagged country's actions by priority, with the share of its spend that they concern."""
+    return _country_actions(settings.market_analysis(spark, data_dir, "segment_sums")).drop("line_text")
 
 
 def country_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """One line per country with a flag, taken from its flagged segment with the most spend."""
-    run = settings.explanation(spark, data_dir)
-    return advice.country_summary(run.flags, advice.client_summary(run.assessment, settings.rules))
+    """One line per country with a flag: its own changes, the segments behind them, and what to do."""
+    run = settings.market_analysis(spark, data_dir, "segment_sums", "assessment")
+    return countries.country_summary(run.assessment, _country_actions(run), run.segment_sums, run.rules)
+
+
+def spend_cut_cause(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Where new users fell with spend, whether the cut was deliberate or followed rising cost."""
+    run = settings.attribution(spark, data_dir, store={"triggered"})
+    return cuts.spend_cut_cause(run.flags, run.campaign_feed, run.edits, run.rules)
+
+
+def setting_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Which budget and status each object had from when to when, and where the log seems to have gaps."""
+    return timeline.setting_history(TableFolder(spark, data_dir)["edit_history"])
+
+
+def edit_confirmation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Whether each edited member's delivery moved as intended after the edit, and its segment's way."""
+    return settings.attribution(spark, data_dir, store={"triggered"}).confirmations.select(*CONFIRMATION_COLUMNS)
+
+
+def graded_evidence_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each flagged segment's evidence with market and budgets, confirmed only where a move followed an edit."""
+    return settings.market_analysis(spark, data_dir, "assessment", "edits").graded_evidence
+
+
+def _country_actions(run: Attribution) -> DataFrame:
+    return countries.country_actions(run.assessment, segments.flagged_segments(run.flags), run.segment_sums, run.rules)

@@ -4,8 +4,8 @@ The files in ``sql`` share no code with the Spark operators, and the tests hold
 other. They spell out the default thresholds.
 
 A file may select from ``periods``, a single row with the four dates, and from the files that its
-``-- uses:`` line names. ``-- over: weeks`` makes those periods single weeks, and ``-- over:
-backfill`` repeats the statement for the weeks of every backfill run.
+``-- uses:`` line names. ``-- over: weeks`` makes those periods single weeks, ``-- over: earlier weeks``
+those of the run before, and ``-- over: backfill`` repeats the statement for the weeks of every backfill run.
 """
 
 from __future__ import annotations
@@ -28,6 +28,8 @@ UNSTATED_COLUMNS = {
     "country_summary": ("summary",),
     "biweekly_attribution_report": ("headline",),
     "weekly_client_report": ("summary",),
+    "graded_evidence_lines": ("line_text",),
+    "weekly_client_briefing": ("line_html",),
     "creative_theme_from_name": ("guessed_theme",),
     "expected_bundle_installs": ("expected_installs",),
     "approx_bundle_reach": ("prev_bundles", "curr_bundles", "all_bundles"),
@@ -40,6 +42,7 @@ def definition(name: str, settings: Settings = DEFAULTS) -> str:
     runs = {
         "": [settings.periods],
         "weeks": [settings.weeks],
+        "earlier weeks": [Periods.weeks_before(settings.weeks.curr_start)],
         "backfill": [Periods.weeks_before(day) for day in settings.backfill_dates],
     }[_header(name, "over")]
     return "\nUNION ALL\n".join(f"SELECT * FROM (\n{statement(name, periods)})" for periods in runs)

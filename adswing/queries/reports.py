@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adswing.plans import biweekly, cohort, weekly
+from adswing.plans import biweekly, briefing, cohort, reviews, weekly
 from adswing.plans.extracts import ExtractTables
 from adswing.plans.history import Backfill
 from adswing.queries.settings import DEFAULTS, Settings
@@ -26,6 +26,24 @@ def weekly_client_report(spark: SparkSession, data_dir: str, settings: Settings
     return weekly.weekly_digest(report)
 
 
+def weekly_client_briefing(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the readable Monday report; one row per line of HTML, country by country."""
+    output_dir = scratch_folder(spark, "report")
+    report = briefing.run_weekly_briefing(spark, data_dir, output_dir, settings.run_date, settings.rules)
+    return report.unstamped("lines")
+
+
+def action_follow_up(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Review last Monday's advice; one row per advised cut, with whether it was logged and whether spend fell."""
+    output_dir = scratch_folder(spark, "report")
+    return reviews.run_follow_up(spark, data_dir, output_dir, settings.run_date, settings.rules).unstamped("actions")
+
+
+def stopped_spend_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Audit every logged pause, block and removal; one row per stop, with the spend that ran regardless."""
+    return reviews.StopAudit(spark, scratch_folder(spark, "report")).run(data_dir)
+
+
 def cohort_weekly_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Run the cohort report; one row per country, campaign and top creative."""
     output_dir = scratch_folder(spark, "report")

@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 from adswing.operators.delivery import KINDS
 from adswing.periods import Periods
-from adswing.plans.attribution import Attribution
+from adswing.plans.attribution import FOR_ASSESSMENT, FOR_DIAGNOSIS, Attribution
 from adswing.rules import CohortTokens, Rules
 from adswing.sources.tables import TableFolder
 
@@ -57,7 +57,11 @@ class Settings:
 
     def explanation(self, spark: SparkSession, data_dir: str) -> Attribution:
         """The analysis set up for picking drivers, which reads flags and details several times."""
-        return self.attribution(spark, data_dir, store={"triggered", "details"})
+        return self.attribution(spark, data_dir, store=FOR_DIAGNOSIS)
+
+    def market_analysis(self, spark: SparkSession, data_dir: str, *also_stored: str) -> Attribution:
+        """The same, set up for the comparison with the market as well."""
+        return self.attribution(spark, data_dir, store=FOR_ASSESSMENT.union(also_stored))
 
 
 DEFAULTS = Settings()

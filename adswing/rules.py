@@ -45,6 +45,8 @@ class Rules:
     max_exits: int = 2
     max_reasons: int = 3
     max_evidence_lines: int = 7
+    # How many of a country's actions its summary names.
+    max_country_steps: int = 3
 
     # This many major exchanges with rising prices are a sign of competition.
     min_rising_media: int = 2

@@ -29,6 +29,10 @@ class Publication:
         """One of the run's tables, with its stamps."""
         return read_committed(self.spark, self.schemas[name], f"{self.folder}/{name}")
 
+    def unstamped(self, name: str) -> DataFrame:
+        """One of the run's tables as it was given."""
+        return self.table(name).drop(*asdict(self.periods), "generated")
+
 
 class ReportStore:
     """The runs of one report, under ``output_dir/report/PERIOD/RUN/TABLE``."""

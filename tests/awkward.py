@@ -106,7 +106,7 @@ class _Generator:
             names = {"campaign": [campaign], "ad_group": ["g"], "media": EXCHANGES, "creative": GROUPS}
             kind = self.pick([*names, "campaign", "bundle"])
             when = utc(f"{self.pick(DAYS)} {self.pick(['00:00:00', '12:00:00', '23:59:59.999999'])}")
-            change = self.pick(["budget", "status"]), self.pick(["1", "2", "active"]), self.pick(["3", "4", ""])
+            change = self.pick(["budget", "status"]), self.pick(["1", "5", "active"]), self.pick(["3", "paused", ""])
             edited = (region, os, app, kind, self.pick(names.get(kind, BUNDLES)), campaign)
             self.add("edit_history", self.random.getrandbits(48), when, *edited, *change, filled=1)
 

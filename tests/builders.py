@@ -86,7 +86,7 @@ def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[Non
 
 
 class Inputs:
-    """Input tables from (previous, current) figures. A segment is a region of one Android app."""
+    """Input tables from (previous, current) figures. A segment is a region of an Android app."""
 
     APP = 1
 
@@ -95,9 +95,11 @@ class Inputs:
         self.rows: dict[str, list] = defaultdict(list)
         self.rows["ios_region_daily"].append({"p_date": periods.curr_end})
 
-    def segment(self, region: str | None, spend: Pair, dnu: Pair, campaigns: Sequence[str] = ()) -> None:
-        self.rows["android_region_daily"] += [(self.APP, region, *day) for day in zip(self.days, spend, dnu)]
-        self.rows["android_campaign_daily"] += [(self.APP, region, self.days[0], name, 1, 1) for name in campaigns]
+    def segment(
+        self, region: str | None, spend: Pair, dnu: Pair, campaigns: Sequence[str] = (), app: int = APP
+    ) -> None:
+        self.rows["android_region_daily"] += [(app, region, *day) for day in zip(self.days, spend, dnu)]
+        self.rows["android_campaign_daily"] += [(app, region, self.days[0], name, 1, 1) for name in campaigns]
 
     def core(self, campaign: str, event: str | None, exchange: str | None, *figures: Pair) -> None:
         """The figures are spend, installs, impressions and clicks, as far as they are given."""

@@ -13,9 +13,6 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import SparkSession
 
-from adswing.sources.schemas import SCHEMAS
-from adswing.sources.tables import table_path
-
 
 @contextmanager
 def started_cases(
@@ -42,10 +39,8 @@ def started_cases(
 def run_sql(data_dir: str, sql: str) -> pa.Table:
     with duckdb.connect() as database:
         database.execute("SET TimeZone = 'UTC'")
-        for name in SCHEMAS:
-            path = Path(table_path(data_dir, name))
-            if path.exists():
-                database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        for path in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
         return database.sql(sql).to_arrow_table()
 
 

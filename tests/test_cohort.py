@@ -60,6 +60,15 @@ def test_cost_falls_back_on_delivery_spend_but_never_on_installs(spark, data_dir
     ]
 
 
+def test_a_country_falls_back_on_delivery_only_if_all_its_bi_spend_is_missing(spark, data_dir):
+    columns = ("region", "position", "curr_spend", "curr_dnu", "curr_cpi", "dnu_share_pct", "country_cpi")
+    assert values(cohort.cohort_by_country(spark, data_dir), *columns) == [
+        ("DE", 1, 80, None, None, None, None),
+        ("JP", 2, 80, 40, 2.0, None, None),
+        ("US", 3, 30, 20, 1.5, 20, 3.0),
+    ]
+
+
 def test_advice_compares_with_the_country(spark, data_dir):
     assert values(cohort.cohort_by_campaign(spark, data_dir), "cohort_group", "position", "region", "advice") == [
         ("reuse", 1, "DE", None),

@@ -26,7 +26,8 @@ def evaluate(spark, expression, inputs, kind="double"):
         (formats.count, {0.5: "0", 1.5: "2", 999_999: "1000.0K", 2.5e9: "2500.00M"}),
         (formats.percent, {12.34: "+12.3%", -0.0: "0.0%", -0.04: "-0.0%", 0.04: "+0.0%", None: "-"}),
         (formats.cost, {2.675: "$2.67", 1234.5: "$1234.50", None: "$0.00"}),
-        (formats.points, {3: "+3.0pp", -0.04: "-0.0pp", None: "+0.0pp"}),
+        (formats.points, {3: "+3.0pp", -0.04: "-0.0pp", 0: "0.0pp", None: "0.0pp"}),
+        (formats.signed_points, {3: "+3.0pp", -0.04: "-0.0pp", None: "+0.0pp"}),
         (lambda x: formats.change_class(x, 10), {10: "up", 9.99: "flat", -10: "down", None: "flat"}),
     ],
 )

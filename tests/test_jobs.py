@@ -10,7 +10,9 @@ from adswing import cli
 from adswing.operators.feeds import StaleFeedsError
 from adswing.plans import history
 from adswing.plans.biweekly import run_biweekly_report
+from adswing.plans.briefing import run_weekly_briefing
 from adswing.plans.cohort import run_cohort_report
+from adswing.plans.reviews import run_follow_up
 from adswing.plans.weekly import run_weekly_report
 from adswing.queries.settings import DEFAULTS
 from adswing.sources.reports import ReportStore
@@ -19,7 +21,13 @@ from adswing.sources.tables import TableFolder
 from tests.builders import CURR, PERIODS, Inputs, add_file, values, write_tables
 
 MONDAY = date(2026, 7, 13)
-JOBS = [(run_biweekly_report, PERIODS), (run_weekly_report, MONDAY), (run_cohort_report, MONDAY)]
+GATED_JOBS = [
+    (run_biweekly_report, PERIODS),
+    (run_weekly_report, MONDAY),
+    (run_weekly_briefing, MONDAY),
+    (run_follow_up, MONDAY),
+]
+JOBS = [*GATED_JOBS, (run_cohort_report, MONDAY)]
 
 
 @pytest.fixture
@@ -36,7 +44,7 @@ def output_dir(tmp_path):
     return tmp_path / "out"
 
 
-@pytest.mark.parametrize(("job", "when"), JOBS[:2])
+@pytest.mark.parametrize(("job", "when"), GATED_JOBS)
 def test_stale_feeds_stop_a_report_before_it_writes(spark, tmp_path, output_dir, job, when):
     days = {"android_region_daily": [{"p_date": CURR}], "ios_region_daily": [{"p_date": CURR - timedelta(1)}]}
     with pytest.raises(StaleFeedsError, match="2026-07-10.*2026-07-11"):
@@ -65,6 +73,7 @@ def test_the_weekly_report_leaves_a_two_week_report_of_the_same_date_alone(spark
     assert set(week.schemas) == {
         *("flags", "details", "diagnosis", "market", "matched_edits"),
         *("budget_changes", "graded_evidence", "actions", "client_summaries"),
+        *("summary", "overview", "detail_table", "segment_report"),
     }
 
 

@@ -9,10 +9,10 @@ import pytest
 
 from adswing.operators import delivery
 from adswing.queries.catalog import QUERIES
-from adswing.relational.frames import aggregate, fan_out, look_up, shuffle_partitions
+from adswing.relational.frames import aggregate, fan_out, look_up, shuffle_partitions, sift
 from adswing.session import build_session, shared_folder
 from adswing.sources.tables import TableFolder, table_path
-from tests.builders import PERIODS, configured
+from tests.builders import PERIODS, configured, values
 
 AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "2000"}
 
@@ -27,10 +27,37 @@ def plan_of(spark, capsys):
         yield explain
 
 
-def test_the_drilldown_scans_each_fact_table_once_with_its_dates_pushed_down(spark, sample_dir, plan_of):
-    scans = re.findall(r"FileScan.*", plan_of(QUERIES["all_details"](spark, sample_dir)))
+@pytest.fixture
+def plans_of(spark, plan_of, monkeypatch):
+    """The plans of a query's result and of all the steps that it stores."""
+    steps, frame_class = [], type(spark.range(1))
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: steps.append(plan_of(frame)) or checkpoint(frame))
+    return lambda name, data_dir: "\n".join([plan_of(QUERIES[name](spark, data_dir)), *steps])
+
+
+def test_the_drilldown_scans_each_fact_table_once_and_cuts_its_members_before_the_shuffle(sample_dir, plans_of):
+    plans = plans_of("all_details", sample_dir)
+    scans = re.findall(r"FileScan.*delivery_.*", plans)
     assert len(scans) == 3
     assert all("GreaterThanOrEqual(date_utc,2026-06-14)" in scan for scan in scans)
+    assert re.search(r"WindowGroupLimit .* 12, Partial", plans)
+
+
+def test_the_market_comparison_reuses_the_sums_of_the_drilldown(awkward_dir, plans_of):
+    assert len(re.findall(r"FileScan.*delivery_core", plans_of("client_summary", awkward_dir))) == 1
+
+
+def test_edit_effects_read_only_the_days_around_the_edits(awkward_dir, plans_of):
+    [scan] = re.findall(r"FileScan.*delivery_core.*", plans_of("edit_effect", awkward_dir))
+    assert "GreaterThanOrEqual(date_utc,2026-06-06), LessThanOrEqual(date_utc,2026-07-19)" in scan
+
+
+def test_a_sieve_keeps_every_wanted_key_and_drops_the_others_during_the_scan(spark, plan_of):
+    rows = spark.range(10_000).selectExpr("nullif(string(id), '0') AS key")
+    sifted = sift(rows, rows.where("key IS NULL OR key LIKE '%00'"), ["key"])
+    assert "SortMergeJoin" not in plan_of(sifted)
+    assert set(values(sifted, "key")) == {None, *map(str, range(100, 10_000, 100))}
 
 
 def test_unused_columns_and_struct_fields_are_not_read(spark, sample_dir, plan_of):
@@ -52,16 +79,11 @@ def test_a_table_partitioned_by_date_is_pruned(spark, awkward_dir, tmp_path, pla
     [
         *("overview_table", "member_comparison", "segment_report", "client_summary", "evidence_grade"),
         *("flag_streaks", "edit_effect", "cohort_by_campaign", "creative_theme_from_name", "approx_bundle_reach"),
-        "bundle_drilldown",
+        *("bundle_drilldown", "edit_confirmation", "setting_history", "spend_cut_cause", "country_contribution"),
     ],
 )
-def test_no_step_pairs_all_rows_sorts_in_one_task_or_leaves_the_jvm(spark, awkward_dir, plan_of, monkeypatch, name):
-    steps, frame_class = [], type(spark.range(1))
-    checkpoint = frame_class.checkpoint
-    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: steps.append(plan_of(frame)) or checkpoint(frame))
-
-    plans = "\n".join([plan_of(QUERIES[name](spark, awkward_dir)), *steps])
-
+def test_no_step_pairs_all_rows_sorts_in_one_task_or_leaves_the_jvm(awkward_dir, plans_of, name):
+    plans = plans_of(name, awkward_dir)
     assert not re.search(r"CartesianProduct|BroadcastNestedLoopJoin|Python", plans)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", plans)
 

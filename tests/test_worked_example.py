@@ -6,11 +6,15 @@ flagged too, but has no delivery data.
 
 from __future__ import annotations
 
+import html
+
 import pytest
 
 from adswing import Rules
-from adswing.operators import advice, diagnosis, display, drilldown, edits, traffic
+from adswing.operators import advice, diagnosis, display, drilldown, drivers, edits, segments, summary, traffic
+from adswing.operators.display import Escape
 from adswing.queries.settings import DEFAULTS
+from adswing.relational.frames import derive
 from tests.builders import Inputs, values
 
 RULES = Rules()
@@ -87,11 +91,11 @@ def test_diagnosis(run):
         "losing cheap traffic fits the rise in CPI.",
         "Suspected exit, unconfirmed: campaign c2 all but stopped after spending $200 (share 20.0%, CPI $1.00); "
         "losing cheap traffic fits the rise in CPI.",
-        "Event install: share 80.0% (+0.0pp), CPI $4.00 (+150.0%).",
+        "Event install: share 80.0% (0.0pp), CPI $4.00 (+150.0%).",
         "Campaign c1 (event install): spend $1.2K, share 80.0% (+20.0pp), CPI $4.00 (+100.0%).",
         "Exchange x1: share 80.0% (+20.0pp), CPI $4.00 (+100.0%), CPM $8.00 (+33.3%), IPM 2.00 (-33.3%); "
         "its price went up and its efficiency went down.",
-        "Creative A&B <new> (format video): share 100.0% (+0.0pp), CPI $4.00 (+100.0%).",
+        "Creative A&B <new> (format video): share 100.0% (0.0pp), CPI $4.00 (+100.0%).",
     ]
 
 
@@ -120,6 +124,77 @@ def test_report_blocks_put_the_conclusion_first_and_say_where_data_is_missing(ru
     )
 
 
+def test_a_report_can_be_escaped_throughout_or_not_at_all(run):
+    plain, escaped = (
+        values(display.segment_report(run.conclusions, run.details, RULES, escape), "line_text")
+        for escape in (Escape.NOTHING, Escape.EVERYTHING)
+    )
+    assert sum("A&B <new>" in line for line in plain) == 3
+    assert sorted(map(html.escape, plain)) == escaped
+
+
+def test_top_spenders(run):
+    assert values(drivers.top_spender(run.details), "detail_type", "dim_name", "curr_share") == [
+        ("bundle", "app.big", 96.77),
+        ("campaign", "c1", 80.0),
+        ("creative", "A&B <new>", 100.0),
+        ("media", "x1", 80.0),
+    ]
+
+
+def test_a_flag_without_delivery_keeps_one_empty_row(run):
+    attached = drilldown.segment_details(run.flags, run.details)
+    assert values(attached, "region", "seg_prev_cpi", "has_details") == [("JP", 5, False)] + [("US", 2, True)] * 11
+
+
+def test_facets_and_top_links(run):
+    assert values(summary.facet_values(run.flags)) == [("app_id", "1", 1), ("os", "Android", 1)]
+    for leader, is_top in (("US", True), ("JP", False)):
+        top = segments.top_segments(run.triggered.where(f"region <= '{leader}'"), Rules(top_segments=1))
+        marked = segments.mark_top(run.bridge, top, "is_top")
+        assert values(marked, "campaign_name", "is_top") == [(f"c{number}", is_top) for number in range(1, 6)]
+
+
+def test_formats(run):
+    trend = traffic.creative_format_trend(run.tables["delivery_creative"], run.measured_bridge, run.periods)
+    columns = ("creative_format", "curr_spend", "curr_share", "share_chg_pp", "cpi_chg_pct", "curr_ipm", "ipm_chg_pct")
+    assert values(trend, *columns) == [("video", 1200, 100, 0, 100, 1.5, -50)]
+
+
+def test_edits_match_up_to_the_last_second_and_ad_groups_count_for_their_campaign(run):
+    assert values(edits.match_edits(run.details, run.edits), "edit_id", "dim_name", "complete") == [
+        (0, "c1", True),
+        (1, "c1", True),
+        (3, "c3", True),
+        (4, "app.cheap", True),
+        (5, "c2", False),
+    ]
+
+
+def test_a_logged_block_is_confirmed_but_a_last_second_edit_confirms_nothing(run):
+    lines = run.graded_evidence.where("region = 'US'").orderBy("position").collect()
+    assert [(line.line_kind, line.dim_name, line.grade, line.edit_id) for line in lines[4:8]] == [
+        ("budget", "c4", None, None),
+        ("exit", "c2", "likely", None),
+        ("exit", "app.cheap", "confirmed", 4),
+        ("driver", "c1", "correlated", None),
+    ]
+    assert [lines[place].line_text for place in (1, 2, 3, 6)] == [
+        "Non-gaming market: CPI +6.0% against the segment's +50.0% (gap +44.0pp), "
+        "CPM +112.0% against the segment's +40.4% (gap -71.6pp).",
+        "Campaign c1 (event install): budget changed from 50 to unlimited; spend $600 → $1.2K.",
+        "Campaign c2 (event install): spend $200 → $0, a scale-down signal only, as no budget edit is logged.",
+        "Exit (confirmed): publisher app app.cheap all but stopped, spend $200 → $0 (earlier share 25.0%, CPI $1.00); "
+        "losing cheap traffic fits the rise in CPI. "
+        "It moved after the status of bundle app.cheap went from active to blocked at 2026-06-28 09:00:00 UTC.",
+    ]
+
+
+def test_a_cause_is_not_blamed_for_a_change_of_nothing(run):
+    flat = derive(run.assessment.where("region = 'US'"), cpi_chg_pct="0D", mode="'volume'")
+    assert "CPI was flat, despite a change in media cost." in advice.client_summary(flat, RULES).first().summary
+
+
 def test_two_dearer_exchanges_show_competition_even_below_the_market(run):
     us = run.assessment.where("region = 'US'").first()
     assert 10 < us.client_cpm_chg_pct < us.market_cpm_chg_pct
@@ -152,7 +227,7 @@ def test_client_summaries_leave_out_what_is_unknown(run):
     assert dict(values(advice.client_summary(run.assessment, RULES), "region", "summary")) == {
         "JP": "DNU fell, driven mainly by the change in spend; CPI fell. "
         "Next steps: review whether the spend cut was deliberate.",
-        "US": "DNU was flat, driven mainly by the change in spend; CPI rose, mainly due to intensified competition. "
+        "US": "DNU was flat, despite the change in spend; CPI rose, mainly due to intensified competition. "
         "Event install, 80.0% of spend, CPI +150.0%. Media x1, 80.0% of spend, CPI +100.0%, CPM +33.3%. "
         "Non-gaming market CPI +6.0%, gap to the market +44.0pp. "
         "Next steps: cut the budget of event install or move it to a cheaper event; cut the budget of campaign c1; "
