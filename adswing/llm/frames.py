@@ -35,6 +35,11 @@ def text_of(name: str) -> Column:
     return F.make_valid_utf8(F.coalesce(column(name).cast("string"), F.lit("")))
 
 
+def uniform(*keys: Column) -> Column:
+    """A number from 0 up to 1 that looks random but depends only on ``keys``, so that retried tasks agree."""
+    return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2**53
+
+
 def annotate(
     frame: DataFrame,
     source: Column,

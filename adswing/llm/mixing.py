@@ -12,12 +12,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adswing.llm.frames import attach, column, measured
+from adswing.llm.frames import attach, column, measured, uniform
 from adswing.relational.ranking import number_rows, ordering
 from adswing.session import materialize
 
-_DRAW_BITS = 53
-
 
 @dataclass(frozen=True)
 class Mix:
@@ -56,7 +54,7 @@ def plan_mix(
     """
     rates = _rates(docs.select(column(source_column).alias("source"), size.alias("size")), mix)
     rated = attach(docs, source_column, measured(rates))
-    draw = F.shiftrightunsigned(F.xxhash64(F.lit(mix.seed), column(id_column)), 64 - _DRAW_BITS) / 2**_DRAW_BITS
+    draw = uniform(F.lit(mix.seed), column(id_column))
     return rated.withColumn("copies", F.floor("rate") + (draw < F.col("rate") % 1).cast("long"))
 
 

@@ -12,7 +12,7 @@ import pytest
 import corpus_pipeline
 from adswing.llm import definitions, queries
 from tests.builders import arrow_table, values
-from tests.llm.corpora import edited, junk, prose
+from tests.llm.corpora import ODD_TEXTS, edited, junk, prose
 from tests.sql_check import assert_matches_sql
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string"
