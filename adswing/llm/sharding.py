@@ -28,6 +28,10 @@ class SlotMap:
     shards: int
     owners: tuple[int, ...]
 
+    def moved_since(self, earlier: SlotMap) -> list[int]:
+        """The slots whose records have to move from the shards of an earlier version."""
+        return [slot for slot, shard in enumerate(self.owners) if shard != earlier.owners[slot]]
+
 
 class SlotMapStore:
     """Every version of a slot map, in a folder. Old versions stay readable for the files written under them."""
@@ -78,7 +82,7 @@ def lay_out_shards(records: DataFrame, key: Column, slot_map: SlotMap) -> DataFr
     """As :func:`assign_shards`, with each record's ``position`` in its shard, from 0 and without gaps.
 
     Records are ordered by virtual slot and key; those with equal keys take adjacent positions in any order. A shard
-    is sorted by many tasks, and the result is ready for ``write.partitionBy("shard")``. An empty table stays empty.
+    is sorted by many tasks. An empty table stays empty.
     """
     keyed = assign_shards(records.select(key.alias("key"), F.struct("*").alias("given")), F.col("key"), slot_map)
     numbered = number_within(keyed, ["shard"], ordering(then=["virtual_slot", "key"]), kind="long")
@@ -86,6 +90,16 @@ def lay_out_shards(records: DataFrame, key: Column, slot_map: SlotMap) -> DataFr
     return numbered.select(given.withField("position", F.col("position") - 1).alias("given")).select("given.*")
 
 
+def write_shards(records: DataFrame, key: Column, slot_map: SlotMap, folder: str) -> None:
+    """Write the records to a new Parquet folder with a subfolder per shard, in the order of :func:`lay_out_shards`.
+
+    That takes one shuffle. A file holds a range of virtual slots, so a reader of moved slots skips most files.
+    """
+    order = ("shard", "virtual_slot", key)
+    placed = assign_shards(records, key, slot_map).repartitionByRange(*order).sortWithinPartitions(*order)
+    placed.write.partitionBy("shard").parquet(folder)
+
+
 def _virtual_slot(key: Column, slots: int) -> Column:
     return F.pmod(F.xxhash64(key), F.lit(slots)).cast("int")
 

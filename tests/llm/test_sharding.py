@@ -8,8 +8,9 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from adswing.llm.sharding import SlotMapStore, lay_out_shards, slot_loads
+from adswing.llm.sharding import SlotMap, SlotMapStore, assign_shards, lay_out_shards, slot_loads, write_shards
 from tests.builders import frame, values
+from tests.llm.corpora import ODD_TEXTS, documents
 
 
 def carried(slot_map, loads):
@@ -17,7 +18,7 @@ def carried(slot_map, loads):
 
 
 def moved(before, after, loads):
-    return sum(load for load, old, new in zip(loads, before.owners, after.owners) if old != new) / sum(loads)
+    return sum(loads[slot] for slot in after.moved_since(before)) / sum(loads)
 
 
 def test_rebalancing_moves_little_and_keeps_every_version(spark, tmp_path):
@@ -59,3 +60,10 @@ def test_shards_hold_equal_bytes_and_number_their_records_without_gaps(spark, tm
     assert values(placed, "doc_id", "size") == values(records)
     assert len(sizes) == 8 and max(sizes.values()) - min(sizes.values()) <= 10
     assert all(found == list(range(len(found))) for found in positions.values())
+
+
+def test_written_shards_hold_every_text_whole(spark, tmp_path):
+    docs, key = documents(spark, enumerate([*ODD_TEXTS, "é" * 1_000_000])), F.col("doc_id")
+    slot_map = SlotMap(version=1, shards=2, owners=(0, 1, 1, 0))
+    write_shards(docs, key, slot_map, f"{tmp_path}/shards")
+    assert values(spark.read.parquet(f"{tmp_path}/shards")) == values(assign_shards(docs, key, slot_map))
