@@ -14,15 +14,19 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adswing.llm.frames import annotate, column, measured, text_of
+from adswing.llm.frames import annotate, column, measured, text_of, uniform
 from adswing.llm.kernels.arrays import bounded_slices, lists, owners
 from adswing.llm.kernels.crf import Chains, Crf, train_crf
 from adswing.llm.kernels.spelling import HASHED_FEATURES, spelled_words, word_chains
-from adswing.relational.frames import aggregate, derive, look_up
+from adswing.relational.frames import aggregate
+from adswing.session import materialize
 
 UNDETERMINED = "und"
-# Up to 24 words. Overlong words are cut, so that a passage's size is bounded too.
-_PASSAGE = r"(?:\S{1,64}\s{0,4}){1,24}"
+# A rarer word would only teach the field that the words that it is trained on are in the lexicon.
+_LEAST_USES = 3
+_PASSAGE_WORDS = 24
+# Overlong words are cut, so that a passage's size is bounded too.
+_PASSAGE = rf"(?:\S{{1,64}}\s{{0,4}}){{1,{_PASSAGE_WORDS}}}"
 _PASSAGES_PER_CHAIN, _CHAINS_PER_STEP = 4, 48
 _PREDICTION = "lang_pred string, score double, runs array<struct<lang string, first_word int, n_words int>>"
 
@@ -54,25 +58,27 @@ class LanguageModel:
 def fit_language_model(
     docs: DataFrame,
     *,
-    sample_size: int = 1000,
-    lexicon_size: int = 1000,
-    steps: int = 150,
-    id_column: str = "doc_id",
+    sample_size: int = 2000,
+    lexicon_size: int = 10_000,
+    steps: int = 100,
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
     """Learn the languages of the documents whose label isn't null.
 
-    The lexicons come from word counts over all of them. The field is fitted on at most ``sample_size`` passages per
-    language, drawn by hash from as many documents. Without a labelled word, the only language learned is ``und``.
+    A lexicon holds the words that make up at least one in ``lexicon_size`` of its language, counted over all of those
+    documents. The field is fitted on about ``sample_size`` passages per language, drawn by hash, and never on more
+    than twice as many. Without a labelled word, the only language learned is ``und``.
     """
-    labelled = docs.select(
-        F.xxhash64(column(id_column)).alias("draw"),
-        column(label_column).cast("string").alias("lang"),
-        text_of(text_column).alias("text"),
-    ).where("lang IS NOT NULL")
-    lexicons = _lexicons(labelled, lexicon_size) or {UNDETERMINED: pa.array([], pa.string())}
-    passages = [row for row in _sample_passages(labelled, sample_size) if row.lang in lexicons]
+    labelled = docs.select(column(label_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
+    labelled = labelled.where("lang IS NOT NULL")
+    partial = labelled.mapInArrow(_count_words, "lang string, word string, uses long")
+    counts = materialize(aggregate(partial, ["lang", "word"], uses="sum(uses)"))
+    sizes = aggregate(counts, ["lang"], words="sum(uses)").join(aggregate(labelled, ["lang"], texts="count(*)"), "lang")
+    sizes = measured(sizes)
+
+    lexicons = _lexicons(counts.join(sizes, "lang"), lexicon_size) or {UNDETERMINED: pa.array([], pa.string())}
+    passages = _sample_passages(labelled.join(sizes, "lang"), sample_size).take(2 * sample_size * len(lexicons))
     batches = _spliced_batches(passages, lexicons, steps if passages else 0)
     field = train_crf(batches, len(lexicons), HASHED_FEATURES + len(lexicons))
     return LanguageModel(list(lexicons), list(lexicons.values()), field)
@@ -91,11 +97,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel, *, text_column: st
     return annotate(docs, text_of(text_column), model.predict, _PREDICTION, slice_bytes, by_length=True)
 
 
-def _lexicons(labelled: DataFrame, size: int) -> dict[str, pa.Array]:
-    partial = labelled.select("lang", "text").mapInArrow(_count_words, "lang string, word string, uses long")
-    counts = aggregate(partial, ["lang", "word"], uses="sum(uses)")
-    frequent = aggregate(_first_per_language(counts, "uses DESC, word", size), ["lang"], words="collect_list(word)")
-    return {lang: pa.array(sorted(words)) for lang, words in sorted(frequent.collect())}
+def _lexicons(counts: DataFrame, size: int) -> dict[str, pa.Array]:
+    """A least share bounds a lexicon's size without ranking a language's words in one task."""
+    frequent = f"uses >= {_LEAST_USES} AND uses >= words / {size}"
+    listed = aggregate(counts, ["lang"], words=f"collect_list(IF({frequent}, word, NULL))")
+    return {lang: pa.array(sorted(words), pa.string()) for lang, words in sorted(listed.collect())}
 
 
 def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -108,17 +114,13 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch([*keys, uses], names=["lang", "word", "uses"])
 
 
-def _sample_passages(labelled: DataFrame, size: int) -> list:
-    chosen = measured(_first_per_language(labelled.select("lang", "draw"), "draw", size).distinct())
-    texts = look_up(labelled, chosen, ["lang", "draw"], "left_semi")
-    passages = texts.select("lang", F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0)).alias("passage"))
-    return sorted(_first_per_language(passages.distinct(), "xxhash64(passage), passage", size).collect())
-
-
-def _first_per_language(rows: DataFrame, order: str, limit: int) -> DataFrame:
-    """The first rows of each language. For a limit up to 1000, Spark cuts them down before the shuffle."""
-    ranked = derive(rows, place=f"row_number() OVER (PARTITION BY lang ORDER BY {order})")
-    return ranked.where(f"place <= {limit}").drop("place")
+def _sample_passages(labelled: DataFrame, size: int) -> DataFrame:
+    """About ``size`` passages per language in random order, from about as many of its texts."""
+    share = F.least(size / F.col("texts"), F.lit(1.0))
+    passages = F.explode(F.regexp_extract_all("text", F.lit(_PASSAGE), 0))
+    cut = labelled.where(uniform(F.col("text")) < share).withColumn("passage", passages)
+    drawn = cut.where(uniform(F.col("lang"), F.col("passage")) < size * _PASSAGE_WORDS / (F.col("words") * share))
+    return drawn.select("lang", "passage").distinct().orderBy(F.hash("passage"), "lang", "passage")
 
 
 def _spliced_batches(passages: list, lexicons: dict[str, pa.Array], steps: int) -> Iterator[tuple[Chains, np.ndarray]]:
