@@ -40,6 +40,15 @@ def uniform(*keys: Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*keys), 11) / 2**53
 
 
+def bounded_sample(stored: DataFrame, key: str, size: int) -> DataFrame:
+    """The ``size`` rows with the least hashes of their unique ``key``, in that order.
+
+    A filter comes first, because a bare limit would gather ``size`` rows from every partition in one task.
+    """
+    draw = uniform(column(key))
+    return stored.where(draw * stored.count() < 2 * size + 100).orderBy(draw, column(key)).limit(size)
+
+
 def annotate(
     frame: DataFrame,
     source: Column,

@@ -21,7 +21,7 @@ _LONG_MAX = 2**63 - 1
 
 
 class Cell(NamedTuple):
-    """The summary of the vectors around one pivot; ``nearest`` are their least distances from it."""
+    """The summary of the vectors around one pivot; ``nearest`` are the distances of a few close ones."""
 
     pivot: int
     size: int
@@ -87,7 +87,7 @@ def needed_shells(
     """
     between = _distances(pivots[[cell.pivot for cell in group]], pivots[[cell.pivot for cell in candidates]])
     witnesses = np.hstack([between[:, [index]] + cell.nearest for index, cell in enumerate(candidates)])
-    kth = np.sort(witnesses, axis=1)[:, :k][:, -1]
+    kth = np.sort(witnesses, axis=1)[:, k - 1] if witnesses.shape[1] >= k else np.full(len(group), np.inf)
     reach = (kth + [2 * cell.radius + _SLACK for cell in group])[:, None]
     touched = between - reach <= np.minimum(reach, [cell.radius for cell in candidates])
     inner, outer = np.where(touched, between - reach, np.inf).min(axis=0), np.where(touched, reach, 0).max(axis=0)

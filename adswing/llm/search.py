@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adswing.llm.frames import annotate, column
+from adswing.llm.frames import annotate, bounded_sample, column
 from adswing.llm.kernels.voronoi import (
     Cell,
     best_products,
@@ -88,7 +88,7 @@ def _group_by_pivots(queries: DataFrame, candidates: DataFrame, k: int, max_pivo
     lift = partial(lift_candidates, largest_norm=largest_norm)
 
     pivot_count = min(max_pivots, math.isqrt(count))
-    sample = candidates.orderBy(F.xxhash64("id"), "id").limit(_SAMPLE_PER_PIVOT * pivot_count).toArrow()
+    sample = bounded_sample(candidates, "id", _SAMPLE_PER_PIVOT * pivot_count).toArrow()
     pivots = choose_pivots(lift(dense(sample["vector"].combine_chunks(), width)), pivot_count)
     queries, candidates = _place(queries, lift_queries, pivots), _place(candidates, lift, pivots)
 
@@ -112,10 +112,12 @@ def _place(rows: DataFrame, lift: Callable[[np.ndarray], np.ndarray], pivots: np
 
 
 def _summarise(placed: DataFrame, k: int) -> list[Cell]:
-    ranked = derive(placed, place="row_number() OVER (PARTITION BY cell ORDER BY distance)")
-    nearest = dict(aggregate(ranked.where(f"place <= {k}"), ["cell"], nearest="collect_list(distance)").collect())
-    extents = aggregate(placed, ["cell"], size="count(*)", radius="max(distance)").collect()
-    return [Cell(*extent, nearest[extent.cell]) for extent in sorted(extents)]
+    """Any ``k`` vectors near a pivot give a valid bound, so a few lanes offer their nearest, without a sort."""
+    laned = derive(placed, lane=f"pmod(hash(id), {4 * k})")
+    lanes = aggregate(laned, ["cell", "lane"], size="count(*)", far="max(distance)", near="min(distance)")
+    nearest = f"slice(sort_array(collect_list(near)), 1, {k})"
+    cells = aggregate(lanes, ["cell"], size="sum(size)", radius="max(far)", nearest=nearest)
+    return [Cell(*cell) for cell in sorted(cells.collect())]
 
 
 def _solve(k: int, tile: pa.RecordBatch) -> pa.RecordBatch:
