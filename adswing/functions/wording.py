@@ -102,8 +102,12 @@ EXIT_EFFECTS = {
     "exit_unclear": "its effect on cost is unclear",
 }
 
-MARKET_RATE = "{rate} {market:percent} against the segment's {client:percent}"
-MARKET_GAP = "(gap {value:points})"
+# By the column that it quotes, each part of the comparison of one rate with the market.
+MARKET_PARTS = {
+    "market_{}_chg_pct": "{value:percent}",
+    "client_{}_chg_pct": "against the segment's {value:percent}",
+    "{}_gap_pp": "(gap {value:points})",
+}
 MARKET_LINE = "Non-gaming market: {rates}."
 
 _SPENDS = "spend {prev_spend:money} → {curr_spend:money}"

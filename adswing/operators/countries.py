@@ -140,7 +140,7 @@ def _summary() -> str:
     sentences = [
         f"{formats.named('region')} || ': ' || {joined(', ', change('dnu'), factor, source('dnu'))}",
         joined(", ", change("cpi"), source("cpi"), cause),
-        "figures",
+        "'For that segment: ' || figures",
         "'Next steps: ' || steps || '.'",
     ]
     return joined(". ", *sentences)

@@ -95,10 +95,8 @@ def graded_evidence_lines(assessed: DataFrame, budgets: DataFrame, confirmations
 
 def _market_lines(assessed: DataFrame) -> DataFrame:
     def compared(rate: str) -> str:
-        market, client = f"market_{rate}_chg_pct", f"client_{rate}_chg_pct"
-        changes = render(wording.MARKET_RATE, rate=literal(rate.upper()), market=market, client=client)
-        gap = wording.render_known(wording.MARKET_GAP, f"{rate}_gap_pp")
-        return f"IF({market} IS NOT NULL, {joined(' ', changes, gap)}, NULL)"
+        parts = (wording.render_known(text, column.format(rate)) for column, text in wording.MARKET_PARTS.items())
+        return f"IF(market_{rate}_chg_pct IS NOT NULL, {joined(' ', literal(rate.upper()), *parts)}, NULL)"
 
     known = assessed.where("coalesce(market_cpi_chg_pct, market_cpm_chg_pct) IS NOT NULL")
     text = render(wording.MARKET_LINE, rates=joined(", ", compared("cpi"), compared("cpm")))

@@ -50,7 +50,8 @@ def test_the_summary_follows_the_country_and_names_the_segment_responsible(brief
         "with the largest part from US · Android · app 2 (-37.5pp). "
         "CPI rose (+40.0%), with the largest part from US · Android · app 2 (+41.7pp), "
         "where the main cause is a change in media cost. "
-        "Event install, 100.0% of spend, CPI +300.0%. Media x1, 100.0% of spend, CPI +300.0%, CPM 0.0%. "
+        "For that segment: Event install, 100.0% of spend, CPI +300.0%. "
+        "Media x1, 100.0% of spend, CPI +300.0%, CPM 0.0%. "
         "Next steps: cut the budget of event install or move it to a cheaper event; cut the budget of campaign A&B; "
         "reduce costly traffic first."
     ]
