@@ -43,8 +43,9 @@ def find_near_duplicates(
 
     Words are cut at ASCII white space, with A-Z lower-cased, from whole texts of any length. A text with fewer words
     than a shingle is one shingle; a null or blank one has none and is linked with nothing. A pair exactly at the
-    threshold is linked. Rows that share an id are one document and stay or go together. A row without an id is linked
-    with nothing and kept, with a null ``component_id``. Other columns are ignored, and an empty table gives no rows.
+    threshold is linked. Rows that share an id are repeats or a few versions of one document, and stay or go together.
+    A row without an id is linked with nothing and kept, with a null ``component_id``. Other columns are ignored, and an
+    empty table gives no rows.
     """
     texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
     weighed = derive(texts, weight=f"greatest(octet_length(text), {_LEAST_WEIGHT})")
@@ -110,13 +111,11 @@ def _seats_across_components(followers: DataFrame) -> DataFrame:
     parts = aggregate(followers, ["bucket", "component"], size="count(*)", anchor="min(id)")
     largest = aggregate(parts, ["bucket"], parts="count(*)", main="min(struct(-size, anchor, component))")
     mixed = look_up(followers, largest.where("parts > 1"), ["bucket"])
-    seats = derive(mixed, outsider="component != main.component").selectExpr(
-        "id",
-        "component",
-        "stack(3, true, xxhash64(main.anchor), outsider, outsider, bucket, true, outsider, bucket, false)"
-        " AS (needed, group, is_left)",
-    )
-    return seats.where("needed").drop("needed")
+    outsider = "component != main.component"
+    with_insiders = f"array(struct(xxhash64(main.anchor) AS group, {outsider} AS is_left))"
+    with_outsiders = "transform(array(true, false), side -> struct(bucket AS group, side AS is_left))"
+    seats = f"{with_insiders} || IF({outsider} AND parts > 2, {with_outsiders}, array())"
+    return mixed.selectExpr("id", "component", f"inline({seats})")
 
 
 def _likely_pairs(similarity: Similarity, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
