@@ -55,12 +55,16 @@ class MeasuredBridge:
             return facts.join(F.broadcast(self.links.select("campaign_name")), "campaign_name", "left_semi")
         return sift(facts, self.links, ["campaign_name"])
 
-    def credit(self, campaign_totals: DataFrame) -> DataFrame:
-        """:func:`attach_segments`, by the join that suits the measurements."""
+    def credit(self, campaign_totals: DataFrame, stored: bool = False) -> DataFrame:
+        """:func:`attach_segments`, by the join that suits the measurements.
+
+        A salted join reads the totals twice, so it stores them first unless they are ``stored`` already.
+        """
         if self.fits_broadcast:
             return attach_segments(campaign_totals, F.broadcast(self.links))
         if self.shares_widely:
-            return fan_out(self.links, campaign_totals, ["campaign_name"]).select(*campaign_totals.columns, *SEGMENT)
+            totals = campaign_totals if stored else materialize(campaign_totals)
+            return fan_out(self.links, totals, ["campaign_name"]).select(*totals.columns, *SEGMENT)
         return attach_segments(campaign_totals, self.links)
 
 

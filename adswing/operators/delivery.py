@@ -88,7 +88,7 @@ def member_facts(tables: Tables, periods: Periods, kinds: Sequence[str] = KINDS)
     figures = ("date_utc", "period_tag", *DELIVERY_MEASURES)
     parts = (
         project_dimension(scan_delivery_facts(tables[table], periods, *_labels(served)), served, figures)
-        for table, served in _by_table(kinds).items()
+        for table, served in kinds_by_table(kinds).items()
     )
     return reduce(DataFrame.unionByName, parts)
 
@@ -106,7 +106,7 @@ def member_subtotals(
     grain, so a member may have several rows. ``prune`` may drop facts during the scan.
     """
     parts = []
-    for table, served in _by_table(kinds).items():
+    for table, served in kinds_by_table(kinds).items():
         labels = _labels(served)
         facts = prune(scan_delivery_facts(tables[table], periods, *labels))
         sums = pivot_periods(facts, ["campaign_name", *labels], DELIVERY_MEASURES)
@@ -122,7 +122,7 @@ def member_days(tables: Tables, wanted: DataFrame, days: str = "date_utc IS NOT
     figures = ("date_utc", "spend", "installs")
     parts = (
         project_dimension(titled_facts(tables[table], *_labels(served)).where(days), served, figures)
-        for table, served in _by_table(KINDS).items()
+        for table, served in kinds_by_table(KINDS).items()
     )
     facts = sift(reduce(DataFrame.unionByName, parts), wanted, CAMPAIGN_OBJECT)
     return aggregate(facts, [*CAMPAIGN_MEMBER, "date_utc"], spend=total("spend"), installs=total("installs"))
@@ -146,7 +146,8 @@ def weekly_bundle_totals(delivery_publisher: DataFrame) -> DataFrame:
     return as_doubles(aggregate(facts, BUNDLE_WEEK, fact_rows="count(*)", **sums))
 
 
-def _by_table(kinds: Sequence[str]) -> dict[str, list[str]]:
+def kinds_by_table(kinds: Sequence[str]) -> dict[str, list[str]]:
+    """The fact tables that serve some kinds, each with its kinds."""
     if not kinds or not set(kinds) <= set(KINDS):
         raise ValueError(f"kinds must be some of {KINDS}, not {tuple(kinds)}")
     served: dict[str, list[str]] = {}

@@ -58,7 +58,7 @@ def top_members(members: DataFrame, rules: Rules, totals: Mapping[str, str] = SP
 
 @dataclass(frozen=True)
 class Members:
-    """The material members of the segments in a bridge."""
+    """The material members of the segments in a bridge. If that shares widely, the subtotals should be stored."""
 
     subtotals: DataFrame
     bridge: MeasuredBridge
@@ -66,7 +66,7 @@ class Members:
 
     def rows(self) -> DataFrame:
         """One row for every one of them."""
-        return material_members(member_pivot(self.bridge.credit(self.subtotals)), self.rules)
+        return material_members(member_pivot(self.bridge.credit(self.subtotals, stored=True)), self.rules)
 
     def leaders(self) -> DataFrame:
         """Their :func:`top_members`."""
@@ -156,7 +156,7 @@ class PooledMembers(Members):
     @cached_property
     def _touched(self) -> DataFrame:
         """The members of the other campaigns with their whole sums, and in ``common`` the pool's part."""
-        own = member_pivot(self.bridge.credit(self.subtotals.where(~self._is_pooled)))
+        own = member_pivot(self.bridge.credit(self.subtotals.where(~self._is_pooled), stored=True))
         pool_member = [*_POOL_KIND, *MEMBER]
         common = project(self._common, pool_member, common=f"struct({', '.join(PERIOD_SUMS)})")
         both_parts = look_up(look_up(own, self._pools, SEGMENT, "left"), common, pool_member, "left")

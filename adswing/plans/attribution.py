@@ -17,7 +17,7 @@ from adswing.relational.frames import as_doubles
 from adswing.rules import Rules
 from adswing.session import materialize
 from adswing.sources.schemas import CAMPAIGN_FEEDS, REGION_FEEDS
-from adswing.sources.tables import Tables
+from adswing.sources.tables import Tables, open_together
 
 # The steps to store for a run that picks drivers, and for one that also compares them with the market.
 FOR_DIAGNOSIS = frozenset({"triggered", "details"})
@@ -110,6 +110,7 @@ class Attribution:
     @cached_property
     def measured_bridge(self) -> MeasuredBridge:
         """The bridge, always stored, because its shape decides how the facts are joined."""
+        open_together(self.tables, [*REGION_FEEDS, *CAMPAIGN_FEEDS, *delivery.kinds_by_table(self.kinds)])
         return measure_bridge(self.bridge)
 
     @_step

@@ -54,6 +54,7 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
 
     Adaptive execution sees only the size of a join's inputs, so it would leave such a key to one
     task. Here the side on which a key has more rows is salted into slices, and the other is copied to each.
+    Both sides are read twice.
     """
     partitions = shuffle_partitions(left)
     sides = project(left, keys, _left="true").union(project(right, keys, _left="false"))

@@ -20,7 +20,7 @@ class TableFolder(Tables):
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
+        self.spark = spark
         self._folder = folder
         self._opened: dict[str, DataFrame] = {}
 
@@ -28,7 +28,7 @@ class TableFolder(Tables):
         if name not in self._opened:
             declared = declared_schema(name)
             try:
-                table = check_schema(name, self._spark.read.parquet(table_path(self._folder, name)))
+                table = check_schema(name, self.spark.read.parquet(table_path(self._folder, name)))
             except AnalysisException as error:
                 raise SchemaError(f"table {name} can't be opened: {error}") from error
             self._opened[name] = table if table.schema == declared else table.to(declared)
@@ -46,20 +46,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder}/{name}.parquet"
 
 
+def open_together(tables: Tables, names: Sequence[str]) -> None:
+    """Open some tables of a folder side by side, since each takes a short job. Other tables are open already."""
+    if isinstance(tables, TableFolder):
+        concurrently(tables.spark, tables.__getitem__, dict.fromkeys(names))
+
+
 def read_checked(spark: SparkSession, source: str | Tables, names: Sequence[str]) -> Tables:
     """Open and check all of a job's tables at once, before it does any work.
 
     ``source`` is an input folder, or tables opened elsewhere, such as by ``spark.table``.
     """
     tables = source if isinstance(source, Mapping) else TableFolder(spark, source)
-
-    def read(name: str) -> DataFrame:
-        try:
-            return check_schema(name, tables[name])
-        except KeyError as error:
-            raise SchemaError(f"table {name} is missing") from error
-
-    return dict(zip(names, concurrently(spark, read, names)))
+    open_together(tables, names)
+    try:
+        return {name: check_schema(name, tables[name]) for name in names}
+    except KeyError as error:
+        raise SchemaError(f"table {error} is missing") from error
 
 
 def read_stream(

@@ -18,7 +18,7 @@ from adswing.queries.settings import DEFAULTS
 from adswing.sources.reports import ReportStore
 from adswing.sources.schemas import SchemaError
 from adswing.sources.tables import TableFolder
-from tests.builders import CURR, PERIODS, Inputs, add_file, values, write_tables
+from tests.builders import CURR, PERIODS, Inputs, add_file, utc, values, write_tables
 
 MONDAY = date(2026, 7, 13)
 GATED_JOBS = [
@@ -112,8 +112,16 @@ def test_a_backfill_of_refused_weeks_still_has_a_ledger(spark, tmp_path, output_
     assert values(backfill.ledger(), "status", "flags", "detail_rows") == [("refused", None, None)]
 
 
-def test_the_command_line_tells_a_scheduler_to_try_later(spark, data_dir, output_dir, capsys):
-    code = cli.main(["weekly", "--input", data_dir, "--output", str(output_dir), "--run-date", "2026-07-20"])
+def test_the_command_line_counts_the_verdicts_on_stops(data_dir, output_dir, capsys):
+    pause = (1, utc("2026-07-05"), "US", "Android", 1, "campaign", "c", "c", "status", "active", "paused")
+    add_file(data_dir, "edit_history", [pause])
+    assert cli.main(["audit-stops", "--input", data_dir, "--output", str(output_dir)]) == 0
+    assert capsys.readouterr().out == "leaking=1\n"
+
+
+@pytest.mark.parametrize("command", ["weekly", "briefing", "follow-up"])
+def test_the_command_line_tells_a_scheduler_to_try_later(spark, data_dir, output_dir, capsys, command):
+    code = cli.main([command, "--input", data_dir, "--output", str(output_dir), "--run-date", "2026-07-20"])
     assert code == cli.EXIT_TRY_LATER
     assert "2026-07-18" in capsys.readouterr().err
 
