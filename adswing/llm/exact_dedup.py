@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from adswing.llm.frames import annotate, attach, column, measured, text_of
 from adswing.llm.kernels.arrays import lists
 from adswing.llm.kernels.chunks import Chunking, squeeze_spaces
-from adswing.relational.frames import aggregate, derive, look_up, project
+from adswing.relational.frames import aggregate, derive, look_up, project, sift
 from adswing.session import materialize
 
 _ROW_KEY = ["doc_id", "text_sha256"]
@@ -65,11 +65,11 @@ def _recipes(texts: DataFrame, chunking: Chunking) -> DataFrame:
     """Each text's verified ``recipe``, and a ``row`` number that tells repeated rows apart."""
     drafts = materialize(derive(_draft(texts, chunking), row="monotonically_increasing_id()"))
     uses = aggregate(project(drafts, [], fingerprint="explode(fingerprints)"), ["fingerprint"], uses="count(*)")
-    shared = measured(uses.where("uses > 1").select("fingerprint"))
-
-    # A set holds more than one chunk only where fingerprints collide, however often the chunk is used.
     chunks = _chunks(texts, chunking)
-    contents = aggregate(chunks.join(shared, "fingerprint"), ["fingerprint"], contents="collect_set(content)")
+    shared = sift(chunks, uses.where("uses > 1"), ["fingerprint"])
+
+    # A task sends each chunk once however often it is used, and a set holds more only where fingerprints collide.
+    contents = aggregate(shared, ["fingerprint"], contents="collect_set(content)")
     collisions = contents.where("size(contents) > 1")
     variants = measured(collisions.selectExpr("fingerprint", "posexplode(sort_array(contents)) AS (variant, content)"))
 

@@ -5,9 +5,9 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from adswing.llm import frames
 from adswing.llm.credentials import find_secrets
 from adswing.llm.exact_dedup import drop_copies
-from adswing.llm.frames import quoted
 from adswing.llm.language import fit_language_model, identify_languages
 from adswing.llm.mixing import Mix, mix_sources, plan_mix, word_count
 from adswing.llm.near_dedup import drop_near_duplicates
@@ -17,7 +17,8 @@ from adswing.llm.search import top_inner_products
 from adswing.llm.sharding import SlotMap, lay_out_shards
 from adswing.llm.tokenizer import encode_texts
 from adswing.llm.urls import judge_urls
-from tests.builders import frame, values
+from tests.builders import configured, frame, values
+from tests.llm.corpora import documents
 
 CLASHING = [
     *("id", "row", "given", "key", "size", "weight", "group", "tile", "col", "_block", "_row", "_table", "a.b", "c`d"),
@@ -76,6 +77,15 @@ def test_other_columns_pass_untouched_and_an_empty_table_keeps_the_columns(opera
     assert (empty.dtypes, empty.collect()) == (result.dtypes, [])
 
 
+@pytest.mark.parametrize(("operator", "expected"), [(drop_copies, [1, 3, 4]), (drop_near_duplicates, [1, 1, 4])])
+def test_the_filters_work_when_nothing_fits_a_broadcast(spark, monkeypatch, operator, expected):
+    text = " ".join(map(str, range(50)))
+    docs = documents(spark, [(1, text), (1, text), (2, text), (3, f"{text} more"), (4, "other")])
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert values(operator(docs), "doc_id") == expected
+
+
 def test_the_search_ignores_other_columns(crowded):
-    vectors = crowded.withColumn("vector", F.array(F.length(quoted("a.b"))))
+    vectors = crowded.withColumn("vector", F.array(F.length(frames.column("a.b"))))
     assert values(top_inner_products(vectors, vectors, 5, exclude_self=False, id_column="doc_id")) == [(1, 1, 1, 9)]
