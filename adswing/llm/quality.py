@@ -15,11 +15,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adswing.llm.frames import annotate, column, text_of
+from adswing.llm.frames import annotate, bounded_sample, column, text_of
 from adswing.llm.kernels.arrays import bounded_slices, lists
 from adswing.llm.kernels.network import Network, fit_network
 from adswing.llm.kernels.word_vectors import RandomIndex
 from adswing.relational.frames import aggregate
+from adswing.session import materialize
 
 
 @dataclass(frozen=True)
@@ -60,7 +61,7 @@ def fit_quality_model(
 
     marks = labels.select(column(id_column).alias("id"), column(label_column).cast("double").alias("target")).dropna()
     chosen = aggregate(marks, ["id"], target="avg(target)").join(texts, "id", "left_semi")
-    chosen = F.broadcast(chosen.orderBy(F.xxhash64("id"), "id").limit(sample_size))
+    chosen = F.broadcast(bounded_sample(materialize(chosen), "id", sample_size))
     examples = annotate(texts.join(chosen, "id"), F.col("text"), pool, "inputs array<float>")
     # One example per id, however many rows repeat it.
     sample = aggregate(examples, ["id", "target"], inputs="min(inputs)").toArrow().sort_by("id")
