@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from itertools import pairwise
+from itertools import batched, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -12,6 +12,7 @@ from adswing.llm.kernels.arrays import Words, code_points, from_bytes, offsets_o
 from adswing.llm.kernels.pieces import BASE, NO_PIECE, MergeRule, SortedKeys
 
 _CHARACTERS_PER_BLOCK = 1 << 15
+_WINDOW, _OVERLAP = 256, 48
 # How far SentencePiece scores an unknown character below the worst piece.
 _UNKNOWN_PENALTY = 10.0
 
@@ -75,11 +76,52 @@ class Segmenter:
             blocks = min(size, 1 + size * length // _CHARACTERS_PER_BLOCK)
             for rows in np.array_split(order[first : first + size], blocks):
                 characters = codes[np.arange(length)[:, None] + offsets[rows]]
-                found, counts[rows] = self._spell_out(self._best_paths(self._lattice(characters)).T, characters.T)
+                found, counts[rows] = self._spell_out(self._paths(characters), characters.T)
                 ids.append(found)
         starts[order] = offsets_of(counts[order])[:-1]
         return np.concatenate(ids), starts, counts
 
+    def _paths(self, characters: np.ndarray) -> np.ndarray:
+        """The best paths by word and position. A few long words take fewer steps as windows than side by side."""
+        length, count = characters.shape
+        if self._rule and length > 2 * _WINDOW * count:
+            return np.array([self._spliced_path(word) for word in characters.T])
+        return self._search(characters.T)
+
+    def _search(self, words: Sequence[np.ndarray]) -> np.ndarray:
+        return self._best_paths(self._lattice(np.transpose(words))).T
+
+    def _spliced_path(self, word: np.ndarray) -> np.ndarray:
+        """The path of one long word, from overlapping windows that advance together.
+
+        Two paths are spliced at a piece that they share. All neighbours then stay ones that merging can leave, so the
+        result is that of a search through the whole word, which takes over if there is no such piece.
+        """
+        final = len(word) - _WINDOW
+        starts = [*range(0, final, _WINDOW - _OVERLAP), final]
+        windows = {word[start : start + _WINDOW].tobytes(): word[start : start + _WINDOW] for start in starts}
+        known = {}
+        for keys in batched(windows, _CHARACTERS_PER_BLOCK // _WINDOW):
+            known.update(zip(keys, self._search([windows[key] for key in keys])))
+        path = np.full(len(word), NO_PIECE, np.int32)
+        path[:_WINDOW] = known[word[:_WINDOW].tobytes()]
+
+        def splice(start: int, stop: int) -> bool:
+            key = word[start:stop].tobytes()
+            if key not in known:
+                [known[key]] = self._search([word[start:stop]])
+            shared = np.flatnonzero((known[key] == path[start:stop]) & (known[key] != NO_PIECE))
+            if len(shared):
+                path[start + shared[0] : stop] = known[key][shared[0] :]
+            return len(shared) > 0
+
+        for start in starts[1:]:
+            # In a run that repeats itself, a window falls into step only if it starts where a piece does.
+            in_step = start - np.argmax(path[start - 1 :: -1][: self._widest] != NO_PIECE)
+            if not (splice(start, start + _WINDOW) or splice(in_step, start + _WINDOW)):
+                return self._search([word])[0]
+        return path
+
     def _lattice(self, characters: np.ndarray) -> np.ndarray:
         """By last position, width less one and word: the piece with that span. ``characters`` has a column per word."""
         length = len(characters)

@@ -13,6 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from sentencepiece import SentencePieceProcessor
 
+from adswing.llm.kernels import viterbi
 from adswing.llm.queries import PIECE_MODEL_FILE, load_piece_model
 from adswing.llm.tokenizer import PieceModel, decode_ids, encode_texts
 from tests.builders import frame, values
@@ -55,6 +56,34 @@ def test_pieces_run_together_get_the_ids_of_the_library(model, library):
     assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
 
 
+def long_words(chance, length):
+    """Unbroken texts: runs that repeat themselves, random letters, and runs of random lengths in turn."""
+    repeated = [(unit * length)[: length + extra] for unit in ("a", " ", "=", "abc", "но") for extra in (0, 5)]
+    drawn = ["".join(chance.choices(letters, k=length)) for letters in ("acgt", "etaoin", "-=")]
+    return [*repeated, *drawn, "".join(mark * chance.randint(1, 400) for mark in "-=" * (length // 400))]
+
+
+@pytest.mark.parametrize(("window", "overlap"), [(256, 48), (32, 2)])
+def test_long_words_get_the_ids_of_the_library_however_short_the_overlap(model, library, monkeypatch, window, overlap):
+    monkeypatch.setattr(viterbi, "_WINDOW", window)
+    monkeypatch.setattr(viterbi, "_OVERLAP", overlap)
+    for text in long_words(random.Random(13), 1200):
+        assert model.encode(pa.array([text])).to_pylist() == library.encode([text])
+
+
+def test_a_long_word_takes_far_fewer_steps_than_it_has_characters(model, library, monkeypatch):
+    steps, search = [], viterbi.Segmenter._search
+
+    def counted(segmenter, words):
+        steps.append(len(words[0]))
+        return search(segmenter, words)
+
+    monkeypatch.setattr(viterbi.Segmenter, "_search", counted)
+    texts = ["a" * 200_000, "".join(random.Random(14).choices("acgt", k=200_000))]
+    assert model.encode(pa.array(texts)).to_pylist() == library.encode(texts)
+    assert sum(steps) < 10_000
+
+
 def test_a_unigram_model_gets_its_most_probable_segmentation(tmp_path):
     chance = random.Random(11)
     pieces = {"".join(chance.choices("abc", k=chance.randint(1, 4))) for _ in range(60)}
