@@ -51,6 +51,9 @@ def plan_mix(
     hash of the seed and the id, so reruns and retried tasks agree, and so do rows with the same id or with none.
     Null is a source like any other, a null ``size`` counts as 0, and a source without any size has rate 0.
     Repeated rows count each time, and an empty table stays empty. Input columns with the added names are replaced.
+
+    A source meets its target on average. With ``f`` as the rate's fraction, the variance of what it supplies is
+    ``f * (1 - f) * sum(size ** 2)``, so one of only a few dozen documents may miss by half.
     """
     rates = _rates(docs.select(column(source_column).alias("source"), size.alias("size")), mix)
     rated = attach(docs, source_column, measured(rates))
