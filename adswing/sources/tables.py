@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from adswing.session import concurrently
-from adswing.sources.schemas import SCHEMAS, SchemaError, check_schema, declared_schema
+from adswing.sources.schemas import SCHEMAS, SchemaError, check_schema, column_paths, declared_schema
 
 Tables = Mapping[str, DataFrame]
 
@@ -28,7 +28,7 @@ class TableFolder(Tables):
         if name not in self._opened:
             declared = declared_schema(name)
             try:
-                table = check_schema(name, self.spark.read.parquet(table_path(self._folder, name)))
+                table = _open_checked(self.spark, table_path(self._folder, name), name)
             except AnalysisException as error:
                 raise SchemaError(f"table {name} can't be opened: {error}") from error
             self._opened[name] = table if table.schema == declared else table.to(declared)
@@ -71,7 +71,7 @@ def read_stream(
     """Follow the Parquet files that arrive in a table's folder. Its schema is checked if some are there already."""
     path = table_path(folder, name)
     try:
-        check_schema(name, spark.read.parquet(path))
+        _open_checked(spark, path, name)
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise SchemaError(f"table {name} can't be opened: {error}") from error
@@ -79,3 +79,19 @@ def read_stream(
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(path)
+
+
+def _open_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
+    """Spark takes a table's schema from any one file, and reads a column that other files lack as null.
+
+    A producer that changes its columns does so from some time on, so the oldest and the newest file are checked too.
+    """
+    table = check_schema(name, spark.read.parquet(path))
+    if len(table.inputFiles()) > 1:
+        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+        for file in set(files.selectExpr("min_by(path, modificationTime)", "max_by(path, modificationTime)").first()):
+            # Only names count: a wrong type fails on reading, and one file can't tell a partition column's type.
+            found = set(column_paths(spark.read.option("basePath", path).parquet(file).schema))
+            if missing := [column for column in column_paths(declared_schema(name)) if column not in found]:
+                raise SchemaError(f"table {name}: column {missing[0]} is missing in {file}")
+    return table

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from datetime import date, datetime
 from functools import partial
 
@@ -13,7 +14,7 @@ from adswing.sources.commits import CommitLog, ConcurrentWriteError
 from adswing.sources.keyed import KeyedTable
 from adswing.sources.reports import ReportStore
 from adswing.sources.schemas import IOS_SPEND, SCHEMAS, SchemaError, check_schema, declared_schema
-from adswing.sources.tables import TableFolder, table_path
+from adswing.sources.tables import TableFolder, read_stream, table_path
 from adswing.streaming.weekly_flags import WeeklyFlags
 from tests.builders import add_file, frame, values
 
@@ -51,6 +52,25 @@ def test_a_renamed_column_stops_a_single_query_and_a_stream(spark, tmp_path):
             start(str(tmp_path))
 
 
+@pytest.mark.parametrize("written_at", [1_000, 3_000], ids=["oldest", "newest"])
+def test_a_column_that_only_some_files_lack_is_noticed(spark, tmp_path, written_at):
+    def add_day(day, spend, written_at):
+        folder = tmp_path / "ios_region_daily.parquet" / f"p_date=2026-07-0{day}"
+        ddl = SCHEMAS["ios_region_daily"].replace("p_date date, ", "").replace(IOS_SPEND, spend)
+        frame(spark, ddl, [(1, "US", None, 1.0)]).coalesce(1).write.parquet(str(folder))
+        for file in folder.iterdir():
+            os.utime(file, (written_at, written_at))
+
+    add_day(1, IOS_SPEND, 2_000)
+    add_day(3, IOS_SPEND, 2_000)
+    assert TableFolder(spark, str(tmp_path))["ios_region_daily"].count() == 2
+
+    add_day(2, "cost", written_at)
+    for open_table in (TableFolder(spark, str(tmp_path)).__getitem__, partial(read_stream, spark, str(tmp_path))):
+        with pytest.raises(SchemaError, match=f"column {IOS_SPEND} is missing .*2026-07-02"):
+            open_table("ios_region_daily")
+
+
 def test_a_folder_presents_its_tables_as_declared(spark, tmp_path):
     wider = "loaded_at timestamp, " + SCHEMAS["delivery_publisher"].replace("bigint", "int")
     frame(spark, wider, []).write.parquet(table_path(str(tmp_path), "delivery_publisher"))
