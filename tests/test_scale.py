@@ -7,10 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from adswing.operators import delivery
+from adswing.operators import delivery, feeds
 from adswing.queries.catalog import QUERIES
 from adswing.relational.frames import aggregate, fan_out, look_up, shuffle_partitions, sift
 from adswing.session import build_session, shared_folder
+from adswing.sources.schemas import REGION_FEEDS
 from adswing.sources.tables import TableFolder, table_path
 from tests.builders import PERIODS, configured, values
 
@@ -53,6 +54,15 @@ def test_edit_effects_read_only_the_days_around_the_edits(awkward_dir, plans_of)
     assert "GreaterThanOrEqual(date_utc,2026-06-06), LessThanOrEqual(date_utc,2026-07-19)" in scan
 
 
+def test_the_freshness_gate_reads_no_history_of_current_feeds(spark, sample_dir, plan_of, monkeypatch):
+    plans, common_date = [], feeds.common_date
+    monkeypatch.setattr(feeds, "common_date", lambda days: plans.append(plan_of(days)) or common_date(days))
+    tables = TableFolder(spark, sample_dir)
+    feeds.check_freshness(feeds.stack_feeds(*(tables[name] for name in REGION_FEEDS)), PERIODS)
+    scans = re.findall(r"FileScan.*", "\n".join(plans))
+    assert [f"GreaterThanOrEqual(p_date,{PERIODS.curr_end})" in scan for scan in scans] == [True, True]
+
+
 def test_a_sieve_keeps_every_wanted_key_and_drops_the_others_during_the_scan(spark, plan_of):
     rows = spark.range(10_000).selectExpr("nullif(string(id), '0') AS key")
     sifted = sift(rows, rows.where("key IS NULL OR key LIKE '%00'"), ["key"])
