@@ -6,12 +6,15 @@ The job shuffles nothing, so a host that holds most of the rows costs no more th
 
 from __future__ import annotations
 
+import posixpath
 import re
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
+from urllib.parse import unquote
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,6 +25,11 @@ _HOST_AND_PATH = "://([^/?#]*)([^?#]*)"
 # Neither a host nor a path can hold this character, so no wildcard reaches from one into the other.
 _DIVIDER = "#"
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
+# Escapes of everything but "#", "%", "/", ":", "?" and "@", which would change how a URL divides.
+_ESCAPES = re.compile("(?:%(?!2[35F]|3[AF]|40)[0-9A-F]{2})+", re.IGNORECASE)
+_PORT = re.compile(r":[0-9]*\Z")
+# A URL that holds none of these is normal already.
+_IRREGULAR = rf"[%:@]|//|/\.|\.{_DIVIDER}|{_DIVIDER}$"
 
 
 @dataclass(frozen=True)
@@ -52,7 +60,12 @@ def site_rules(verdicts: Mapping[str, str]) -> list[UrlRule]:
 
 
 def judge_urls(
-    pages: DataFrame, rules: Sequence[UrlRule], default: str = "allow", *, url_column: str = "url"
+    pages: DataFrame,
+    rules: Sequence[UrlRule],
+    default: str = "allow",
+    *,
+    normalise: bool = False,
+    url_column: str = "url",
 ) -> DataFrame:
     """Add each URL's ``host`` and ``path``, the name of the first ``rule`` that fits them, and its ``verdict``.
 
@@ -60,6 +73,9 @@ def judge_urls(
     empty for a URL that is null or has no ``://``. Where no rule fits, ``rule`` is null and the verdict is
     ``default``. URLs of any length are read whole, repeated rows are judged alike, and an empty table stays empty.
     Input columns with the names of the added ones are replaced.
+
+    With ``normalise``, rules also fit other spellings of a URL: with a user, a port, a dot after the host, percent
+    escapes, doubled slashes, ``.`` and ``..``, or no path for ``/``. ``host`` and ``path`` stay as they are spelled.
     """
     globs = [(rule, host.translate(_LOWER) + _DIVIDER + rule.path) for rule in rules for host in rule.hosts]
     automaton = Automaton([glob for _, glob in globs])
@@ -67,9 +83,25 @@ def judge_urls(
     verdicts = pa.array([*(rule.verdict for rule, _ in globs), default])
 
     def judge(canonical: pa.Array) -> tuple[pa.Array, pa.Array]:
-        first = automaton.first_match(canonical)
+        first = automaton.first_match(_normalised(canonical) if normalise else canonical)
         return names.take(first), verdicts.take(first)
 
     host, path = (F.regexp_extract(text_of(url_column), _HOST_AND_PATH, group) for group in (1, 2))
     parsed = pages.withColumns({"host": F.translate(host, ascii_uppercase, ascii_lowercase), "path": path})
     return annotate(parsed, F.concat_ws(_DIVIDER, "host", "path"), judge, "rule string, verdict string")
+
+
+def _normalised(urls: pa.Array) -> pa.Array:
+    irregular = pc.match_substring_regex(urls, _IRREGULAR)
+    respelled = [_normal_form(url) for url in urls.filter(irregular).to_pylist()]
+    return pc.replace_with_mask(urls, irregular, pa.array(respelled, urls.type))
+
+
+def _normal_form(url: str) -> str:
+    """One spelling for a host and path, after RFC 3986, section 6.2."""
+    host, _, path = _ESCAPES.sub(lambda escapes: unquote(escapes[0]), url).partition(_DIVIDER)
+    host = _PORT.sub("", host.rpartition("@")[2]).rstrip(".").translate(_LOWER)
+    if host or path:
+        ending = "/" if posixpath.basename(path) in ("", ".", "..") else ""
+        path = posixpath.normpath("/" + path.lstrip("/")).rstrip("/") + ending
+    return host + _DIVIDER + path

@@ -58,5 +58,25 @@ def test_the_longest_site_wins_and_globs_judge_the_rest(spark):
     assert {url: tuple(rest) for url, *rest in values(judged)} == cases
 
 
+def test_normalising_sees_through_other_spellings(spark):
+    # The user names and the password are made up for the test.
+    blocked = [
+        *(f"http://{host}/es/" for host in ("example.org:8080", "ann:pw@example.org", "example.org.", "%45xample.org")),
+        *(f"http://example.org{path}" for path in ("/%65s/", "//es//1", "/en/../es/.", "/../es/1/..", "/x/%2e%2E/es/")),
+        "http://example.org" + "/x/.." * 20_000 + "/es/",
+        "http://example.net/caf%C3%A9/",
+        "http://[::1]:80",
+    ]
+    allowed = [
+        *(f"http://example.org{path}" for path in ("/es/../en/", "/es%2F", "/es", "/%2565s/", "/%zz%ff%", "/.es/")),
+        *("http://example.org@other.org/es/", "http://example.org%23/es/", "", None),
+    ]
+    rules = site_rules({"example.org/es/": "block", "example.net/café/": "block", "[::1]/": "block"})
+    pages = frame(spark, "url string", [(url,) for url in blocked + allowed])
+    judged = judge_urls(pages, rules, normalise=True)
+    assert dict(values(judged, "url", "verdict")) == dict.fromkeys(blocked, "block") | dict.fromkeys(allowed, "allow")
+    assert values(judged, "host", "path") == values(judge_urls(pages, rules), "host", "path")
+
+
 def test_without_rules_the_default_applies(spark):
     assert values(judge_urls(frame(spark, "url string", [("http://a/",)]), [], "block"), "verdict") == ["block"]
