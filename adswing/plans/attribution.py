@@ -62,18 +62,17 @@ class Attribution:
     @_step
     def region_days(self) -> DataFrame:
         """Both region feeds, of any date."""
-        return feeds.stack_feeds(*(self.tables[name] for name in REGION_FEEDS))
+        return feeds.stack_feeds(*open_together(self.tables, REGION_FEEDS))
 
     @_step
     def region_feed(self) -> DataFrame:
         """Both region feeds in the periods."""
-        return feeds.union_region_feeds(*(self.tables[name] for name in REGION_FEEDS), self.periods)
+        return feeds.union_region_feeds(*open_together(self.tables, REGION_FEEDS), self.periods)
 
     @_step
     def campaign_feed(self) -> DataFrame:
         """Both campaign feeds in the periods."""
-        android, ios = (self.tables[name] for name in CAMPAIGN_FEEDS)
-        return feeds.union_campaign_feeds(android, ios, self.periods)
+        return feeds.union_campaign_feeds(*open_together(self.tables, CAMPAIGN_FEEDS), self.periods)
 
     @_step
     def segment_sums(self) -> DataFrame:
@@ -110,7 +109,8 @@ class Attribution:
     @cached_property
     def measured_bridge(self) -> MeasuredBridge:
         """The bridge, always stored, because its shape decides how the facts are joined."""
-        open_together(self.tables, [*REGION_FEEDS, *CAMPAIGN_FEEDS, *delivery.kinds_by_table(self.kinds)])
+        upcoming = {*REGION_FEEDS, *CAMPAIGN_FEEDS, *delivery.kinds_by_table(self.kinds)}
+        open_together(self.tables, [name for name in self.tables if name in upcoming])
         return measure_bridge(self.bridge)
 
     @_step

@@ -17,7 +17,7 @@ from adswing.rules import CohortTokens, Rules
 from adswing.session import materialize
 from adswing.sources.reports import Publication, ReportStore
 from adswing.sources.schemas import CAMPAIGN_FEEDS, REGION_FEEDS
-from adswing.sources.tables import Tables, read_checked
+from adswing.sources.tables import Tables, open_together, read_checked
 
 REPORT = "cohort"
 INPUTS = (*REGION_FEEDS, *CAMPAIGN_FEEDS, "delivery_core", "creative_snapshot")
@@ -34,8 +34,8 @@ class CohortFigures(NamedTuple):
 
 def cohort_figures(tables: Tables, weeks: Periods, tokens: CohortTokens, store: bool = False) -> CohortFigures:
     """The figures of both weeks. With ``store``, using both of them scans no table twice."""
-    region_feed = union_region_feeds(*(tables[name] for name in REGION_FEEDS), weeks)
-    campaign_feed = union_campaign_feeds(*(tables[name] for name in CAMPAIGN_FEEDS), weeks)
+    region_feed = union_region_feeds(*open_together(tables, REGION_FEEDS), weeks)
+    campaign_feed = union_campaign_feeds(*open_together(tables, CAMPAIGN_FEEDS), weeks)
     campaigns = cohort.campaign_weeks(campaign_feed, scan_delivery_facts(tables["delivery_core"], weeks))
     if store:
         campaigns = materialize(campaigns)

@@ -8,7 +8,7 @@ from adswing.operators import audits, sharing
 from adswing.operators.delivery import scan_delivery_facts
 from adswing.queries.settings import DEFAULTS, Settings
 from adswing.sources.schemas import DELIVERY_FACTS, REPORT_INPUTS
-from adswing.sources.tables import TableFolder, read_checked
+from adswing.sources.tables import TableFolder, open_together, read_checked
 
 
 def input_quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -24,8 +24,7 @@ def feed_reconciliation(spark: SparkSession, data_dir: str, settings: Settings =
 
 def delivery_reconciliation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The campaign days on which the exchange, creative and publisher facts disagree."""
-    tables = TableFolder(spark, data_dir)
-    return audits.delivery_reconciliation(*(tables[name] for name in DELIVERY_FACTS))
+    return audits.delivery_reconciliation(*open_together(TableFolder(spark, data_dir), DELIVERY_FACTS))
 
 
 def campaign_match_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:

@@ -40,16 +40,21 @@ class TableFolder(Tables):
     def __len__(self) -> int:
         return len(SCHEMAS)
 
+    def unopened(self, names: Sequence[str]) -> list[str]:
+        """Those of the named tables that haven't been used yet, once each."""
+        return [name for name in dict.fromkeys(names) if name not in self._opened]
+
 
 def table_path(folder: str, name: str) -> str:
     """Where the table ``name`` lies in an input folder."""
     return f"{folder}/{name}.parquet"
 
 
-def open_together(tables: Tables, names: Sequence[str]) -> None:
-    """Open some tables of a folder side by side, since each takes a short job. Other tables are open already."""
+def open_together(tables: Tables, names: Sequence[str]) -> list[DataFrame]:
+    """The named tables. Those of a folder are opened side by side, since each takes a short job."""
     if isinstance(tables, TableFolder):
-        concurrently(tables.spark, tables.__getitem__, dict.fromkeys(names))
+        concurrently(tables.spark, tables.__getitem__, tables.unopened(names))
+    return [tables[name] for name in names]
 
 
 def read_checked(spark: SparkSession, source: str | Tables, names: Sequence[str]) -> Tables:
@@ -58,9 +63,8 @@ def read_checked(spark: SparkSession, source: str | Tables, names: Sequence[str]
     ``source`` is an input folder, or tables opened elsewhere, such as by ``spark.table``.
     """
     tables = source if isinstance(source, Mapping) else TableFolder(spark, source)
-    open_together(tables, names)
     try:
-        return {name: check_schema(name, tables[name]) for name in names}
+        return {name: check_schema(name, table) for name, table in zip(names, open_together(tables, names))}
     except KeyError as error:
         raise SchemaError(f"table {error} is missing") from error
 
