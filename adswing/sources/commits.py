@@ -72,6 +72,11 @@ class CommitLog:
         return _hadoop_path(self._spark, f"{self._folder}/{name}")
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at ``path``."""
+    return _file_system(spark, path).exists(_hadoop_path(spark, path))
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's data folders, sorted; none if it doesn't exist."""
     files, path = _file_system(spark, folder), _hadoop_path(spark, folder)
