@@ -7,17 +7,18 @@ different documents. Labelling shuffles nothing.
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adswing.llm.frames import annotate, column, measured, text_of, uniform
 from adswing.llm.kernels.arrays import bounded_slices, lists, owners
 from adswing.llm.kernels.crf import Chains, Crf, train_crf
 from adswing.llm.kernels.spelling import HASHED_FEATURES, spelled_words, word_chains
+from adswing.llm.model_files import read_model, write_model
 from adswing.relational.frames import aggregate
 from adswing.session import materialize
 
@@ -54,6 +55,18 @@ class LanguageModel:
         winners = np.where(counts > 0, shares.argmax(axis=0), len(self.languages))
         return names.take(winners), shares.max(axis=0).clip(0, 1), lists(runs, np.searchsorted(starts, words.offsets))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        settings = {"languages": list(self.languages), "lexicons": [words.to_pylist() for words in self.lexicons]}
+        write_model(spark, folder, "language", settings, asdict(self.field))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> LanguageModel:
+        """The model that :meth:`save` wrote."""
+        settings, arrays = read_model(spark, folder, "language")
+        lexicons = [pa.array(words, pa.string()) for words in settings["lexicons"]]
+        return cls(settings["languages"], lexicons, Crf(**arrays))
+
 
 def fit_language_model(
     docs: DataFrame,

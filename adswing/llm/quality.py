@@ -8,17 +8,18 @@ maps each text's pooled vectors to a calibrated probability. No text is shuffled
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adswing.llm.frames import annotate, bounded_sample, column, text_of
 from adswing.llm.kernels.arrays import bounded_slices, lists
 from adswing.llm.kernels.network import Network, fit_network
 from adswing.llm.kernels.word_vectors import RandomIndex
+from adswing.llm.model_files import read_model, write_model
 from adswing.relational.frames import aggregate
 from adswing.session import materialize
 
@@ -36,6 +37,19 @@ class QualityModel:
         scores = self.network.probabilities(self.index.pool(self.vectors, texts))
         return scores, (scores >= 0.5).astype(np.int32)
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model to a new folder."""
+        arrays = {"vectors": self.vectors, **asdict(self.network)}
+        settings = {"index": asdict(self.index), "temperature": arrays.pop("temperature")}
+        write_model(spark, folder, "quality", settings, arrays)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> QualityModel:
+        """The model that :meth:`save` wrote."""
+        settings, arrays = read_model(spark, folder, "quality")
+        index, vectors = RandomIndex(**settings["index"]), arrays.pop("vectors")
+        return cls(index, vectors, Network(**arrays, temperature=settings["temperature"]))
+
 
 def fit_quality_model(
     docs: DataFrame,
