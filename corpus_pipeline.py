@@ -8,6 +8,7 @@ further columns pass untouched whatever they are called, and an empty table stay
 from __future__ import annotations
 
 import argparse
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,6 +20,7 @@ from adswing.llm.quality import drop_low_quality, fit_quality_model
 from adswing.llm.queries import SOURCE_MIX, load_piece_model, read_table
 from adswing.llm.tokenizer import encode_texts
 from adswing.session import build_session, scratch_folder
+from adswing.sources.commits import exists
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -67,23 +69,38 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the stages to ``documents``, writing each one's result to ``output_dir`` or else to the shared folder."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume: bool = False) -> DataFrame:
+    """Apply the stages to ``documents``, writing each one's result to ``output_dir`` or else to the shared folder.
+
+    With ``resume``, a stopped run on the same input goes on from its first unfinished stage. Nothing is overwritten:
+    beside a half-written folder ``NAME``, the stage writes ``NAME.1``, then ``NAME.2``. Without ``resume``, a stage's
+    folder must not exist.
+    """
     folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{name}")
-        docs = spark.read.parquet(f"{folder}/{name}")
+        path = _finished_or_unused(spark, f"{folder}/{name}") if resume else f"{folder}/{name}"
+        if not exists(spark, path):
+            stage(spark, docs, sf_dir).write.parquet(path)
+        elif not resume:
+            raise FileExistsError(f"{path} is left from an earlier run; resume that or name another folder")
+        docs = spark.read.parquet(path)
     return docs
 
 
+def _finished_or_unused(spark: SparkSession, first: str) -> str:
+    attempts = (f"{first}.{number}" if number else first for number in count())
+    return next(path for path in attempts if exists(spark, f"{path}/_SUCCESS") or not exists(spark, path))
+
+
 def main() -> None:
     """Run the pipeline from the command line."""
     parser = argparse.ArgumentParser(description="Turn raw documents into the token ids of a training mix.")
     parser.add_argument("--input", required=True, help="folder of the tables documents and labels")
     parser.add_argument("--output", required=True, help="new folder for each stage's result")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run has finished there")
     args = parser.parse_args()
-    run(build_session(), args.input, args.output)
+    run(build_session(), args.input, args.output, args.resume)
 
 
 if __name__ == "__main__":

@@ -87,3 +87,27 @@ def test_odd_rows_pass_through_the_pipeline(spark, tmp_path):
 
 def test_the_pipeline_passes_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_corpus(tmp_path, [], [])).count() == 0
+
+
+def test_a_stopped_pipeline_resumes_at_its_unfinished_stage(spark, tmp_path, monkeypatch):
+    calls = []
+
+    def stage(name, doc_id):
+        def apply(spark, docs, folder):
+            calls.append(name)
+            return docs.selectExpr(f"{doc_id} AS doc_id")
+
+        return name, apply
+
+    def attempt(second_id, resume):
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "doc_id + 1"), stage("second", second_id)])
+        return values(corpus_pipeline.run(spark, corpus, str(tmp_path / "out"), resume), "doc_id")
+
+    corpus = write_corpus(tmp_path, [(1, "one"), (2, "two")], [])
+    with pytest.raises(Exception, match="stopped"):
+        attempt("IF(doc_id < 3, doc_id, raise_error('stopped'))", resume=False)
+    with pytest.raises(FileExistsError):
+        attempt("10 * doc_id", resume=False)
+    assert attempt("10 * doc_id", resume=True) == attempt("10 * doc_id", resume=True) == [20, 30]
+    assert calls == ["first", "second", "second"]
+    assert {path.name for path in (tmp_path / "out").iterdir()} == {"first", "second", "second.1"}
