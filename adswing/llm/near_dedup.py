@@ -29,6 +29,8 @@ from adswing.session import materialize
 TILE_BYTES = 2 << 20
 # A short text counts as this long, which bounds the number of pairs in a tile.
 _LEAST_WEIGHT = 4096
+# A hash of the text tells apart the rows of one id, so that each travels alone however many they are.
+_TEXT_KEY = ["id", "version"]
 
 
 def find_near_duplicates(
@@ -43,11 +45,12 @@ def find_near_duplicates(
 
     Words are cut at ASCII white space, with A-Z lower-cased, from whole texts of any length. A text with fewer words
     than a shingle is one shingle; a null or blank one has none and is linked with nothing. A pair exactly at the
-    threshold is linked. Rows that share an id are repeats or a few versions of one document, and stay or go together.
+    threshold is linked. Rows that share an id are repeats or versions of one document, and stay or go together.
     A row without an id is linked with nothing and kept, with a null ``component_id``. Other columns are ignored, and an
     empty table gives no rows.
     """
     texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
+    texts = derive(texts, version="hash(text)")
     weighed = derive(texts, weight=f"greatest(octet_length(text), {_LEAST_WEIGHT})")
     signed = materialize(annotate(weighed, F.col("text"), similarity.sign, SIGNATURE, slice_bytes=1 << 20).drop("text"))
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
@@ -67,25 +70,27 @@ def drop_near_duplicates(
 
 def _components(signed: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
     any_of = {name: f"any_value({name})" for name in ("sketch", "buckets")}
-    sets = materialize(aggregate(signed, ["digest"], id="min(id)", weight="max(weight)", rows="count(*)", **any_of))
+    least = {"id": "min(id)", "version": "min_by(version, id)"}
+    sets = materialize(aggregate(signed, ["digest"], **least, weight="max(weight)", rows="count(*)", **any_of))
     originals = project(sets.where("rows > 1"), ["digest"], original="id")
     copies = look_up(signed, originals, ["digest"]).select("id", "original")
 
-    members = project(sets, ["id"], bucket="explode(buckets)")
-    shared = aggregate(members, ["bucket"], first="min(id)", last="max(id)").where("first < last").drop("last")
-    members = materialize(members.join(measured(shared), "bucket"))
-    involved = measured(members.select("id").distinct())
-    sketches = materialize(sets.join(involved, "id", "left_semi").select("id", "weight", "sketch"))
-    texts = materialize(texts.join(involved, "id", "left_semi").distinct())
+    members = project(sets, _TEXT_KEY, bucket="explode(buckets)")
+    shared = aggregate(members, ["bucket"], **least, last="max(id)").where("id < last")
+    firsts = measured(project(shared, ["bucket"], first="id", first_version="version"))
+    members = materialize(members.join(firsts, "bucket"))
+    involved = measured(members.select(*_TEXT_KEY).distinct())
+    sketches = materialize(sets.join(involved, _TEXT_KEY, "left_semi").select(*_TEXT_KEY, "weight", "sketch"))
+    texts = materialize(texts.join(involved, _TEXT_KEY, "left_semi").distinct())
 
     def links(seats: DataFrame) -> DataFrame:
-        seats = materialize(seats.distinct().join(sketches, "id"))
-        schema = seats.selectExpr("'' AS tile", "is_left", "id", "component", "sketch").schema.toNullable()
-        hopeful = map_tiles(seats, tile_bytes, partial(_screen, similarity, schema.names), schema)
+        seats = materialize(seats.distinct().join(sketches, _TEXT_KEY))
+        schema = seats.selectExpr("'' AS tile", "is_left", *_TEXT_KEY, "component", "sketch").schema.toNullable()
+        hopeful = map_tiles(seats, tile_bytes, partial(_screen, similarity, schema.names), schema, _TEXT_KEY)
         ends = project(hopeful, [], one="id", other="id").schema
-        return map_groups(hopeful.join(texts, "id"), partial(_confirm, similarity), ends)
+        return map_groups(hopeful.join(texts, _TEXT_KEY), partial(_confirm, similarity), ends)
 
-    followers = members.where("id != first")
+    followers = members.where("id != first OR version != first_version")
     cores = connected_components(links(_seats_with_first(followers)))
     stragglers = links(_seats_across_components(materialize(_with_components(followers, cores))))
     return connected_components(cores.union(stragglers).union(copies))
@@ -98,8 +103,8 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _seats_with_first(followers: DataFrame) -> DataFrame:
     """The first pass. Buckets with the same first text are one group, so a pair meets once however many it shares."""
-    seats = followers.selectExpr("xxhash64(first) AS group", "stack(2, true, first, false, id) AS (is_left, id)")
-    return derive(seats, component="id")
+    sides = "stack(2, true, first, first_version, false, id, version) AS (is_left, id, version)"
+    return derive(followers.selectExpr("xxhash64(first, first_version) AS group", sides), component="id")
 
 
 def _seats_across_components(followers: DataFrame) -> DataFrame:
@@ -108,14 +113,14 @@ def _seats_across_components(followers: DataFrame) -> DataFrame:
     For the latter, buckets with the same first insider are pooled, so a large group is sent out a few times and not
     once per band.
     """
-    parts = aggregate(followers, ["bucket", "component"], size="count(*)", anchor="min(id)")
+    parts = aggregate(followers, ["bucket", "component"], size="count(*)", anchor="min(xxhash64(id, version))")
     largest = aggregate(parts, ["bucket"], parts="count(*)", main="min(struct(-size, anchor, component))")
     mixed = look_up(followers, largest.where("parts > 1"), ["bucket"])
     outsider = "component != main.component"
     with_insiders = f"array(struct(xxhash64(main.anchor) AS group, {outsider} AS is_left))"
     with_outsiders = "transform(array(true, false), side -> struct(bucket AS group, side AS is_left))"
     seats = f"{with_insiders} || IF({outsider} AND parts > 2, {with_outsiders}, array())"
-    return mixed.selectExpr("id", "component", f"inline({seats})")
+    return mixed.selectExpr(*_TEXT_KEY, "component", f"inline({seats})")
 
 
 def _likely_pairs(similarity: Similarity, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
@@ -18,11 +18,15 @@ _ROWS_PER_RESULT_BATCH = 4096
 
 
 def map_tiles(
-    rows: DataFrame, capacity: int, solve: Callable[[pa.RecordBatch], pa.RecordBatch], schema: StructType | str
+    rows: DataFrame,
+    capacity: int,
+    solve: Callable[[pa.RecordBatch], pa.RecordBatch],
+    schema: StructType | str,
+    key: Sequence[str] = ("id",),
 ) -> DataFrame:
     """Apply ``solve`` to tiles in which each row that ``is_left`` meets each other row of its ``group`` exactly once.
 
-    Each side of a group is hashed by ``id`` into blocks whose ``weight`` adds up to about ``capacity``, and a tile is
+    Each side of a group is hashed by ``key`` into blocks whose ``weight`` adds up to about ``capacity``, and a tile is
     one block of each side. So a large group is spread over the cluster, and a task holds one tile at a time. ``rows``
     is read twice.
     """
@@ -36,7 +40,7 @@ def map_tiles(
     rows = rows.join(measured(blocks.where("greatest(lefts, rights) > 1")), "group", "left")
     rows = derive(
         rows,
-        own="pmod(xxhash64(id), greatest(IF(is_left, lefts, rights), 1))",
+        own=f"pmod(xxhash64({', '.join(key)}), greatest(IF(is_left, lefts, rights), 1))",
         other="explode(sequence(0, greatest(IF(is_left, rights, lefts), 1) - 1))",
     )
     rows = derive(rows, tile="concat_ws(' ', group, IF(is_left, own, other), IF(is_left, other, own))")

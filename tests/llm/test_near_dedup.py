@@ -11,6 +11,7 @@ import pytest
 
 from adswing.llm.kernels.minhash import Similarity
 from adswing.llm.near_dedup import find_near_duplicates
+from adswing.llm.tiles import map_groups
 from tests.builders import values
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 
@@ -80,3 +81,20 @@ def test_sketches_estimate_high_similarities_closely_and_rule_out_low_ones():
 def test_there_are_enough_bands_for_any_threshold(percent):
     similarity = Similarity(percent=percent)
     assert (1 - (percent / 100) ** similarity.band_rows) ** similarity.bands <= similarity.miss_rate
+
+
+def test_the_texts_of_a_hot_id_travel_apart(spark, monkeypatch):
+    chance = random.Random(18)
+    versions = [prose(chance, 120) for _ in range(300)]
+    near = [(number, edited(chance, text, 1)) for number, text in enumerate(versions[:100], 1)]
+    docs = documents(spark, [*((0, text) for text in versions), *near, (101, prose(chance, 120))])
+    tile_sizes = []
+
+    def watched(rows, *arguments):
+        tile_sizes.extend(values(rows.groupBy("tile").count(), "count"))
+        return map_groups(rows, *arguments)
+
+    monkeypatch.setattr("adswing.llm.near_dedup.map_groups", watched)
+    components = dict(values(find_near_duplicates(docs), "doc_id", "component_id"))
+    assert components == dict.fromkeys(range(101), 0) | {101: 101}
+    assert tile_sizes == [2] * 100
