@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from adswing.functions.expressions import joined
 from adswing.functions.metrics import total
 from adswing.operators.feeds import SEGMENT, campaign_links
-from adswing.relational.frames import aggregate, fan_out, look_up, sift
+from adswing.relational.frames import aggregate, fan_out, look_up
+from adswing.relational.sieve import sift
 from adswing.session import materialize
 
 # A bridge is broadcast up to this size, counting its texts and a hash table entry for each link.

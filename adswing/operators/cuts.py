@@ -12,7 +12,8 @@ from adswing.operators.delivery import CAMPAIGN_OBJECT, add_up
 from adswing.operators.edits import TARGET, logged_cuts
 from adswing.operators.feeds import FEED_MEASURES, SEGMENT
 from adswing.operators.segments import segment_cpi
-from adswing.relational.frames import aggregate, as_doubles, derive, look_up, project, sift
+from adswing.relational.frames import aggregate, as_doubles, derive, look_up, project
+from adswing.relational.sieve import sift
 from adswing.rules import Rules
 
 # A campaign's loss goes to the first cause that fits, and so does a tie between causes.

@@ -13,7 +13,8 @@ from adswing.functions.expressions import NO_TEXT, literal
 from adswing.functions.metrics import exact, total
 from adswing.operators.compare import both, pivot_periods, tag_period
 from adswing.periods import Periods
-from adswing.relational.frames import aggregate, as_doubles, derive, sift
+from adswing.relational.frames import aggregate, as_doubles, derive
+from adswing.relational.sieve import sift
 from adswing.sources.tables import Tables
 
 MEMBER = ("dim_name", "dim_sub", "dim_extra")

@@ -12,7 +12,8 @@ from adswing.operators.drivers import EXIT_KINDS
 from adswing.operators.feeds import SEGMENT
 from adswing.operators.members import BREAKDOWN
 from adswing.periods import Periods
-from adswing.relational.frames import aggregate, as_doubles, derive, look_up, project, sift
+from adswing.relational.frames import aggregate, as_doubles, derive, look_up, project
+from adswing.relational.sieve import sift
 from adswing.rules import Rules
 from adswing.session import materialize
 

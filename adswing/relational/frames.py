@@ -11,8 +11,6 @@ from pyspark.sql.types import DecimalType
 # Slices land on partitions by hash, so it takes several per partition to fill them evenly.
 _SLICES_PER_PARTITION = 4
 _LEAST_SLICE_ROWS = 16
-# 64 million bits: with a million wanted keys, under 2% of the others get through.
-_SIEVE_WORDS = 1 << 20
 
 
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
@@ -74,18 +72,6 @@ def fan_out(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame
     return deal(left, "_cut_left").join(deal(right, "NOT _cut_left"), on).drop("_slice")
 
 
-def sift(rows: DataFrame, wanted: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop, without a shuffle, nearly all rows whose keys aren't in ``wanted``, and none whose keys are.
-
-    The wanted keys are hashed into a bitmap of fixed size, so it can be broadcast however many they are. A join must
-    follow to remove the false matches.
-    """
-    place = f"pmod(xxhash64({', '.join(keys)}), {64 * _SIEVE_WORDS})"
-    word, bit = f"{place} DIV 64", f"shiftleft(1L, int({place} % 64))"
-    sieve = aggregate(project(wanted, keys, _word=word), ["_word"], _bits=f"bit_or({bit})")
-    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND _bits & {bit} != 0"), "left_semi")
-
-
 def shuffle_partitions(frame: DataFrame) -> int:
     """How many ways the session splits a shuffle."""
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -9,7 +9,8 @@ import pytest
 
 from adswing.operators import delivery, feeds
 from adswing.queries.catalog import QUERIES
-from adswing.relational.frames import aggregate, fan_out, look_up, shuffle_partitions, sift
+from adswing.relational.frames import aggregate, fan_out, look_up, shuffle_partitions
+from adswing.relational.sieve import sift
 from adswing.session import build_session, shared_folder
 from adswing.sources.schemas import REGION_FEEDS
 from adswing.sources.tables import TableFolder, table_path
