@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from adswing.llm.kernels.arrays import SLICE_BYTES, bounded_slices
+from adswing.llm.kernels.arrays import SLICE_BYTES, bounded_slices, release_memory
 from adswing.session import materialize
 
 BROADCAST_BYTES = 32 << 20
 _ROW_BYTES = 32
+# A batch and its result lie outside the heap twice, in the executor and in its Python worker.
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
 Kernel = Callable[[pa.Array], Sequence]
+Batches = Iterator[pa.RecordBatch]
 
 
 def quoted(name: str) -> str:
@@ -67,17 +70,31 @@ def annotate(
 
     def apply(values: pa.Array) -> pa.Array:
         parts = (kernel(values[rows]) for rows in bounded_slices(values, slice_bytes))
-        return pa.concat_arrays([pa.record_batch(list(part), schema=fields).to_struct_array() for part in parts])
+        added = pa.concat_arrays([pa.record_batch(list(part), schema=fields).to_struct_array() for part in parts])
+        release_memory()
+        return added
 
     def apply_by_length(texts: pa.Array) -> pa.Array:
         order = pc.sort_indices(pc.binary_length(texts))
         return apply(texts.take(order)).take(pc.sort_indices(order))
 
+    _limit_batches(frame)
     # Filters on a generator's output stay above it. Above a projection, they would run the kernel a second time.
     added = F.inline(F.array(F.arrow_udf(apply_by_length if by_length else apply, struct)(source)))
     return frame.select(*_others(frame, struct.names), added)
 
 
+def map_batches(frame: DataFrame, convert: Callable[[Batches], Batches], schema: StructType | str) -> DataFrame:
+    """``mapInArrow`` over small batches, in workers that hand their memory back afterwards."""
+
+    def convert_and_release(batches: Batches) -> Batches:
+        yield from convert(batches)
+        release_memory()
+
+    _limit_batches(frame)
+    return frame.mapInArrow(convert_and_release, schema)
+
+
 def attach(frame: DataFrame, key: str, table: DataFrame, how: str = "inner") -> DataFrame:
     """Join ``table``, whose first column is matched with ``key``. Null matches null."""
     first, *added = table.columns
@@ -98,6 +115,13 @@ def measured(table: DataFrame) -> DataFrame:
     return F.broadcast(table) if size <= BROADCAST_BYTES else table
 
 
+def _limit_batches(frame: DataFrame) -> None:
+    """A session's own choice of batch size wins."""
+    settings = frame.sparkSession.conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
+
 def _others(frame: DataFrame, replaced: Iterable[str]) -> list[str]:
     taken = {name.lower() for name in replaced}
     return [quoted(name) for name in frame.columns if name.lower() not in taken]

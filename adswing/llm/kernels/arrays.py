@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import sys
 from collections.abc import Iterator
 from itertools import pairwise
 from typing import NamedTuple
@@ -67,6 +69,13 @@ def bounded_slices(values: pa.Array, limit: int = SLICE_BYTES) -> Iterator[slice
     return (slice(start, stop) for start, stop in pairwise([0, *cuts.tolist(), len(values)]))
 
 
+def release_memory() -> None:
+    """Return freed memory to the system. Spark reuses its Python workers, which would otherwise stay at their peak."""
+    pa.default_memory_pool().release_unused()
+    if sys.platform == "linux" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def scramble(values: np.ndarray) -> np.ndarray:
     """A one-to-one mixing of 64-bit numbers: the finaliser of SplitMix64."""
     values = values.astype(np.uint64)

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adswing.llm.frames import annotate, bounded_sample, column, text_of
+from adswing.llm.frames import annotate, bounded_sample, column, map_batches, text_of
 from adswing.llm.kernels.arrays import bounded_slices, lists
 from adswing.llm.kernels.network import Network, fit_network
 from adswing.llm.kernels.word_vectors import RandomIndex
@@ -94,7 +94,7 @@ def learn_word_vectors(docs: DataFrame, index: RandomIndex = RandomIndex(), *, t
         seen = np.flatnonzero(sums.any(axis=1))
         yield pa.record_batch([seen, _as_lists(sums[seen])], names=["token", "sums"])
 
-    partial = docs.select(text_of(text_column).alias("text")).mapInArrow(sum_contexts, "token long, sums array<long>")
+    partial = map_batches(docs.select(text_of(text_column).alias("text")), sum_contexts, "token long, sums array<long>")
     totals = ", ".join(f"sum(sums[{dimension}])" for dimension in range(index.dimensions))
     table = aggregate(partial, ["token"], sums=f"array({totals})").toArrow()
     sums = np.zeros((index.rows, index.dimensions), np.int64)

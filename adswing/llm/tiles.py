@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from adswing.llm.frames import measured
+from adswing.llm.frames import map_batches, measured
 from adswing.relational.frames import aggregate, derive, shuffle_partitions
 
 _ROWS_PER_RESULT_BATCH = 4096
@@ -66,7 +66,7 @@ def map_groups(
 
     # A tile's work isn't proportional to its bytes, so adaptive execution must not merge the partitions.
     spread = rows.repartition(shuffle_partitions(rows), "tile")
-    return spread.sortWithinPartitions("tile").mapInArrow(solve_all, schema)
+    return map_batches(spread.sortWithinPartitions("tile"), solve_all, schema)
 
 
 def _whole_tiles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -20,8 +20,8 @@ from adswing.llm.kernels.arrays import from_bytes, lists, offsets_of, to_bytes
 from adswing.llm.kernels.viterbi import Segmenter
 
 _SPACE_MARK = "▁"
-# The larger a slice, the more of its words are repeats that need no search.
-_SLICE_BYTES = 4 << 20
+# A larger slice has more repeated words that need no search, but takes some forty times its size in memory.
+_SLICE_BYTES = 1 << 20
 
 
 class PieceModel:
