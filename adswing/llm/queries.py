@@ -10,15 +10,19 @@ from pyspark.sql import functions as F
 
 from adswing.llm.credentials import DETECTORS, find_secrets
 from adswing.llm.exact_dedup import find_copies
+from adswing.llm.fingerprints import add_fingerprints
 from adswing.llm.kernels.minhash import Similarity
 from adswing.llm.language import fit_language_model, identify_languages
 from adswing.llm.mixing import Mix, plan_mix, word_count
 from adswing.llm.near_dedup import find_near_duplicates
+from adswing.llm.negatives import mine_hard_negatives
 from adswing.llm.quality import fit_quality_model, score_quality
-from adswing.llm.search import quantize, top_inner_products
+from adswing.llm.search import top_inner_products
 from adswing.llm.sharding import SlotMapStore, lay_out_shards, slot_loads
 from adswing.llm.tokenizer import PieceModel, encode_texts
 from adswing.llm.urls import glob_rule, judge_urls, site_rules
+from adswing.llm.vectors import quantize
+from adswing.llm.whitening import fit_whitening, whiten
 from adswing.relational.frames import project
 from adswing.session import materialize, scratch_folder
 from adswing.sources.tables import table_path
@@ -42,9 +46,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def piece_model_path(tokenizer_dir: str | None = None) -> Path:
+    """The SentencePiece model's file in a folder, by default the one that ``TOKENIZER_DIR`` names. It must exist."""
+    folder = tokenizer_dir or os.environ.get("TOKENIZER_DIR")
+    if not folder or not Path(folder, PIECE_MODEL_FILE).is_file():
+        raise FileNotFoundError(f"set TOKENIZER_DIR to the folder that holds {PIECE_MODEL_FILE}, not {folder!r}")
+    return Path(folder, PIECE_MODEL_FILE)
+
+
 def load_piece_model(tokenizer_dir: str | None = None) -> PieceModel:
-    """The SentencePiece model in a folder, by default the one that ``TOKENIZER_DIR`` names."""
-    return PieceModel(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], PIECE_MODEL_FILE))
+    """The model at :func:`piece_model_path`."""
+    return PieceModel(piece_model_path(tokenizer_dir))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +80,23 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 
 
+def hard_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Three hard negatives for each of the five best positives of every fiftieth embedding, in steps of 1/256."""
+    vectors = read_table(spark, folder, "embeddings").withColumn("vector", quantize(F.col("embedding"), 256))
+    return mine_hard_negatives(vectors.where("vec_id % 50 = 0"), vectors)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's 32 leading principal components, scaled to variance 1."""
+    vectors = read_table(spark, folder, "embeddings").selectExpr("vec_id", "embedding AS vector")
+    return whiten(vectors, fit_whitening(vectors, components=32)).select("vec_id", "whitened")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's Order MinHash fingerprint."""
+    return add_fingerprints(read_table(spark, folder, "documents")).select("doc_id", "fingerprint")
+
+
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's predicted language. A quarter of the documents is ``held_out`` from learning."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang", _held_out(folds=4, fold=2))

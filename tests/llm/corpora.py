@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Iterable
 
+import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import frame
@@ -39,5 +40,12 @@ def edited(chance: random.Random, text: str, changes: int) -> str:
     return " ".join(parts)
 
 
+def clustered_vectors(count: int, clusters: int = 20, width: int = 64) -> np.ndarray:
+    """Integer vectors around random centres, with noise of half the centres' spread."""
+    generator = np.random.default_rng(1)
+    centres = generator.normal(0, 100, (clusters, width))[generator.integers(clusters, size=count)]
+    return (centres + generator.normal(0, 50, (count, width))).astype(np.int64)
+
+
 def documents(spark: SparkSession, rows: Iterable[tuple]) -> DataFrame:
     return frame(spark, "doc_id long, text string", rows).coalesce(2)
