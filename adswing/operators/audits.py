@@ -17,11 +17,10 @@ from adswing.operators.delivery import conform_facts, titled_facts
 from adswing.operators.feeds import FEED_MEASURES, SEGMENT, campaign_links
 from adswing.periods import Periods
 from adswing.relational.frames import aggregate, as_doubles, derive, project
-from adswing.sources.schemas import IOS_SPEND
+from adswing.sources.schemas import DATE_COLUMNS, IOS_SPEND
 from adswing.sources.tables import Tables
 
-# The names that the input tables use for the day, the spend and the link to a segment.
-DATE_COLUMNS = ("p_date", "date_utc")
+# The names that the input tables use for the spend and the link to a segment.
 SPEND_COLUMNS = ("gross_spend_usd", IOS_SPEND, "spend")
 KEY_COLUMNS = ("region", "app_id", "campaign_name", "campaign.title")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, timedelta
 
 
@@ -31,3 +31,7 @@ class Periods:
         """The last Sunday-to-Saturday week finished before ``run_date``, against the one before."""
         days_since_saturday = run_date.isoweekday() % 7 + 1
         return cls.ending(run_date - timedelta(days_since_saturday), days=7)
+
+    def through(self, later: Periods) -> Periods:
+        """These periods stretched to the end of some later ones, so as to span both."""
+        return replace(self, curr_end=later.curr_end)

@@ -35,7 +35,7 @@ def run_biweekly_report(
     ``source`` is the input folder or the opened tables. A wrong schema or stale feeds stop the run
     before anything is written.
     """
-    tables = read_checked(spark, source, REPORT_INPUTS)
+    tables = read_checked(spark, source, REPORT_INPUTS, periods)
     shared = {"triggered", "details", "conclusions"}
     run = Attribution(tables, periods, rules, top_only=True, store=shared)
     run.require_coverage()

@@ -55,8 +55,8 @@ def run_cohort_report(
 
     Creatives come from the newest snapshot known on ``run_date`` and keep that snapshot's date.
     """
-    tables = read_checked(spark, source, INPUTS)
     weeks = Periods.weeks_before(run_date)
+    tables = read_checked(spark, source, INPUTS, weeks)
     campaigns, countries = cohort_figures(tables, weeks, tokens, store=True)
     snapshot = snapshots.latest_creative_snapshot(tables["creative_snapshot"], run_date)
     outputs = {

@@ -71,7 +71,8 @@ class Backfill:
         weeks_at_once: int = 2,
     ) -> None:
         """Settle the runs that aren't published yet, oldest first, and at most ``max_runs``."""
-        tables = read_checked(self._spark, source, REPORT_INPUTS)
+        span = self._weeks[min(self._weeks)].through(self._weeks[max(self._weeks)])
+        tables = read_checked(self._spark, source, REPORT_INPUTS, span)
         reached = feeds.date_reached(feeds.stack_feeds(*(tables[name] for name in REGION_FEEDS)))
 
         def settle(run_date: date) -> None:

@@ -36,8 +36,8 @@ def run_weekly_report(
     ``source`` is the input folder or the opened tables. A wrong schema or stale feeds stop the run
     before anything is written. Only an earlier run of the same week is replaced.
     """
-    tables = read_checked(spark, source, WEEKLY_INPUTS)
     weeks = Periods.weeks_before(run_date)
+    tables = read_checked(spark, source, WEEKLY_INPUTS, weeks)
     run = Attribution(tables, weeks, rules, store=FOR_ASSESSMENT | {"assessment", "edits"})
     run.require_coverage()
 

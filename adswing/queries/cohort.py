@@ -75,4 +75,4 @@ def creative_theme_from_name(spark: SparkSession, data_dir: str, settings: Setti
 
 
 def _figures(spark: SparkSession, data_dir: str, settings: Settings, store: bool = False) -> CohortFigures:
-    return cohort_figures(TableFolder(spark, data_dir), settings.weeks, settings.tokens, store)
+    return cohort_figures(TableFolder(spark, data_dir, settings.weeks), settings.weeks, settings.tokens, store)

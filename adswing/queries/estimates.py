@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adswing.operators import estimates
 from adswing.operators.delivery import scan_delivery_facts
+from adswing.queries.feeds import conform_feed
 from adswing.queries.settings import DEFAULTS, Settings
-from adswing.sources.tables import TableFolder
 
 
 def approx_bundle_reach(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -19,16 +19,16 @@ def approx_bundle_reach(spark: SparkSession, data_dir: str, settings: Settings =
 
 def approx_cpm_quantiles(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each campaign's median and 90th-percentile publisher price per period."""
-    facts = scan_delivery_facts(TableFolder(spark, data_dir)["delivery_publisher"], settings.periods)
+    facts = scan_delivery_facts(settings.tables(spark, data_dir)["delivery_publisher"], settings.periods)
     return estimates.approx_cpm_quantiles(facts)
 
 
 def spend_elasticity(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """How each segment's new users respond to its spend."""
-    return estimates.spend_elasticity(settings.attribution(spark, data_dir).region_days, settings.rules)
+    return estimates.spend_elasticity(conform_feed(spark, data_dir), settings.rules)
 
 
 def expected_bundle_installs(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each publisher app's current installs next to those expected from earlier install rates."""
-    facts = TableFolder(spark, data_dir)["delivery_publisher"]
+    facts = settings.tables(spark, data_dir)["delivery_publisher"]
     return estimates.expected_bundle_installs(facts, settings.periods)

@@ -10,22 +10,22 @@ from adswing.operators.feeds import FEED_MEASURES, SEGMENT
 from adswing.queries.settings import DEFAULTS, Settings
 from adswing.relational.frames import as_doubles, derive
 from adswing.sources.schemas import CAMPAIGN_FEEDS, REGION_FEEDS
-from adswing.sources.tables import TableFolder
+from adswing.sources.tables import TableFolder, open_together
 
 
 def scan_region_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both platforms' region feed rows in the periods, under the feeds' own column names."""
-    return _scan_feeds(TableFolder(spark, data_dir), REGION_FEEDS, settings)
+    return _scan_feeds(settings.tables(spark, data_dir), REGION_FEEDS, settings)
 
 
 def scan_campaign_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Both platforms' campaign feed rows in the periods, under the feeds' own column names."""
-    return _scan_feeds(TableFolder(spark, data_dir), CAMPAIGN_FEEDS, settings)
+    return _scan_feeds(settings.tables(spark, data_dir), CAMPAIGN_FEEDS, settings)
 
 
 def conform_feed(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every region feed row of any date, in the shape common to both platforms."""
-    return settings.attribution(spark, data_dir).region_days
+    return feeds.stack_feeds(*open_together(TableFolder(spark, data_dir), REGION_FEEDS))
 
 
 def tag_period(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -67,19 +67,19 @@ def data_coverage(spark: SparkSession, data_dir: str, settings: Settings = DEFAU
 
 def scan_delivery_facts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The core delivery facts in the periods that name a campaign, with their structs flattened."""
-    facts = delivery.scan_delivery_facts(TableFolder(spark, data_dir)["delivery_core"], settings.periods)
+    facts = delivery.scan_delivery_facts(settings.tables(spark, data_dir)["delivery_core"], settings.periods)
     labels = ("campaign_name", "campaign.payout_event", "campaign.kpi_actions", "exchange")
     return facts.select("date_utc", "period_tag", *labels, *delivery.DELIVERY_MEASURES)
 
 
 def project_dimension(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Every delivery fact in the periods as the campaign, exchange, creative or app it belongs to."""
-    return delivery.member_facts(TableFolder(spark, data_dir), settings.periods)
+    return delivery.member_facts(settings.tables(spark, data_dir), settings.periods)
 
 
 def campaign_member_totals(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The three delivery tables reduced to both periods' totals per campaign and member."""
-    subtotals = delivery.member_subtotals(TableFolder(spark, data_dir), settings.periods)
+    subtotals = delivery.member_subtotals(settings.tables(spark, data_dir), settings.periods)
     return as_doubles(delivery.campaign_member_totals(subtotals))
 
 

@@ -10,6 +10,7 @@ from adswing.functions.expressions import literal
 from adswing.operators import compare, feeds, segments, summary, weekly
 from adswing.operators.compare import both
 from adswing.operators.feeds import FEED_MEASURES, SEGMENT
+from adswing.queries.feeds import conform_feed
 from adswing.queries.settings import DEFAULTS, Settings
 from adswing.relational.frames import as_doubles, project
 from adswing.relational.ranking import number_within
@@ -83,7 +84,7 @@ def top_segments(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 def weekly_flags(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The trigger for every Sunday-to-Saturday week that both feeds have finished."""
-    days = settings.attribution(spark, data_dir).region_days
+    days = conform_feed(spark, data_dir)
     roles = weekly.week_roles(weekly.weekly_totals(days))
     return weekly.weekly_flags(roles, feeds.common_date(days).scalar(), settings.rules)
 

@@ -43,6 +43,10 @@ class Settings:
         """``run_date`` with the same weekday of some weeks before and after it."""
         return [self.run_date + timedelta(weeks=offset) for offset in range(-back, ahead + 1)]
 
+    def tables(self, spark: SparkSession, data_dir: str) -> TableFolder:
+        """An input folder for a query that reads no days outside the periods."""
+        return TableFolder(spark, data_dir, self.periods)
+
     def attribution(
         self,
         spark: SparkSession,
@@ -52,8 +56,7 @@ class Settings:
         store: Collection[str] = (),
     ) -> Attribution:
         """The analysis of an input folder under these settings."""
-        tables = TableFolder(spark, data_dir)
-        return Attribution(tables, self.periods, self.rules, kinds, top_only, store)
+        return Attribution(self.tables(spark, data_dir), self.periods, self.rules, kinds, top_only, store)
 
     def explanation(self, spark: SparkSession, data_dir: str) -> Attribution:
         """The analysis set up for picking drivers, which reads flags and details several times."""

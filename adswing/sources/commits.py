@@ -77,6 +77,16 @@ def exists(spark: SparkSession, path: str) -> bool:
     return _file_system(spark, path).exists(_hadoop_path(spark, path))
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file, and not a folder, at ``path``."""
+    return _file_system(spark, path).isFile(_hadoop_path(spark, path))
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full, with its file system."""
+    return _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).toString()
+
+
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's data folders, sorted; none if it doesn't exist."""
     files, path = _file_system(spark, folder), _hadoop_path(spark, folder)

@@ -62,6 +62,9 @@ DELIVERY_FACTS = ("delivery_core", "delivery_creative", "delivery_publisher")
 REPORT_INPUTS = (*REGION_FEEDS, *CAMPAIGN_FEEDS, *DELIVERY_FACTS)
 WEEKLY_INPUTS = (*REPORT_INPUTS, "market_daily", "edit_history")
 
+# The daily tables' names for the day.
+DATE_COLUMNS = ("p_date", "date_utc")
+
 _NARROWER = {"bigint": ("int", "smallint", "tinyint"), "int": ("smallint", "tinyint"), "double": ("float",)}
 
 
@@ -86,14 +89,6 @@ def check_schema(name: str, table: DataFrame) -> DataFrame:
     return table
 
 
-def column_paths(schema: StructType, prefix: str = "") -> Iterator[str]:
-    """The names of all columns and, with dots, of their struct fields."""
-    for field in schema:
-        yield prefix + field.name
-        if isinstance(field.dataType, StructType):
-            yield from column_paths(field.dataType, f"{prefix}{field.name}.")
-
-
 def _differences(declared: StructType, found: StructType, prefix: str = "") -> Iterator[str]:
     for field in declared:
         column, wanted = prefix + field.name, field.dataType

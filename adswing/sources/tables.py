@@ -7,8 +7,12 @@ from collections.abc import Iterator, Mapping, Sequence
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
+from adswing.functions.dates import between
+from adswing.periods import Periods
 from adswing.session import concurrently
-from adswing.sources.schemas import SCHEMAS, SchemaError, check_schema, column_paths, declared_schema
+from adswing.sources.commits import is_file
+from adswing.sources.footers import missing_column
+from adswing.sources.schemas import DATE_COLUMNS, SCHEMAS, SchemaError, check_schema, declared_schema
 
 Tables = Mapping[str, DataFrame]
 
@@ -16,19 +20,21 @@ Tables = Mapping[str, DataFrame]
 class TableFolder(Tables):
     """The input tables in a folder, each a Parquet file or folder called ``NAME.parquet``.
 
-    A table is opened when first used, and raises ``SchemaError`` if it isn't as declared.
+    A table is opened when first used, and raises ``SchemaError`` if one of its files isn't as declared. A job that
+    reads only some ``periods`` names them, and the date partitions outside them are then not checked.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, periods: Periods | None = None) -> None:
         self.spark = spark
         self._folder = folder
+        self._periods = periods
         self._opened: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             declared = declared_schema(name)
             try:
-                table = _open_checked(self.spark, table_path(self._folder, name), name)
+                table = _open_checked(self.spark, table_path(self._folder, name), name, self._periods)
             except AnalysisException as error:
                 raise SchemaError(f"table {name} can't be opened: {error}") from error
             self._opened[name] = table if table.schema == declared else table.to(declared)
@@ -57,12 +63,14 @@ def open_together(tables: Tables, names: Sequence[str]) -> list[DataFrame]:
     return [tables[name] for name in names]
 
 
-def read_checked(spark: SparkSession, source: str | Tables, names: Sequence[str]) -> Tables:
+def read_checked(
+    spark: SparkSession, source: str | Tables, names: Sequence[str], periods: Periods | None = None
+) -> Tables:
     """Open and check all of a job's tables at once, before it does any work.
 
     ``source`` is an input folder, or tables opened elsewhere, such as by ``spark.table``.
     """
-    tables = source if isinstance(source, Mapping) else TableFolder(spark, source)
+    tables = source if isinstance(source, Mapping) else TableFolder(spark, source, periods)
     try:
         return {name: check_schema(name, table) for name, table in zip(names, open_together(tables, names))}
     except KeyError as error:
@@ -85,17 +93,11 @@ def read_stream(
     return reader.parquet(path)
 
 
-def _open_checked(spark: SparkSession, path: str, name: str) -> DataFrame:
-    """Spark takes a table's schema from any one file, and reads a column that other files lack as null.
-
-    A producer that changes its columns does so from some time on, so the oldest and the newest file are checked too.
-    """
-    table = check_schema(name, spark.read.parquet(path))
-    if len(table.inputFiles()) > 1:
-        files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
-        for file in set(files.selectExpr("min_by(path, modificationTime)", "max_by(path, modificationTime)").first()):
-            # Only names count: a wrong type fails on reading, and one file can't tell a partition column's type.
-            found = set(column_paths(spark.read.option("basePath", path).parquet(file).schema))
-            if missing := [column for column in column_paths(declared_schema(name)) if column not in found]:
-                raise SchemaError(f"table {name}: column {missing[0]} is missing in {file}")
+def _open_checked(spark: SparkSession, path: str, name: str, periods: Periods | None = None) -> DataFrame:
+    """Spark takes a table's schema from any one file. In the others only names count: a wrong type fails on reading."""
+    table, declared = check_schema(name, spark.read.parquet(path)), declared_schema(name)
+    day = next((column for column in DATE_COLUMNS if column in declared.names), None)
+    wanted = between(day, periods.prev_start, periods.curr_end) if day and periods else "true"
+    if not is_file(spark, path) and (missing := missing_column(table, declared, wanted)):
+        raise SchemaError("table {}: column {} is missing in {}".format(name, *missing))
     return table

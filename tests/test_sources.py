@@ -52,7 +52,7 @@ def test_a_renamed_column_stops_a_single_query_and_a_stream(spark, tmp_path):
             start(str(tmp_path))
 
 
-@pytest.mark.parametrize("written_at", [1_000, 3_000], ids=["oldest", "newest"])
+@pytest.mark.parametrize("written_at", [1_000, 2_002, 3_000], ids=["oldest", "middle", "newest"])
 def test_a_column_that_only_some_files_lack_is_noticed(spark, tmp_path, written_at):
     def add_day(day, spend, written_at):
         folder = tmp_path / "ios_region_daily.parquet" / f"p_date=2026-07-0{day}"
@@ -62,7 +62,7 @@ def test_a_column_that_only_some_files_lack_is_noticed(spark, tmp_path, written_
             os.utime(file, (written_at, written_at))
 
     add_day(1, IOS_SPEND, 2_000)
-    add_day(3, IOS_SPEND, 2_000)
+    add_day(3, IOS_SPEND, 2_003)
     assert TableFolder(spark, str(tmp_path))["ios_region_daily"].count() == 2
 
     add_day(2, "cost", written_at)
@@ -71,6 +71,29 @@ def test_a_column_that_only_some_files_lack_is_noticed(spark, tmp_path, written_
             open_table("ios_region_daily")
 
 
+def test_only_the_partitions_of_the_periods_are_checked_and_no_file_name_is_collected(spark, tmp_path, monkeypatch):
+    for day, field in ((1, "kpi_actions"), (6, "kpis"), (7, "kpi_actions")):
+        ddl = SCHEMAS["delivery_core"].replace("date_utc date, ", "").replace("kpi_actions", field)
+        folder = f"{table_path(str(tmp_path), 'delivery_core')}/date_utc=2026-07-0{day}"
+        frame(spark, ddl, [({"title": "c"}, None, None, 1), ()]).coalesce(1).write.parquet(folder)
+    monkeypatch.setattr(type(spark.range(1)), "inputFiles", None)
+
+    assert TableFolder(spark, str(tmp_path), WEEK)["delivery_core"].count() == 6
+    with pytest.raises(SchemaError, match="column campaign.kpi_actions is missing in .*2026-07-06.*parquet$"):
+        TableFolder(spark, str(tmp_path), NEXT_WEEK)["delivery_core"]
+
+
+def test_checking_a_table_reads_nothing_but_footers(spark, tmp_path):
+    for _ in range(2):
+        add_file(tmp_path, "market_daily", [(WEEK.curr_end, "US", "iOS", False, 1, 2, 3), ()])
+    for file in (tmp_path / "market_daily.parquet").iterdir():
+        content = file.read_bytes()
+        footer = 8 + int.from_bytes(content[-8:-4], "little")
+        # The data is blanked on purpose, so that reading any of it would fail.
+        file.write_bytes(content[:4] + bytes(len(content) - footer - 4) + content[-footer:])
+    assert TableFolder(spark, str(tmp_path), WEEK)["market_daily"].schema == declared_schema("market_daily")
+
+
 def test_a_folder_presents_its_tables_as_declared(spark, tmp_path):
     wider = "loaded_at timestamp, " + SCHEMAS["delivery_publisher"].replace("bigint", "int")
     frame(spark, wider, []).write.parquet(table_path(str(tmp_path), "delivery_publisher"))
