@@ -12,6 +12,8 @@ from adswing.functions.metrics import is_finite
 # An RFC 4180 field. Possessive quantifiers keep matching linear in the length of the line.
 _FIELD = r'"(?:[^"]++|"")*+"|[^",]*+'
 _LINE = rf"\A(?:{_FIELD})(?:,(?:{_FIELD}))*+\z"
+# As lenient readers have it, a quote opens a field only at its start, and whatever follows the closing one is text.
+_ENDS_IN_QUOTES = r'\A(?:(?:"(?:[^"]++|"")*+"|(?!"))[^,]*+,)*+"(?:[^"]++|"")*+\z'
 _NUMBER = r"\A *+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)? *+\z"
 _DATE = r"\A(?!0000)\d{4}-\d\d-\d\d\z"
 
@@ -21,19 +23,23 @@ def well_quoted(line: str) -> str:
     return f"""(NOT contains({line}, '"') OR {line} RLIKE {literal(_LINE)})"""
 
 
+def ends_in_quotes(line: str, starts_in_quotes: bool) -> str:
+    """Whether a line ends inside a quoted field, so that its record goes on. A stray quote in a field opens nothing."""
+    text = f"""('"' || {line})""" if starts_in_quotes else line
+    return f"""IF(contains({line}, '"'), {text} RLIKE {literal(_ENDS_IN_QUOTES)}, {starts_in_quotes})"""
+
+
 def raw_fields(line: str) -> str:
     """The fields of a well-quoted line as an array, still quoted."""
     matched = f"regexp_extract_all(',' || {line}, {literal(f',({_FIELD})')}, 1)"
     return f"""IF(contains({line}, '"'), {matched}, split({line}, ','))"""
 
 
-def unquoted(field: str) -> str:
-    """A raw field's text; null if the field is missing or empty."""
+def unquoted(field: str, keep_quoted_empty: bool = False) -> str:
+    """A raw field's text; null if it is missing or empty. On request, an empty one in quotes is the empty text."""
     inner = f"""replace(substr({field}, 2, length({field}) - 2), '""', '"')"""
-    return (
-        f"""CASE WHEN {field} IN ('', '""') THEN NULL """
-        f"""WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
-    )
+    nothing = "''" if keep_quoted_empty else """'', '""'"""
+    return f"""CASE WHEN {field} IN ({nothing}) THEN NULL WHEN startswith({field}, '"') THEN {inner} ELSE {field} END"""
 
 
 def as_date(text: str) -> str:

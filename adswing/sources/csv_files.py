@@ -1,28 +1,118 @@
-"""A folder of CSV extracts as a table of numbered lines."""
+"""Folders of CSV files as tables of numbered lines or records. Large files are split among tasks either way.
+
+Spark reads a file with line breaks in its fields in a single task, since a split can't know whether it starts inside
+quotes. Here each split is read under both assumptions, and a prefix scan over one summary row per split then tells
+which one holds (Ge, Li, Eilebrecht, Chandramouli and Kossmann, 2019).
+"""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adswing.relational.frames import project
+from adswing.functions.csv import ends_in_quotes
+from adswing.relational.broadcasts import measured
+from adswing.relational.frames import aggregate, derive, look_up, project
 from adswing.relational.ranking import number_blocks
 from adswing.session import materialize
 
+CSV_FILES = "*.{csv,CSV,csv.gz}"
+# An unclosed quote would otherwise make one record of the rest of its file.
+MAX_RECORD_LINES = 100_000
+
+_FILE = ["path", "modified"]
+_SPLIT = ["path", "_block"]
+_ASSUMPTIONS = {"if_outside": False, "if_inside": True}
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+
 
-def read_extract_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``*.csv`` files of a folder in the shape of the ``extract_lines`` table.
+def read_extract_folder(spark: SparkSession, folder: str, multiline: bool = False) -> DataFrame:
+    """The CSV files of a folder in the shape of the ``extract_lines`` table.
 
-    A file's modification time is its ``exported_at``, and its id is a hash of that time and its
-    path, so reading it again gives the same rows. Large files are split among tasks as usual.
+    A file's modification time is its ``exported_at``, and its id is a hash of that time and its path, so reading it
+    again gives the same rows. With ``multiline``, a quoted line break stays in its field, and a record has the number
+    of its first line. Leave that off where lines may be cut off: one that ends in quotes would swallow the next ones.
     """
-    lines = project(
-        spark.read.text(folder, pathGlobFilter="*.{csv,csv.gz}"),
+    if multiline:
+        # A record that is never closed is taken line by line after all.
+        own_lines = r"split(trim(TRAILING '\r' FROM record), '\r?\n')"
+        pieces = f"posexplode(IF(whole, array(record), {own_lines})) AS (offset, line)"
+        lines = derive(read_records(spark, folder).selectExpr("*", pieces), line_no="int(line_no + offset)")
+    else:
+        lines = number_blocks(materialize(_read_lines(spark, folder)), ["path"], "line_no")
+    return lines.selectExpr("xxhash64(path, modified) extract_id", "line_no", "modified exported_at", "line csv_line")
+
+
+def read_records(spark: SparkSession, folder: str, max_lines: int = MAX_RECORD_LINES) -> DataFrame:
+    """Each ``record`` of a folder's CSV files, with its ``path``, when that was ``modified``, and its ``line_no``.
+
+    A record ends at a line feed outside quotes, and a carriage return before that is dropped. One whose quotes aren't
+    closed within ``max_lines`` comes in pieces of that many lines, which aren't ``whole``.
+    """
+    states = {name: ends_in_quotes("line", inside) for name, inside in _ASSUMPTIONS.items()}
+    in_split = f"PARTITION BY {', '.join(_SPLIT)} ORDER BY _row"
+    lines = derive(_read_lines(spark, folder, separator="\n"), **states)
+    lines = derive(_scan(lines, in_split), place=f"row_number() OVER ({in_split})")
+    last_ends = {f"end_{name}": f"max(IF({name}, NULL, place))" for name in _ASSUMPTIONS}
+    ends_so_far = {name: f"{end} OVER ({in_split} {_EARLIER})" for name, end in last_ends.items()}
+    lines = materialize(derive(lines, **ends_so_far))
+
+    def actual(prefix: str = "") -> str:
+        return f"IF(inside, {prefix}if_inside, {prefix}if_outside)"
+
+    in_file = "PARTITION BY path ORDER BY _block"
+    final = {name: f"max_by({name}, place)" for name in _ASSUMPTIONS}
+    splits = derive(
+        _scan(aggregate(lines, _SPLIT, lines="count(*)", **final, **last_ends), in_file),
+        inside=f"lag(if_outside, 1, false) OVER ({in_file})",
+        skipped=f"sum(lines) OVER ({in_file}) - lines",
+    )
+    earlier_end = f"max(skipped + {actual('end_')}) OVER ({in_file} {_EARLIER})"
+    placed = project(
+        look_up(lines, measured(project(splits, [*_SPLIT, "inside", "skipped"], earlier_end=earlier_end)), _SPLIT),
+        [*_FILE, "line"],
+        number="skipped + place",
+        first=f"coalesce(skipped + {actual('end_')}, earlier_end, 0) + 1",
+        goes_on=actual(),
+    )
+    return _assembled(placed, max_lines)
+
+
+def _read_lines(spark: SparkSession, folder: str, separator: str | None = None) -> DataFrame:
+    return project(
+        spark.read.text(folder, lineSep=separator, pathGlobFilter=CSV_FILES),
         [],
-        extract_id="xxhash64(_metadata.file_path, _metadata.file_modification_time)",
-        exported_at="_metadata.file_modification_time",
-        csv_line="value",
+        path="_metadata.file_path",
+        modified="_metadata.file_modification_time",
+        line="value",
         _block="_metadata.file_block_start",
         _row="monotonically_increasing_id()",
     )
-    numbered = number_blocks(materialize(lines), ["extract_id"], "line_no")
-    return numbered.select("extract_id", "line_no", "exported_at", "csv_line")
+
+
+def _scan(stretches: DataFrame, window: str) -> DataFrame:
+    """From whether each stretch of text ends in quotes given how it starts, to the same given how the first one starts.
+
+    A stretch keeps the state, flips it, or ends the same either way. So all that counts is the last of the third kind
+    and the parity of the flips since.
+    """
+    flipped = derive(stretches, _odd=f"count_if(if_outside AND NOT if_inside) OVER ({window}) % 2 = 1")
+    settled = f"last(IF(if_outside = if_inside, if_outside != _odd, NULL), true) OVER ({window})"
+    states = {name: f"ifnull({settled}, {inside}) != _odd" for name, inside in _ASSUMPTIONS.items()}
+    return derive(flipped, **states).drop("_odd")
+
+
+def _assembled(lines: DataFrame, max_lines: int) -> DataFrame:
+    """Only the records of several lines are shuffled to be put together."""
+    lines = derive(
+        lines,
+        line=r"IF(NOT goes_on AND endswith(line, '\r'), left(line, length(line) - 1), line)",
+        line_no=f"number - (number - first) % {max_lines}",
+    )
+    alone, key = "number = first AND NOT goes_on", [*_FILE, "line_no"]
+    joined = aggregate(
+        lines.where(f"NOT ({alone})"),
+        key,
+        record=r"array_join(sort_array(collect_list((number, line))).line, '\n')",
+        whole="bool_or(line_no = first AND NOT goes_on)",
+    )
+    return project(lines.where(alone), key, record="line", whole="true").union(joined)
