@@ -19,6 +19,11 @@ def literal(value: str | date | None) -> str:
     return "'" + re.sub(r"[\\']|(?<=\$)\{", r"\\\g<0>", value) + "'"
 
 
+def identifier(name: str) -> str:
+    """The name of a column, table or database, whatever characters it holds."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def first_label(conditions: Mapping[str, str], otherwise: str | None = None) -> str:
     """The first label whose condition holds. A null condition doesn't hold."""
     branches = " ".join(f"WHEN {test} THEN {literal(name)}" for name, test in conditions.items())

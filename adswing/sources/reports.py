@@ -39,6 +39,7 @@ class ReportStore:
 
     def __init__(self, spark: SparkSession, output_dir: str, report: str) -> None:
         self.spark = spark
+        self.report = report
         self.folder = f"{output_dir}/{report}"
 
     def publish(
