@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass, fields
+from dataclasses import dataclass, field, fields
 
 
 @dataclass(frozen=True)
@@ -54,18 +54,30 @@ class Rules:
     market_gap_pp: float = 5
     # Days before and after an edit over which its effect is measured.
     edit_effect_days: int = 7
+    # How many similar, unedited campaigns an edited one is set against.
+    matched_controls: int = 5
+    # How much of its spend an event may give or receive in one week's budget plan.
+    budget_move_pct: float = 20
+    # A fall to a trickle is a stop once it has lasted this many days.
+    min_stopped_days: int = 3
+    # A logged stop, or its campaign's, explains an object's stop if it is at most this many days away.
+    stop_match_days: int = 3
+    # Two campaign names may be the same if this many characters make the difference.
+    max_name_edits: int = field(default=2, metadata={"least": 0})
     # How many creatives the cohort report shows.
     top_creatives: int = 10
     # Days with spend and new users that a segment needs for an elasticity fit.
     min_fit_days: int = 14
 
     def __post_init__(self) -> None:
-        for field in fields(self):
-            value = getattr(self, field.name)
-            if field.type == "int" and not (isinstance(value, int) and value >= 1):
-                raise ValueError(f"{field.name} must be a whole number from 1, not {value!r}")
+        for rule in fields(self):
+            value, least = getattr(self, rule.name), rule.metadata.get("least", 1)
+            if rule.type == "int" and not (isinstance(value, int) and value >= least):
+                raise ValueError(f"{rule.name} must be a whole number from {least}, not {value!r}")
             if not (isinstance(value, int | float) and 0 <= value < math.inf):
-                raise ValueError(f"{field.name} must be a finite number from 0, not {value!r}")
+                raise ValueError(f"{rule.name} must be a finite number from 0, not {value!r}")
+        if self.budget_move_pct > 100:
+            raise ValueError("an event can't give more than 100 percent of its spend")
 
 
 @dataclass(frozen=True)
