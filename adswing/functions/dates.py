@@ -30,6 +30,11 @@ def utc_text(moment: str) -> str:
     return f"(string(TIMESTAMP_NTZ '1970-01-01 00:00:00' + unix_seconds({moment}) * INTERVAL 1 SECOND) || ' UTC')"
 
 
+def days_around(day: str, reach: int) -> str:
+    """An array of the dates at most ``reach`` days from a date."""
+    return f"sequence(date_sub({day}, {reach}), date_add({day}, {reach}))"
+
+
 def week_start(day: str) -> str:
     """The Sunday on or before a date."""
     return f"date_sub({day}, dayofweek({day}) - 1)"

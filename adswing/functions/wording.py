@@ -71,6 +71,8 @@ REASON_LINE = "Main reasons: {reasons}."
 
 _SHARE = "share {curr_share:share} ({share_chg_pp:points})"
 _CPI = "CPI {curr_cpi:cost} ({cpi_chg_pct:percent})"
+_CPM = "CPM {curr_cpm:cost} ({cpm_chg_pct:percent})"
+_IPM = "IPM {curr_ipm:rate} ({ipm_chg_pct:percent})"
 EVIDENCE = {
     "scale": (
         "Scale: spend {prev_spend:money} → {curr_spend:money} ({spend_chg_pct:percent}), "
@@ -86,14 +88,9 @@ EVIDENCE = {
         "Campaign {dim_name:name} (event {dim_sub:name}): spend {curr_spend:money}, "
         + f"{_SHARE}, {_CPI}."
     ),
-    "media": (
-        "Exchange {dim_name:name}: "
-        + f"{_SHARE}, {_CPI}, "
-        + "CPM {curr_cpm:cost} ({cpm_chg_pct:percent}), "
-        + "IPM {curr_ipm:rate} ({ipm_chg_pct:percent}); {how}."
-    ),
-    "creative": "Creative {dim_name:name} (format {dim_sub:name}): " + f"{_SHARE}, {_CPI}.",
-    "bundle": "Publisher app {dim_name:name}: " + f"{_SHARE}, {_CPI}.",
+    "media": "Exchange {dim_name:name}: " + f"{_SHARE}, {_CPI}, {_CPM}, {_IPM}; " + "{how}.",
+    "creative": "Creative {dim_name:name} (format {dim_sub:name}): " + f"{_SHARE}, {_CPI}, {_IPM}.",
+    "bundle": "Publisher app {dim_name:name}: " + f"{_SHARE}, {_CPI}, {_CPM}, {_IPM}.",
 }
 
 EXIT_EFFECTS = {
@@ -125,8 +122,9 @@ GRADED_FINDINGS = {
         + _SPENDS
         + " (earlier share {prev_share:share}, CPI {prev_cpi:cost}); {effect}."
     ),
-    "driver": "Driver ({grade}): {kind} {dim_name:name}, " + f"{_SPENDS}, {_SHARE}, {_CPI}.",
+    "driver": "Driver ({grade}): {kind} {dim_name:name}, " + f"{_SPENDS}, {_SHARE}, {_CPI}, {_CPM}, {_IPM}.",
 }
+STOP_DATE = "By its daily spend, it stopped on {stop_date}."
 PROOF = "It moved after the {field} of {object_type} {object_name:name} went from {old_value} to {new_value} at {time}."
 
 MEMBER_LINE = (
@@ -163,6 +161,21 @@ ACTIONS = {
     "monitor": "monitor",
 }
 
+# What an action says instead, once the question that it raises has been answered.
+SPEND_CUTS = {
+    "deliberate": "confirm the spend cut, which was mainly deliberate ({losses})",
+    "cost": "tackle the rising cost that the spend cut mainly followed ({losses})",
+    "unexplained": "review the spend cut, which mainly followed neither a logged edit nor rising cost ({losses})",
+}
+SPEND_SHIFTS = {
+    "deliberate_loss": "{value:money} cut by logged edits",
+    "cost_loss": "{value:money} lost where CPI rose",
+    "unexplained_loss": "{value:money} lost otherwise",
+    "gained_spend": "{value:money} gained by other campaigns",
+}
+BUDGET_MOVE = "cut the budget of event {target:name} and move {amount:money} to event {to_event:name}{further}"
+FURTHER_MOVES = " and {value:money} to other cheaper ones"
+
 _FORMATS = {
     "": lambda text: text,
     "name": formats.named,

@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from adswing.functions import formats, wording
-from adswing.functions.expressions import by_label, joined, place_in, relabel
+from adswing.functions.expressions import NO_TEXT, by_label, joined, place_in, relabel
 from adswing.functions.metrics import ratio
 from adswing.functions.wording import render, render_known
-from adswing.operators import advice
+from adswing.operators import advice, cuts
 from adswing.operators.compare import both, relative_change, with_changes
 from adswing.operators.delivery import add_up
 from adswing.operators.feeds import FEED_MEASURES, SEGMENT
@@ -43,7 +43,7 @@ def country_contribution(segment_sums: DataFrame, rules: Rules) -> DataFrame:
 
 
 def country_actions(assessed: DataFrame, flags: DataFrame, segment_sums: DataFrame, rules: Rules) -> DataFrame:
-    """Each country's actions by priority, merged by their target, with the spend they concern and a ``line_text``.
+    """Each country's actions by priority, merged by their target, with the spend that they concern.
 
     ``flags`` have their positions. Opposite advice for different segments stays; ``monitor`` stays only on its own.
     """
@@ -59,26 +59,36 @@ def country_actions(assessed: DataFrame, flags: DataFrame, segment_sums: DataFra
     urgency = place_in("action", [*advice.action_rules(rules), "monitor"])
     order = [*ordering(then=[urgency]), *ordering(largest=["segment_spend"], then=["target"])]
     listed = number_within(merged, ["region"], order, "priority").where("action != 'monitor' OR priority = 1")
-    shared = project(
+    return project(
         as_doubles(look_up(listed, _countries(segment_sums), ["region"])),
         ["region", "action", "target", "priority", "segments", "first_os", "first_app_id", "segment_spend"],
         spend_share_pct=f"{ratio('segment_spend', 'country_curr_spend')} * 100",
     )
+
+
+def worded_actions(actions: DataFrame, spend_cuts: DataFrame, budget_moves: DataFrame) -> DataFrame:
+    """Add to the :func:`country_actions` what to do as ``step``, and a whole ``line_text``.
+
+    Where the answers are known, a step says why spend was cut and where a costly event's budget should go.
+    """
+    answers = _spend_cut_answers(spend_cuts).unionByName(_budget_answers(budget_moves))
+    plain = by_label("action", {code: render(text, dim_name="target") for code, text in wording.ACTIONS.items()})
+    answered = derive(look_up(actions, answers, ["region", "action", "target"], "left"), step=f"nvl(step, {plain})")
     others = render_known(wording.FURTHER_SEGMENTS, "nullif(segments - 1, 0)")
     line = render(
         wording.COUNTRY_ACTION,
-        text=_action_text(),
+        text="step",
         reach=joined(" ", wording.segment_label("first_os", "first_app_id"), others),
         share=joined("", render_known(wording.COUNTRY_SHARE, "spend_share_pct")),
     )
-    return derive(shared, line_text=line)
+    return derive(answered, line_text=line)
 
 
 def country_summary(assessed: DataFrame, actions: DataFrame, segment_sums: DataFrame, rules: Rules) -> DataFrame:
     """One line per country with a flag: its own changes, the segments that added most to them, and its first actions.
 
     The cause and the figures are those of the segment behind the change in CPI, if that is flagged and its own CPI
-    moved the country's way. ``actions`` are the :func:`country_actions`.
+    moved the country's way. ``actions`` are the :func:`worded_actions`.
     """
 
     def lead(metric: str) -> str:
@@ -100,7 +110,7 @@ def country_summary(assessed: DataFrame, actions: DataFrame, segment_sums: DataF
         figures=f"nullif({joined('. ', *advice.supporting_figures())}, '')",
     )
     steps = aggregate(
-        derive(actions.where(f"priority <= {rules.max_country_steps}"), step=_action_text()),
+        actions.where(f"priority <= {rules.max_country_steps}"),
         ["region"],
         steps="array_join(sort_array(collect_list((priority, step))).step, '; ')",
     )
@@ -121,8 +131,25 @@ def _countries(segment_sums: DataFrame) -> DataFrame:
     return project(compared, ["region"], **{f"country_{figure}": figure for figure in _FIGURES})
 
 
-def _action_text() -> str:
-    return by_label("action", {code: render(text, dim_name="target") for code, text in wording.ACTIONS.items()})
+def _spend_cut_answers(spend_cuts: DataFrame) -> DataFrame:
+    sums = {name: f"sum(CAST({name} AS DECIMAL(28, 6)))" for name in wording.SPEND_SHIFTS}
+    losses = joined(", ", *(render_known(text, f"nullif({name}, 0)") for name, text in wording.SPEND_SHIFTS.items()))
+    totals = derive(as_doubles(aggregate(spend_cuts, ["region"], **sums)), cause=cuts.main_cause(), losses=losses)
+    step = by_label("cause", {cause: render(text) for cause, text in wording.SPEND_CUTS.items()})
+    return project(totals, ["region"], action="'review_spend_cut'", target=NO_TEXT, step=step)
+
+
+def _budget_answers(budget_moves: DataFrame) -> DataFrame:
+    routes = aggregate(budget_moves.where("cut"), ["region", "from_event", "to_event"], amount="sum(amount)")
+    main = aggregate(
+        routes.withColumnRenamed("from_event", "target"),
+        ["region", "target"],
+        to_event="min_by(to_event, (-amount, to_event))",
+        rest="nullif(sum(amount) - max(amount), 0)",
+        amount="max(amount)",
+    )
+    step = render(wording.BUDGET_MOVE, further=joined("", render_known(wording.FURTHER_MOVES, "rest")))
+    return project(as_doubles(main), ["region", "target"], action="'cut_event_budget'", step=step)
 
 
 def _summary() -> str:

@@ -20,6 +20,12 @@ from adswing.rules import Rules
 _CAUSES = ("deliberate", "cost", "unexplained")
 
 
+def main_cause() -> str:
+    """The cause with the largest loss; null without losses."""
+    largest = f"nullif(greatest({', '.join(f'{cause}_loss' for cause in _CAUSES)}), 0)"
+    return first_label({cause: f"{cause}_loss = {largest}" for cause in _CAUSES})
+
+
 def spend_cut_cause(flags: DataFrame, campaign_feed: DataFrame, edits: DataFrame, rules: Rules) -> DataFrame:
     """For each segment whose new users fell with its spend, the spend that its campaigns lost and gained.
 
@@ -37,8 +43,7 @@ def spend_cut_cause(flags: DataFrame, campaign_feed: DataFrame, edits: DataFrame
     )
     losses = {f"{cause}_loss": total("fall", f"fall > 0 AND cause = '{cause}'") for cause in _CAUSES}
     totals = aggregate(campaigns, SEGMENT, **losses, gained_spend=total("-fall", "fall < 0"))
-    largest = f"nullif(greatest({', '.join(losses)}), 0)"
-    explained = derive(totals, cause=first_label({cause: f"{cause}_loss = {largest}" for cause in _CAUSES}))
+    explained = derive(totals, cause=main_cause())
     return shrunk.join(as_doubles(explained), list(SEGMENT), "left").fillna(0.0, [*losses, "gained_spend"])
 
 

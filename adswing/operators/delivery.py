@@ -115,17 +115,22 @@ def member_subtotals(
     return reduce(DataFrame.unionByName, parts)
 
 
-def member_days(tables: Tables, wanted: DataFrame, days: str = "date_utc IS NOT NULL") -> DataFrame:
-    """Exact spend and installs by campaign, member and day, for the ``wanted`` campaigns' objects and a few others.
-
-    Days don't collapse the facts, so these are sifted by ``CAMPAIGN_OBJECT`` before they are shuffled.
-    """
+def dated_facts(tables: Tables, days: str) -> DataFrame:
+    """The spend and installs of the single facts of all kinds, on the dates that satisfy ``days``."""
     figures = ("date_utc", "spend", "installs")
     parts = (
         project_dimension(titled_facts(tables[table], *_labels(served)).where(days), served, figures)
         for table, served in kinds_by_table(KINDS).items()
     )
-    facts = sift(reduce(DataFrame.unionByName, parts), wanted, CAMPAIGN_OBJECT)
+    return reduce(DataFrame.unionByName, parts)
+
+
+def member_days(tables: Tables, wanted: DataFrame, days: str = "date_utc IS NOT NULL") -> DataFrame:
+    """Exact spend and installs by campaign, member and day, for the ``wanted`` campaigns' objects and a few others.
+
+    Days don't collapse the facts, so these are sifted by ``CAMPAIGN_OBJECT`` before they are shuffled.
+    """
+    facts = sift(dated_facts(tables, days), wanted, CAMPAIGN_OBJECT)
     return aggregate(facts, [*CAMPAIGN_MEMBER, "date_utc"], spend=total("spend"), installs=total("installs"))
 
 

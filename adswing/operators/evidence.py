@@ -16,10 +16,10 @@ from adswing.operators.delivery import CAMPAIGN_MEMBER, KINDS, add_up, member_da
 from adswing.operators.diagnosis import EXIT_EFFECT
 from adswing.operators.feeds import SEGMENT
 from adswing.operators.members import SEGMENT_MEMBER
+from adswing.operators.stops import find_stops
 from adswing.periods import Periods
 from adswing.relational.frames import aggregate, as_doubles, derive, look_up, project
 from adswing.rules import Rules
-from adswing.session import materialize
 from adswing.sources.tables import Tables
 
 CONFIRMATION_COLUMNS = (
@@ -30,19 +30,30 @@ _MEASURES = ("spend", "installs")
 _LINE_KINDS = ("scale", "market", "budget", "exit", "driver")
 
 
-def edit_windows(matched: DataFrame, links: DataFrame, tables: Tables, periods: Periods, rules: Rules) -> DataFrame:
-    """Add to matched edits the days, spend and installs of their member before and after the edit's day.
+def daily_delivery(members: DataFrame, links: DataFrame, tables: Tables, periods: Periods) -> DataFrame:
+    """The spend and installs of some published members on each day of the periods.
 
-    Both windows are cut to the periods. Edits and facts shrink to one row per member and day before they meet, and a
-    segment has a fixed number of published members, so no join multiplies rows by more than a constant.
+    A segment has a fixed number of those, so no join multiplies rows by more than a constant.
     """
-    matched = materialize(derive(matched, edit_date=utc_date("edited_at")))
-    edit_day = [*SEGMENT_MEMBER, "edit_date"]
-    sources = look_up(links, matched.select(*SEGMENT_MEMBER).distinct(), SEGMENT)
+    sources = look_up(links, members.select(*SEGMENT_MEMBER).distinct(), SEGMENT)
     sources = sources.where("detail_type != 'campaign' OR dim_name = campaign_name")
     facts = member_days(tables, sources, between("date_utc", periods.prev_start, periods.curr_end))
-    daily = add_up(look_up(sources, facts, CAMPAIGN_MEMBER), [*SEGMENT_MEMBER, "date_utc"], _MEASURES)
+    return add_up(look_up(sources, facts, CAMPAIGN_MEMBER), [*SEGMENT_MEMBER, "date_utc"], _MEASURES)
+
+
+def dated_exits(exits: DataFrame, daily: DataFrame, periods: Periods, rules: Rules) -> DataFrame:
+    """Each suspected exit with the day on which its :func:`daily_delivery` stopped; null if it only faded away."""
+    found = find_stops(daily, SEGMENT_MEMBER, periods.curr_end, rules)
+    return look_up(exits.select(*SEGMENT_MEMBER), found, SEGMENT_MEMBER, "left")
+
 
+def edit_windows(matched: DataFrame, daily: DataFrame, periods: Periods, rules: Rules) -> DataFrame:
+    """Add to matched edits the days, spend and installs of their member before and after the edit's day.
+
+    Both windows are cut to the periods. Like the :func:`daily_delivery`, edits shrink to one row per member and day
+    before the two meet.
+    """
+    matched, edit_day = derive(matched, edit_date=utc_date("edited_at")), [*SEGMENT_MEMBER, "edit_date"]
     reach = rules.edit_effect_days
     distances = {"before": "datediff(edit_date, {})", "after": "datediff({}, edit_date)"}
     sums = {
@@ -73,7 +84,9 @@ def edit_confirmation(windows: DataFrame, flags: DataFrame, rules: Rules) -> Dat
     return as_doubles(derive(rated, **{name: f"({test}) IS TRUE" for name, test in verdicts.items()}))
 
 
-def graded_evidence_lines(assessed: DataFrame, budgets: DataFrame, confirmations: DataFrame) -> DataFrame:
+def graded_evidence_lines(
+    assessed: DataFrame, budgets: DataFrame, confirmations: DataFrame, exit_dates: DataFrame
+) -> DataFrame:
     """Each segment's scale, market, budget changes, exits and drivers as numbered lines; their count is bounded."""
     budget_texts = {finding: render(template) for finding, template in wording.BUDGET_LINES.items()}
     parts = [
@@ -85,7 +98,7 @@ def graded_evidence_lines(assessed: DataFrame, budgets: DataFrame, confirmations
             line_kind="'budget'",
             line_text=by_label("finding", budget_texts),
         ),
-        _finding_lines(assessed, confirmations),
+        _finding_lines(assessed, confirmations, exit_dates),
     ]
     order = f"{place_in('line_kind', _LINE_KINDS)}, {place_in('detail_type', KINDS)}, rank"
     position = f"row_number() OVER (PARTITION BY {', '.join(SEGMENT)} ORDER BY {order})"
@@ -103,11 +116,13 @@ def _market_lines(assessed: DataFrame) -> DataFrame:
     return project(known, SEGMENT, line_kind="'market'", line_text=text)
 
 
-def _finding_lines(assessed: DataFrame, confirmations: DataFrame) -> DataFrame:
+def _finding_lines(assessed: DataFrame, confirmations: DataFrame, exit_dates: DataFrame) -> DataFrame:
     proves = {"exit": "took_effect AND intent = 'down'", "driver": "explains"}
     edit = "struct(edited_at, edit_id, object_type, object_name, field, old_value, new_value)"
     latest = {f"{finding}_proof": f"max(IF({test}, {edit}, NULL))" for finding, test in proves.items()}
-    claims = look_up(edits.claims(assessed), aggregate(confirmations, SEGMENT_MEMBER, **latest), SEGMENT_MEMBER, "left")
+    known = confirmations.unionByName(exit_dates, allowMissingColumns=True)
+    known = aggregate(known, SEGMENT_MEMBER, **latest, stop_date="max(stop_date)")
+    claims = look_up(edits.claims(assessed), known, SEGMENT_MEMBER, "left")
     proof = by_label("finding", {finding: f"{finding}_proof" for finding in proves})
     graded = derive(claims, grade=edits.grade(f"{proof} IS NOT NULL"), proof=f"IF(consistent, {proof}, NULL)")
 
@@ -118,9 +133,10 @@ def _finding_lines(assessed: DataFrame, confirmations: DataFrame) -> DataFrame:
     }
     texts = {finding: render(template, of="member", **fields) for finding, template in wording.GRADED_FINDINGS.items()}
     cited = render(wording.PROOF, of="proof", time=utc_text("proof.edited_at"))
+    dated = render(wording.STOP_DATE, stop_date="IF(finding = 'exit', string(stop_date), NULL)")
     return project(
         graded,
         [*SEGMENT, "detail_type", "dim_name", "grade", "proof.edit_id"],
         line_kind="finding",
-        line_text=joined(" ", by_label("finding", texts), cited),
+        line_text=joined(" ", by_label("finding", texts), dated, cited),
     )

@@ -38,21 +38,28 @@ def setting_history(edit_history: DataFrame, versions_per_page: int = 4096) -> D
     return project(linked.where(f"page = {own}"), kept, intent=intent())
 
 
+def logged_stops(edits: DataFrame, **further: str) -> DataFrame:
+    """The pauses, blocks and removals among some edits, each as the ``CAMPAIGN_OBJECT`` that it was to stop."""
+    delivered = ", ".join(map(literal, KINDS))
+    return project(
+        edits.where(f"field = 'status' AND new_value IN {STOPPED} AND object_type IN ({delivered})"),
+        [],
+        **further,
+        campaign_name="IF(object_type = 'campaign', object_name, campaign_name)",
+        detail_type="object_type",
+        dim_name="object_name",
+    )
+
+
 def stopped_spend_audit(tables: Tables) -> DataFrame:
     """Every logged pause, block and removal, with what its object spent on the whole days that it was meant to be off.
 
     The verdict is ``leaking`` if that was anything on any day, ``held`` if not, and ``unmatched`` if delivery doesn't
     know the object. Stops with the same object and days are checked once.
     """
-    history = setting_history(tables["edit_history"].where("field = 'status'"))
-    delivered = ", ".join(map(literal, KINDS))
-    stops = project(
-        history.where(f"new_value IN {STOPPED} AND object_type IN ({delivered})"),
-        [],
+    stops = logged_stops(
+        setting_history(tables["edit_history"].where("field = 'status'")),
         stop=f"struct({', '.join(_STOP)})",
-        campaign_name="IF(object_type = 'campaign', object_name, campaign_name)",
-        detail_type="object_type",
-        dim_name="object_name",
         stopped_on=utc_date("valid_from"),
         ended_on=utc_date("valid_to"),
     )

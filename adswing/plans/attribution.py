@@ -4,24 +4,39 @@ from __future__ import annotations
 
 from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from functools import cached_property, wraps
+from functools import cached_property, partial, wraps
 
 from pyspark.sql import DataFrame
 
-from adswing.operators import delivery, diagnosis, drilldown, drivers, edits, evidence, feeds, market, segments
+from adswing.operators import (
+    budgets,
+    countries,
+    cuts,
+    delivery,
+    diagnosis,
+    drilldown,
+    drivers,
+    edits,
+    evidence,
+    feeds,
+    market,
+    segments,
+)
 from adswing.operators.bridge import MeasuredBridge, campaign_bridge, measure_bridge, top_campaign_bridge
 from adswing.operators.compare import pivot_periods
-from adswing.operators.members import Members, segment_members
+from adswing.operators.members import SEGMENT_MEMBER, Members, segment_members
 from adswing.periods import Periods
 from adswing.relational.frames import as_doubles
 from adswing.rules import Rules
-from adswing.session import materialize
+from adswing.session import concurrently, materialize
 from adswing.sources.schemas import CAMPAIGN_FEEDS, REGION_FEEDS
 from adswing.sources.tables import Tables, open_together
 
-# The steps to store for a run that picks drivers, and for one that also compares them with the market.
+# The steps to store for a run that picks drivers, for one that also compares them with the market, and for one that
+# goes on to grade the evidence.
 FOR_DIAGNOSIS = frozenset({"triggered", "details"})
 FOR_ASSESSMENT = FOR_DIAGNOSIS | {"core_subtotals"}
+FOR_EVIDENCE = FOR_ASSESSMENT | {"assessment", "edits", "matched_edits", "daily_delivery"}
 
 
 def _step(build: Callable[[Attribution], DataFrame]) -> cached_property[DataFrame]:
@@ -59,6 +74,10 @@ class Attribution:
         """Raise ``StaleFeedsError`` unless both region feeds reach the end of the periods."""
         feeds.check_freshness(self.region_days, self.periods)
 
+    def build_together(self, *steps: str) -> None:
+        """Build some steps side by side. Whatever stored steps they have in common should be built already."""
+        concurrently(self.region_feed.sparkSession, partial(getattr, self), steps)
+
     @_step
     def region_days(self) -> DataFrame:
         """Both region feeds, of any date."""
@@ -94,6 +113,11 @@ class Attribution:
         """The segments that moved, as published."""
         return segments.publish_flags(self.triggered, self.rules)
 
+    @_step
+    def ranked_flags(self) -> DataFrame:
+        """The same with their positions in the report."""
+        return segments.flagged_segments(self.flags)
+
     @_step
     def top_segments(self) -> DataFrame:
         """The largest segments that moved."""
@@ -167,23 +191,63 @@ class Attribution:
         return edits.member_edits(self.tables["edit_history"], self.periods)
 
     @_step
-    def confirmations(self) -> DataFrame:
-        """The complete edits of the published members, each tested against what followed it."""
-        matched = edits.match_edits(self.details, self.edits).where("complete")
-        tested = evidence.edit_windows(matched, self.measured_bridge.links, self.tables, self.periods, self.rules)
-        return evidence.edit_confirmation(tested, self.flags, self.rules)
+    def matched_edits(self) -> DataFrame:
+        """The complete edits of the published members."""
+        return edits.match_edits(self.details, self.edits).where("complete")
+
+    @_step
+    def exits(self) -> DataFrame:
+        """The suspected exits."""
+        return drivers.suspected_exit(drilldown.with_segment_context(self.details, self.flags), self.rules)
+
+    @_step
+    def daily_delivery(self) -> DataFrame:
+        """The days of the members that were edited or are suspected to have stopped, from one pass over the facts."""
+        return self.days_of(self.matched_edits.select(*SEGMENT_MEMBER).union(self.exits.select(*SEGMENT_MEMBER)))
 
     @_step
     def graded_evidence(self) -> DataFrame:
         """Each flag's evidence as lines of text, with the market, the budgets and the grades."""
-        budgets = edits.budget_findings(self.details, self.edits, self.rules)
-        return evidence.graded_evidence_lines(self.assessment, budgets, self.confirmations)
+        changes = edits.budget_findings(self.details, self.edits, self.rules)
+        dates = evidence.dated_exits(self.exits, self.daily_delivery, self.periods, self.rules)
+        return evidence.graded_evidence_lines(self.assessment, changes, self.confirmations(self.daily_delivery), dates)
+
+    @_step
+    def spend_cuts(self) -> DataFrame:
+        """Why spend fell, where new users fell with it."""
+        return cuts.spend_cut_cause(self.flags, self.campaign_feed, self.edits, self.rules)
+
+    @_step
+    def plannable_events(self) -> DataFrame:
+        """The events among which budget may be moved."""
+        findings = self.assessment if "assessment" in self.store else self.findings
+        return budgets.plannable_events(findings, drilldown.event_rollup(self.details), self.rules)
+
+    @_step
+    def country_actions(self) -> DataFrame:
+        """Each country's actions by priority."""
+        return countries.country_actions(self.assessment, self.ranked_flags, self.segment_sums, self.rules)
+
+    @_step
+    def worded_actions(self) -> DataFrame:
+        """The same in words, with the cause of a spend cut and the destination of a budget."""
+        moves = budgets.budget_moves(self.plannable_events, self.rules)
+        return countries.worded_actions(self.country_actions, self.spend_cuts, moves)
 
     @_step
     def market_trend(self) -> DataFrame:
         """The changes of the non-gaming markets."""
         return market.market_trend(self.tables["market_daily"], self.periods)
 
+    def days_of(self, members: DataFrame) -> DataFrame:
+        """The daily spend and installs of some published members."""
+        return evidence.daily_delivery(members, self.measured_bridge.links, self.tables, self.periods)
+
+    def confirmations(self, daily: DataFrame) -> DataFrame:
+        """The matched edits, each tested against the days of its member that followed it."""
+        tested = evidence.edit_windows(self.matched_edits, daily, self.periods, self.rules)
+        return evidence.edit_confirmation(tested, self.flags, self.rules)
+
     def competition_gate(self, flags: DataFrame) -> DataFrame:
         """Add the comparison with the market and the verdict on competition to a frame with one row per flag."""
         if "media" not in self.kinds:

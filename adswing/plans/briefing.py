@@ -8,10 +8,10 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from adswing.functions.expressions import literal
-from adswing.operators import countries, diagnosis, display, segments, summary
+from adswing.operators import countries, diagnosis, display, summary
 from adswing.operators.display import Escape
 from adswing.periods import Periods
-from adswing.plans.attribution import FOR_ASSESSMENT, Attribution
+from adswing.plans.attribution import FOR_EVIDENCE, Attribution
 from adswing.rules import Rules
 from adswing.session import materialize
 from adswing.sources.reports import Publication, ReportStore
@@ -38,12 +38,15 @@ def run_weekly_briefing(
     and ``lines`` are HTML-escaped; the others hold plain text.
     """
     weeks = Periods.weeks_before(run_date)
-    stored = FOR_ASSESSMENT | {"segment_sums", "assessment", "edits", "graded_evidence"}
-    run = Attribution(read_checked(spark, source, WEEKLY_INPUTS), weeks, rules, store=stored)
+    stored = FOR_EVIDENCE | {"segment_sums", "graded_evidence", "plannable_events", "worded_actions"}
+    run = Attribution(read_checked(spark, source, WEEKLY_INPUTS, weeks), weeks, rules, store=stored)
     run.require_coverage()
 
-    flags = segments.flagged_segments(run.flags)
-    actions = materialize(countries.country_actions(run.assessment, flags, run.segment_sums, rules))
+    run.build_together("triggered", "edits")
+    run.build_together("assessment", "ranked_flags")
+    run.build_together("worded_actions", "graded_evidence")
+
+    flags, actions = run.ranked_flags, run.worded_actions
     summaries = materialize(countries.country_summary(run.assessment, actions, run.segment_sums, rules))
     blocks = display.segment_report(diagnosis.conclusions(run.assessment, rules), run.details, rules, Escape.NOTHING)
     lines = display.briefing_lines(summaries, actions, flags, blocks, run.graded_evidence)

@@ -1,4 +1,4 @@
-"""Looking back at operations: whether last week's advice was followed, and whether logged stops held."""
+"""Looking back at operations: whether advice was followed, whether logged stops held, and which weren't logged."""
 
 from __future__ import annotations
 
@@ -7,17 +7,18 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from adswing.functions.dates import between_utc
-from adswing.operators import advice, cuts, delivery, timeline
+from adswing.operators import advice, cuts, delivery, stops, timeline
 from adswing.periods import Periods
 from adswing.plans.attribution import FOR_ASSESSMENT, Attribution
 from adswing.rules import Rules
-from adswing.session import materialize
+from adswing.session import concurrently, materialize
 from adswing.sources.keyed import KeyedTable
 from adswing.sources.reports import Publication, ReportStore
 from adswing.sources.schemas import DELIVERY_FACTS, WEEKLY_INPUTS
 from adswing.sources.tables import Tables, read_checked
 
 FOLLOW_UP = "follow_up"
+STOP_TIMELINE = "stop_timeline"
 
 
 def run_follow_up(
@@ -33,11 +34,13 @@ def run_follow_up(
     A wrong schema or stale feeds stop the run before anything is written. Its one table, ``actions``, replaces only
     that of an earlier run for the same week.
     """
-    tables = read_checked(spark, source, WEEKLY_INPUTS)
-    later = Attribution(tables, Periods.weeks_before(run_date), rules)
+    weeks = Periods.weeks_before(run_date)
+    issued = weeks.curr_start + timedelta(1)
+    earlier_weeks = Periods.weeks_before(issued)
+    tables = read_checked(spark, source, WEEKLY_INPUTS, earlier_weeks.through(weeks))
+    later = Attribution(tables, weeks, rules)
     later.require_coverage()
-    issued = later.periods.curr_start + timedelta(1)
-    advised = Attribution(tables, Periods.weeks_before(issued), rules, store=FOR_ASSESSMENT)
+    advised = Attribution(tables, earlier_weeks, rules, store=FOR_ASSESSMENT)
 
     reviewed = cuts.action_follow_up(
         materialize(advice.recommended_actions(advised.assessment, rules)),
@@ -50,6 +53,26 @@ def run_follow_up(
     return ReportStore(spark, output_dir, FOLLOW_UP).publish(later.periods, {"actions": reviewed}, generated)
 
 
+def run_stop_timeline(
+    spark: SparkSession,
+    source: str | Tables,
+    output_dir: str,
+    periods: Periods,
+    rules: Rules = Rules(),
+    generated: datetime | None = None,
+) -> Publication:
+    """Store the dated ``stops`` of the periods and their ``agreement`` with the log, in place of an earlier run."""
+    tables = read_checked(spark, source, (*DELIVERY_FACTS, "edit_history"), periods)
+    found = stops.find_stops(stops.daily_spend(tables, periods), delivery.CAMPAIGN_OBJECT, periods.curr_end, rules)
+    logged = stops.logged_stop_days(tables["edit_history"], periods, rules)
+    found, logged = concurrently(spark, materialize, (found, logged))
+    outputs = {
+        "stops": stops.stop_timeline(found, logged, rules),
+        "agreement": stops.stop_date_agreement(found, logged, periods, rules),
+    }
+    return ReportStore(spark, output_dir, STOP_TIMELINE).publish(periods, outputs, generated)
+
+
 class StopAudit:
     """The stored audit of all logged pauses, blocks and removals."""
 

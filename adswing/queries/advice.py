@@ -4,12 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adswing.operators import advice, countries, cuts, delivery, edits, market, segments, timeline
-from adswing.operators.evidence import CONFIRMATION_COLUMNS
+from adswing.operators import advice, countries, delivery, edits, evidence, lift, market, timeline
 from adswing.operators.feeds import SEGMENT
-from adswing.plans.attribution import Attribution
+from adswing.plans.attribution import FOR_EVIDENCE, Attribution
 from adswing.queries.settings import DEFAULTS, Settings
-from adswing.sources.tables import TableFolder
+from adswing.sources.tables import TableFolder, open_together
 
 
 def market_comparison(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -74,19 +73,18 @@ def country_contribution(spark: SparkSession, data_dir: str, settings: Settings
 
 def country_actions(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each flagged country's actions by priority, with the share of its spend that they concern."""
-    return _country_actions(settings.market_analysis(spark, data_dir, "segment_sums")).drop("line_text")
+    return settings.market_analysis(spark, data_dir, "segment_sums").country_actions
 
 
 def country_summary(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """One line per country with a flag: its own changes, the segments behind them, and what to do."""
-    run = settings.market_analysis(spark, data_dir, "segment_sums", "assessment")
-    return countries.country_summary(run.assessment, _country_actions(run), run.segment_sums, run.rules)
+    run = settings.market_analysis(spark, data_dir, "segment_sums", "assessment", "plannable_events")
+    return countries.country_summary(run.assessment, run.worded_actions, run.segment_sums, run.rules)
 
 
 def spend_cut_cause(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Where new users fell with spend, whether the cut was deliberate or followed rising cost."""
-    run = settings.attribution(spark, data_dir, store={"triggered"})
-    return cuts.spend_cut_cause(run.flags, run.campaign_feed, run.edits, run.rules)
+    return settings.attribution(spark, data_dir, store={"triggered"}).spend_cuts
 
 
 def setting_history(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -96,13 +94,32 @@ def setting_history(spark: SparkSession, data_dir: str, settings: Settings = DEF
 
 def edit_confirmation(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Whether each edited member's delivery moved as intended after the edit, and its segment's way."""
-    return settings.attribution(spark, data_dir, store={"triggered"}).confirmations.select(*CONFIRMATION_COLUMNS)
+    run = settings.attribution(spark, data_dir, store={"triggered", "matched_edits"})
+    return run.confirmations(run.days_of(run.matched_edits)).select(*evidence.CONFIRMATION_COLUMNS)
+
+
+def dated_exits(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The day on which each suspected exit stopped, from its daily spend alone."""
+    run = settings.attribution(spark, data_dir, store={"triggered", "exits"})
+    return evidence.dated_exits(run.exits, run.days_of(run.exits), run.periods, run.rules)
 
 
 def graded_evidence_lines(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Each flagged segment's evidence with market and budgets, confirmed only where a move followed an edit."""
-    return settings.market_analysis(spark, data_dir, "assessment", "edits").graded_evidence
+    return settings.attribution(spark, data_dir, store=FOR_EVIDENCE).graded_evidence
+
+
+def matched_control_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What edits did to a campaign's cost and installs, net of the trend of similar campaigns that weren't edited."""
+    return _lift(settings.attribution(spark, data_dir), TableFolder(spark, data_dir), days_early=0)
+
+
+def placebo_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """The same comparison just before each edit, where a sound match finds no effect."""
+    days_early = settings.rules.edit_effect_days + 1
+    return _lift(settings.attribution(spark, data_dir), TableFolder(spark, data_dir), days_early)
 
 
-def _country_actions(run: Attribution) -> DataFrame:
-    return countries.country_actions(run.assessment, segments.flagged_segments(run.flags), run.segment_sums, run.rules)
+def _lift(run: Attribution, all_days: TableFolder, days_early: int) -> DataFrame:
+    log, facts = open_together(all_days, ["edit_history", "delivery_core"])
+    return lift.matched_control_lift(log, run.campaign_feed, facts, run.rules, days_early)

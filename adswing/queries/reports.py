@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adswing.plans import biweekly, briefing, cohort, reviews, weekly
+from adswing.plans import biweekly, briefing, budget, cohort, reviews, weekly
 from adswing.plans.extracts import ExtractTables
 from adswing.plans.history import Backfill
 from adswing.queries.settings import DEFAULTS, Settings
 from adswing.session import scratch_folder
+from adswing.sources.reports import Publication
 from adswing.sources.tables import read_checked
 
 
@@ -33,6 +34,26 @@ def weekly_client_briefing(spark: SparkSession, data_dir: str, settings: Setting
     return report.unstamped("lines")
 
 
+def weekly_budget_plan(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the Monday budget plan; one row per move of spend from a costly event to a cheaper one."""
+    return _budget_plan(spark, data_dir, settings).unstamped("moves")
+
+
+def planned_event_budgets(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Run the Monday budget plan; one row per event, with its spend before and after the moves."""
+    return _budget_plan(spark, data_dir, settings).unstamped("budgets")
+
+
+def stop_timeline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Date all stops from daily spend; one row per stopped object, with whether the edit log knows of it."""
+    return _stops(spark, data_dir, settings).unstamped("stops")
+
+
+def stop_date_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Date all stops from daily spend; one row per kind, with how closely the dates agree with the logged stops."""
+    return _stops(spark, data_dir, settings).unstamped("agreement")
+
+
 def action_follow_up(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Review last Monday's advice; one row per advised cut, with whether it was logged and whether spend fell."""
     output_dir = scratch_folder(spark, "report")
@@ -65,3 +86,11 @@ def ingest_metric_extract(spark: SparkSession, data_dir: str, settings: Settings
     stored = ExtractTables(spark, scratch_folder(spark, "extracts"))
     stored.ingest(read_checked(spark, data_dir, ["extract_lines"])["extract_lines"])
     return stored.records.read()
+
+
+def _budget_plan(spark: SparkSession, data_dir: str, settings: Settings) -> Publication:
+    return budget.run_budget_plan(spark, data_dir, scratch_folder(spark, "report"), settings.run_date, settings.rules)
+
+
+def _stops(spark: SparkSession, data_dir: str, settings: Settings) -> Publication:
+    return reviews.run_stop_timeline(spark, data_dir, scratch_folder(spark, "report"), settings.periods, settings.rules)

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from adswing.relational.frames import aggregate, derive, look_up
+from adswing.relational.frames import aggregate, derive, look_up, project
 from adswing.session import materialize
 
 
@@ -81,6 +81,15 @@ def number_within(
     return number_blocks(ranges, within, name, totals, kind)
 
 
+def running_sum(frame: DataFrame, within: Sequence[str], order: Sequence[Column], term: str, name: str) -> DataFrame:
+    """Every row with the sum of ``term`` over its group up to itself. A large group is again summed in ranges."""
+    ranges, keys = _sorted_ranges(frame, [*ordering(then=within), *order]), [*within, "_block"]
+    earlier = f"sum(_own) OVER (PARTITION BY {', '.join(within)} ORDER BY _block) - _own"
+    summary = project(aggregate(ranges, keys, _own=f"sum({term})"), keys, _earlier=earlier)
+    in_range = f"sum({term}) OVER (PARTITION BY {', '.join(keys)} ORDER BY _row)"
+    return derive(look_up(ranges, summary, keys), **{name: f"_earlier + {in_range}"}).drop("_block", "_row", "_earlier")
+
+
 def number_blocks(
     blocks: DataFrame, within: Sequence[str], name: str, totals: Mapping[str, str] | None = None, kind: str = "int"
 ) -> DataFrame:

@@ -11,6 +11,7 @@ from adswing.operators.feeds import StaleFeedsError
 from adswing.plans import history
 from adswing.plans.biweekly import run_biweekly_report
 from adswing.plans.briefing import run_weekly_briefing
+from adswing.plans.budget import run_budget_plan
 from adswing.plans.cohort import run_cohort_report
 from adswing.plans.reviews import run_follow_up
 from adswing.plans.weekly import run_weekly_report
@@ -26,6 +27,7 @@ GATED_JOBS = [
     (run_weekly_report, MONDAY),
     (run_weekly_briefing, MONDAY),
     (run_follow_up, MONDAY),
+    (run_budget_plan, MONDAY),
 ]
 JOBS = [*GATED_JOBS, (run_cohort_report, MONDAY)]
 

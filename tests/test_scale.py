@@ -91,6 +91,7 @@ def test_a_table_partitioned_by_date_is_pruned(spark, awkward_dir, tmp_path, pla
         *("overview_table", "member_comparison", "segment_report", "client_summary", "evidence_grade"),
         *("flag_streaks", "edit_effect", "cohort_by_campaign", "creative_theme_from_name", "approx_bundle_reach"),
         *("bundle_drilldown", "edit_confirmation", "setting_history", "spend_cut_cause", "country_contribution"),
+        *("campaign_link_candidates", "matched_control_lift", "dated_exits"),
     ],
 )
 def test_no_step_pairs_all_rows_sorts_in_one_task_or_leaves_the_jvm(awkward_dir, plans_of, name):

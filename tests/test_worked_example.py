@@ -95,7 +95,7 @@ def test_diagnosis(run):
         "Campaign c1 (event install): spend $1.2K, share 80.0% (+20.0pp), CPI $4.00 (+100.0%).",
         "Exchange x1: share 80.0% (+20.0pp), CPI $4.00 (+100.0%), CPM $8.00 (+33.3%), IPM 2.00 (-33.3%); "
         "its price went up and its efficiency went down.",
-        "Creative A&B <new> (format video): share 100.0% (0.0pp), CPI $4.00 (+100.0%).",
+        "Creative A&B <new> (format video): share 100.0% (0.0pp), CPI $4.00 (+100.0%), IPM 1.50 (-50.0%).",
     ]
 
 
@@ -179,14 +179,16 @@ def test_a_logged_block_is_confirmed_but_a_last_second_edit_confirms_nothing(run
         ("exit", "app.cheap", "confirmed", 4),
         ("driver", "c1", "correlated", None),
     ]
-    assert [lines[place].line_text for place in (1, 2, 3, 6)] == [
+    assert [lines[place].line_text for place in (1, 2, 3, 6, -1)] == [
         "Non-gaming market: CPI +6.0% against the segment's +50.0% (gap +44.0pp), "
         "CPM +112.0% against the segment's +40.4% (gap -71.6pp).",
         "Campaign c1 (event install): budget changed from 50 to unlimited; spend $600 → $1.2K.",
         "Campaign c2 (event install): spend $200 → $0, a scale-down signal only, as no budget edit is logged.",
         "Exit (confirmed): publisher app app.cheap all but stopped, spend $200 → $0 (earlier share 25.0%, CPI $1.00); "
-        "losing cheap traffic fits the rise in CPI. "
+        "losing cheap traffic fits the rise in CPI. By its daily spend, it stopped on 2026-06-28. "
         "It moved after the status of bundle app.cheap went from active to blocked at 2026-06-28 09:00:00 UTC.",
+        "Driver (correlated): publisher app app.big, spend $600 → $1.2K, share 96.8% (+21.8pp), CPI $4.00 (+100.0%), "
+        "CPM $8.00 (+33.3%), IPM 2.00 (-33.3%).",
     ]
 
 
