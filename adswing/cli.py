@@ -9,21 +9,26 @@ from collections.abc import Callable, Sequence
 from dataclasses import fields
 from datetime import UTC, date, datetime
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from adswing.operators.feeds import StaleFeedsError
 from adswing.plans.biweekly import run_biweekly_report
 from adswing.plans.briefing import run_weekly_briefing
+from adswing.plans.budget import run_budget_plan
 from adswing.plans.cohort import run_cohort_report
 from adswing.plans.extracts import ExtractTables
 from adswing.plans.history import Backfill
-from adswing.plans.reviews import StopAudit, run_follow_up
+from adswing.plans.restatement import PublishedHistory
+from adswing.plans.reviews import StopAudit, run_follow_up, run_stop_timeline
 from adswing.plans.weekly import run_weekly_report
 from adswing.queries.catalog import QUERIES
 from adswing.queries.settings import Settings
 from adswing.rules import CohortTokens, Rules
 from adswing.session import build_session
+from adswing.sources.catalog import DATABASE
 from adswing.sources.csv_files import read_extract_folder
+from adswing.sources.csv_tables import MalformedCsvError, load_csv, write_csv
 from adswing.sources.schemas import SchemaError
 from adswing.sources.tables import read_checked
 from adswing.streaming.bundle_totals import BundleTotals
@@ -64,9 +69,9 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("adswing").setLevel(logging.INFO)
     try:
         args.run(build_session(config=dict(args.conf)), args, settings)
-    except (SchemaError, StaleFeedsError) as refusal:
+    except (SchemaError, MalformedCsvError, StaleFeedsError) as refusal:
         print(f"adswing: {refusal}", file=sys.stderr)
-        return EXIT_BAD_DATA if isinstance(refusal, SchemaError) else EXIT_TRY_LATER
+        return EXIT_TRY_LATER if isinstance(refusal, StaleFeedsError) else EXIT_BAD_DATA
     return 0
 
 
@@ -80,6 +85,20 @@ def _briefing(spark: SparkSession, args: argparse.Namespace, settings: Settings)
     print(run_weekly_briefing(spark, args.input, args.output, settings.run_date, settings.rules).folder)
 
 
+def _budget_plan(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Store the Monday budget plan and print its folder."""
+    print(run_budget_plan(spark, args.input, args.output, settings.run_date, settings.rules).folder)
+
+
+def _publish(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Publish a week under fixed table names. If it was published before, count how its flags have changed."""
+    published = PublishedHistory(spark, args.output, args.database)
+    if published.is_published(settings.weeks):
+        _print_counts(published.restate(args.input, settings.weeks, rules=settings.rules), "change")
+    else:
+        print(published.publish(args.input, settings.weeks, rules=settings.rules).folder)
+
+
 def _follow_up(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Store what became of last Monday's advice and print its folder."""
     print(run_follow_up(spark, args.input, args.output, settings.run_date, settings.rules).folder)
@@ -87,8 +106,14 @@ def _follow_up(spark: SparkSession, args: argparse.Namespace, settings: Settings
 
 def _audit_stops(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Check every logged stop against delivery, and count the verdicts."""
-    verdicts = StopAudit(spark, args.output).run(args.input).groupBy("verdict").count()
-    print(*(f"{verdict}={count}" for verdict, count in sorted(verdicts.collect())))
+    _print_counts(StopAudit(spark, args.output).run(args.input), "verdict")
+
+
+def _date_stops(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Date every stop from daily spend, count those that the log misses, and show how the dates agree with it."""
+    report = run_stop_timeline(spark, args.input, args.output, settings.periods, settings.rules)
+    _print_counts(report.table("stops"), "source")
+    report.unstamped("agreement").orderBy("detail_type").show()
 
 
 def _biweekly(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -111,8 +136,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace, settings: Settings)
 
 def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Load CSV extracts into stored tables, and count what was set aside."""
-    if args.csv:
-        lines = read_extract_folder(spark, args.input)
+    if args.csv or args.multiline:
+        lines = read_extract_folder(spark, args.input, args.multiline)
     else:
         lines = read_checked(spark, args.input, ["extract_lines"])["extract_lines"]
     stored = ExtractTables(spark, args.output)
@@ -120,6 +145,11 @@ def _load(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
     print(f"stored={load.stored.count()} rejected_lines={load.rejected.count()}")
 
 
+def _import_csv(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Turn a folder of headered CSV files into Parquet, or say where the first one is malformed."""
+    load_csv(spark, args.input, StructType.fromDDL(args.columns)).complete().write.parquet(args.output)
+
+
 def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Keep a stored table current as input files arrive."""
     job = _STREAMS[args.name](spark, args.output, settings)
@@ -127,12 +157,18 @@ def _stream(spark: SparkSession, args: argparse.Namespace, settings: Settings) -
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    """Write a ready-made query's result as Parquet, or show its first rows."""
+    """Write a ready-made query's result as Parquet or CSV, or show its first rows."""
     result = QUERIES[args.name](spark, args.input, settings)
-    if args.output:
-        result.write.parquet(args.output)
-    else:
+    if not args.output:
         result.show(truncate=False)
+    elif args.csv:
+        write_csv(result, args.output)
+    else:
+        result.write.parquet(args.output)
+
+
+def _print_counts(table: DataFrame, column: str) -> None:
+    print(*(f"{value}={count}" for value, count in sorted(table.groupBy(column).count().collect())))
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -150,10 +186,14 @@ def _parser() -> argparse.ArgumentParser:
 
     add("weekly", _weekly)
     add("briefing", _briefing)
+    add("budget-plan", _budget_plan)
     add("follow-up", _follow_up)
     add("audit-stops", _audit_stops)
+    add("date-stops", _date_stops)
     add("biweekly", _biweekly)
     add("cohort", _cohort)
+    add("publish", _publish).add_argument("--database", default=DATABASE, help="where the table names go")
+    add("import-csv", _import_csv).add_argument("--columns", required=True, help="such as 'name string, spend double'")
 
     backfill = add("backfill", _backfill)
     backfill.add_argument("--weeks", type=_positive, required=True, help="how many weeks to cover")
@@ -161,6 +201,7 @@ def _parser() -> argparse.ArgumentParser:
 
     load = add("load", _load)
     load.add_argument("--csv", action="store_true", help="the input folder holds CSV files, not tables")
+    load.add_argument("--multiline", action="store_true", help="the same, and quoted fields may hold line breaks")
     load.add_argument("--restate", action="store_true", help="update campaign_daily instead of adding records")
 
     stream = add("stream", _stream)
@@ -168,7 +209,9 @@ def _parser() -> argparse.ArgumentParser:
     stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'")
     stream.add_argument("--files-per-batch", type=_positive, help="take in at most this many files at a time")
 
-    add("query", _query, needs_output=False).add_argument("name", choices=QUERIES, metavar="NAME", help="see 'list'")
+    query = add("query", _query, needs_output=False)
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="see 'list'")
+    query.add_argument("--csv", action="store_true", help="write CSV files that import-csv loads without loss")
     return parser
 
 
@@ -198,7 +241,7 @@ def _pair(text: str) -> tuple[str, str]:
 
 def _rule(text: str) -> tuple[str, float]:
     name, value = _pair(text)
-    types = {field.name: _positive if field.type == "int" else float for field in fields(Rules)}
+    types = {field.name: int if field.type == "int" else float for field in fields(Rules)}
     if name not in types:
         raise argparse.ArgumentTypeError(f"choose one of {', '.join(types)}")
     return name, types[name](value)
