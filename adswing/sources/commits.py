@@ -69,27 +69,27 @@ class CommitLog:
         return self._files.exists(self._path(f"{number}.json"))
 
     def _path(self, name: str) -> Any:
-        return _hadoop_path(self._spark, f"{self._folder}/{name}")
+        return hadoop_path(self._spark, f"{self._folder}/{name}")
 
 
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
-    return _file_system(spark, path).exists(_hadoop_path(spark, path))
+    return _file_system(spark, path).exists(hadoop_path(spark, path))
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether there is a file, and not a folder, at ``path``."""
-    return _file_system(spark, path).isFile(_hadoop_path(spark, path))
+    return _file_system(spark, path).isFile(hadoop_path(spark, path))
 
 
 def qualified(spark: SparkSession, path: str) -> str:
     """A path in full, with its file system."""
-    return _file_system(spark, path).makeQualified(_hadoop_path(spark, path)).toString()
+    return _file_system(spark, path).makeQualified(hadoop_path(spark, path)).toString()
 
 
 def subfolders(spark: SparkSession, folder: str) -> list[str]:
     """The names of a folder's data folders, sorted; none if it doesn't exist."""
-    files, path = _file_system(spark, folder), _hadoop_path(spark, folder)
+    files, path = _file_system(spark, folder), hadoop_path(spark, folder)
     entries = files.listStatus(path) if files.exists(path) else []
     names = (entry.getPath().getName() for entry in entries if entry.isDirectory())
     return sorted(name for name in names if not name.startswith("_"))
@@ -103,9 +103,10 @@ def read_committed(spark: SparkSession, schema: Record, *paths: str) -> DataFram
     return spark.read.schema(struct).parquet(*paths)
 
 
-def _hadoop_path(spark: SparkSession, path: str) -> Any:
-    return spark._jvm.org.apache.hadoop.fs.Path(path)
+def hadoop_path(spark: SparkSession, path: str) -> Any:
+    """A path as the JVM's file systems take it."""
+    return getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
 
 
 def _file_system(spark: SparkSession, path: str) -> Any:
-    return _hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())
+    return hadoop_path(spark, path).getFileSystem(spark._jsc.hadoopConfiguration())

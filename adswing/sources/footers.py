@@ -1,28 +1,40 @@
-"""Finding the Parquet files of a table that lack one of its columns, which Spark would silently read as null.
-
-The Parquet reader refuses a file without a column that is required. So the table is scanned once more with all its
-declared columns required, under a filter that any row group's statistics rule out. That scan shares the table's file
-listing, prunes partitions like any other, and has the executors open only footers.
-"""
+"""What the footers of Parquet files say about their columns. PySpark has no call for this, so the JVM's are used."""
 
 from __future__ import annotations
 
 import json
 import re
 
+from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from adswing.sources.commits import hadoop_path
+
+_FILE_READER = "org.apache.parquet.hadoop.ParquetFileReader"
+_CONVERTER = "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
 _MISSING = re.compile(r"reading file (\S+?)\.\s.*?Required column is missing in data file\. Col: \[(.*?)\]", re.DOTALL)
 _LEAST_VALUES = {"bigint": -(2**63), "int": -(2**31), "smallint": "-32768S", "tinyint": "-128Y", "string": "''"}
 
 
+def file_schema(spark: SparkSession, path: str) -> StructType:
+    """The schema of one file, without the job that Spark's own inference would run."""
+    opened = getattr(spark._jvm, _FILE_READER).open(spark._jsc.hadoopConfiguration(), hadoop_path(spark, path))
+    try:
+        converter = getattr(spark._jvm, _CONVERTER)(spark._jsparkSession.sessionState().conf())
+        return _from_jvm(converter.convert(opened.getFileMetaData().getSchema()))
+    finally:
+        opened.close()
+
+
 def missing_column(table: DataFrame, declared: StructType, wanted_rows: str = "true") -> tuple[str, str] | None:
     """A declared column and a file without it, among the files that a scan for the ``wanted_rows`` would open.
 
-    ``table`` must come straight from ``spark.read.parquet``, and have a declared column of integers or texts.
+    Spark silently reads such a column as null, unless it is required. So ``table``, which must come straight from
+    ``spark.read.parquet``, is scanned with all declared columns required, under a filter that any row group's
+    statistics rule out. That scan shares the table's file listing, and has the executors read only footers.
     """
     required, in_files = _with_required_columns(table, declared)
     bounded = [(name, kind) for name, kind in required.dtypes if name in in_files and kind in _LEAST_VALUES]
@@ -39,7 +51,7 @@ def missing_column(table: DataFrame, declared: StructType, wanted_rows: str = "t
 def _with_required_columns(table: DataFrame, declared: StructType) -> tuple[DataFrame, list[str]]:
     """The table and its required columns. A reader would make them optional again, so its relation is copied."""
     spark, opened = table.sparkSession, table._jdf.queryExecution().analyzed().relation()
-    session, stored = spark._jsparkSession, StructType.fromJson(json.loads(opened.dataSchema().json()))
+    session, stored = spark._jsparkSession, _from_jvm(opened.dataSchema())
     required = _required(stored, declared)
     layout = opened.location(), opened.partitionSchema(), session.parseDataType(required.json()), opened.bucketSpec()
     strict = opened.copy(*layout, opened.fileFormat(), opened.options(), session)
@@ -53,3 +65,7 @@ def _required(stored: StructType, declared: StructType) -> StructType:
         return StructField(field.name, kind, nullable=False)
 
     return StructType([tightened(field) for field in stored if field.name in declared.names])
+
+
+def _from_jvm(schema: JavaObject) -> StructType:
+    return StructType.fromJson(json.loads(schema.json()))

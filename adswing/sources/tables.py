@@ -11,7 +11,7 @@ from adswing.functions.dates import between
 from adswing.periods import Periods
 from adswing.session import concurrently
 from adswing.sources.commits import is_file
-from adswing.sources.footers import missing_column
+from adswing.sources.footers import file_schema, missing_column
 from adswing.sources.schemas import DATE_COLUMNS, SCHEMAS, SchemaError, check_schema, declared_schema
 
 Tables = Mapping[str, DataFrame]
@@ -57,7 +57,7 @@ def table_path(folder: str, name: str) -> str:
 
 
 def open_together(tables: Tables, names: Sequence[str]) -> list[DataFrame]:
-    """The named tables. Those of a folder are opened side by side, since each takes a short job."""
+    """The named tables. Those of a folder are opened side by side, since each may take short jobs."""
     if isinstance(tables, TableFolder):
         concurrently(tables.spark, tables.__getitem__, tables.unopened(names))
     return [tables[name] for name in names]
@@ -95,9 +95,11 @@ def read_stream(
 
 def _open_checked(spark: SparkSession, path: str, name: str, periods: Periods | None = None) -> DataFrame:
     """Spark takes a table's schema from any one file. In the others only names count: a wrong type fails on reading."""
+    if is_file(spark, path):
+        return check_schema(name, spark.read.schema(file_schema(spark, path)).parquet(path))
     table, declared = check_schema(name, spark.read.parquet(path)), declared_schema(name)
     day = next((column for column in DATE_COLUMNS if column in declared.names), None)
     wanted = between(day, periods.prev_start, periods.curr_end) if day and periods else "true"
-    if not is_file(spark, path) and (missing := missing_column(table, declared, wanted)):
+    if missing := missing_column(table, declared, wanted):
         raise SchemaError("table {}: column {} is missing in {}".format(name, *missing))
     return table

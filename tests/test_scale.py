@@ -50,6 +50,13 @@ def test_the_market_comparison_reuses_the_sums_of_the_drilldown(awkward_dir, pla
     assert len(re.findall(r"FileScan.*delivery_core", plans_of("client_summary", awkward_dir))) == 1
 
 
+def test_the_flags_and_their_bridge_share_one_pass_over_the_region_feeds(spark, sample_dir, plan_of):
+    compared = QUERIES["market_comparison"](spark, sample_dir)
+    compared.collect()
+    executed, _ = plan_of(compared).split("== Initial Plan ==")
+    assert len(re.findall(r"FileScan.*_region_daily", executed)) == len(REGION_FEEDS)
+
+
 def test_edit_effects_read_only_the_days_around_the_edits(awkward_dir, plans_of):
     [scan] = re.findall(r"FileScan.*delivery_core.*", plans_of("edit_effect", awkward_dir))
     assert "GreaterThanOrEqual(date_utc,2026-06-06), LessThanOrEqual(date_utc,2026-07-19)" in scan
