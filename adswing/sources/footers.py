@@ -9,14 +9,14 @@ from py4j.java_gateway import JavaObject
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
 from adswing.sources.commits import hadoop_path
 
 _FILE_READER = "org.apache.parquet.hadoop.ParquetFileReader"
 _CONVERTER = "org.apache.spark.sql.execution.datasources.parquet.ParquetToSparkSchemaConverter"
 _MISSING = re.compile(r"reading file (\S+?)\.\s.*?Required column is missing in data file\. Col: \[(.*?)\]", re.DOTALL)
-_LEAST_VALUES = {"bigint": -(2**63), "int": -(2**31), "smallint": "-32768S", "tinyint": "-128Y", "string": "''"}
+_LEAST_VALUES = {"bigint": -(2**63), "int": -(2**31), "string": "''"}
 
 
 def file_schema(spark: SparkSession, path: str) -> StructType:
@@ -29,18 +29,24 @@ def file_schema(spark: SparkSession, path: str) -> StructType:
         opened.close()
 
 
-def missing_column(table: DataFrame, declared: StructType, wanted_rows: str = "true") -> tuple[str, str] | None:
-    """A declared column and a file without it, among the files that a scan for the ``wanted_rows`` would open.
+def missing_column(table: DataFrame, wanted_rows: str = "true") -> tuple[str, str] | None:
+    """A column of ``table`` and a file without it, among the files that a scan for the ``wanted_rows`` would open.
 
     Spark silently reads such a column as null, unless it is required. So ``table``, which must come straight from
-    ``spark.read.parquet``, is scanned with all declared columns required, under a filter that any row group's
-    statistics rule out. That scan shares the table's file listing, and has the executors read only footers.
+    ``spark.read``, is scanned with all its columns required, under a filter that any row group's statistics rule out.
+    That scan shares the table's file listing, and has the executors read only footers.
     """
-    required, in_files = _with_required_columns(table, declared)
-    bounded = [(name, kind) for name, kind in required.dtypes if name in in_files and kind in _LEAST_VALUES]
+    # A reader would make the columns optional again, so the table's own relation is copied.
+    session, opened = table.sparkSession._jsparkSession, table._jdf.queryExecution().analyzed().relation()
+    required = _required(_from_jvm(opened.dataSchema()))
+    layout = opened.location(), opened.partitionSchema(), session.parseDataType(required.json()), opened.bucketSpec()
+    relation = opened.copy(*layout, opened.fileFormat(), opened.options(), session)
+    strict = DataFrame(session.baseRelationToDataFrame(relation), table.sparkSession)
+
+    bounded = [(name, kind) for name, kind in strict.dtypes if name in required.names and kind in _LEAST_VALUES]
     impossible = " AND ".join(f"{name} < {_LEAST_VALUES[kind]}" for name, kind in bounded)
     try:
-        required.where(wanted_rows).where(impossible).write.format("noop").mode("append").save()
+        strict.where(wanted_rows).where(impossible).write.format("noop").mode("append").save()
     except (Py4JJavaError, PySparkException) as error:
         if found := _MISSING.search(str(error)):
             return found[2].replace(", ", "."), found[1]
@@ -48,23 +54,10 @@ def missing_column(table: DataFrame, declared: StructType, wanted_rows: str = "t
     return None
 
 
-def _with_required_columns(table: DataFrame, declared: StructType) -> tuple[DataFrame, list[str]]:
-    """The table and its required columns. A reader would make them optional again, so its relation is copied."""
-    spark, opened = table.sparkSession, table._jdf.queryExecution().analyzed().relation()
-    session, stored = spark._jsparkSession, _from_jvm(opened.dataSchema())
-    required = _required(stored, declared)
-    layout = opened.location(), opened.partitionSchema(), session.parseDataType(required.json()), opened.bucketSpec()
-    strict = opened.copy(*layout, opened.fileFormat(), opened.options(), session)
-    return DataFrame(session.baseRelationToDataFrame(strict), spark), required.names
-
-
-def _required(stored: StructType, declared: StructType) -> StructType:
-    def tightened(field: StructField) -> StructField:
-        nested = isinstance(field.dataType, StructType)
-        kind = _required(field.dataType, declared[field.name].dataType) if nested else field.dataType
-        return StructField(field.name, kind, nullable=False)
-
-    return StructType([tightened(field) for field in stored if field.name in declared.names])
+def _required(kind: DataType) -> DataType:
+    if not isinstance(kind, StructType):
+        return kind
+    return StructType([StructField(field.name, _required(field.dataType), nullable=False) for field in kind])
 
 
 def _from_jvm(schema: JavaObject) -> StructType:

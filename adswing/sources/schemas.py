@@ -83,12 +83,16 @@ def check_schema(name: str, table: DataFrame) -> DataFrame:
 
     Narrower number types and further columns or struct fields are welcome, in any order.
     """
-    problems = list(_differences(declared_schema(name), table.schema))
-    if problems:
-        raise SchemaError(f"table {name}: " + "; ".join(problems))
+    check_columns(name, table.schema)
     return table
 
 
+def check_columns(name: str, found: StructType) -> None:
+    """:func:`check_schema` for a schema on its own."""
+    if problems := list(_differences(declared_schema(name), found)):
+        raise SchemaError(f"table {name}: " + "; ".join(problems))
+
+
 def _differences(declared: StructType, found: StructType, prefix: str = "") -> Iterator[str]:
     for field in declared:
         column, wanted = prefix + field.name, field.dataType

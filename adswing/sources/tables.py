@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Iterator, Mapping, Sequence
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from adswing.functions.dates import between
 from adswing.periods import Periods
 from adswing.session import concurrently
 from adswing.sources.commits import is_file
 from adswing.sources.footers import file_schema, missing_column
-from adswing.sources.schemas import DATE_COLUMNS, SCHEMAS, SchemaError, check_schema, declared_schema
+from adswing.sources.schemas import DATE_COLUMNS, SCHEMAS, SchemaError, check_columns, check_schema, declared_schema
 
 Tables = Mapping[str, DataFrame]
 
@@ -94,12 +96,21 @@ def read_stream(
 
 
 def _open_checked(spark: SparkSession, path: str, name: str, periods: Periods | None = None) -> DataFrame:
-    """Spark takes a table's schema from any one file. In the others only names count: a wrong type fails on reading."""
+    """Every wanted file is checked for its columns, and one for their types. Elsewhere a wrong type fails loudly."""
+    declared = declared_schema(name)
+    table = spark.read.schema(declared).parquet(path)
     if is_file(spark, path):
-        return check_schema(name, spark.read.schema(file_schema(spark, path)).parquet(path))
-    table, declared = check_schema(name, spark.read.parquet(path)), declared_schema(name)
+        check_columns(name, file_schema(spark, path))
+        return table
+
     day = next((column for column in DATE_COLUMNS if column in declared.names), None)
     wanted = between(day, periods.prev_start, periods.curr_end) if day and periods else "true"
-    if missing := missing_column(table, declared, wanted):
+    if missing := missing_column(table, wanted):
         raise SchemaError("table {}: column {} is missing in {}".format(name, *missing))
+    if sample := table.where(wanted).select("_metadata.file_path").first():
+        # What the file lacks by now is a partition column.
+        stored = {field.name: field for field in file_schema(spark, unquote(sample.file_path))}
+        check_columns(name, StructType([stored.get(field.name, field) for field in declared]))
+    elif table.isEmpty():
+        check_schema(name, spark.read.parquet(path))
     return table

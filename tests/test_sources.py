@@ -6,17 +6,19 @@ import os
 from datetime import date, datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 
 from adswing import Periods
 from adswing.queries.segments import flagged_segments
 from adswing.sources.commits import CommitLog, ConcurrentWriteError
+from adswing.sources.footers import missing_column
 from adswing.sources.keyed import KeyedTable
 from adswing.sources.reports import ReportStore
 from adswing.sources.schemas import IOS_SPEND, SCHEMAS, SchemaError, check_schema, declared_schema
 from adswing.sources.tables import TableFolder, read_stream, table_path
 from adswing.streaming.weekly_flags import WeeklyFlags
-from tests.builders import add_file, frame, values
+from tests.builders import add_file, arrow_table, frame, values
 
 WEEK, NEXT_WEEK = (Periods.ending(date(2026, 7, day), days=7) for day in (4, 11))
 
@@ -72,18 +74,36 @@ def test_a_column_that_only_some_files_lack_is_noticed(spark, tmp_path, written_
 
 
 def test_only_the_partitions_of_the_periods_are_checked_and_no_file_name_is_collected(spark, tmp_path, monkeypatch):
-    for day, field in ((1, "kpi_actions"), (6, "kpis"), (7, "kpi_actions")):
+    for day, field in (("01-01", "goals"), ("07-01", "kpi_actions"), ("07-06", "kpis"), ("07-07", "kpi_actions")):
         ddl = SCHEMAS["delivery_core"].replace("date_utc date, ", "").replace("kpi_actions", field)
-        folder = f"{table_path(str(tmp_path), 'delivery_core')}/date_utc=2026-07-0{day}"
+        folder = f"{table_path(str(tmp_path), 'delivery_core')}/date_utc=2026-{day}"
         frame(spark, ddl, [({"title": "c"}, None, None, 1), ()]).coalesce(1).write.parquet(folder)
     monkeypatch.setattr(type(spark.range(1)), "inputFiles", None)
 
-    assert TableFolder(spark, str(tmp_path), WEEK)["delivery_core"].count() == 6
+    assert TableFolder(spark, str(tmp_path), WEEK)["delivery_core"].count() == 8
     with pytest.raises(SchemaError, match="column campaign.kpi_actions is missing in .*2026-07-06.*parquet$"):
         TableFolder(spark, str(tmp_path), NEXT_WEEK)["delivery_core"]
 
 
-def test_checking_a_table_reads_nothing_but_footers(spark, tmp_path):
+def test_a_wrong_type_or_a_folder_without_files_is_refused_and_narrower_files_are_widened(spark, tmp_path):
+    folder, rows = tmp_path / "odd name%20", [(WEEK.curr_end, "US", "iOS", False, 1.5, 2, 3)]
+    (folder / "market_daily.parquet").mkdir(parents=True)
+    with pytest.raises(SchemaError, match="can't be opened"):
+        TableFolder(spark, str(folder))["market_daily"]
+
+    def write(path, kind):
+        ddl = SCHEMAS["market_daily"].replace("bigint", kind).replace("(18,6)", "(9,2)")
+        pq.write_table(arrow_table(ddl, rows), path)
+
+    for holder, file in ((folder, "market_daily.parquet/a.parquet"), (tmp_path, "market_daily.parquet")):
+        write(holder / file, "double")
+        with pytest.raises(SchemaError, match="installs is double"):
+            TableFolder(spark, str(holder))["market_daily"]
+        write(holder / file, "int")
+        assert values(TableFolder(spark, str(holder))["market_daily"]) == rows
+
+
+def test_looking_for_missing_columns_reads_nothing_but_footers(spark, tmp_path):
     for _ in range(2):
         add_file(tmp_path, "market_daily", [(WEEK.curr_end, "US", "iOS", False, 1, 2, 3), ()])
     for file in (tmp_path / "market_daily.parquet").iterdir():
@@ -91,7 +111,8 @@ def test_checking_a_table_reads_nothing_but_footers(spark, tmp_path):
         footer = 8 + int.from_bytes(content[-8:-4], "little")
         # The data is blanked on purpose, so that reading any of it would fail.
         file.write_bytes(content[:4] + bytes(len(content) - footer - 4) + content[-footer:])
-    assert TableFolder(spark, str(tmp_path), WEEK)["market_daily"].schema == declared_schema("market_daily")
+    table = spark.read.schema(SCHEMAS["market_daily"]).parquet(table_path(str(tmp_path), "market_daily"))
+    assert missing_column(table, f"p_date = '{WEEK.curr_end}'") is None
 
 
 def test_a_folder_presents_its_tables_as_declared(spark, tmp_path):
