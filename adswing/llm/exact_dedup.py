@@ -13,9 +13,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adswing.llm.frames import annotate, attach, column, measured, text_of
+from adswing.llm.frames import annotate, attach, column, drop_listed, text_of
 from adswing.llm.kernels.arrays import lists
 from adswing.llm.kernels.chunks import Chunking, squeeze_spaces
+from adswing.relational.broadcasts import measured
 from adswing.relational.frames import aggregate, derive, look_up, project
 from adswing.relational.sieve import sift
 from adswing.session import materialize
@@ -50,8 +51,8 @@ def drop_copies(
     """
     verdicts = find_copies(docs, chunking, id_column=id_column, text_column=text_column)
     verdicts = materialize(verdicts.select(*_ROW_KEY, "kept"))
-    losers = measured(verdicts.where("NOT kept").select("doc_id").distinct())
-    untouched = attach(docs, id_column, losers, "left_anti")
+    losers = verdicts.where("NOT kept").select("doc_id").distinct()
+    untouched = drop_listed(docs, id_column, losers)
 
     # Where a kept row shares its id with a dropped one, it takes the text to tell them apart.
     rescued = measured(look_up(verdicts.where("kept").select(*_ROW_KEY), losers, ["doc_id"], "left_semi"))

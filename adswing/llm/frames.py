@@ -12,10 +12,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from adswing.llm.kernels.arrays import SLICE_BYTES, bounded_slices, release_memory
-from adswing.session import materialize
+from adswing.relational.broadcasts import measure
+from adswing.relational.frames import look_up
+from adswing.relational.sieve import Sieve
 
-BROADCAST_BYTES = 32 << 20
-_ROW_BYTES = 32
 # A batch and its result lie outside the heap twice, in the executor and in its Python worker.
 _BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
 
@@ -103,16 +103,17 @@ def attach(frame: DataFrame, key: str, table: DataFrame, how: str = "inner") ->
     return joined.select(*(f"_frame.{name}" for name in _others(frame, added)), *(f"_table.{name}" for name in added))
 
 
-def measured(table: DataFrame) -> DataFrame:
-    """Store a table of scalars for a join, and mark it for broadcast if it fits. A larger one is shuffled."""
-    table = materialize(table)
-    varying = ("string", "binary")
-    widths = [f"ifnull(octet_length({name}), 0)" if kind in varying else "8" for name, kind in table.dtypes]
-    size = table.selectExpr(f"sum({_ROW_BYTES}L + {' + '.join(widths)})").first()[0]
-    if size is None:
-        # A side that is known to be empty lets the optimiser drop the join.
-        return table.limit(0)
-    return F.broadcast(table) if size <= BROADCAST_BYTES else table
+def drop_listed(frame: DataFrame, key: str, listed: DataFrame) -> DataFrame:
+    """The rows whose ``key`` isn't in the one column of ``listed``. Null matches null.
+
+    If that is too large to broadcast, ``frame`` is read twice, and only the rows that a sieve suspects are shuffled.
+    """
+    listed, fits = measure(listed.toDF("key"))
+    if fits:
+        return attach(frame, key, listed, "left_anti")
+    wrapped, sieve = frame.select(column(key).alias("key"), F.struct("*").alias("given")), Sieve(listed, ["key"])
+    cleared = look_up(sieve.passed(wrapped), listed, ["key"], "left_anti")
+    return sieve.rejected(wrapped).union(cleared).select("given.*")
 
 
 def _limit_batches(frame: DataFrame) -> None:

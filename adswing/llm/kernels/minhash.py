@@ -69,14 +69,18 @@ class Similarity:
         sampling, folding = threshold * (1 - threshold) / samples, bits * (math.expm1(load) - load) / (4 * samples) ** 2
         return threshold - _MARGIN * math.sqrt(sampling + folding)
 
+    def links(self, overlaps: np.ndarray, summed_sizes: np.ndarray) -> np.ndarray:
+        """Whether pairs of sets reach the threshold."""
+        return 100 * overlaps >= self.percent * (summed_sizes - overlaps)
+
+    def shingles(self, texts: pa.Array) -> list[pa.Array]:
+        """One column, with the hashes of each text's distinct shingles."""
+        sets = self._hashed_sets(texts)
+        return [lists(sets.members.view(np.int64), sets.offsets)]
+
     def sign(self, texts: pa.Array) -> tuple:
         """The columns of ``SIGNATURE``. Equal digests stand for equal sets."""
-        words = split_words(pc.ascii_lower(texts))
-        offsets = _shingle_offsets(words.offsets, self.width)
-        hashes = np.zeros(offsets[-1], np.uint64)
-        for place in _shingle_words(hash_strings(words.vocabulary)[words.ids], words.offsets, self.width):
-            hashes = scramble(hashes + place)
-        sets = Sets.of(hashes, offsets)
+        sets = self._hashed_sets(texts)
         digests = [hashlib.sha256(sets.members[start:stop]).digest() for start, stop in pairwise(sets.offsets)]
 
         # Each sample is tagged with its index, so that only samples of the same permutation can cancel or agree.
@@ -104,6 +108,14 @@ class Similarity:
             numbers = pa.array((numbers << 32) | place).dictionary_encode().indices.to_numpy().astype(np.int64)
         return Sets.of(numbers, offsets)
 
+    def _hashed_sets(self, texts: pa.Array) -> Sets:
+        words = split_words(pc.ascii_lower(texts))
+        offsets = _shingle_offsets(words.offsets, self.width)
+        hashes = np.zeros(offsets[-1], np.uint64)
+        for place in _shingle_words(hash_strings(words.vocabulary)[words.ids], words.offsets, self.width):
+            hashes = scramble(hashes + place)
+        return Sets.of(hashes, offsets)
+
 
 class Sets(NamedTuple):
     """One set of numbers per text."""
@@ -123,6 +135,14 @@ class Sets(NamedTuple):
         offsets = offsets_of(first[:-1])[offsets]
         return cls(values[first[:-1]], offsets, np.diff(offsets))
 
+    def shared_across(self, labels: np.ndarray) -> np.ndarray:
+        """How many members of each set a set with another label has too. Members must be numbered from 0."""
+        own = np.repeat(labels, self.sizes)
+        some_label, is_shared = np.zeros_like(own), np.zeros(len(own), bool)
+        some_label[self.members] = own
+        is_shared[self.members[some_label[self.members] != own]] = True
+        return np.diff(offsets_of(is_shared[self.members])[self.offsets])
+
     def overlaps(self, row: int, others: np.ndarray) -> np.ndarray:
         """The size of one set's intersection with each of some others, none of which is empty."""
         theirs = self.members[ranges(self.offsets[others], self.sizes[others])]

@@ -12,7 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from adswing.llm.frames import attach, column, measured, uniform
+from adswing.llm.frames import attach, column, uniform
+from adswing.relational.broadcasts import measured
 from adswing.relational.ranking import number_rows, ordering
 from adswing.session import materialize
 

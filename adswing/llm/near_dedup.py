@@ -2,16 +2,18 @@
 
 Texts with equal sets are merged first. The others meet in two passes, neither of which lists a bucket's pairs:
 
-1. Each text meets the first text of each of its buckets. That connects most of any large group in linear time.
-2. In a bucket that still spans several components, the texts outside the largest one meet all others. So no pair that
-   shares a bucket goes unexamined unless it is already connected, and no bucket is capped.
+1. Each text meets the smallest text of each of its buckets. That connects most of any large group in linear time.
+2. In a bucket that still spans several components, the texts outside the largest one meet all others. Where those
+   outsiders are many, as among the pages of one template, the bucket's texts are first regrouped by their rarest
+   shingles (Xiao, Wang, Lin and Yu, 2008), which keeps apart nearly all pairs that aren't linked and none that are.
 
-Meetings take place in tiles of bounded size. A text is sent to a tile only if its sketch has a likely partner there,
-and a tile returns only links that join two components.
+So no link within a bucket is lost, and no bucket is capped. Meetings take place in tiles of bounded size. A text is
+sent to a tile only if its sketch has a likely partner there, and a tile returns only links that join two components.
 """
 
 from __future__ import annotations
 
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -19,18 +21,23 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adswing.llm.frames import annotate, attach, column, measured, text_of
+from adswing.llm.frames import annotate, column, drop_listed, text_of
 from adswing.llm.kernels.minhash import SIGNATURE, Similarity
 from adswing.llm.tiles import map_groups, map_tiles
 from adswing.relational.components import connected_components
 from adswing.relational.frames import aggregate, derive, look_up, project
-from adswing.session import materialize
+from adswing.relational.sieve import Sieve, sift
+from adswing.session import concurrently, materialize
 
 TILE_BYTES = 2 << 20
+# A bucket with more outsiders is regrouped, so that no text meets more than so many others in it.
+CROWDED_OUTSIDERS = 32
 # A short text counts as this long, which bounds the number of pairs in a tile.
 _LEAST_WEIGHT = 4096
+_SLICE_BYTES = 1 << 20
 # A hash of the text tells apart the rows of one id, so that each travels alone however many they are.
 _TEXT_KEY = ["id", "version"]
+_MEMBER = [*_TEXT_KEY, "n_shingles", "component"]
 
 
 def find_near_duplicates(
@@ -50,9 +57,9 @@ def find_near_duplicates(
     empty table gives no rows.
     """
     texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
-    texts = derive(texts, version="hash(text)")
+    texts = derive(texts, version="xxhash64(text)")
     weighed = derive(texts, weight=f"greatest(octet_length(text), {_LEAST_WEIGHT})")
-    signed = materialize(annotate(weighed, F.col("text"), similarity.sign, SIGNATURE, slice_bytes=1 << 20).drop("text"))
+    signed = materialize(annotate(weighed, F.col("text"), similarity.sign, SIGNATURE, _SLICE_BYTES).drop("text"))
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
     components = _components(linkable, texts, similarity, tile_bytes)
     return _with_components(signed, components).selectExpr(
@@ -65,35 +72,57 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """The rows that :func:`find_near_duplicates` keeps, with all their columns unchanged."""
     verdicts = find_near_duplicates(docs, similarity, id_column=id_column, text_column=text_column)
-    return attach(docs, id_column, measured(verdicts.where("NOT kept").select("doc_id")), "left_anti")
+    return drop_listed(docs, id_column, verdicts.where("NOT kept").select("doc_id"))
+
+
+@dataclass(frozen=True)
+class _Referee:
+    """Decides meetings, from the stored ``sketches`` and ``texts`` of all that can take part."""
+
+    sketches: DataFrame
+    texts: DataFrame
+    similarity: Similarity
+    tile_bytes: int
+
+    def links(self, seats: DataFrame) -> DataFrame:
+        """Pairs of components that are linked through a left and a right seat of one ``group``."""
+        seats = materialize(seats.join(self.sketches, _TEXT_KEY))
+        schema = seats.selectExpr("'' AS tile", "is_left", *_TEXT_KEY, "component", "sketch").schema.toNullable()
+        hopeful = map_tiles(seats, self.tile_bytes, partial(_screen, self.similarity, schema.names), schema, _TEXT_KEY)
+        ends = project(hopeful, [], one="id", other="id").schema
+        return map_groups(self.with_texts(hopeful), partial(_confirm, self.similarity), ends)
+
+    def with_texts(self, rows: DataFrame) -> DataFrame:
+        """Add each row's ``text``, once however many input rows repeat it."""
+        return rows.join(self.texts.dropDuplicates(_TEXT_KEY), _TEXT_KEY)
 
 
 def _components(signed: DataFrame, texts: DataFrame, similarity: Similarity, tile_bytes: int) -> DataFrame:
-    any_of = {name: f"any_value({name})" for name in ("sketch", "buckets")}
+    any_of = {name: f"any_value({name})" for name in ("n_shingles", "sketch", "buckets")}
     least = {"id": "min(id)", "version": "min_by(version, id)"}
     sets = materialize(aggregate(signed, ["digest"], **least, weight="max(weight)", rows="count(*)", **any_of))
     originals = project(sets.where("rows > 1"), ["digest"], original="id")
     copies = look_up(signed, originals, ["digest"]).select("id", "original")
 
-    members = project(sets, _TEXT_KEY, bucket="explode(buckets)")
-    shared = aggregate(members, ["bucket"], **least, last="max(id)").where("id < last")
-    firsts = measured(project(shared, ["bucket"], first="id", first_version="version"))
-    members = materialize(members.join(firsts, "bucket"))
-    involved = measured(members.select(*_TEXT_KEY).distinct())
-    sketches = materialize(sets.join(involved, _TEXT_KEY, "left_semi").select(*_TEXT_KEY, "weight", "sketch"))
-    texts = materialize(texts.join(involved, _TEXT_KEY, "left_semi").distinct())
+    members = project(sets, [*_TEXT_KEY, "n_shingles"], bucket="explode(buckets)")
+    members = materialize(sift(members, _shared_buckets(members), ["bucket"]))
+    firsts = aggregate(members, ["bucket"], first="min(struct(n_shingles, id, version))")
+    followers = look_up(members, firsts, ["bucket"]).where("id != first.id OR version != first.version")
+    involved = Sieve(members, _TEXT_KEY)
+    stored = followers, involved.passed(sets.select(*_TEXT_KEY, "weight", "sketch")), involved.passed(texts)
+    followers, sketches, texts = concurrently(sets.sparkSession, materialize, stored)
+
+    referee = _Referee(sketches, texts, similarity, tile_bytes)
+    cores = connected_components(referee.links(_seats_with_first(followers)))
+    unsettled = materialize(_unsettled(materialize(_with_components(followers.drop("first"), cores))))
+    if not unsettled.isEmpty():
+        referee = replace(referee, texts=sift(texts, unsettled, _TEXT_KEY))
+        cores = cores.union(referee.links(_seats_across_components(_thinned(unsettled, referee))))
+    return connected_components(cores.union(copies))
 
-    def links(seats: DataFrame) -> DataFrame:
-        seats = materialize(seats.distinct().join(sketches, _TEXT_KEY))
-        schema = seats.selectExpr("'' AS tile", "is_left", *_TEXT_KEY, "component", "sketch").schema.toNullable()
-        hopeful = map_tiles(seats, tile_bytes, partial(_screen, similarity, schema.names), schema, _TEXT_KEY)
-        ends = project(hopeful, [], one="id", other="id").schema
-        return map_groups(hopeful.join(texts, _TEXT_KEY), partial(_confirm, similarity), ends)
 
-    followers = members.where("id != first OR version != first_version")
-    cores = connected_components(links(_seats_with_first(followers)))
-    stragglers = links(_seats_across_components(materialize(_with_components(followers, cores))))
-    return connected_components(cores.union(stragglers).union(copies))
+def _shared_buckets(members: DataFrame) -> DataFrame:
+    return aggregate(members, ["bucket"], texts="count(*)").where("texts > 1")
 
 
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
@@ -103,24 +132,57 @@ def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
 
 def _seats_with_first(followers: DataFrame) -> DataFrame:
     """The first pass. Buckets with the same first text are one group, so a pair meets once however many it shares."""
-    sides = "stack(2, true, first, first_version, false, id, version) AS (is_left, id, version)"
-    return derive(followers.selectExpr("xxhash64(first, first_version) AS group", sides), component="id")
+    sides = "stack(2, true, first.id, first.version, false, id, version) AS (is_left, id, version)"
+    return derive(followers.selectExpr("xxhash64(first) AS group", sides).distinct(), component="id")
 
 
-def _seats_across_components(followers: DataFrame) -> DataFrame:
-    """The second pass. A bucket's outsiders meet each other, and they meet the members of its largest component.
+def _unsettled(members: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components; an ``outsider`` isn't in the largest.
 
-    For the latter, buckets with the same first insider are pooled, so a large group is sent out a few times and not
-    once per band.
+    Buckets with the same first insider are one ``pool``, in which a pair again meets only once.
     """
-    parts = aggregate(followers, ["bucket", "component"], size="count(*)", anchor="min(xxhash64(id, version))")
-    largest = aggregate(parts, ["bucket"], parts="count(*)", main="min(struct(-size, anchor, component))")
-    mixed = look_up(followers, largest.where("parts > 1"), ["bucket"])
-    outsider = "component != main.component"
-    with_insiders = f"array(struct(xxhash64(main.anchor) AS group, {outsider} AS is_left))"
-    with_outsiders = "transform(array(true, false), side -> struct(bucket AS group, side AS is_left))"
-    seats = f"{with_insiders} || IF({outsider} AND parts > 2, {with_outsiders}, array())"
-    return mixed.selectExpr(*_TEXT_KEY, "component", f"inline({seats})")
+    parts = aggregate(members, ["bucket", "component"], size="count(*)", anchor="min(xxhash64(id, version))")
+    main = "min(struct(-size, anchor, component))"
+    largest = aggregate(parts, ["bucket"], outsiders="sum(size) - max(size)", main=main).where("outsiders > 0")
+    return derive(look_up(members, largest, ["bucket"]), pool="main.anchor", outsider="component != main.component")
+
+
+def _thinned(unsettled: DataFrame, referee: _Referee) -> DataFrame:
+    """Replace the crowded buckets by those of their texts' rarest shingles. Only pairs with a ``host`` need to meet."""
+    kept, is_crowded = ["pool", *_MEMBER, "outsider"], f"outsiders > {CROWDED_OUTSIDERS}"
+    sparse, crowd = project(unsettled.where(f"NOT {is_crowded}"), kept, host="true"), unsettled.where(is_crowded)
+    if crowd.isEmpty():
+        return sparse
+    regrouped = _rare_shingle_buckets(referee.with_texts(crowd.select(*_MEMBER).distinct()), referee.similarity)
+    return sparse.union(_unsettled(regrouped).select(*kept, "host"))
+
+
+def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Put each text into the ``bucket`` of every shingle that can be the rarest which it shares with a linked text.
+
+    A pair's overlap is at most the ``rest`` of either: its shingles from that one on. That leaves ``room`` only for
+    partners up to some size. The smaller of two linked texts has room for its own size, which makes it a ``host``.
+    """
+    listed = annotate(texts, F.col("text"), similarity.shingles, "shingles array<long>", _SLICE_BYTES)
+    uses = project(materialize(listed.drop("text")), _MEMBER, bucket="explode(shingles)")
+    rest = f"row_number() OVER (PARTITION BY {', '.join(_TEXT_KEY)} ORDER BY texts DESC, bucket)"
+    ordered, percent = derive(look_up(uses, _shared_buckets(uses), ["bucket"]), rest=rest), similarity.percent
+    room = f"rest * {100 + percent}L DIV {percent} - n_shingles"
+    rare = ordered.where(f"100L * rest >= {percent} * n_shingles")
+    rare = materialize(project(rare, [*_MEMBER, "bucket"], room=room, host=f"{room} >= n_shingles"))
+    limits = aggregate(rare, ["bucket"], smallest="min(IF(host, n_shingles, NULL))", roomiest="max(room)")
+    return materialize(look_up(rare, limits, ["bucket"]).where("room >= smallest AND n_shingles <= roomiest"))
+
+
+def _seats_across_components(members: DataFrame) -> DataFrame:
+    """The second pass. A pool's outsiders meet all its hosts, and its other insiders the outsiders that are hosts."""
+    pooled = aggregate(members, ["pool", *_TEXT_KEY, "component", "outsider"], host="bool_or(host)")
+    seats = (
+        "outsider, pool, true, host, pool, false, "
+        "outsider AND host, ~pool, true, NOT (outsider OR host), ~pool, false"
+    )
+    stacked = pooled.selectExpr(*_TEXT_KEY, "component", f"stack(4, {seats}) AS (taken, group, is_left)")
+    return stacked.where("taken").drop("taken")
 
 
 def _likely_pairs(similarity: Similarity, tile: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -141,17 +203,20 @@ def _screen(similarity: Similarity, columns: list[str], tile: pa.RecordBatch) ->
 
 
 def _confirm(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
-    """A spanning forest of the tile's true links. Pairs that have been connected meanwhile are skipped."""
+    """A spanning forest of the tile's true links.
+
+    A pair is skipped if it has been connected meanwhile, or if too many shingles of either are in no other component.
+    """
     left, right, likely = _likely_pairs(similarity, tile)
     sets = similarity.exact_sets(tile["text"])
     components = tile["component"].dictionary_encode()
     labels = components.indices.to_numpy().copy()
-    links = []
+    sizes, shareable, links = sets.sizes, sets.shared_across(labels), []
+    likely &= similarity.links(np.minimum(shareable[left, None], shareable[right]), sizes[left, None] + sizes[right])
     for row, partners in zip(left, likely):
         others = right[partners & (labels[right] != labels[row])]
         if len(others):
-            shared = sets.overlaps(row, others)
-            linked = 100 * shared >= similarity.percent * (sets.sizes[row] + sets.sizes[others] - shared)
+            linked = similarity.links(sets.overlaps(row, others), sizes[row] + sizes[others])
             joined = np.unique(labels[others[linked]])
             links += [(labels[row], label) for label in joined]
             labels[np.isin(labels, joined)] = labels[row]

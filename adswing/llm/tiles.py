@@ -11,7 +11,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
-from adswing.llm.frames import map_batches, measured
+from adswing.llm.frames import map_batches
+from adswing.relational.broadcasts import measured
 from adswing.relational.frames import aggregate, derive, shuffle_partitions
 
 _ROWS_PER_RESULT_BATCH = 4096

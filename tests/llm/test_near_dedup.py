@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import random
-from itertools import combinations
+from collections import defaultdict
+from itertools import combinations, product
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
-from adswing.llm.kernels.minhash import Similarity
+from adswing.llm import near_dedup
+from adswing.llm.kernels.minhash import Sets, Similarity
 from adswing.llm.near_dedup import find_near_duplicates
 from adswing.llm.tiles import map_groups
-from tests.builders import values
+from tests.builders import frame, values
 from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
 
 
@@ -44,13 +46,64 @@ def hard_corpus():
     return list(zip(chance.sample(range(-99, 9999), len(texts)), texts))
 
 
-@pytest.mark.parametrize(("width", "tile_bytes"), [(2, 100_000), (5, 2 << 20)])
-def test_groups_are_those_of_all_pairs(spark, width, tile_bytes):
+def templated_pages(count, own_words=42):
+    template = " ".join(f"t{number}" for number in range(250))
+    return [(page, " ".join([template, *(f"p{page}w{n}" for n in range(own_words))])) for page in range(count)]
+
+
+@pytest.mark.parametrize(("width", "tile_bytes", "crowded"), [(2, 100_000, 10**6), (2, 100_000, 0), (5, 2 << 20, 32)])
+def test_groups_are_those_of_all_pairs(spark, monkeypatch, width, tile_bytes, crowded):
     rows = hard_corpus()
+    monkeypatch.setattr(near_dedup, "CROWDED_OUTSIDERS", crowded)
     found = find_near_duplicates(documents(spark, rows), Similarity(width), tile_bytes=tile_bytes)
     assert values(found) == brute_force(rows, width)
 
 
+def test_every_linked_pair_still_meets_after_regrouping_by_rare_shingles(spark):
+    chance, similarity = random.Random(19), Similarity(width=1)
+    sets = [frozenset(chance.sample("abcdefghijklmn", chance.randint(4, 12))) for _ in range(300)]
+    rows = [(number, 0, len(words), number % 40, " ".join(words)) for number, words in enumerate(sets)]
+    texts = frame(spark, "id long, version long, n_shingles long, component long, text string", rows)
+    regrouped = near_dedup._unsettled(near_dedup._rare_shingle_buckets(texts, similarity))
+    sides = defaultdict(lambda: ([], []))
+    for group, is_left, number in values(near_dedup._seats_across_components(regrouped), "group", "is_left", "id"):
+        sides[group][is_left].append(number)
+
+    apart = [(a, b) for a, b in combinations(range(len(sets)), 2) if (a - b) % 40]
+    linked = {frozenset((a, b)) for a, b in apart if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])}
+    assert len(linked) > 100
+    assert linked <= {frozenset(pair) for both in sides.values() for pair in product(*both)}
+
+
+def test_the_pages_of_one_template_are_compared_in_proportion_to_their_number(spark):
+    def comparisons(count):
+        of_sketches, of_sets = spark.sparkContext.accumulator(0), spark.sparkContext.accumulator(0)
+
+        class CountedSets(Sets):
+            def overlaps(self, row, others):
+                of_sets.add(len(others))
+                return super().overlaps(row, others)
+
+        class Counted(Similarity):
+            def estimates(self, left, right):
+                of_sketches.add(len(left) * len(right))
+                return super().estimates(left, right)
+
+            def exact_sets(self, texts):
+                return CountedSets(*super().exact_sets(texts))
+
+        # Any two pages are 75% alike, and every tenth has a true near copy.
+        pages = templated_pages(count)
+        rows = [*pages, *((count + page, f"{text} more") for page, text in pages[::10])]
+        found = find_near_duplicates(documents(spark, rows), Counted(width=2))
+        assert values(found, "doc_id", "component_id") == [(doc_id, doc_id % count) for doc_id, _ in rows]
+        return np.array([of_sketches.value, of_sets.value])
+
+    few, many = comparisons(2000), comparisons(8000)
+    assert (many < 5 * few).all()
+    assert many[1] < 8000
+
+
 def test_rows_with_one_id_are_one_document_and_rows_without_stay(spark):
     rows = [(1, "a b"), (2, "a b"), (2, "a b"), (2, "c d"), (3, "c d"), (None, "a b")]
     assert values(find_near_duplicates(documents(spark, rows)), "doc_id", "component_id", "kept") == [

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 from adswing.llm import frames
 from adswing.llm.kernels.arrays import bounded_slices
 from adswing.llm.tiles import map_tiles
+from adswing.relational import broadcasts
 from tests.builders import configured, frame, values
 
 
@@ -30,8 +31,8 @@ def test_a_table_is_broadcast_only_if_it_is_measured_to_fit(spark, monkeypatch,
     rows = spark.range(100)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         for limit, broadcast in ((10_000, True), (1000, False)):
-            monkeypatch.setattr(frames, "BROADCAST_BYTES", limit)
-            odd = frames.attach(rows, "id", frames.measured(rows.where("id % 2 = 0")), "left_anti")
+            monkeypatch.setattr(broadcasts, "BROADCAST_BYTES", limit)
+            odd = frames.attach(rows, "id", broadcasts.measured(rows.where("id % 2 = 0")), "left_anti")
             odd.explain()
             assert ("Broadcast" in capsys.readouterr().out) == broadcast
             assert values(odd, "id") == list(range(1, 100, 2))
