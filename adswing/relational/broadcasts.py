@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from adswing.session import materialize
 
@@ -12,13 +13,16 @@ BROADCAST_BYTES = 32 << 20
 ENTRY_BYTES = 32
 
 
+def table_bytes(table: DataFrame) -> int:
+    """About how much memory a table takes as one side of a join."""
+    widths = [f"{ENTRY_BYTES}L", *map(_width, table.schema)]
+    return table.selectExpr(f"ifnull(sum({' + '.join(widths)}), 0)").first()[0]
+
+
 def measure(table: DataFrame) -> tuple[DataFrame, bool]:
-    """Store a table of scalars for a join, and tell whether it fits a broadcast. If so, it is marked for one."""
+    """Store a table for a join, and tell whether it fits a broadcast. If so, it is marked for one."""
     table = materialize(table)
-    varying = ("string", "binary")
-    widths = [f"ifnull(octet_length({name}), 0)" if kind in varying else "8" for name, kind in table.dtypes]
-    size = table.selectExpr(f"sum({ENTRY_BYTES}L + {' + '.join(widths)})").first()[0]
-    if size is None:
+    if not (size := table_bytes(table)):
         # A side that is known to be empty lets the optimiser drop the join.
         return table.limit(0), True
     return (F.broadcast(table), True) if size <= BROADCAST_BYTES else (table, False)
@@ -27,3 +31,9 @@ def measure(table: DataFrame) -> tuple[DataFrame, bool]:
 def measured(table: DataFrame) -> DataFrame:
     """The table of :func:`measure`, for a join that may as well shuffle one that doesn't fit."""
     return measure(table)[0]
+
+
+def _width(field: StructField) -> str:
+    if isinstance(field.dataType, StringType | BinaryType):
+        return f"ifnull(octet_length({field.name}), 0)"
+    return "8" if isinstance(field.dataType, AtomicType) else f"ifnull(octet_length(to_json({field.name})), 0)"

@@ -8,10 +8,15 @@ by aggregation and joined back, so no task has to hold all the neighbours of a h
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from adswing.relational.broadcasts import table_bytes
 from adswing.relational.frames import aggregate, look_up, project
 from adswing.session import materialize
 
+# Up to this size, the edges stay in one partition, since a pass's shuffles would take far longer than its work.
+UNSHUFFLED_BYTES = 4 << 20
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map each ``node`` to the least node of its component, its ``root``. Roots have no row.
@@ -21,22 +26,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ends = ", ".join(edges.columns)
     downhill = project(edges, [], node=f"greatest({ends})", root=f"least({ends})")
     edges = materialize(downhill.where("node != root").distinct())
-    while not _only_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+    is_small = table_bytes(edges) <= UNSHUFFLED_BYTES
+    while not _only_stars(laid_out := edges.coalesce(1) if is_small else edges):
+        edges = materialize(_small_star(_large_star(laid_out, is_small), is_small))
     return edges
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
+def _least_neighbours(edges: DataFrame, is_small: bool) -> DataFrame:
+    least = aggregate(edges, ["node"], lowest="min(root)")
+    return F.broadcast(least) if is_small else least
+
+
+def _large_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Hand each node's greater neighbours on to its least neighbour."""
-    onward = aggregate(edges, ["node"], onward="min(root)").withColumnRenamed("node", "root")
+    onward = _least_neighbours(edges, is_small).toDF("root", "onward")
     return project(look_up(edges, onward, ["root"], "left"), ["node"], root="coalesce(onward, root)")
 
 
-def _small_star(edges: DataFrame) -> DataFrame:
+def _small_star(edges: DataFrame, is_small: bool) -> DataFrame:
     """Tie each node and its lesser neighbours to the least of them."""
-    lowest = aggregate(edges, ["node"], lowest="min(root)")
-    tied = look_up(edges, lowest, ["node"]).selectExpr("IF(root = lowest, node, root)", "lowest")
-    return tied.toDF("node", "root").distinct()
+    tied = look_up(edges, _least_neighbours(edges, is_small), ["node"])
+    return tied.selectExpr("IF(root = lowest, node, root)", "lowest").toDF("node", "root").distinct()
 
 
 def _only_stars(edges: DataFrame) -> bool:

@@ -23,6 +23,8 @@ _WORDS = 8
 _BLOCK_BITS = 64 * _WORDS
 # Each hash has an equal lane of a block's words to itself.
 _HASH_COUNTS = (1, 2, 4, 8)
+# A task ships each block that it touches, so it should have many hashes for each.
+_HASHES_PER_TASK = 4_000_000
 
 
 class Shape(NamedTuple):
@@ -66,7 +68,9 @@ class Sieve:
         self._types = wanted.select(*keys).dtypes
         self._keys, self._hash = keys, f"xxhash64({', '.join(keys)})"
         hashes = materialize(project(wanted, [], _hash=self._hash))
-        self.shape = sizing.shape(hashes.selectExpr("approx_count_distinct(_hash)").first()[0])
+        count, distinct = hashes.selectExpr("count(*)", "approx_count_distinct(_hash)").first()
+        self.shape = sizing.shape(distinct)
+        hashes = hashes.coalesce(1 + count // _HASHES_PER_TASK)
         words = {f"_word{word}": f"bit_or({mask})" for word, mask in enumerate(self._masks())}
         placed = self._place(hashes, "_hash").withColumnRenamed("_block", "_filled")
         self._blocks = aggregate(placed, ["_filled"], **words)

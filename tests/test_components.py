@@ -2,6 +2,8 @@ from __future__ import annotations
 
 import random
 
+import pytest
+
 from adswing.relational import components
 from tests.builders import frame, values
 
@@ -20,7 +22,9 @@ def roots_by_search(edges):
     return sorted((node, root) for node, root in roots.items() if node != root)
 
 
-def test_chains_hubs_and_random_graphs_take_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize("unshuffled_bytes", [0, components.UNSHUFFLED_BYTES])
+def test_chains_hubs_and_random_graphs_take_few_passes(spark, monkeypatch, unshuffled_bytes):
+    monkeypatch.setattr(components, "UNSHUFFLED_BYTES", unshuffled_bytes)
     chance = random.Random(3)
     shuffled = chance.sample(range(1000, 1200), 200)
     edges = [
