@@ -42,10 +42,6 @@ class Whitening:
     variances: np.ndarray
     axes: np.ndarray
 
-    def apply(self, vectors: np.ndarray) -> np.ndarray:
-        """Centre a matrix of vectors, project it on the components and scale each to variance 1."""
-        return (vectors - _mean(self.count, self.sums)) @ (self.axes / np.sqrt(self.variances))
-
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the model to a new folder."""
         settings = {"count": self.count, "sums": list(self.sums), "total_variance": self.total_variance}
@@ -82,10 +78,13 @@ def whiten(rows: DataFrame, model: Whitening, *, vector_column: str = "vector")
     It is null for a vector that isn't usable. Vectors are padded with zeros, or cut, to the width of the model.
     Repeated rows get the same result, and an empty table stays empty.
     """
-    shared = rows.sparkSession.sparkContext.broadcast(model)
+    # Unlike a task, a broadcast carries no code, so it must hold plain arrays.
+    parts = _mean(model.count, model.sums), model.axes / np.sqrt(model.variances)
+    shared = rows.sparkSession.sparkContext.broadcast(parts)
 
     def apply(vectors: pa.Array) -> list[pa.Array]:
-        whitened = shared.value.apply(dense(vectors, len(shared.value.sums), np.float64))
+        mean, projection = shared.value
+        whitened = (dense(vectors, len(mean), np.float64) - mean) @ projection
         return [pc.if_else(vectors.is_valid(), as_lists(whitened), None)]
 
     return annotate(rows, _if_usable(vector_column), apply, "whitened array<double>")
