@@ -13,12 +13,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from adswing.operators.feeds import StaleFeedsError
+from adswing.periods import Periods
+from adswing.plans import budget
 from adswing.plans.biweekly import run_biweekly_report
 from adswing.plans.briefing import run_weekly_briefing
-from adswing.plans.budget import run_budget_plan
 from adswing.plans.cohort import run_cohort_report
 from adswing.plans.extracts import ExtractTables
 from adswing.plans.history import Backfill
+from adswing.plans.linking import read_relinked
 from adswing.plans.restatement import PublishedHistory
 from adswing.plans.reviews import StopAudit, run_follow_up, run_stop_timeline
 from adswing.plans.weekly import run_weekly_report
@@ -29,8 +31,8 @@ from adswing.session import build_session
 from adswing.sources.catalog import DATABASE
 from adswing.sources.csv_files import read_extract_folder
 from adswing.sources.csv_tables import MalformedCsvError, load_csv, write_csv
-from adswing.sources.schemas import SchemaError
-from adswing.sources.tables import read_checked
+from adswing.sources.schemas import REPORT_INPUTS, WEEKLY_INPUTS, SchemaError
+from adswing.sources.tables import Tables, read_checked
 from adswing.streaming.bundle_totals import BundleTotals
 from adswing.streaming.edit_state import EditState
 from adswing.streaming.media_drilldown import MediaDrilldown
@@ -77,17 +79,20 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _weekly(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Store the Monday client report and print its folder."""
-    print(run_weekly_report(spark, args.input, args.output, settings.run_date, settings.rules).folder)
+    source = _source(spark, args, WEEKLY_INPUTS, settings.weeks)
+    print(run_weekly_report(spark, source, args.output, settings.run_date, settings.rules).folder)
 
 
 def _briefing(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Store the readable Monday briefing and print its folder."""
-    print(run_weekly_briefing(spark, args.input, args.output, settings.run_date, settings.rules).folder)
+    source = _source(spark, args, WEEKLY_INPUTS, settings.weeks)
+    print(run_weekly_briefing(spark, source, args.output, settings.run_date, settings.rules).folder)
 
 
 def _budget_plan(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Store the Monday budget plan and print its folder."""
-    print(run_budget_plan(spark, args.input, args.output, settings.run_date, settings.rules).folder)
+    source = _source(spark, args, budget.INPUTS, settings.weeks)
+    print(budget.run_budget_plan(spark, source, args.output, settings.run_date, settings.rules).folder)
 
 
 def _publish(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -118,7 +123,8 @@ def _date_stops(spark: SparkSession, args: argparse.Namespace, settings: Setting
 
 def _biweekly(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Store the two-week report and print its folder."""
-    print(run_biweekly_report(spark, args.input, args.output, settings.periods, settings.rules).folder)
+    source = _source(spark, args, REPORT_INPUTS, settings.periods)
+    print(run_biweekly_report(spark, source, args.output, settings.periods, settings.rules).folder)
 
 
 def _cohort(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
@@ -167,6 +173,10 @@ def _query(spark: SparkSession, args: argparse.Namespace, settings: Settings) ->
         result.write.parquet(args.output)
 
 
+def _source(spark: SparkSession, args: argparse.Namespace, names: Sequence[str], periods: Periods) -> str | Tables:
+    return read_relinked(spark, args.input, names, periods) if args.relink else args.input
+
+
 def _print_counts(table: DataFrame, column: str) -> None:
     print(*(f"{value}={count}" for value, count in sorted(table.groupBy(column).count().collect())))
 
@@ -184,13 +194,12 @@ def _parser() -> argparse.ArgumentParser:
         _add_settings(command)
         return command
 
-    add("weekly", _weekly)
-    add("briefing", _briefing)
-    add("budget-plan", _budget_plan)
+    reports = {"weekly": _weekly, "briefing": _briefing, "budget-plan": _budget_plan, "biweekly": _biweekly}
+    for name, run in reports.items():
+        add(name, run).add_argument("--relink", action="store_true", help="link names that differ in case or padding")
     add("follow-up", _follow_up)
     add("audit-stops", _audit_stops)
     add("date-stops", _date_stops)
-    add("biweekly", _biweekly)
     add("cohort", _cohort)
     add("publish", _publish).add_argument("--database", default=DATABASE, help="where the table names go")
     add("import-csv", _import_csv).add_argument("--columns", required=True, help="such as 'name string, spend double'")

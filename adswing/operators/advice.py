@@ -13,7 +13,7 @@ from adswing.functions.metrics import pct_change, ratio
 from adswing.functions.wording import render, render_known
 from adswing.operators.compare import SIDES
 from adswing.operators.feeds import SEGMENT
-from adswing.relational.frames import derive, project, unnest
+from adswing.relational.frames import aggregate, derive, look_up, project, unnest
 from adswing.rules import Rules
 
 # The cause that each kind of driver stands for. Equal scores go to the first listed.
@@ -64,8 +64,16 @@ def recommended_actions(compared: DataFrame, rules: Rules) -> DataFrame:
     return actions.select(*SEGMENT, "priority", "item.action", "item.target")
 
 
-def client_summary(gated: DataFrame, rules: Rules) -> DataFrame:
-    """One line per segment that can be sent as it is, and the figures that it quotes."""
+def client_summary(gated: DataFrame, rules: Rules, answers: DataFrame | None = None) -> DataFrame:
+    """One line per segment that can be sent as it is, and the figures that it quotes.
+
+    A step among the segments' ``answers`` takes the place of the general wording.
+    """
+    steps = "advice.text"
+    if answers is not None:
+        by_action = aggregate(answers, SEGMENT, steps="map_from_entries(collect_list((action, step)))")
+        gated = look_up(gated, by_action, SEGMENT, "left")
+        steps = "transform(advice, item -> nvl(steps[item.action], item.text))"
     quoted = derive(
         primary_cause(gated),
         event_name="event.dim_name",
@@ -82,7 +90,7 @@ def client_summary(gated: DataFrame, rules: Rules) -> DataFrame:
         quoted,
         [*SEGMENT, "dnu_factor", "cpi_cause", *figures, "market_cpi_chg_pct", "cpi_gap_pp"],
         actions="array_join(advice.action, ',')",
-        summary=formats.one_line(_summary()),
+        summary=formats.one_line(_summary(steps)),
     )
 
 
@@ -140,7 +148,7 @@ def _actions(rules: Rules) -> str:
     return shortlist(candidates, fallback=entry("monitor"))
 
 
-def _summary() -> str:
+def _summary(steps: str) -> str:
     """Cause, event, media, market and actions, in that order; parts without values drop out."""
 
     def cause(change: str, link: str, reason: str) -> str:
@@ -153,4 +161,4 @@ def _summary() -> str:
         cpi=wording.direction("cpi_chg_pct"),
         cause=cause("cpi_chg_pct", ", mainly due to ", relabel("cpi_cause", wording.CPI_CAUSES)),
     )
-    return joined(". ", causes, *supporting_figures(), "'Next steps: ' || array_join(advice.text, '; ') || '.'")
+    return joined(". ", causes, *supporting_figures(), f"'Next steps: ' || array_join({steps}, '; ') || '.'")

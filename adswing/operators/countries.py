@@ -5,10 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from adswing.functions import formats, wording
-from adswing.functions.expressions import NO_TEXT, by_label, joined, place_in, relabel
+from adswing.functions.expressions import by_label, joined, place_in, relabel
 from adswing.functions.metrics import ratio
 from adswing.functions.wording import render, render_known
-from adswing.operators import advice, cuts
+from adswing.operators import advice
 from adswing.operators.compare import both, relative_change, with_changes
 from adswing.operators.delivery import add_up
 from adswing.operators.feeds import FEED_MEASURES, SEGMENT
@@ -66,12 +66,11 @@ def country_actions(assessed: DataFrame, flags: DataFrame, segment_sums: DataFra
     )
 
 
-def worded_actions(actions: DataFrame, spend_cuts: DataFrame, budget_moves: DataFrame) -> DataFrame:
+def worded_actions(actions: DataFrame, answers: DataFrame) -> DataFrame:
     """Add to the :func:`country_actions` what to do as ``step``, and a whole ``line_text``.
 
-    Where the answers are known, a step says why spend was cut and where a costly event's budget should go.
+    A step among the countries' ``answers`` takes the place of the general wording.
     """
-    answers = _spend_cut_answers(spend_cuts).unionByName(_budget_answers(budget_moves))
     plain = by_label("action", {code: render(text, dim_name="target") for code, text in wording.ACTIONS.items()})
     answered = derive(look_up(actions, answers, ["region", "action", "target"], "left"), step=f"nvl(step, {plain})")
     others = render_known(wording.FURTHER_SEGMENTS, "nullif(segments - 1, 0)")
@@ -131,27 +130,6 @@ def _countries(segment_sums: DataFrame) -> DataFrame:
     return project(compared, ["region"], **{f"country_{figure}": figure for figure in _FIGURES})
 
 
-def _spend_cut_answers(spend_cuts: DataFrame) -> DataFrame:
-    sums = {name: f"sum(CAST({name} AS DECIMAL(28, 6)))" for name in wording.SPEND_SHIFTS}
-    losses = joined(", ", *(render_known(text, f"nullif({name}, 0)") for name, text in wording.SPEND_SHIFTS.items()))
-    totals = derive(as_doubles(aggregate(spend_cuts, ["region"], **sums)), cause=cuts.main_cause(), losses=losses)
-    step = by_label("cause", {cause: render(text) for cause, text in wording.SPEND_CUTS.items()})
-    return project(totals, ["region"], action="'review_spend_cut'", target=NO_TEXT, step=step)
-
-
-def _budget_answers(budget_moves: DataFrame) -> DataFrame:
-    routes = aggregate(budget_moves.where("cut"), ["region", "from_event", "to_event"], amount="sum(amount)")
-    main = aggregate(
-        routes.withColumnRenamed("from_event", "target"),
-        ["region", "target"],
-        to_event="min_by(to_event, (-amount, to_event))",
-        rest="nullif(sum(amount) - max(amount), 0)",
-        amount="max(amount)",
-    )
-    step = render(wording.BUDGET_MOVE, further=joined("", render_known(wording.FURTHER_MOVES, "rest")))
-    return project(as_doubles(main), ["region", "target"], action="'cut_event_budget'", step=step)
-
-
 def _summary() -> str:
     def change(metric: str) -> str:
         size = render_known("({value:percent})", f"{metric}_chg_pct")

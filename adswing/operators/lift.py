@@ -13,8 +13,10 @@ from pyspark.sql import DataFrame
 from adswing.functions.dates import between, days_around, utc_date
 from adswing.functions.metrics import pct_change, ratio, sum_or_null
 from adswing.operators.delivery import add_up, titled_facts
+from adswing.operators.edits import intent
 from adswing.operators.feeds import active_campaigns
 from adswing.operators.market import MARKET
+from adswing.relational.broadcasts import measured
 from adswing.relational.frames import aggregate, derive, look_up, project
 from adswing.relational.nearest import nearest_neighbours
 from adswing.rules import Rules
@@ -41,8 +43,7 @@ def matched_control_lift(
     day = f"date_sub({utc_date('edited_at')}, {days_early}) AS edit_date"
     edits = materialize(logged.selectExpr("campaign_name", day, *MARKET).distinct())
     span = aggregate(edits, [], first=f"date_sub(min(edit_date), {reach})", last=f"date_add(max(edit_date), {reach})")
-    windows = campaign_windows(delivery_core, *span.first(), reach)
-    windows = materialize(look_up(windows, edits.select("edit_date").distinct(), ["edit_date"], "left_semi"))
+    windows = materialize(campaign_windows(delivery_core, *span.first(), reach))
 
     edited = look_up(edits, windows, _CAMPAIGN_DAY, "left")
     seekers = edited.where(_MEASURABLE).dropna(subset=MARKET)
@@ -51,7 +52,7 @@ def matched_control_lift(
     untouched = look_up(windows.where(_MEASURABLE), disturbed, _CAMPAIGN_DAY, "left_anti")
     markets = active_campaigns(campaign_feed).select("campaign_name", *MARKET).distinct()
     candidates = look_up(untouched, markets, ["campaign_name"])
-    candidates = look_up(candidates, edits.select(*_MARKET_DAY).distinct(), _MARKET_DAY, "left_semi")
+    candidates = look_up(candidates, measured(edits.select(*_MARKET_DAY).distinct()), _MARKET_DAY, "left_semi")
 
     point = [*_MARKET_DAY, "before_spend"]
     chosen = nearest_neighbours(seekers, candidates, _MARKET_DAY, point[-1], "campaign_name", rules.matched_controls)
@@ -60,6 +61,23 @@ def matched_control_lift(
     return _net_changes(look_up(derive(edited, measurable=_MEASURABLE), pools, [*point, "measurable"], "left"))
 
 
+def lift_by_edit_kind(lifts: DataFrame, edit_history: DataFrame) -> DataFrame:
+    """What each kind of edit did on the whole: the geometric mean of its net changes, and that mean's standard error.
+
+    Only days count on which a campaign had edits of a single kind in the market. ``measured`` of them had controls.
+    """
+    case = [*_CAMPAIGN_DAY, *MARKET]
+    edits = derive(edit_history, edit_date=utc_date("edited_at"), kind=f"(object_type, field, {intent()} AS intent)")
+    kinds = aggregate(edits, case, kind="min(kind)", single="min(kind) <=> max(kind)").where("single")
+    figures = {"edit_days": "count(*)", "measured": "count_if(controls > 0)"}
+    for metric in ("cpi", "installs"):
+        growth = f"ln({metric}_ratio / control_{metric}_ratio)"
+        figures[f"net_{metric}_pct"] = f"100 * (exp(avg({growth})) - 1)"
+        error = ratio(f"stddev({growth})", f"sqrt(count({growth}))")
+        figures[f"{metric}_error_pp"] = f"100 * exp(avg({growth})) * {error}"
+    return aggregate(look_up(lifts, kinds, case), ["kind"], **figures).select("kind.*", *figures)
+
+
 def campaign_windows(delivery_core: DataFrame, first: date | None, last: date | None, days: int) -> DataFrame:
     """Each campaign's exact sums over the ``days`` before and after every ``edit_date`` with some delivery before it.
 

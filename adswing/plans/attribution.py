@@ -22,6 +22,7 @@ from adswing.operators import (
     market,
     segments,
 )
+from adswing.operators.answers import answered_steps
 from adswing.operators.bridge import MeasuredBridge, campaign_bridge, measure_bridge, top_campaign_bridge
 from adswing.operators.compare import pivot_periods
 from adswing.operators.members import SEGMENT_MEMBER, Members, segment_members
@@ -231,14 +232,17 @@ class Attribution:
     @_step
     def worded_actions(self) -> DataFrame:
         """The same in words, with the cause of a spend cut and the destination of a budget."""
-        moves = budgets.budget_moves(self.plannable_events, self.rules)
-        return countries.worded_actions(self.country_actions, self.spend_cuts, moves)
+        return countries.worded_actions(self.country_actions, self.answers(["region"]))
 
     @_step
     def market_trend(self) -> DataFrame:
         """The changes of the non-gaming markets."""
         return market.market_trend(self.tables["market_daily"], self.periods)
 
+    def answers(self, keys: Sequence[str]) -> DataFrame:
+        """Why spend was cut and where budgets should go, in words, for segments or for some wider ``keys``."""
+        return answered_steps(self.spend_cuts, budgets.budget_moves(self.plannable_events, self.rules), keys)
+
     def days_of(self, members: DataFrame) -> DataFrame:
         """The daily spend and installs of some published members."""
         return evidence.daily_delivery(members, self.measured_bridge.links, self.tables, self.periods)

@@ -43,7 +43,7 @@ def run_weekly_briefing(
     run.require_coverage()
 
     run.build_together("triggered", "edits")
-    run.build_together("assessment", "ranked_flags")
+    run.build_together("assessment", "ranked_flags", "spend_cuts")
     run.build_together("worded_actions", "graded_evidence")
 
     flags, actions = run.ranked_flags, run.worded_actions

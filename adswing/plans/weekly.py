@@ -7,7 +7,7 @@ from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from adswing.operators import advice, diagnosis, display, edits, segments, summary
+from adswing.operators import advice, diagnosis, display, edits, summary
 from adswing.operators.feeds import SEGMENT
 from adswing.operators.market import COMPARISON_COLUMNS, GATE_COLUMNS
 from adswing.periods import Periods
@@ -41,7 +41,10 @@ def run_weekly_report(
     run = Attribution(tables, weeks, rules, store=FOR_ASSESSMENT | {"assessment", "edits"})
     run.require_coverage()
 
-    flags, concluded = segments.flagged_segments(run.flags), diagnosis.conclusions(run.assessment, rules)
+    run.build_together("triggered", "edits")
+    run.build_together("assessment", "ranked_flags", "spend_cuts")
+
+    flags, concluded = run.ranked_flags, diagnosis.conclusions(run.assessment, rules)
     outputs = {
         "flags": flags,
         "details": run.details,
@@ -51,7 +54,7 @@ def run_weekly_report(
         "budget_changes": edits.budget_change(run.details, run.edits, rules),
         "graded_evidence": edits.evidence_grade(run.assessment, run.edits),
         "actions": advice.recommended_actions(run.assessment, rules),
-        "client_summaries": advice.client_summary(run.assessment, rules),
+        "client_summaries": advice.client_summary(run.assessment, rules, run.answers(SEGMENT)),
         "summary": summary.summary_by_filter(run.flags, rules),
         "overview": display.overview_table(flags, rules),
         "detail_table": display.detail_table(run.details, rules),

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from adswing.operators import advice, countries, delivery, edits, evidence, lift, market, timeline
-from adswing.operators.feeds import SEGMENT
-from adswing.plans.attribution import FOR_EVIDENCE, Attribution
+from adswing.operators.feeds import SEGMENT, union_campaign_feeds
+from adswing.plans.attribution import FOR_EVIDENCE
 from adswing.queries.settings import DEFAULTS, Settings
+from adswing.sources.schemas import CAMPAIGN_FEEDS
 from adswing.sources.tables import TableFolder, open_together
 
 
@@ -111,15 +112,21 @@ def graded_evidence_lines(spark: SparkSession, data_dir: str, settings: Settings
 
 def matched_control_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """What edits did to a campaign's cost and installs, net of the trend of similar campaigns that weren't edited."""
-    return _lift(settings.attribution(spark, data_dir), TableFolder(spark, data_dir), days_early=0)
+    return _lift(TableFolder(spark, data_dir), settings, days_early=0)
+
+
+def lift_by_edit_kind(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """What raising budgets, blocking media and each other kind of edit did on the whole, with its standard error."""
+    tables = TableFolder(spark, data_dir)
+    return lift.lift_by_edit_kind(_lift(tables, settings, days_early=0), tables["edit_history"])
 
 
 def placebo_lift(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The same comparison just before each edit, where a sound match finds no effect."""
-    days_early = settings.rules.edit_effect_days + 1
-    return _lift(settings.attribution(spark, data_dir), TableFolder(spark, data_dir), days_early)
+    return _lift(TableFolder(spark, data_dir), settings, days_early=settings.rules.edit_effect_days + 1)
 
 
-def _lift(run: Attribution, all_days: TableFolder, days_early: int) -> DataFrame:
-    log, facts = open_together(all_days, ["edit_history", "delivery_core"])
-    return lift.matched_control_lift(log, run.campaign_feed, facts, run.rules, days_early)
+def _lift(tables: TableFolder, settings: Settings, days_early: int) -> DataFrame:
+    log, facts, *feeds = open_together(tables, ["edit_history", "delivery_core", *CAMPAIGN_FEEDS])
+    campaign_feed = union_campaign_feeds(*feeds, settings.periods)
+    return lift.matched_control_lift(log, campaign_feed, facts, settings.rules, days_early)

@@ -6,13 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from adswing.operators import audits, links, sharing
 from adswing.operators.delivery import scan_delivery_facts
-from adswing.operators.feeds import union_campaign_feeds
-from adswing.periods import Periods
+from adswing.plans.linking import LINKED_TABLES, match_audit, read_relinked
 from adswing.queries.settings import DEFAULTS, Settings
-from adswing.sources.schemas import CAMPAIGN_FEEDS, DELIVERY_FACTS, REPORT_INPUTS
-from adswing.sources.tables import TableFolder, Tables, open_together, read_checked
-
-_LINKED_TABLES = (*CAMPAIGN_FEEDS, "delivery_core")
+from adswing.sources.schemas import DELIVERY_FACTS, REPORT_INPUTS
+from adswing.sources.tables import TableFolder, open_together, read_checked
 
 
 def input_quality_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -33,7 +30,7 @@ def delivery_reconciliation(spark: SparkSession, data_dir: str, settings: Settin
 
 def campaign_match_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The link by campaign name: which delivery spend reaches no segment, and which several."""
-    return _match_audit(settings.tables(spark, data_dir), settings.periods)
+    return match_audit(settings.tables(spark, data_dir), settings.periods)
 
 
 def campaign_link_candidates(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -44,9 +41,7 @@ def campaign_link_candidates(spark: SparkSession, data_dir: str, settings: Setti
 
 def relinked_match_audit(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The link by campaign name once the names that differ only in case or padding are spelled alike."""
-    tables = read_checked(spark, data_dir, _LINKED_TABLES, settings.periods)
-    proposals = links.campaign_link_candidates(_match_audit(tables, settings.periods), max_edits=0)
-    return _match_audit(links.relink(tables, links.certain_links(proposals)), settings.periods)
+    return match_audit(read_relinked(spark, data_dir, LINKED_TABLES, settings.periods), settings.periods)
 
 
 def allocated_segment_delivery(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -59,8 +54,3 @@ def allocated_segment_delivery(spark: SparkSession, data_dir: str, settings: Set
 def shared_campaign_groups(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """The groups of segments that chains of shared campaigns tie together."""
     return sharing.shared_campaign_groups(settings.attribution(spark, data_dir).campaign_feed)
-
-
-def _match_audit(tables: Tables, periods: Periods) -> DataFrame:
-    android, ios, core = open_together(tables, _LINKED_TABLES)
-    return audits.campaign_match_audit(union_campaign_feeds(android, ios, periods), core, periods)

@@ -13,12 +13,18 @@ from adswing import Rules
 from adswing.operators.budgets import budget_moves, event_budgets
 from adswing.plans.briefing import run_weekly_briefing
 from adswing.plans.budget import run_budget_plan
+from adswing.plans.weekly import run_weekly_report
 from adswing.queries.settings import DEFAULTS
 from adswing.sources.reports import ReportStore
 from tests.builders import Inputs, frame, values
 
 EVENTS = "region string, os string, app_id string, event_name string, spend decimal(20,2), cpi double, to_cut boolean"
 MONDAY = date(2026, 7, 13)
+STEPS = {
+    "US": "cut the budget of event purchase and move $80 to event signup and $40 to other cheaper ones",
+    "JP": "confirm the spend cut, which was mainly deliberate "
+    "($400 cut by logged edits, $100 lost otherwise, $50 gained by other campaigns)",
+}
 
 
 def moves_one_by_one(events, percent):
@@ -83,12 +89,13 @@ def test_a_plan_names_events_and_amounts_and_a_rerun_replaces_it(spark, data_dir
     assert planned == {"install": 360, "level": 80, "purchase": 880, "signup": 480}
 
 
-def test_the_briefing_says_where_a_budget_goes_and_that_a_cut_was_deliberate(spark, data_dir, tmp_path):
+def test_the_client_summaries_say_where_a_budget_goes_and_that_a_cut_was_deliberate(spark, data_dir, tmp_path):
+    summaries = run_weekly_report(spark, data_dir, str(tmp_path), MONDAY).table("client_summaries")
+    lines = dict(values(summaries, "region", "summary"))
+    assert [f"Next steps: {step}" in lines[region] for region, step in STEPS.items()] == [True, True]
+
+
+def test_the_briefing_says_the_same_of_the_countries(spark, data_dir, tmp_path):
     briefing = run_weekly_briefing(spark, data_dir, str(tmp_path), MONDAY)
-    steps = {
-        "US": "cut the budget of event purchase and move $80 to event signup and $40 to other cheaper ones",
-        "JP": "confirm the spend cut, which was mainly deliberate "
-        "($400 cut by logged edits, $100 lost otherwise, $50 gained by other campaigns)",
-    }
     openings = values(briefing.table("lines").where("line_no <= 2 AND region != 'BR'"), "region", "line_html")
-    assert [steps[region] in line for region, line in openings] == [True] * 4
+    assert [STEPS[region] in line for region, line in openings] == [True] * 4

@@ -10,10 +10,12 @@ from itertools import product
 
 import pytest
 
+from adswing import cli
 from adswing.operators import links
 from adswing.plans.attribution import Attribution
 from adswing.queries.audits import campaign_link_candidates
 from adswing.relational.similarity import candidate_pairs, edit_distance_join
+from adswing.sources.reports import ReportStore
 from adswing.sources.tables import TableFolder
 from tests.builders import PERIODS, Inputs, frame, values
 
@@ -90,5 +92,10 @@ def test_proposals_are_ranked_and_the_certain_ones_bring_spend_back_into_the_dri
 
     tables = TableFolder(spark, data_dir)
     assert drilled(tables) == [(200, "été_22")]
-    relinked = links.relink(tables, links.certain_links(candidates))
-    assert drilled(relinked) == [(100, "Été_1"), (200, "été_22"), (300, " BURST_9 ")]
+    best = links.relink(tables, candidates.where("rank = 1"))
+    assert drilled(best) == [(200, "été_22"), (300, " BURST_9 "), (500, "Été_1")]
+
+    options = ["--input", data_dir, "--output", str(tmp_path), "--run-date", "2026-07-13"]
+    assert cli.main(["biweekly", "--relink", *options]) == 0
+    stored = ReportStore(spark, str(tmp_path), "biweekly").read("details").where("detail_type = 'campaign'")
+    assert values(stored, "curr_spend", "dim_name") == [(100, "Été_1"), (200, "été_22"), (300, " BURST_9 ")]

@@ -3,9 +3,9 @@
 from __future__ import annotations
 
 import random
-from collections import Counter
 from datetime import timedelta
 from fractions import Fraction
+from itertools import dropwhile
 from statistics import mean
 
 from adswing import Rules, cli
@@ -44,9 +44,10 @@ def test_planted_stops_are_dated_through_noise_gaps_and_trickles(spark):
         planted |= {str(number): stop} if stop < 28 else {}
     found = stop_days(spark, series)
     assert found.keys() == planted.keys()
-    # A last day that is weak enough looks like the start of the trickle.
-    days_early = Counter(planted[name] - day for name, day in found.items())
-    assert days_early.keys() <= {0, 1} and days_early[0] >= 0.98 * len(planted)
+    for name, day in found.items():
+        # A last day under the series' mean can't be told from the start of the trickle.
+        is_weak = series[name][day] < mean(dropwhile(lambda spend: not spend, series[name]))
+        assert day == planted[name] or (day == planted[name] - 1 and is_weak)
 
 
 def test_stops_are_those_found_by_trying_every_day(spark):
