@@ -18,6 +18,7 @@ from adswing.llm.kernels.arrays import (
     hash_strings,
     lists,
     offsets_of,
+    owners,
     ranges,
     scramble,
     split_words,
@@ -73,14 +74,22 @@ class Similarity:
         """Whether pairs of sets reach the threshold."""
         return 100 * overlaps >= self.percent * (summed_sizes - overlaps)
 
-    def shingles(self, texts: pa.Array) -> list[pa.Array]:
-        """One column, with the hashes of each text's distinct shingles."""
-        sets = self._hashed_sets(texts)
-        return [lists(sets.members.view(np.int64), sets.offsets)]
+    def prefixes(self, texts: pa.Array, commonest_first: pa.Array) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+        """A text's row, a shingle that can be the rarest which it shares with a partner, and that one's greatest size.
+
+        Only the listed shingles are shared at all. The overlap is at most the text's rest: that one and the commoner.
+        """
+        sets = self.hashed_sets(texts)
+        ranks = pc.index_in(sets.members.view(np.int64), commonest_first).fill_null(-1).to_numpy()
+        ranked = Sets.of(ranks[ranks >= 0], offsets_of(ranks >= 0)[sets.offsets])
+        rows = owners(ranked.offsets)
+        rest, sizes = np.arange(1, len(rows) + 1) - ranked.offsets[rows], sets.sizes[rows]
+        room, enough = rest * (100 + self.percent) // self.percent - sizes, 100 * rest >= self.percent * sizes
+        return rows[enough], commonest_first.take(ranked.members[enough]), room[enough]
 
     def sign(self, texts: pa.Array) -> tuple:
         """The columns of ``SIGNATURE``. Equal digests stand for equal sets."""
-        sets = self._hashed_sets(texts)
+        sets = self.hashed_sets(texts)
         digests = [hashlib.sha256(sets.members[start:stop]).digest() for start, stop in pairwise(sets.offsets)]
 
         # Each sample is tagged with its index, so that only samples of the same permutation can cancel or agree.
@@ -108,7 +117,8 @@ class Similarity:
             numbers = pa.array((numbers << 32) | place).dictionary_encode().indices.to_numpy().astype(np.int64)
         return Sets.of(numbers, offsets)
 
-    def _hashed_sets(self, texts: pa.Array) -> Sets:
+    def hashed_sets(self, texts: pa.Array) -> Sets:
+        """The texts' shingles as 64-bit hashes, which mean the same in every task."""
         words = split_words(pc.ascii_lower(texts))
         offsets = _shingle_offsets(words.offsets, self.width)
         hashes = np.zeros(offsets[-1], np.uint64)

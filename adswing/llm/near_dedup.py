@@ -34,7 +34,6 @@ TILE_BYTES = 2 << 20
 CROWDED_OUTSIDERS = 32
 # A short text counts as this long, which bounds the number of pairs in a tile.
 _LEAST_WEIGHT = 4096
-_SLICE_BYTES = 1 << 20
 # A hash of the text tells apart the rows of one id, so that each travels alone however many they are.
 _TEXT_KEY = ["id", "version"]
 _MEMBER = [*_TEXT_KEY, "n_shingles", "component"]
@@ -59,7 +58,7 @@ def find_near_duplicates(
     texts = docs.select(column(id_column).alias("id"), text_of(text_column).alias("text"))
     texts = derive(texts, version="xxhash64(text)")
     weighed = derive(texts, weight=f"greatest(octet_length(text), {_LEAST_WEIGHT})")
-    signed = materialize(annotate(weighed, F.col("text"), similarity.sign, SIGNATURE, _SLICE_BYTES).drop("text"))
+    signed = materialize(annotate(weighed, F.col("text"), similarity.sign, SIGNATURE, slice_bytes=1 << 20).drop("text"))
     linkable = signed.where("id IS NOT NULL AND n_shingles > 0")
     components = _components(linkable, texts, similarity, tile_bytes)
     return _with_components(signed, components).selectExpr(
@@ -105,7 +104,8 @@ def _components(signed: DataFrame, texts: DataFrame, similarity: Similarity, til
     copies = look_up(signed, originals, ["digest"]).select("id", "original")
 
     members = project(sets, [*_TEXT_KEY, "n_shingles"], bucket="explode(buckets)")
-    members = materialize(sift(members, _shared_buckets(members), ["bucket"]))
+    shared = aggregate(members, ["bucket"], texts="count(*)").where("texts > 1")
+    members = materialize(sift(members, shared, ["bucket"]))
     firsts = aggregate(members, ["bucket"], first="min(struct(n_shingles, id, version))")
     followers = look_up(members, firsts, ["bucket"]).where("id != first.id OR version != first.version")
     involved = Sieve(members, _TEXT_KEY)
@@ -121,10 +121,6 @@ def _components(signed: DataFrame, texts: DataFrame, similarity: Similarity, til
     return connected_components(cores.union(copies))
 
 
-def _shared_buckets(members: DataFrame) -> DataFrame:
-    return aggregate(members, ["bucket"], texts="count(*)").where("texts > 1")
-
-
 def _with_components(rows: DataFrame, components: DataFrame) -> DataFrame:
     labelled = rows.join(components.withColumnRenamed("node", "id"), "id", "left")
     return derive(labelled, component="coalesce(root, id)").drop("root")
@@ -150,30 +146,43 @@ def _unsettled(members: DataFrame) -> DataFrame:
 def _thinned(unsettled: DataFrame, referee: _Referee) -> DataFrame:
     """Replace the crowded buckets by those of their texts' rarest shingles. Only pairs with a ``host`` need to meet."""
     kept, is_crowded = ["pool", *_MEMBER, "outsider"], f"outsiders > {CROWDED_OUTSIDERS}"
-    sparse, crowd = project(unsettled.where(f"NOT {is_crowded}"), kept, host="true"), unsettled.where(is_crowded)
-    if crowd.isEmpty():
+    sparse = project(unsettled.where(f"NOT {is_crowded}"), kept, host="true")
+    crowd = unsettled.where(is_crowded).select(*_MEMBER).distinct()
+    if not (shingles := crowd.selectExpr("sum(n_shingles)").first()[0]):
         return sparse
-    regrouped = _rare_shingle_buckets(referee.with_texts(crowd.select(*_MEMBER).distinct()), referee.similarity)
+    crowd = derive(crowd, tile=f"pmod(xxhash64(id, version), {1 + 8 * shingles // referee.tile_bytes})")
+    regrouped = _rare_shingle_buckets(materialize(referee.with_texts(crowd)), referee.similarity)
     return sparse.union(_unsettled(regrouped).select(*kept, "host"))
 
 
 def _rare_shingle_buckets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """Put each text into the ``bucket`` of every shingle that can be the rarest which it shares with a linked text.
 
-    A pair's overlap is at most the ``rest`` of either: its shingles from that one on. That leaves ``room`` only for
-    partners up to some size. The smaller of two linked texts has room for its own size, which makes it a ``host``.
+    Shingles are counted by ``tile`` of texts, and each tile gets back the totals of its own, so a template's shingles
+    travel once per tile. The smaller of two linked texts has ``room`` for its own size, which makes it a ``host``.
     """
-    listed = annotate(texts, F.col("text"), similarity.shingles, "shingles array<long>", _SLICE_BYTES)
-    uses = project(materialize(listed.drop("text")), _MEMBER, bucket="explode(shingles)")
-    rest = f"row_number() OVER (PARTITION BY {', '.join(_TEXT_KEY)} ORDER BY texts DESC, bucket)"
-    ordered, percent = derive(look_up(uses, _shared_buckets(uses), ["bucket"]), rest=rest), similarity.percent
-    room = f"rest * {100 + percent}L DIV {percent} - n_shingles"
-    rare = ordered.where(f"100L * rest >= {percent} * n_shingles")
-    rare = materialize(project(rare, [*_MEMBER, "bucket"], room=room, host=f"{room} >= n_shingles"))
+    counts = materialize(map_groups(texts, partial(_count_shingles, similarity), "tile long, shingle long, uses long"))
+    totals = aggregate(counts, ["shingle"], total="sum(uses)").where("total > 1")
+    informed = texts.unionByName(look_up(counts.drop("uses"), totals, ["shingle"]), allowMissingColumns=True)
+    schema = project(texts, _MEMBER, bucket="0L", room="0L").schema.toNullable()
+    rare = map_groups(informed, partial(_rare_shingles, similarity), schema)
+    rare = materialize(derive(rare, host="room >= n_shingles"))
     limits = aggregate(rare, ["bucket"], smallest="min(IF(host, n_shingles, NULL))", roomiest="max(room)")
     return materialize(look_up(rare, limits, ["bucket"]).where("room >= smallest AND n_shingles <= roomiest"))
 
 
+def _count_shingles(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
+    shingles, uses = np.unique(similarity.hashed_sets(tile["text"]).members.view(np.int64), return_counts=True)
+    return pa.record_batch([pa.repeat(tile["tile"][0], len(uses)), shingles, uses], names=["tile", "shingle", "uses"])
+
+
+def _rare_shingles(similarity: Similarity, tile: pa.RecordBatch) -> pa.RecordBatch:
+    texts, totals = tile.filter(tile["text"].is_valid()), tile.filter(tile["text"].is_null())
+    commonest_first = totals.sort_by([("total", "descending"), ("shingle", "ascending")])["shingle"]
+    rows, shingles, room = similarity.prefixes(texts["text"], commonest_first)
+    return texts.select(_MEMBER).take(rows).append_column("bucket", shingles).append_column("room", pa.array(room))
+
+
 def _seats_across_components(members: DataFrame) -> DataFrame:
     """The second pass. A pool's outsiders meet all its hosts, and its other insiders the outsiders that are hosts."""
     pooled = aggregate(members, ["pool", *_TEXT_KEY, "component", "outsider"], host="bool_or(host)")

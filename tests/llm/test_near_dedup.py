@@ -62,8 +62,8 @@ def test_groups_are_those_of_all_pairs(spark, monkeypatch, width, tile_bytes, cr
 def test_every_linked_pair_still_meets_after_regrouping_by_rare_shingles(spark):
     chance, similarity = random.Random(19), Similarity(width=1)
     sets = [frozenset(chance.sample("abcdefghijklmn", chance.randint(4, 12))) for _ in range(300)]
-    rows = [(number, 0, len(words), number % 40, " ".join(words)) for number, words in enumerate(sets)]
-    texts = frame(spark, "id long, version long, n_shingles long, component long, text string", rows)
+    rows = [(number, 0, len(words), number % 40, " ".join(words), number % 7) for number, words in enumerate(sets)]
+    texts = frame(spark, "id long, version long, n_shingles long, component long, text string, tile long", rows)
     regrouped = near_dedup._unsettled(near_dedup._rare_shingle_buckets(texts, similarity))
     sides = defaultdict(lambda: ([], []))
     for group, is_left, number in values(near_dedup._seats_across_components(regrouped), "group", "is_left", "id"):
