@@ -15,6 +15,7 @@ LEAST_SCORE, GREATEST_SCORE = 1 - 2**63, 2**63 - 1
 # Far more than the relative rounding error of a bound, so that none cuts off a tie.
 SLACK = 1e-9
 _LLOYD_PASSES = 4
+_POINTS_PER_BLOCK = 2048
 
 
 def dense(vectors: pa.Array, width: int | None = None, kind: type = np.int64) -> np.ndarray:
@@ -37,9 +38,8 @@ def as_limits(scores: np.ndarray) -> np.ndarray:
 
 def nearest_centres(points: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Each point's nearest centre and its distance from it."""
-    closeness = points @ centres.T
-    closeness -= (centres**2).sum(axis=1) / 2
-    nearest = closeness.argmax(axis=1).astype(np.int32)
+    blocks, half_squares = np.array_split(points, 1 + len(points) // _POINTS_PER_BLOCK), (centres**2).sum(axis=1) / 2
+    nearest = np.concatenate([(block @ centres.T - half_squares).argmax(axis=1) for block in blocks], dtype=np.int32)
     return nearest, np.linalg.norm(points - centres[nearest], axis=1)
 
 

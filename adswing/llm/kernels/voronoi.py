@@ -1,117 +1,70 @@
-"""The geometry of the Voronoi kNN join (Lu, Shen, Chen and Ooi, 2012).
+"""The geometry of the Voronoi kNN join (Lu, Shen, Chen and Ooi, 2012), for inner products.
 
-Inner products become distances by lifting all vectors onto one sphere (Neyshabur and Srebro, 2015): the nearer a
-lifted candidate is to a lifted query, the greater their inner product.
+A candidate ``x`` at distance ``d`` from its pivot ``p`` scores at most ``q·p + |q|·d`` with a query ``q`` (Ram and
+Gray, 2012). So once a query knows a score to beat, it needs only the outer shell of a cell, and of most cells nothing.
+
+Within a shell, a hyperplane rules out more. Scale the query to be its home pivot ``h`` plus a short ``e``. It then
+scores at most ``h·x + e·p + |e|·d``, which for all queries of that home is a least value of ``h·x``.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-
-# Far more than the rounding error of a distance on the unit sphere, so that no bound cuts off a tie.
-_SLACK = 1e-6
-_LLOYD_PASSES = 4
-_QUERIES_PER_PRODUCT = 128
-_LONG_MAX = 2**63 - 1
-
-
-class Cell(NamedTuple):
-    """The summary of the vectors around one pivot; ``nearest`` are the distances of a few close ones."""
-
-    pivot: int
-    size: int
-    radius: float
-    nearest: Sequence[float]
-
-
-def dense(vectors: pa.Array, width: int | None = None) -> np.ndarray:
-    """Lists of integers as the rows of a matrix, padded with zeros."""
-    lengths = pc.list_value_length(vectors).to_numpy()
-    matrix = np.zeros((len(vectors), lengths.max(initial=0) if width is None else width), np.int64)
-    matrix[np.arange(matrix.shape[1]) < lengths[:, None]] = vectors.flatten().to_numpy()
-    return matrix
-
-
-def lift_candidates(vectors: np.ndarray, largest_norm: float) -> np.ndarray:
-    """Scale all candidates alike, and make up each one's length to 1 in a further dimension."""
-    scaled = vectors / (largest_norm or 1.0)
-    return np.column_stack([scaled, np.sqrt(np.maximum(1 - (scaled**2).sum(axis=1), 0))])
-
-
-def lift_queries(vectors: np.ndarray) -> np.ndarray:
-    """Scale each query to length 1. A zero query stays at the centre, equally far from every candidate."""
-    norms = np.linalg.norm(vectors, axis=1, keepdims=True)
-    return np.column_stack([vectors / np.maximum(norms, 1), np.zeros(len(vectors))])
-
-
-def nearest_pivots(points: np.ndarray, pivots: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Each point's cell and its distance from that cell's pivot."""
-    distances = _distances(points, pivots)
-    return distances.argmin(axis=1).astype(np.int32), distances.min(axis=1)
-
-
-def choose_pivots(sample: np.ndarray, count: int) -> np.ndarray:
-    """A few passes of k-means over a sample in random order."""
-    pivots = np.unique(sample[:count], axis=0)
-    for _ in range(_LLOYD_PASSES):
-        cells, _ = nearest_pivots(sample, pivots)
-        pivots = np.array([sample[cells == cell].mean(axis=0) for cell in np.unique(cells)])
-    return pivots
-
-
-def group_cells(pivots: np.ndarray, cells: Sequence[Cell], capacity: int) -> Iterator[list[Cell]]:
-    """Gather neighbouring cells, which need much the same candidates, into groups of about ``capacity`` queries."""
-    between = _distances(pivots, pivots)
-    waiting = sorted(cells, key=lambda cell: cell.pivot)
-    while waiting:
-        apart = between[waiting[0].pivot]
-        waiting.sort(key=lambda cell: apart[cell.pivot])
-        taken = max(1, np.searchsorted(np.cumsum([cell.size for cell in waiting]), capacity, side="right"))
-        yield waiting[:taken]
-        waiting = waiting[taken:]
-
-
-def needed_shells(
-    pivots: np.ndarray, group: Sequence[Cell], candidates: Sequence[Cell], k: int
-) -> Iterator[tuple[int, float, float]]:
-    """The cells that can hold one of the ``k`` nearest of a query in ``group``, and at what distances from the pivot.
-
-    The summaries show ``k`` candidates within some distance of a query cell's pivot. By the triangle inequality, the
-    true neighbours then lie within that distance plus the query cell's diameter: its reach. A candidate within reach
-    is at least ``between - reach`` from its own pivot, and at most ``reach``, since no pivot is nearer than its own.
-    """
-    between = _distances(pivots[[cell.pivot for cell in group]], pivots[[cell.pivot for cell in candidates]])
-    witnesses = np.hstack([between[:, [index]] + cell.nearest for index, cell in enumerate(candidates)])
-    kth = np.sort(witnesses, axis=1)[:, k - 1] if witnesses.shape[1] >= k else np.full(len(group), np.inf)
-    reach = (kth + [2 * cell.radius + _SLACK for cell in group])[:, None]
-    touched = between - reach <= np.minimum(reach, [cell.radius for cell in candidates])
-    inner, outer = np.where(touched, between - reach, np.inf).min(axis=0), np.where(touched, reach, 0).max(axis=0)
-    for index in np.flatnonzero(touched.any(axis=0)):
-        yield candidates[index].pivot, float(inner[index]), float(outer[index])
-
-
-def best_products(queries: np.ndarray, candidates: np.ndarray, k: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The row of a query, the row of one of its ``k`` best candidates, and their score. Ties go to the earlier row."""
-    largest = [max(int(side.max(initial=0)), -int(side.min(initial=0))) for side in (queries, candidates)]
-    # Doubles multiply fastest, and are exact below 2 ** 53. Python's integers take over beyond that.
-    kind = np.float64 if largest[0] * largest[1] * queries.shape[1] < 2**53 else object
-    columns = candidates.astype(kind).T
-    for start in range(0, len(queries), _QUERIES_PER_PRODUCT):
-        scores = queries[start : start + _QUERIES_PER_PRODUCT].astype(kind) @ columns
-        rows = np.arange(len(scores))
-        for _ in range(min(k, len(candidates))):
-            best = scores.argmax(axis=1)
-            yield start + rows, best, scores[rows, best].clip(-_LONG_MAX, _LONG_MAX).astype(np.int64)
-            scores[rows, best] = -np.inf
-
-
-def _distances(points: np.ndarray, pivots: np.ndarray) -> np.ndarray:
-    squares = points @ (-2 * pivots.T)
-    squares += (points**2).sum(axis=1)[:, None]
-    squares += (pivots**2).sum(axis=1)
-    return np.sqrt(np.maximum(squares, 0, out=squares), out=squares)
+
+from adswing.llm.kernels.vectors import SLACK, as_limits
+
+# The best few of a cell that has hardly more would be a poor score to beat.
+_LEAST_CHOICE = 4
+
+
+class Bounds(NamedTuple):
+    """A candidate matters only if ``d >= inner`` and ``h·x >= level + slope * d``. Lower values admit more."""
+
+    inner: np.ndarray
+    level: np.ndarray
+    slope: np.ndarray
+
+    def admit(self, cells: np.ndarray, distances: np.ndarray, home_products: np.ndarray) -> np.ndarray:
+        """By candidate and home, given bounds by cell and home."""
+        inner, level, slope = (bound[cells] for bound in self)
+        return (distances[:, None] >= inner) & (home_products >= level + slope * distances[:, None])
+
+
+class Cells(NamedTuple):
+    """The pivots, and for each the number of its candidates, their greatest distance from it and greatest norm."""
+
+    pivots: np.ndarray
+    sizes: np.ndarray
+    radii: np.ndarray
+    norms: np.ndarray
+
+    def homes(self, queries: np.ndarray, k: int) -> np.ndarray:
+        """For each query, the best-scoring pivot of those with well over ``k`` candidates, or else with the most."""
+        able = np.flatnonzero(self.sizes >= min(_LEAST_CHOICE * k, self.sizes.max()))
+        return able[(queries @ self.pivots[able].T).argmax(axis=1)].astype(np.int32)
+
+    def shells(self, queries: np.ndarray, homes: np.ndarray | int, floors: np.ndarray) -> np.ndarray:
+        """By query and cell, the least distance from the pivot at which a candidate can reach the query's floor.
+
+        It is infinite where none can. A query has no further need of its home.
+        """
+        lengths, floors = np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1), as_limits(floors)[:, None]
+        inner = (floors - queries @ self.pivots.T) / lengths - self._slack()
+        inner[(inner > self.radii) | (floors / lengths - self._slack() > self.norms)] = np.inf
+        inner[np.arange(len(queries)), homes] = np.inf
+        return inner
+
+    def bounds(self, queries: np.ndarray, home: int, floors: np.ndarray) -> Bounds:
+        """By cell, what the queries of one home need. One that points away from its home has no hyperplane."""
+        inner, pivot = self.shells(queries, home, floors), self.pivots[home]
+        along = queries @ pivot
+        scales = np.divide(pivot @ pivot, along, out=np.ones(len(along)), where=along > 0)[:, None]
+        offsets, floors = queries * scales - pivot, np.where(along > 0, as_limits(floors), -np.inf)[:, None] * scales
+        spreads = np.linalg.norm(offsets, axis=1, keepdims=True)
+        level = floors - offsets @ self.pivots.T - (spreads + np.linalg.norm(pivot)) * self._slack()
+        return Bounds(*(np.where(inner < np.inf, bound, np.inf).min(axis=0) for bound in (inner, level, -spreads)))
+
+    def _slack(self) -> np.ndarray:
+        return SLACK * (self.norms + self.radii + 1)

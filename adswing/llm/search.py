@@ -1,45 +1,42 @@
 """Exact top-k search by inner product, as a Voronoi kNN join.
 
-Queries and candidates are assigned to the cells of a bounded number of pivots. Summaries of the cells bound where a
-group of queries can find its answers, and only the candidates inside those bounds are copied to the group. Neither
-side is collected or broadcast, and a crowded cell is cut into tiles. How much is pruned depends on how well the
-vectors cluster; the result doesn't.
+Queries and candidates are assigned to the cells of a bounded number of pivots. Each query is first solved in its home
+cell, which gives it a score to beat. Those scores and the cells' summaries bound where in each cell a candidate must
+lie to matter to a group of queries, and only such candidates are copied to the group. Neither side is collected or
+broadcast, and a crowded cell is cut into tiles. How much is pruned depends on how well the vectors cluster; the result
+doesn't.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Callable
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from adswing.llm.frames import annotate, bounded_sample, column
-from adswing.llm.kernels.voronoi import (
-    Cell,
-    best_products,
-    choose_pivots,
+from adswing.llm.frames import Batches, annotate, map_batches
+from adswing.llm.kernels.arrays import lists, offsets_of
+from adswing.llm.kernels.vectors import (
+    LEAST_SCORE,
+    best_per_row,
     dense,
-    group_cells,
-    lift_candidates,
-    lift_queries,
-    nearest_pivots,
-    needed_shells,
+    exact_products,
+    fit_centres,
+    nearest_centres,
+    pack_runs,
 )
+from adswing.llm.kernels.voronoi import Bounds, Cells
 from adswing.llm.tiles import map_tiles
+from adswing.llm.vectors import sample_matrix, usable_vectors
 from adswing.relational.frames import aggregate, derive, project
-from adswing.session import materialize
+from adswing.session import concurrently, materialize
 
-_SAMPLE_PER_PIVOT = 8
-
-
-def quantize(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` of each component; null for one that is null or not finite."""
-    return F.transform(vector.cast("array<double>"), lambda x: F.when(F.abs(x) < math.inf, F.floor(x * scale)))
+_SAMPLE_PER_PIVOT = 16
+_QUERIES_PER_PRODUCT, _ROWS_PER_ROUTING = 128, 1024
 
 
 def top_inner_products(
@@ -58,73 +55,129 @@ def top_inner_products(
     Vectors are arrays of integers; shorter ones, even empty ones, are padded with zeros. Ties go to the smaller id,
     and a score beyond 64 bits saturates. With ``exclude_self``, a query skips the candidate with its own id. A row
     takes no part if its id, its vector or a component is null. A repeated id counts once, with its greatest vector.
-    Other columns are ignored, and an empty side gives no rows. Pivots are fitted on ``8 * max_pivots`` vectors at most.
+    Other columns are ignored, and an empty side gives no rows. Pivots are fitted on at most ``16 * max_pivots`` rows.
     """
-    queries, candidates = (_usable(side, id_column, vector_column) for side in (queries, candidates))
-    schema = project(candidates, [], query_id="id", vec_id="id", score="0L").schema.toNullable()
-    wanted = k + exclude_self
-    if queries.isEmpty() or candidates.isEmpty():
-        finalists = candidates.sparkSession.createDataFrame([], schema)
+    usable = partial(usable_vectors, id_column=id_column, vector_column=vector_column)
+    queries, candidates = concurrently(queries.sparkSession, usable, (queries, candidates))
+    count, width = candidates.selectExpr("count(*)", "max(size(vector))").first()
+    if count:
+        pivot_count = min(max_pivots, math.isqrt(count))
+        pivots = fit_centres(sample_matrix(candidates, _SAMPLE_PER_PIVOT * pivot_count, width), pivot_count)
+        finalists = _finalists(queries, candidates, pivots, k + exclude_self, tile_rows)
     else:
-        grouped = _group_by_pivots(queries, candidates, wanted, max_pivots, tile_rows)
-        finalists = map_tiles(derive(grouped, weight="1"), tile_rows, partial(_solve, wanted), schema)
+        finalists = _no_finalists(candidates)
     if exclude_self:
         finalists = finalists.where("query_id != vec_id")
+    return _ranked(finalists, k).select("query_id", "rank", "vec_id", "score")
+
+
+def _finalists(queries: DataFrame, candidates: DataFrame, pivots: np.ndarray, k: int, capacity: int) -> DataFrame:
+    """Scored pairs, each at most once, that include every query's ``k`` best."""
+    candidates, cells = _place(candidates, pivots)
+    schema, seat = _no_finalists(candidates).schema.toNullable(), ["group", "id", "vector", "cell", "1 AS weight"]
+
+    def meet(asking: DataFrame, answering: DataFrame, at_home: bool) -> DataFrame:
+        left = project(asking, seat, is_left="true", floor="floor", distance="0D")
+        right = project(answering, seat, is_left="false", floor="0L", distance="distance")
+        return map_tiles(left.union(right), capacity, partial(_solve, cells, k, at_home), schema)
+
+    def find_homes(vectors: pa.Array) -> list[np.ndarray]:
+        return [cells.homes(dense(vectors, pivots.shape[1]), k)]
+
+    queries = materialize(annotate(queries, F.col("vector"), find_homes, "cell int"))
+    residents = dict(queries.groupBy("cell").count().collect())
+    hosts = derive(candidates.where(f"array_contains(array({_listed([-1, *residents])}), cell)"), group="cell")
+    at_home = materialize(_ranked(meet(derive(queries, group="cell", floor=f"{LEAST_SCORE}L"), hosts, True), k))
+
+    # Neighbouring cells need much the same candidates, so their queries form a group.
+    groups = pack_runs(np.array([residents.get(cell, 0) for cell in range(len(pivots))]), capacity)
+    floors = project(at_home.where(f"rank = {k}"), ["score"], id="query_id")
+    grouped = {"group": f"array({_listed(groups)})[cell]", "floor": f"ifnull(score, {LEAST_SCORE}L)"}
+    queries = materialize(derive(queries.join(floors, "id", "left"), **grouped))
+    return at_home.drop("rank").union(meet(queries, _replicate(candidates, queries, cells, groups), False))
+
+
+def _place(candidates: DataFrame, pivots: np.ndarray) -> tuple[DataFrame, Cells]:
+    def place(vectors: pa.Array) -> tuple[np.ndarray, ...]:
+        points = dense(vectors, pivots.shape[1], np.float64)
+        return *nearest_centres(points, pivots), np.linalg.norm(points, axis=1)
+
+    placed = materialize(annotate(candidates, F.col("vector"), place, "cell int, distance double, norm double"))
+    summaries = np.zeros((len(pivots), 3))
+    for cell, *summary in aggregate(placed, ["cell"], size="count(*)", far="max(distance)", long="max(norm)").collect():
+        summaries[cell] = summary
+    return placed, Cells(pivots, *summaries.T)
+
+
+def _replicate(candidates: DataFrame, queries: DataFrame, cells: Cells, groups: np.ndarray) -> DataFrame:
+    """Each candidate once for every ``group`` whose bounds admit it. There is at most one bound per pair of pivots."""
+    schema = ", ".join(["cell long", "home long", *(f"{name} double" for name in Bounds._fields)])
+    loosest = {name: f"min({name})" for name in Bounds._fields}
+    table = aggregate(map_batches(queries, partial(_bounds, cells), schema), ["cell", "home"], **loosest).toArrow()
+    homes, columns = np.unique(table["home"].to_numpy(), return_inverse=True)
+    bounds = Bounds(*(np.full((len(groups), len(homes)), unneeded) for unneeded in (np.inf, 0.0, 0.0)))
+    for name, bound in bounds._asdict().items():
+        bound[table["cell"].to_numpy(), columns] = table[name].to_numpy()
+    shared = candidates.sparkSession.sparkContext.broadcast(np.array(bounds))
+    asking, starts = np.unique(groups[homes], return_index=True)
+
+    def route(batches: Batches) -> Batches:
+        for batch in batches:
+            for block in (batch.slice(start, _ROWS_PER_ROUTING) for start in range(0, len(batch), _ROWS_PER_ROUTING)):
+                products = dense(block["vector"], cells.pivots.shape[1]) @ cells.pivots[homes].T
+                places = block["cell"].to_numpy(), block["distance"].to_numpy()
+                wanted = np.logical_or.reduceat(Bounds(*shared.value).admit(*places, products), starts, axis=1)
+                yield block.append_column("groups", lists(asking[wanted.nonzero()[1]], offsets_of(wanted.sum(axis=1))))
+
+    routed = map_batches(candidates, route, derive(candidates, groups="array(0)").schema.toNullable())
+    return derive(materialize(routed.where("size(groups) > 0")), group="explode(groups)")
+
+
+def _bounds(cells: Cells, batches: Batches) -> Batches:
+    loosest = {}
+    for batch in batches:
+        vectors, homes = dense(batch["vector"], cells.pivots.shape[1]), batch["cell"].to_numpy()
+        for home in np.unique(homes).tolist():
+            for rows in _blocks(np.flatnonzero(homes == home)):
+                found = cells.bounds(vectors[rows], home, batch["floor"].to_numpy()[rows])
+                loosest[home] = np.minimum(found, loosest.get(home, found))
+    for home, bounds in loosest.items():
+        needed = np.flatnonzero(bounds[0] < np.inf)
+        columns = [needed, np.full(len(needed), home), *bounds[:, needed]]
+        yield pa.record_batch(columns, names=["cell", "home", *Bounds._fields])
+
+
+def _solve(cells: Cells, k: int, at_home: bool, tile: pa.RecordBatch) -> pa.RecordBatch:
+    """Away from home, a block of neighbouring queries again scores only the shells that it needs."""
+    tile = tile.take(pc.sort_indices(tile["id"]))
+    is_query, vectors = tile["is_left"].to_numpy(zero_copy_only=False), dense(tile["vector"], cells.pivots.shape[1])
+    cell, floor, distance = (tile[name].to_numpy() for name in ("cell", "floor", "distance"))
+    queries, offered = np.flatnonzero(is_query), np.flatnonzero(~is_query)
+    found = [np.zeros((3, 0), np.int64)]
+    for asking in _blocks(queries[np.argsort(cell[queries])]):
+        answering = offered
+        if not at_home:
+            inner = cells.shells(vectors[asking], cell[asking], floor[asking]).min(axis=0)
+            answering = offered[distance[offered] >= inner[cell[offered]]]
+        scores = exact_products(vectors[asking], vectors[answering])
+        eligible = (scores >= floor[asking, None]) & ((cell[asking, None] == cell[answering]) == at_home)
+        found += [(asking[rows], answering[columns], best) for rows, columns, best in best_per_row(scores, eligible, k)]
+    *rows, scores = np.concatenate(found, axis=1)
+    return pa.record_batch([*map(tile["id"].take, rows), scores], names=["query_id", "vec_id", "score"])
+
+
+def _blocks(rows: np.ndarray) -> list[np.ndarray]:
+    return [rows[start : start + _QUERIES_PER_PRODUCT] for start in range(0, len(rows), _QUERIES_PER_PRODUCT)]
+
+
+def _ranked(finalists: DataFrame, k: int) -> DataFrame:
     ranked = derive(finalists, rank="row_number() OVER (PARTITION BY query_id ORDER BY score DESC, vec_id)")
-    return ranked.where(f"rank <= {k}").select("query_id", "rank", "vec_id", "score")
-
-
-def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
-    rows = rows.select(column(id_column).alias("id"), column(vector_column).cast("array<long>").alias("vector"))
-    whole = rows.where("id IS NOT NULL AND forall(vector, x -> x IS NOT NULL)")
-    return materialize(aggregate(whole, ["id"], vector="max(vector)"))
-
-
-def _group_by_pivots(queries: DataFrame, candidates: DataFrame, k: int, max_pivots: int, capacity: int) -> DataFrame:
-    """Each query in its ``group``, and each candidate in every group that may need it."""
-    norm = "sqrt(aggregate(vector, 0D, (total, x) -> total + double(x) * x))"
-    count, width, largest_norm = candidates.selectExpr("count(*)", "max(size(vector))", f"max({norm})").first()
-    width = max(width, queries.selectExpr("max(size(vector))").first()[0])
-    lift = partial(lift_candidates, largest_norm=largest_norm)
+    return ranked.where(f"rank <= {k}")
 
-    pivot_count = min(max_pivots, math.isqrt(count))
-    sample = bounded_sample(candidates, "id", _SAMPLE_PER_PIVOT * pivot_count).toArrow()
-    pivots = choose_pivots(lift(dense(sample["vector"].combine_chunks(), width)), pivot_count)
-    queries, candidates = _place(queries, lift_queries, pivots), _place(candidates, lift, pivots)
 
-    summaries = _summarise(candidates, k)
-    groups = list(enumerate(group_cells(pivots, _summarise(queries, 1), capacity)))
-    homes = [(group, cell.pivot) for group, cells in groups for cell in cells]
-    shells = [(group, *shell) for group, cells in groups for shell in needed_shells(pivots, cells, summaries, k)]
-    # There is at most one home per pivot, and one shell per pair of pivots.
-    homes = F.broadcast(queries.sparkSession.createDataFrame(homes, "group int, cell int"))
-    shells = F.broadcast(queries.sparkSession.createDataFrame(shells, "group int, cell int, low double, high double"))
-    needed = candidates.join(shells, "cell").where("distance BETWEEN low AND high")
-    kept = ["group", "id", "vector"]
-    return project(queries.join(homes, "cell"), kept, is_left="true").union(project(needed, kept, is_left="false"))
+def _no_finalists(candidates: DataFrame) -> DataFrame:
+    return project(candidates, [], query_id="id", vec_id="id", score="0L").limit(0)
 
 
-def _place(rows: DataFrame, lift: Callable[[np.ndarray], np.ndarray], pivots: np.ndarray) -> DataFrame:
-    def place(vectors: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        return nearest_pivots(lift(dense(vectors, pivots.shape[1] - 1)), pivots)
-
-    return materialize(annotate(rows, F.col("vector"), place, "cell int, distance double"))
-
-
-def _summarise(placed: DataFrame, k: int) -> list[Cell]:
-    """Any ``k`` vectors near a pivot give a valid bound, so a few lanes offer their nearest, without a sort."""
-    laned = derive(placed, lane=f"pmod(hash(id), {4 * k})")
-    lanes = aggregate(laned, ["cell", "lane"], size="count(*)", far="max(distance)", near="min(distance)")
-    nearest = f"slice(sort_array(collect_list(near)), 1, {k})"
-    cells = aggregate(lanes, ["cell"], size="sum(size)", radius="max(far)", nearest=nearest)
-    return [Cell(*cell) for cell in sorted(cells.collect())]
-
-
-def _solve(k: int, tile: pa.RecordBatch) -> pa.RecordBatch:
-    tile = tile.take(pc.sort_indices(tile["id"]))
-    is_query = tile["is_left"].to_numpy(zero_copy_only=False)
-    vectors = dense(tile["vector"])
-    found = [np.zeros((3, 0), np.int64), *best_products(vectors[is_query], vectors[~is_query], k)]
-    asking, answering, scores = np.concatenate(found, axis=1)
-    ids = tile["id"].filter(is_query).take(asking), tile["id"].filter(~is_query).take(answering)
-    return pa.record_batch([*ids, scores], names=["query_id", "vec_id", "score"])
+def _listed(numbers) -> str:
+    return ", ".join(map(str, numbers))

@@ -6,6 +6,7 @@ import random
 from collections.abc import Iterable
 
 import numpy as np
+import xxhash
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.builders import frame
@@ -40,6 +41,16 @@ def edited(chance: random.Random, text: str, changes: int) -> str:
     return " ".join(parts)
 
 
+def xxhash64(*parts: str | int | bytes) -> int:
+    """Spark's function, unsigned: each part's hash seeds the next one's. A number counts as a long."""
+    state = 42
+    for part in parts:
+        if isinstance(part, int):
+            part = (part % 2**64).to_bytes(8, "little")
+        state = xxhash.xxh64_intdigest(part.encode() if isinstance(part, str) else part, state)
+    return state
+
+
 def clustered_vectors(count: int, clusters: int = 20, width: int = 64) -> np.ndarray:
     """Integer vectors around random centres, with noise of half the centres' spread."""
     generator = np.random.default_rng(1)

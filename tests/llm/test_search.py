@@ -10,7 +10,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from adswing.llm import search
+from adswing.llm.vectors import quantize
 from tests.builders import frame, values
+from tests.llm.corpora import clustered_vectors
 
 
 def brute_force(queries, candidates, k):
@@ -24,18 +26,38 @@ def searched(spark, queries, candidates, k, **options):
     return values(search.top_inner_products(*sides, k, **options))
 
 
-def test_clustered_vectors_are_pruned_and_lose_nothing(spark, monkeypatch):
+@pytest.fixture
+def sent(monkeypatch):
+    """The rows that go to the queries' home cells, and then those that go to their groups."""
+    meetings, map_tiles = [], search.map_tiles
+    monkeypatch.setattr(search, "map_tiles", lambda rows, *rest: meetings.append(rows) or map_tiles(rows, *rest))
+    return meetings
+
+
+def test_clustered_vectors_are_pruned_and_lose_nothing(spark, sent):
     generator = np.random.default_rng(0)
     centres = 200 * np.vstack([np.eye(6), -np.eye(6)]).astype(int)
     rows = list(enumerate((np.repeat(centres, 100, axis=0) + generator.integers(-5, 6, (1200, 6))).tolist()))
-    sent, map_tiles = [], search.map_tiles
-    monkeypatch.setattr(search, "map_tiles", lambda grouped, *rest: sent.append(grouped) or map_tiles(grouped, *rest))
-
     assert searched(spark, rows[::3], rows, 5, tile_rows=34) == list(brute_force(rows[::3], rows, 5))
-    groups = values(sent[0].where("NOT is_left"), "group")
+    groups = values(sent[1].where("NOT is_left"), "group")
     assert len(groups) < 0.5 * len(rows) * len(set(groups))
 
 
+def test_loose_clusters_in_many_dimensions_send_few_candidates_to_a_group(spark, sent):
+    vectors = clustered_vectors(20_000)
+    rows = list(enumerate(vectors.tolist()))
+    expected = []
+    for query_id in range(0, len(rows), 50):
+        scores = vectors @ vectors[query_id]
+        best = [int(row) for row in np.argsort(-scores, kind="stable")[:6] if row != query_id][:5]
+        expected += [(query_id, rank, row, scores[row]) for rank, row in enumerate(best, start=1)]
+
+    assert searched(spark, rows[::50], rows, 5, tile_rows=20) == expected
+    shares = [count / len(rows) for count in values(sent[1].where("NOT is_left").groupBy("group").count(), "count")]
+    assert len(shares) > 10
+    assert np.mean(shares) < 0.1 and max(shares) < 0.25
+
+
 def test_ties_a_crowded_cell_and_odd_vectors(spark):
     chance = random.Random(4)
     vectors = [[chance.randint(-2, 2) for _ in range(4)] for _ in range(200)] + [[2, 2, 2, 2]] * 100
@@ -50,6 +72,11 @@ def test_unusable_rows_take_no_part_and_large_scores_stay_exact(spark):
     assert searched(spark, [rows[0], *rows[5:]], rows, 5, exclude_self=False) == expected
 
 
+def test_a_query_may_be_longer_than_every_candidate(spark):
+    assert searched(spark, [(0, [2, 9, 9])], [(1, [3]), (2, [])], 5) == [(0, 1, 1, 6), (0, 2, 2, 0)]
+    assert searched(spark, [(0, [2])], [(2, []), (1, [])], 1) == [(0, 1, 1, 0)]
+
+
 @pytest.mark.parametrize(("queries", "candidates"), [([], [(1, [1])]), ([(1, [1])], [])])
 def test_an_empty_side_gives_no_rows(spark, queries, candidates):
     assert searched(spark, queries, candidates, 5) == []
@@ -57,4 +84,4 @@ def test_an_empty_side_gives_no_rows(spark, queries, candidates):
 
 def test_quantizing_rounds_down_and_blanks_what_is_not_finite(spark):
     vectors = frame(spark, "v array<float>", [([0.5, -0.001, math.nan, -math.inf, None],)])
-    assert vectors.select(search.quantize(F.col("v"), 256)).first()[0] == [128, -1, None, None, None]
+    assert vectors.select(quantize(F.col("v"), 256)).first()[0] == [128, -1, None, None, None]
