@@ -64,10 +64,14 @@ def train_crf(batches: Iterable[tuple[Chains, np.ndarray]], labels: int, feature
     model = Crf(np.zeros((labels, features), np.float32), np.zeros((labels, labels), np.float32))
     parameters = model.weights, model.transitions
     energies = [np.ones_like(parameter) for parameter in parameters]
-    for batch in batches:
-        for parameter, energy, gradient in zip(parameters, energies, model.gradients(*batch)):
-            energy += gradient**2
-            parameter += _LEARNING_RATE * gradient / np.sqrt(energy)
+    for chains, truth in batches:
+        # A batch has only a small part of the features, and no others have a gradient.
+        used, renumbered = np.unique(chains.features, return_inverse=True)
+        field = Crf(model.weights[:, used], model.transitions)
+        gradients = field.gradients(chains._replace(features=renumbered), truth)
+        for parameter, energy, columns, gradient in zip(parameters, energies, (used, slice(None)), gradients):
+            energy[:, columns] += gradient**2
+            parameter[:, columns] += _LEARNING_RATE * gradient / np.sqrt(energy[:, columns])
     return model
 
 

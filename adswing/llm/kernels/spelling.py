@@ -10,17 +10,20 @@ import pyarrow.compute as pc
 
 from adswing.llm.kernels.arrays import Words, offsets_of, owners, split_words, to_bytes
 from adswing.llm.kernels.crf import Chains
+from adswing.llm.scripts import UNSPACED
 
 HASHED_FEATURES = 1 << 17
 _LONGEST_GRAM, _LONGEST_AFFIX = 3, 4
 _GOLDEN_RATIO = 0x9E3779B1
 # Everything before the first letter, and after it everything but letters and their marks.
 _NOT_SPELLING = r"^\PL+|[^\pL\pM]+"
+# In a script without spaces, two characters are about a word.
+UNSPACED_WORD = rf"[{UNSPACED}]{{1,2}}"
 
 
 def spelled_words(texts: pa.Array) -> Words:
     """The words that hold a letter, in lower case and without digits or punctuation."""
-    words = split_words(texts)
+    words = split_words(pc.replace_substring_regex(texts, UNSPACED_WORD, r" \0 "))
     spellings = pc.replace_substring_regex(pc.utf8_lower(words.vocabulary), _NOT_SPELLING, "")
     merged = pc.if_else(pc.equal(spellings, ""), None, spellings).dictionary_encode()
     ids = merged.indices.fill_null(-1).to_numpy()[words.ids]

@@ -6,20 +6,24 @@ different documents. Labelling shuffles nothing.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator, Sequence
 from dataclasses import asdict, dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adswing.llm.frames import annotate, column, measured, text_of, uniform
+from adswing.llm.frames import annotate, column, map_batches, text_of, uniform
 from adswing.llm.kernels.arrays import bounded_slices, lists, owners
 from adswing.llm.kernels.crf import Chains, Crf, train_crf
-from adswing.llm.kernels.spelling import HASHED_FEATURES, spelled_words, word_chains
+from adswing.llm.kernels.spelling import HASHED_FEATURES, UNSPACED_WORD, spelled_words, word_chains
 from adswing.llm.model_files import read_model, write_model
-from adswing.relational.frames import aggregate
+from adswing.llm.scripts import UNSPACED
+from adswing.relational.frames import aggregate, derive
+from adswing.relational.sieve import Sieve
 from adswing.session import materialize
 
 UNDETERMINED = "und"
@@ -27,8 +31,10 @@ UNDETERMINED = "und"
 _LEAST_USES = 3
 _PASSAGE_WORDS = 24
 # Overlong words are cut, so that a passage's size is bounded too.
-_PASSAGE = rf"(?:\S{{1,64}}\s{{0,4}}){{1,{_PASSAGE_WORDS}}}"
-_PASSAGES_PER_CHAIN, _CHAINS_PER_STEP = 4, 48
+_PASSAGE = rf"(?:(?:{UNSPACED_WORD}|[^\s{UNSPACED}]{{1,64}})\s{{0,4}}){{1,{_PASSAGE_WORDS}}}"
+_PASSAGES_PER_CHAIN, _PASSAGES_PER_STEP = 4, 192
+# A word has a vote for each letter up to so many, so that one encoded blob can't outvote the prose.
+_MOST_VOTES = 16
 _PREDICTION = "lang_pred string, score double, runs array<struct<lang string, first_word int, n_words int>>"
 
 
@@ -45,7 +51,9 @@ class LanguageModel:
         words = spelled_words(texts)
         marginals = self.field.marginals(word_chains(words, self.lexicons))
         text, counts = owners(words.offsets), np.diff(words.offsets)
-        shares = np.array([np.bincount(text, label, len(texts)) for label in marginals.T]) / np.maximum(counts, 1)
+        votes = np.minimum(pc.utf8_length(words.vocabulary).to_numpy(), _MOST_VOTES).astype(np.float32)[words.ids]
+        shares = np.array([np.bincount(text, votes * label, len(texts)) for label in marginals.T])
+        shares = shares / np.maximum(np.bincount(text, votes, len(texts)), 1)
         names = pa.array([*self.languages, UNDETERMINED])
 
         labels = marginals.argmax(axis=1)
@@ -73,43 +81,57 @@ def fit_language_model(
     *,
     sample_size: int = 2000,
     lexicon_size: int = 10_000,
-    steps: int = 100,
+    epochs: int = 2,
+    least_steps: int = 100,
+    max_languages: int = 300,
     text_column: str = "text",
     label_column: str = "lang",
 ) -> LanguageModel:
-    """Learn the languages of the documents whose label isn't null.
+    """Learn the languages of the documents whose label isn't null. Copies of a text under one label count once.
 
     A lexicon holds the words that make up at least one in ``lexicon_size`` of its language, counted over all of those
     documents. The field is fitted on about ``sample_size`` passages per language, drawn by hash, and never on more
-    than twice as many. Without a labelled word, the only language learned is ``und``.
+    than twice as many. It sees each of them ``epochs`` times, or as often as ``least_steps`` take. Without a labelled
+    word, as in an empty table, the only language learned is ``und``. Over ``max_languages`` raise ``ValueError``.
     """
     labelled = docs.select(column(label_column).cast("string").alias("lang"), text_of(text_column).alias("text"))
-    labelled = labelled.where("lang IS NOT NULL")
-    partial = labelled.mapInArrow(_count_words, "lang string, word string, uses long")
+    labelled, texts = _distinct_texts(labelled.where("lang IS NOT NULL"))
+    if len(texts.take(max_languages + 1)) > max_languages:
+        raise ValueError(f"column {label_column} has over {max_languages} values, which are too many languages")
+    partial = map_batches(labelled, _count_words, "lang string, word string, uses long")
     counts = materialize(aggregate(partial, ["lang", "word"], uses="sum(uses)"))
-    sizes = aggregate(counts, ["lang"], words="sum(uses)").join(aggregate(labelled, ["lang"], texts="count(*)"), "lang")
-    sizes = measured(sizes)
+    sizes = F.broadcast(materialize(aggregate(counts, ["lang"], words="sum(uses)").join(texts, "lang")))
 
     lexicons = _lexicons(counts.join(sizes, "lang"), lexicon_size) or {UNDETERMINED: pa.array([], pa.string())}
     passages = _sample_passages(labelled.join(sizes, "lang"), sample_size).take(2 * sample_size * len(lexicons))
-    batches = _spliced_batches(passages, lexicons, steps if passages else 0)
+    steps = max(least_steps, math.ceil(epochs * len(passages) / _PASSAGES_PER_STEP))
+    batches = _spliced_batches(passages, lexicons, steps) if passages else []
     field = train_crf(batches, len(lexicons), HASHED_FEATURES + len(lexicons))
     return LanguageModel(list(lexicons), list(lexicons.values()), field)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, *, text_column: str = "text") -> DataFrame:
-    """Add each text's main language ``lang_pred``, its expected share of the words as ``score``, and the ``runs``.
+    """Add each text's main language ``lang_pred``, its expected share of the letters as ``score``, and the ``runs``.
 
     A run is a stretch of words with the same most probable language; only words that hold a letter are counted, from
-    0. Texts of any length are labelled whole, and a tie goes to the language that sorts first. A null text or one
-    without a letter is ``und``, with score 0 and no runs. Repeated rows are labelled alike, and an empty table stays
-    empty. Input columns with the names of the added ones are replaced.
+    0, and in a script without spaces every two characters are a word. Texts of any length are labelled whole, and a tie
+    goes to the language that sorts first. A null text or one without a letter is ``und``, with score 0 and no runs.
+    Repeated rows are labelled alike, and an empty table stays empty. Input columns with the added names are replaced.
     """
     # Every word holds a few numbers per language, so the more languages there are, the smaller a slice must be.
     slice_bytes = (24 << 20) // max(len(model.languages), 8)
     return annotate(docs, text_of(text_column), model.predict, _PREDICTION, slice_bytes, by_length=True)
 
 
+def _distinct_texts(labelled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each language's texts once, and their number. Only texts that a sieve suspects of having copies are shuffled."""
+    keyed = derive(labelled, key="xxhash64(lang, text)")
+    census = materialize(aggregate(keyed, ["lang", "key"], copies="count(*)"))
+    copied = Sieve(census.where("copies > 1"), ["key"])
+    distinct = copied.rejected(keyed).union(materialize(copied.passed(keyed).distinct()))
+    return distinct.drop("key"), aggregate(census, ["lang"], texts="count(*)")
+
+
 def _lexicons(counts: DataFrame, size: int) -> dict[str, pa.Array]:
     """A least share bounds a lexicon's size without ranking a language's words in one task."""
     frequent = f"uses >= {_LEAST_USES} AND uses >= words / {size}"
@@ -141,8 +163,8 @@ def _spliced_batches(passages: list, lexicons: dict[str, pa.Array], steps: int)
     numbers = {lang: number for number, lang in enumerate(lexicons)}
     texts, labels = pa.array([row.passage for row in passages]), np.array([numbers[row.lang] for row in passages])
     random = np.random.default_rng(0)
-    for _ in range(steps):
-        drawn = random.integers(len(passages), size=_PASSAGES_PER_CHAIN * _CHAINS_PER_STEP)
+    epochs = [random.permutation(len(passages)) for _ in range(math.ceil(steps * _PASSAGES_PER_STEP / len(passages)))]
+    for drawn in np.concatenate(epochs)[: steps * _PASSAGES_PER_STEP].reshape(steps, -1):
         words = spelled_words(texts.take(drawn))
         spliced = words._replace(offsets=words.offsets[::_PASSAGES_PER_CHAIN])
         yield word_chains(spliced, list(lexicons.values())), np.repeat(labels[drawn], np.diff(words.offsets))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from adswing.llm import frames
 from adswing.llm.credentials import find_secrets
 from adswing.llm.exact_dedup import drop_copies
+from adswing.llm.fingerprints import add_fingerprints
 from adswing.llm.language import fit_language_model, identify_languages
 from adswing.llm.mixing import Mix, mix_sources, plan_mix, word_count
 from adswing.llm.near_dedup import drop_near_duplicates
@@ -15,8 +16,9 @@ from adswing.llm.quality import drop_low_quality, fit_quality_model, score_quali
 from adswing.llm.queries import load_piece_model
 from adswing.llm.search import top_inner_products
 from adswing.llm.sharding import SlotMap, lay_out_shards
-from adswing.llm.tokenizer import encode_texts
+from adswing.llm.tokenizer import decode_ids, encode_texts
 from adswing.llm.urls import judge_urls
+from adswing.relational import broadcasts
 from tests.builders import configured, frame, values
 from tests.llm.corpora import documents
 
@@ -24,6 +26,7 @@ CLASHING = [
     *("id", "row", "given", "key", "size", "weight", "group", "tile", "col", "_block", "_row", "_table", "a.b", "c`d"),
     *("kept", "component", "text_sha256", "fingerprints", "draw", "target", "rate", "Copies", "position", "SHARD"),
     *("host", "Verdict", "findings", "Score", "predicted", "runs", "token_ids", "cell", "distance", "rank"),
+    *("Fingerprint", "decoded", "x", "x_1"),
 ]
 ADDED = {
     "urls": ["host", "path", "rule", "verdict"],
@@ -31,6 +34,8 @@ ADDED = {
     "languages": ["lang_pred", "score", "runs"],
     "quality": ["score", "predicted"],
     "encoding": ["token_ids", "n_tokens", "round_trip"],
+    "decoding": ["token_ids", "n_tokens", "round_trip", "decoded"],
+    "fingerprints": ["fingerprint"],
     "mix plan": ["source_size", "target", "rate", "copies"],
     "shards": ["virtual_slot", "shard", "position"],
     "quality filter": [],
@@ -49,7 +54,7 @@ def crowded(spark):
 
 @pytest.fixture(scope="module")
 def operators(crowded):
-    languages, quality = fit_language_model(crowded, steps=1), fit_quality_model(crowded, crowded)
+    languages, quality = fit_language_model(crowded, least_steps=1), fit_quality_model(crowded, crowded)
     pieces, mix = load_piece_model(), Mix(weights=(1,))
     return {
         "urls": lambda docs: judge_urls(docs, [], url_column="text"),
@@ -57,6 +62,8 @@ def operators(crowded):
         "languages": lambda docs: identify_languages(docs, languages),
         "quality": lambda docs: score_quality(docs, quality),
         "encoding": lambda docs: encode_texts(docs, pieces),
+        "decoding": lambda docs: decode_ids(encode_texts(docs, pieces), pieces),
+        "fingerprints": add_fingerprints,
         "mix plan": lambda docs: plan_mix(docs, mix, word_count()),
         "shards": lambda docs: lay_out_shards(docs, F.col("doc_id"), SlotMap(1, 2, (0, 1))),
         "quality filter": lambda docs: drop_low_quality(docs, quality),
@@ -81,7 +88,7 @@ def test_other_columns_pass_untouched_and_an_empty_table_keeps_the_columns(opera
 def test_the_filters_work_when_nothing_fits_a_broadcast(spark, monkeypatch, operator, expected):
     text = " ".join(map(str, range(50)))
     docs = documents(spark, [(1, text), (1, text), (2, text), (3, f"{text} more"), (4, "other")])
-    monkeypatch.setattr(frames, "BROADCAST_BYTES", 0)
+    monkeypatch.setattr(broadcasts, "BROADCAST_BYTES", 0)
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert values(operator(docs), "doc_id") == expected
 

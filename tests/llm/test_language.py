@@ -3,12 +3,17 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from adswing.llm import language
 from adswing.llm.kernels.crf import Chains, Crf
+from adswing.llm.kernels.spelling import spelled_words, word_chains
 from adswing.llm.language import fit_language_model, identify_languages
 from tests.builders import frame, values
 from tests.llm.corpora import SYLLABLES, documents, prose
@@ -66,7 +71,7 @@ def model(spark):
     chance = random.Random(5)
     rows = [(number, prose(chance, 80, lang), lang) for number, lang in enumerate([*SYLLABLES] * 20)]
     rows += [(None, prose(chance, 9), "aa"), (1, None, "bb"), (2, prose(chance, 500, "cc"), None), (3, "42", "dd")]
-    return fit_language_model(frame(spark, LABELLED, rows * 2).coalesce(2), steps=30)
+    return fit_language_model(frame(spark, LABELLED, rows * 2).coalesce(2), least_steps=30)
 
 
 def test_held_out_texts_of_any_length(spark, model):
@@ -85,7 +90,73 @@ def test_switches_are_located_and_an_ambiguous_word_follows_its_neighbours(spark
     parts = [f"{prose(chance, size, lang)} nene 1999 {prose(chance, 4, lang)}" for lang, size in sizes.items()]
     found = identify_languages(documents(spark, [(1, " ".join(parts))]), model).first()
     assert [tuple(run) for run in found.runs] == [("aa", 0, 10), ("bb", 10, 30)]
-    assert (found.lang_pred, found.score) == ("bb", pytest.approx(0.75, abs=0.02))
+    letters = [sum(map(str.isalpha, part)) for part in parts]
+    assert (found.lang_pred, found.score) == ("bb", pytest.approx(letters[1] / sum(letters), abs=0.02))
+
+
+def test_predictions_are_those_of_enumerating_every_labelling(spark, model):
+    texts = ["nene", "Kalo, 12 nene schung!", "ne ne нало ne", "x y z"]
+    expected = []
+    for number, text in enumerate(texts):
+        words = re.findall(r"[^\W\d]+", text.lower())
+        features = [word_chains(spelled_words(pa.array([word])), model.lexicons).features for word in words]
+        own = [model.field.weights[:, some].sum(axis=1, dtype=float) for some in features]
+        shares = np.zeros(3)
+        for labels in product(range(3), repeat=len(words)):
+            moves = sum(model.field.transitions[step] for step in pairwise(labels))
+            weight = np.exp(moves + sum(scores[label] for scores, label in zip(own, labels)))
+            np.add.at(shares, list(labels), [weight * len(word) for word in words])
+        score = pytest.approx(shares.max() / shares.sum(), abs=1e-4)
+        expected.append((number, model.languages[shares.argmax()], score))
+    found = identify_languages(documents(spark, enumerate(texts)), model)
+    assert values(found, "doc_id", "lang_pred", "score") == expected
+
+
+def test_very_many_copies_of_one_line_change_nothing(spark):
+    chance = random.Random(27)
+    rows = [(0, "schung ber", "bb"), *((0, prose(chance, 80, lang), lang) for lang in [*SYLLABLES] * 40)]
+    once = frame(spark, LABELLED, rows)
+    copies = spark.range(200_000).selectExpr("id", "'schung ber'", "'bb'")
+    plain, flooded = (fit_language_model(docs, least_steps=30) for docs in (once, once.union(copies)))
+    assert flooded.lexicons == plain.lexicons
+    assert (flooded.field.weights == plain.field.weights).all()
+    held_out = documents(spark, [(number, prose(chance, 30, "bb")) for number in range(200)])
+    assert values(identify_languages(held_out, flooded), "lang_pred") == ["bb"] * 200
+
+
+def test_a_few_foreign_words_do_not_outvote_a_script_without_spaces(spark):
+    chance = random.Random(28)
+
+    def han(count):
+        return "".join(chr(chance.randrange(0x4E00, 0x4F00)) + chance.choice(["", "", "", "，"]) for _ in range(count))
+
+    rows = [row for _ in range(30) for row in ((0, han(200), "zh"), (0, prose(chance, 80), "aa"))]
+    bilingual = fit_language_model(frame(spark, LABELLED, rows), least_steps=30)
+    docs = documents(spark, [(1, f"{han(2099)} {prose(chance, 4)}"), (2, f"{prose(chance, 40)} {han(6)}")])
+    found = values(identify_languages(docs, bilingual), "doc_id", "lang_pred", "score")
+    assert found == [(1, "zh", pytest.approx(0.99, abs=0.01)), (2, "aa", pytest.approx(0.97, abs=0.02))]
+
+
+def test_training_uses_every_sampled_passage_of_many_languages(spark, monkeypatch):
+    chance, letters = random.Random(29), "abcdefghijklmnopqrstuvwxyz"
+    syllables = {f"l{number}": ["".join(chance.choices(letters, k=3)) for _ in range(6)] for number in range(60)}
+
+    def sentence(lang):
+        return " ".join("".join(chance.choices(syllables[lang], k=2)) for _ in range(10))
+
+    seen, train_crf = Counter(), language.train_crf
+
+    def watched(batches, *sizes):
+        return train_crf((seen.update(batch[1].tolist()) or batch for batch in batches), *sizes)
+
+    monkeypatch.setattr(language, "train_crf", watched)
+    docs = frame(spark, LABELLED, [(0, sentence(lang), lang) for lang in [*syllables] * 32])
+    many = fit_language_model(docs, least_steps=1)
+    assert seen == dict.fromkeys(range(60), 2 * 32 * 10)
+    held_out = identify_languages(frame(spark, LABELLED, [(0, sentence(lang), lang) for lang in syllables]), many)
+    assert held_out.where("lang_pred != lang").isEmpty()
+    with pytest.raises(ValueError, match="too many languages"):
+        fit_language_model(docs, max_languages=59)
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
@@ -95,6 +166,7 @@ def test_only_texts_without_a_letter_are_undetermined(spark, model):
     assert last[1] in model.languages
 
 
-def test_without_labels_everything_is_undetermined(spark):
-    unlearned = fit_language_model(frame(spark, LABELLED, [(1, "word", None)]))
+@pytest.mark.parametrize("rows", [[(1, "word", None)], []])
+def test_without_labels_everything_is_undetermined(spark, rows):
+    unlearned = fit_language_model(frame(spark, LABELLED, rows))
     assert values(identify_languages(documents(spark, [(1, "word")]), unlearned), "lang_pred") == ["und"]

@@ -18,7 +18,7 @@ from tests.llm.corpora import ODD_TEXTS, SYLLABLES, documents, junk, prose
     ("kind", "fit", "apply"),
     [
         (QualityModel, lambda docs: fit_quality_model(docs, docs), score_quality),
-        (LanguageModel, lambda docs: fit_language_model(docs, steps=5), identify_languages),
+        (LanguageModel, lambda docs: fit_language_model(docs, least_steps=5), identify_languages),
     ],
 )
 def test_a_model_survives_storage(spark, tmp_path, kind, fit, apply):
