@@ -93,7 +93,9 @@ def lay_out_shards(records: DataFrame, key: Column, slot_map: SlotMap) -> DataFr
 def write_shards(records: DataFrame, key: Column, slot_map: SlotMap, folder: str) -> None:
     """Write the records to a new Parquet folder with a subfolder per shard, in the order of :func:`lay_out_shards`.
 
-    That takes one shuffle. A file holds a range of virtual slots, so a reader of moved slots skips most files.
+    That takes one shuffle. A file holds a range of virtual slots, so a reader of moved slots skips most files. Nulls,
+    repeats and column names fare as in :func:`assign_shards`. A shard without records gets no subfolder, so an empty
+    table leaves only the marker of a finished write.
     """
     order = ("shard", "virtual_slot", key)
     placed = assign_shards(records, key, slot_map).repartitionByRange(*order).sortWithinPartitions(*order)

@@ -90,7 +90,8 @@ def decode_ids(docs: DataFrame, model: PieceModel, *, ids_column: str = "token_i
     """Add the text of each list of ids as ``decoded``, replacing a column of that name.
 
     A null or empty list gives the empty text. Control ids give nothing; an id that is null or not in the vocabulary
-    reads as the unknown piece, and bytes that aren't UTF-8 as U+FFFD.
+    reads as the unknown piece, and bytes that aren't UTF-8 as U+FFFD. Lists of any length are decoded whole, repeated
+    rows alike, and an empty table stays empty.
     """
     ids = F.coalesce(column(ids_column).cast("array<long>"), F.array())
     return annotate(docs, ids, lambda encoded: [model.decode(encoded)], "decoded string")

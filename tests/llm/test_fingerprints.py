@@ -6,27 +6,22 @@ import random
 from collections import Counter
 
 import pytest
-import xxhash
 from pyspark.sql import functions as F
 
 from adswing.llm.fingerprints import CHARACTERS, OrderMinHash, add_fingerprints, as_hex, likeness
 from tests.builders import frame, values
-from tests.llm.corpora import ODD_TEXTS, documents, edited, prose
+from tests.llm.corpora import ODD_TEXTS, documents, edited, prose, xxhash64
 
 
-def spark_hash(*parts):
-    """32 bits of Spark's ``xxhash64``, which seeds the hash of each part with that of the one before."""
-    state = 42
-    for part in parts:
-        state = xxhash.xxh64_intdigest(part.encode() if isinstance(part, str) else part.to_bytes(8, "little"), state)
-    return (state >> 31) % 2**32
+def short_hash(*parts):
+    return (xxhash64(*parts) >> 31) % 2**32
 
 
 def plain_tuples(tokens, scheme):
     seen, numbered = Counter(), []
     for place in range(max(len(tokens) - scheme.width, 0) + 1):
-        kmer = spark_hash(*tokens[place : place + scheme.width])
-        numbered.append(spark_hash(kmer << 31, seen[kmer]) if seen[kmer] else kmer)
+        kmer = short_hash(*tokens[place : place + scheme.width])
+        numbered.append(short_hash(kmer << 31, seen[kmer]) if seen[kmer] else kmer)
         seen[kmer] += 1
     for rotation in range(scheme.samples):
         start = rotation * ((2**63 - 2**31) // scheme.samples)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import random
 from itertools import pairwise
 
@@ -66,6 +67,28 @@ def test_held_out_junk_is_told_from_prose_wherever_it_lies(spark):
     assert all(0 <= score <= 1 and verdict == (score >= 0.5) for score, verdict in zip(scores, predicted))
 
 
+def test_scores_are_those_of_pooling_word_by_word(spark):
+    chance = random.Random(30)
+    texts = [make(chance, chance.randint(5, 60)) for make in [junk, prose] * 30]
+    noisy = [(number, number % 2 ^ (number % 7 == 0)) for number in range(len(texts))]
+    model = fit_quality_model(documents(spark, enumerate(texts)), frame(spark, LABELS, noisy))
+
+    def plain_score(text):
+        words, inputs, network = [word.decode() for word in (text or "").encode().split()], [], model.network
+        for kind in range(2):
+            rows = [model.index.tokens(pa.array([word]))[0][kind, 0] for word in words]
+            count, variety = max(len(rows), 1), max(len(set(rows)), 1)
+            mean = sum((model.vectors[row] for row in rows), np.zeros(model.index.dimensions)) / count
+            inputs += [*mean, math.hypot(*mean), math.log(variety), math.log(count / variety)]
+        units = zip(network.hidden_weights.T, network.hidden_bias, network.output_weights)
+        logit = sum(max(math.sumprod(inputs - network.centre, into) + bias, 0) * out for into, bias, out in units)
+        return 1 / (1 + math.exp(-(logit + network.output_bias[0]) / network.temperature))
+
+    judged = [*texts[:20], f"{texts[0]} {texts[1]}", *ODD_TEXTS]
+    _, scores = zip(*values(score_quality(documents(spark, enumerate(judged)), model), "doc_id", "score"))
+    assert scores == pytest.approx([plain_score(text) for text in judged], abs=1e-4)
+
+
 def test_without_documents_or_labels_nothing_is_rejected(spark):
     model = fit_quality_model(documents(spark, []), frame(spark, LABELS, []))
     assert values(score_quality(documents(spark, [(1, "word")]), model), "score", "predicted") == [(0.5, 1)]

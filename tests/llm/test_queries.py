@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import zlib
 from collections import Counter
+from itertools import cycle
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ import pytest
 import corpus_pipeline
 from adswing.llm import definitions, queries
 from tests.builders import arrow_table, values
-from tests.llm.corpora import ODD_TEXTS, edited, junk, prose
+from tests.llm.corpora import ODD_TEXTS, edited, junk, prose, xxhash64
 from tests.sql_check import assert_matches_sql
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long, score string"
@@ -60,6 +61,51 @@ def test_the_mix_and_the_shards_describe_every_document_without_python(spark, sa
     assert "Python" not in capsys.readouterr().out
 
 
+def test_the_mix_takes_from_each_document_what_plain_python_does(spark, sample_dir):
+    sizes = {doc_id: len(text.encode().split()) for doc_id, text in sample(sample_dir, "documents", "text").items()}
+    sources, totals, targets = sample(sample_dir, "documents", "source"), Counter(), {}
+    for doc_id, source in sources.items():
+        totals[source] += sizes[doc_id]
+    weights = dict(zip(sorted(totals), cycle((5, 2, 1))))
+    for source in sorted(totals, key=lambda source: totals[source] / weights[source]):
+        share = weights[source] / sum(weight for other, weight in weights.items() if other not in targets)
+        targets[source] = min(3 * totals[source], share * (totals.total() - sum(targets.values())))
+
+    expected = []
+    for doc_id, source in sorted(sources.items()):
+        whole, fraction = divmod(targets[source] / totals[source], 1)
+        copies = whole + (xxhash64(bytes(4), doc_id) / 2**64 < fraction)
+        expected.append((doc_id, totals[source], pytest.approx(targets[source]), copies * sizes[doc_id]))
+    assert values(queries.source_mix(spark, sample_dir), "doc_id", "source_size", "target", "taken") == expected
+
+
+def test_each_document_has_the_place_in_the_shards_that_plain_python_gives_it(spark, sample_dir):
+    records, loads = [], Counter()
+    for doc_id, text in sample(sample_dir, "documents", "text").items():
+        key = (xxhash64(doc_id, zlib.crc32(text.encode())) + 2**63) % 2**64 - 2**63
+        records.append((xxhash64(key) % 4096, key, doc_id))
+        loads[records[-1][0]] += len(text.encode()) + 1
+    carried, owners, filled, expected = [0] * 8, {}, Counter(), []
+    for slot in sorted(loads, key=lambda slot: (-loads[slot], slot)):
+        owners[slot] = carried.index(min(carried))
+        carried[owners[slot]] += loads[slot]
+    for slot, _, doc_id in sorted(records):
+        expected.append((doc_id, owners[slot], filled[owners[slot]]))
+        filled[owners[slot]] += 1
+    assert values(queries.document_shards(spark, sample_dir), "doc_id", "shard", "slot") == sorted(expected)
+
+
+@pytest.mark.parametrize("query", [queries.source_mix, queries.document_shards, queries.document_fingerprints])
+def test_an_empty_corpus_gives_no_rows(spark, tmp_path, query):
+    assert query(spark, write_corpus(tmp_path, [], [])).collect() == []
+
+
+def test_a_missing_tokenizer_is_named(monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(FileNotFoundError, match="set TOKENIZER_DIR"):
+        queries.load_piece_model()
+
+
 def test_each_stage_of_the_pipeline_takes_effect(spark, tmp_path):
     chance = random.Random(15)
     clean = [prose(chance, 150) for _ in range(70)]

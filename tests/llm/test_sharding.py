@@ -67,3 +67,8 @@ def test_written_shards_hold_every_text_whole(spark, tmp_path):
     slot_map = SlotMap(version=1, shards=2, owners=(0, 1, 1, 0))
     write_shards(docs, key, slot_map, f"{tmp_path}/shards")
     assert values(spark.read.parquet(f"{tmp_path}/shards")) == values(assign_shards(docs, key, slot_map))
+
+
+def test_writing_no_records_leaves_a_finished_folder_without_shards(spark, tmp_path):
+    write_shards(documents(spark, []), F.col("doc_id"), SlotMap(1, 2, (0, 1)), f"{tmp_path}/shards")
+    assert [path.name for path in (tmp_path / "shards").glob("[!.]*")] == ["_SUCCESS"]
