@@ -17,7 +17,7 @@ from adswing.llm.kernels.minhash import Similarity
 from adswing.llm.mixing import mix_sources, word_count
 from adswing.llm.near_dedup import drop_near_duplicates
 from adswing.llm.quality import drop_low_quality, fit_quality_model
-from adswing.llm.queries import SOURCE_MIX, load_piece_model, read_table
+from adswing.llm.queries import SOURCE_MIX, load_piece_model, piece_model_path, read_table
 from adswing.llm.tokenizer import encode_texts
 from adswing.session import build_session, scratch_folder
 from adswing.sources.commits import exists
@@ -74,8 +74,9 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, resume:
 
     With ``resume``, a stopped run on the same input goes on from its first unfinished stage. Nothing is overwritten:
     beside a half-written folder ``NAME``, the stage writes ``NAME.1``, then ``NAME.2``. Without ``resume``, a stage's
-    folder must not exist.
+    folder must not exist. A missing tokenizer stops the run before its first stage.
     """
+    piece_model_path()
     folder = output_dir or scratch_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
