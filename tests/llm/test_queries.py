@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import math
 import random
 import zlib
 from collections import Counter
 from itertools import cycle
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 
 import corpus_pipeline
 from adswing.llm import definitions, queries
 from tests.builders import arrow_table, values
+from tests.llm import test_negatives
 from tests.llm.corpora import ODD_TEXTS, edited, junk, prose, xxhash64
 from tests.sql_check import assert_matches_sql
 
@@ -100,6 +103,18 @@ def test_an_empty_corpus_gives_no_rows(spark, tmp_path, query):
     assert query(spark, write_corpus(tmp_path, [], [])).collect() == []
 
 
+def test_the_whitened_embeddings_are_uncorrelated(spark, sample_dir):
+    whitened = np.array(values(queries.whitened_embeddings(spark, sample_dir), "whitened"))
+    assert np.cov(whitened.T, bias=True) == pytest.approx(np.eye(32), abs=1e-9)
+
+
+def test_the_hard_negatives_of_the_embeddings_are_those_of_all_pairs(spark, sample_dir):
+    table = pq.read_table(f"{sample_dir}/embeddings.parquet").to_pylist()
+    rows = [(row["vec_id"], row["label"], [math.floor(256 * x) for x in row["embedding"]]) for row in table]
+    anchors = [row for row in rows if row[0] % 50 == 0]
+    assert values(queries.hard_negatives(spark, sample_dir)) == test_negatives.brute_force(anchors, rows)
+
+
 def test_a_missing_tokenizer_is_named(monkeypatch):
     monkeypatch.delenv("TOKENIZER_DIR")
     with pytest.raises(FileNotFoundError, match="set TOKENIZER_DIR"):
