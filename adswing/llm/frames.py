@@ -78,7 +78,7 @@ def annotate(
         order = pc.sort_indices(pc.binary_length(texts))
         return apply(texts.take(order)).take(pc.sort_indices(order))
 
-    _limit_batches(frame)
+    _save_memory(frame)
     # Filters on a generator's output stay above it. Above a projection, they would run the kernel a second time.
     added = F.inline(F.array(F.arrow_udf(apply_by_length if by_length else apply, struct)(source)))
     return frame.select(*_others(frame, struct.names), added)
@@ -91,7 +91,7 @@ def map_batches(frame: DataFrame, convert: Callable[[Batches], Batches], schema:
         yield from convert(batches)
         release_memory()
 
-    _limit_batches(frame)
+    _save_memory(frame)
     return frame.mapInArrow(convert_and_release, schema)
 
 
@@ -116,8 +116,9 @@ def drop_listed(frame: DataFrame, key: str, listed: DataFrame) -> DataFrame:
     return sieve.rejected(wrapped).union(cleared).select("given.*")
 
 
-def _limit_batches(frame: DataFrame) -> None:
-    """A session's own choice of batch size wins."""
+def _save_memory(frame: DataFrame) -> None:
+    """Hand back what fitting a model has left in the driver, and limit the batches unless the session does."""
+    release_memory()
     settings = frame.sparkSession.conf
     if settings.get(_BATCH_SETTING, None) is None:
         settings.set(_BATCH_SETTING, _BATCH_BYTES)
