@@ -22,7 +22,7 @@ from adswing.plans.extracts import ExtractTables
 from adswing.plans.history import Backfill
 from adswing.plans.linking import read_relinked
 from adswing.plans.restatement import PublishedHistory
-from adswing.plans.reviews import StopAudit, run_follow_up, run_stop_timeline
+from adswing.plans.reviews import StopAudit, run_follow_up, run_spend_shifts, run_stop_timeline
 from adswing.plans.weekly import run_weekly_report
 from adswing.queries.catalog import QUERIES
 from adswing.queries.settings import Settings
@@ -95,6 +95,12 @@ def _budget_plan(spark: SparkSession, args: argparse.Namespace, settings: Settin
     print(budget.run_budget_plan(spark, source, args.output, settings.run_date, settings.rules).folder)
 
 
+def _budget_review(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Price last Monday's budget moves at the costs that followed, and count the verdicts."""
+    review = budget.run_budget_review(spark, args.input, args.output, settings.run_date, settings.rules)
+    _print_counts(review.table("moves"), "verdict")
+
+
 def _publish(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Publish a week under fixed table names. If it was published before, count how its flags have changed."""
     published = PublishedHistory(spark, args.output, args.database)
@@ -121,6 +127,13 @@ def _date_stops(spark: SparkSession, args: argparse.Namespace, settings: Setting
     report.unstamped("agreement").orderBy("detail_type").show()
 
 
+def _date_shifts(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
+    """Date and count the campaigns' rises, cuts, pauses and restarts, and show how the dates agree with the log."""
+    report = run_spend_shifts(spark, args.input, args.output, settings.periods, settings.rules)
+    _print_counts(report.table("shifts"), "change")
+    report.unstamped("agreement").orderBy("object_type", "field", "intent").show()
+
+
 def _biweekly(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
     """Store the two-week report and print its folder."""
     source = _source(spark, args, REPORT_INPUTS, settings.periods)
@@ -197,9 +210,11 @@ def _parser() -> argparse.ArgumentParser:
     reports = {"weekly": _weekly, "briefing": _briefing, "budget-plan": _budget_plan, "biweekly": _biweekly}
     for name, run in reports.items():
         add(name, run).add_argument("--relink", action="store_true", help="link names that differ in case or padding")
+    add("budget-review", _budget_review)
     add("follow-up", _follow_up)
     add("audit-stops", _audit_stops)
     add("date-stops", _date_stops)
+    add("date-shifts", _date_shifts)
     add("cohort", _cohort)
     add("publish", _publish).add_argument("--database", default=DATABASE, help="where the table names go")
     add("import-csv", _import_csv).add_argument("--columns", required=True, help="such as 'name string, spend double'")

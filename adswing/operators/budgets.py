@@ -10,8 +10,12 @@ from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
+from adswing.functions.expressions import first_label
 from adswing.functions.metrics import ratio, total
 from adswing.operators.advice import action_rules
+from adswing.operators.compare import both
+from adswing.operators.delivery import add_up
+from adswing.operators.drilldown import EVENT_NAME
 from adswing.operators.feeds import SEGMENT
 from adswing.relational.allocation import match_amounts
 from adswing.relational.frames import aggregate, as_doubles, derive, project
@@ -67,3 +71,24 @@ def event_budgets(events: DataFrame, moves: DataFrame) -> DataFrame:
     entries = events.unionByName(changes, allowMissingColumns=True)
     budgets = aggregate(entries, _EVENT, curr_cpi="max(cpi)", curr_spend=total("spend"), change=total("change"))
     return as_doubles(derive(budgets, planned_spend="curr_spend + change"))
+
+
+def review_moves(moves: DataFrame, campaigns: DataFrame) -> DataFrame:
+    """Each move at the costs of the week that it was planned for, and what became of its two events' spend.
+
+    ``campaigns`` has the subtotals of each segment's campaigns, with that week as the current period. A move ``held``
+    if it still adds ``repriced_installs``, and else ``failed``. Where an event stopped spending, that is ``unknown``.
+    """
+    events = add_up(derive(campaigns, event_name=EVENT_NAME), _EVENT, both("spend", "installs"))
+    cpi = f"IF(curr_spend > 0 AND curr_installs > 0, {ratio('curr_spend', 'curr_installs')}, NULL)"
+    for side in ("from", "to"):
+        figures = {f"{side}_spend": "curr_spend", f"{side}_spend_chg": "curr_spend - prev_spend", f"next_{side}_cpi": cpi}
+        named = project(events, [*SEGMENT, f"event_name AS {side}_event"], **figures)
+        moves = moves.join(named, [*SEGMENT, f"{side}_event"], "left")
+
+    gain = " - ".join(f"ifnull({ratio('amount', f'next_{side}_cpi')}, 0)" for side in ("to", "from"))
+    planned = [*SEGMENT, "position", "from_event", "to_event", "amount", "extra_installs AS planned_installs"]
+    observed = ["from_spend_chg", "to_spend_chg", "next_from_cpi", "next_to_cpi"]
+    repriced = project(moves, planned + observed, repriced_installs=f"IF(from_spend > 0 AND to_spend > 0, {gain}, NULL)")
+    verdicts = {"held": "repriced_installs > 0", "failed": "repriced_installs <= 0"}
+    return as_doubles(derive(repriced, verdict=first_label(verdicts, "unknown")))

@@ -23,6 +23,8 @@ from adswing.relational.frames import aggregate, as_doubles, derive
 
 SHARES = (*both("share"), "share_chg_pp")
 MEMBER_FIGURES = ("rank", *PERIOD_SUMS, *SHARES, *with_changes(*RATES))
+# The event that a member of the kind campaign optimises for.
+EVENT_NAME = f"IF(dim_sub NOT IN ('', 'NULL'), dim_sub, {NO_EVENT})"
 
 
 def member_comparison(ranked: DataFrame) -> DataFrame:
@@ -45,10 +47,7 @@ def event_rollup(details: DataFrame) -> DataFrame:
     Here a rate or share without a denominator is 0, so an event that lost all its installs shows a
     CPI change of -100%.
     """
-    campaigns = derive(
-        details.where("detail_type = 'campaign'").repartition(*SEGMENT),
-        event_name=f"IF(dim_sub NOT IN ('', 'NULL'), dim_sub, {NO_EVENT})",
-    )
+    campaigns = derive(details.where("detail_type = 'campaign'").repartition(*SEGMENT), event_name=EVENT_NAME)
     events = aggregate(
         campaigns,
         [*SEGMENT, "event_name"],

@@ -1,4 +1,4 @@
-"""The Monday budget plan: how much each flagged segment should move from which event to which."""
+"""The Monday budget plan: how much each flagged segment should move from which event to which, and if it paid."""
 
 from __future__ import annotations
 
@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from adswing.functions.expressions import literal
-from adswing.operators import budgets
+from adswing.operators import budgets, delivery
 from adswing.periods import Periods
 from adswing.plans.attribution import FOR_DIAGNOSIS, Attribution
 from adswing.relational.frames import as_doubles
@@ -18,6 +18,7 @@ from adswing.sources.schemas import CAMPAIGN_FEEDS, REGION_FEEDS
 from adswing.sources.tables import Tables, read_checked
 
 REPORT = "budget_plan"
+REVIEW = "budget_review"
 INPUTS = (*REGION_FEEDS, *CAMPAIGN_FEEDS, "delivery_core")
 
 log = logging.getLogger(__name__)
@@ -47,3 +48,28 @@ def run_budget_plan(
     plan = ReportStore(spark, output_dir, REPORT).publish(weeks, dated, generated)
     log.info("stored %s", plan.folder)
     return plan
+
+
+def run_budget_review(
+    spark: SparkSession,
+    source: str | Tables,
+    output_dir: str,
+    run_date: date,
+    rules: Rules = Rules(),
+    generated: datetime | None = None,
+) -> Publication:
+    """Hold the last full week before ``run_date`` against the ``moves`` that the week before it called for.
+
+    That plan is made anew, so none needs to be stored, and other rules can be tried on past weeks. A wrong schema or
+    stale feeds stop the run before anything is written. Only an earlier review of the same week is replaced.
+    """
+    weeks = Periods.weeks_before(run_date)
+    earlier_weeks = Periods.weeks_before(weeks.curr_start)
+    tables = read_checked(spark, source, INPUTS, earlier_weeks.through(weeks))
+    Attribution(tables, weeks, rules).require_coverage()
+    planned = Attribution(tables, earlier_weeks, rules, kinds=["campaign"], store=FOR_DIAGNOSIS | {"plannable_events"})
+
+    bridge = planned.measured_bridge
+    campaigns = bridge.credit(delivery.member_subtotals(tables, weeks, planned.kinds, bridge.prune))
+    reviewed = budgets.review_moves(budgets.budget_moves(planned.plannable_events, rules), campaigns)
+    return ReportStore(spark, output_dir, REVIEW).publish(weeks, {"moves": reviewed}, generated)

@@ -1,4 +1,4 @@
-"""Looking back at operations: whether advice was followed, whether logged stops held, and which weren't logged."""
+"""Looking back at operations: whether advice was followed, whether logged stops held, and what wasn't logged."""
 
 from __future__ import annotations
 
@@ -7,9 +7,10 @@ from datetime import date, datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from adswing.functions.dates import between_utc
-from adswing.operators import advice, cuts, delivery, stops, timeline
+from adswing.operators import advice, cuts, delivery, shifts, stops, timeline
 from adswing.periods import Periods
 from adswing.plans.attribution import FOR_ASSESSMENT, Attribution
+from adswing.relational.frames import as_doubles
 from adswing.rules import Rules
 from adswing.session import concurrently, materialize
 from adswing.sources.keyed import KeyedTable
@@ -19,6 +20,7 @@ from adswing.sources.tables import Tables, read_checked
 
 FOLLOW_UP = "follow_up"
 STOP_TIMELINE = "stop_timeline"
+SPEND_SHIFTS = "spend_shifts"
 
 
 def run_follow_up(
@@ -73,6 +75,28 @@ def run_stop_timeline(
     return ReportStore(spark, output_dir, STOP_TIMELINE).publish(periods, outputs, generated)
 
 
+def run_spend_shifts(
+    spark: SparkSession,
+    source: str | Tables,
+    output_dir: str,
+    periods: Periods,
+    rules: Rules = Rules(),
+    generated: datetime | None = None,
+) -> Publication:
+    """Store the campaigns' ``levels`` of spend, the ``shifts`` between them, and their ``agreement`` with the log."""
+    tables = read_checked(spark, source, ("delivery_core", "edit_history"), periods)
+    levels = shifts.spend_levels(shifts.campaign_days(tables["delivery_core"], periods), periods.curr_end, rules)
+    logged = shifts.logged_changes(tables["edit_history"], periods, rules)
+    levels, logged = concurrently(spark, materialize, (levels, logged))
+    changes = shifts.level_changes(levels, rules)
+    outputs = {
+        "levels": as_doubles(levels),
+        "shifts": shifts.spend_shifts(changes, logged, rules),
+        "agreement": shifts.shift_date_agreement(changes, logged, periods, rules),
+    }
+    return ReportStore(spark, output_dir, SPEND_SHIFTS).publish(periods, outputs, generated)
+
+
 class StopAudit:
     """The stored audit of all logged pauses, blocks and removals."""
 

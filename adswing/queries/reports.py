@@ -44,6 +44,12 @@ def planned_event_budgets(spark: SparkSession, data_dir: str, settings: Settings
     return _budget_plan(spark, data_dir, settings).unstamped("budgets")
 
 
+def budget_plan_review(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Review last Monday's budget plan; one row per move, with whether it still pays at the costs that followed."""
+    output_dir = scratch_folder(spark, "report")
+    return budget.run_budget_review(spark, data_dir, output_dir, settings.run_date, settings.rules).unstamped("moves")
+
+
 def stop_timeline(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Date all stops from daily spend; one row per stopped object, with whether the edit log knows of it."""
     return _stops(spark, data_dir, settings).unstamped("stops")
@@ -54,6 +60,21 @@ def stop_date_agreement(spark: SparkSession, data_dir: str, settings: Settings =
     return _stops(spark, data_dir, settings).unstamped("agreement")
 
 
+def spend_levels(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Date all changes of spend; one row per campaign and stretch of days over which its spend was steady."""
+    return _shifts(spark, data_dir, settings).unstamped("levels")
+
+
+def spend_shifts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Date all changes of spend; one row per rise, cut, pause or restart of a campaign, with its edit if logged."""
+    return _shifts(spark, data_dir, settings).unstamped("shifts")
+
+
+def shift_date_agreement(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
+    """Date all changes of spend; one row per kind of edit, with how many were found without the log."""
+    return _shifts(spark, data_dir, settings).unstamped("agreement")
+
+
 def action_follow_up(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Review last Monday's advice; one row per advised cut, with whether it was logged and whether spend fell."""
     output_dir = scratch_folder(spark, "report")
@@ -94,3 +115,7 @@ def _budget_plan(spark: SparkSession, data_dir: str, settings: Settings) -> Publ
 
 def _stops(spark: SparkSession, data_dir: str, settings: Settings) -> Publication:
     return reviews.run_stop_timeline(spark, data_dir, scratch_folder(spark, "report"), settings.periods, settings.rules)
+
+
+def _shifts(spark: SparkSession, data_dir: str, settings: Settings) -> Publication:
+    return reviews.run_spend_shifts(spark, data_dir, scratch_folder(spark, "report"), settings.periods, settings.rules)

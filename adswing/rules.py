@@ -60,8 +60,11 @@ class Rules:
     budget_move_pct: float = 20
     # A fall to a trickle is a stop once it has lasted this many days.
     min_stopped_days: int = 3
-    # A logged stop, or its campaign's, explains an object's stop if it is at most this many days away.
+    # A logged edit, or a campaign's stop, explains a stop or a change of level at most this many days away.
     stop_match_days: int = 3
+    # A new level of spend has to explain this many times the square of its campaign's noise, which is at least this.
+    level_penalty: int = 16
+    least_noise_pct: float = 5
     # Two campaign names may be the same if this many characters make the difference.
     max_name_edits: int = field(default=2, metadata={"least": 0})
     # How many creatives the cohort report shows.

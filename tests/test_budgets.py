@@ -9,7 +9,7 @@ from fractions import Fraction
 
 import pytest
 
-from adswing import Rules
+from adswing import Periods, Rules, cli
 from adswing.operators.budgets import budget_moves, event_budgets
 from adswing.plans.briefing import run_weekly_briefing
 from adswing.plans.budget import run_budget_plan
@@ -99,3 +99,31 @@ def test_the_briefing_says_the_same_of_the_countries(spark, data_dir, tmp_path):
     briefing = run_weekly_briefing(spark, data_dir, str(tmp_path), MONDAY)
     openings = values(briefing.table("lines").where("line_no <= 2 AND region != 'BR'"), "region", "line_html")
     assert [STEPS[region] in line for region, line in openings] == [True] * 4
+
+
+def test_the_review_prices_last_weeks_moves_at_the_costs_that_followed(spark, tmp_path, capsys):
+    inputs, weeks = Inputs(Periods.weeks_before(date(2026, 7, 6))), Periods.weeks_before(MONDAY)
+    # Spend and installs a week later, of the event that was to give and of the one that was to receive.
+    later = {"BR": [(0, 0), (400, 400)], "DE": [(600, 300), (400, 100)], "US": [(500, 100), (480, 240)]}
+    for region in later:
+        inputs.segment(region, (800, 1000), (400, 250), [f"{region} purchase", f"{region} signup"])
+        inputs.core(f"{region} purchase", "purchase", "x", (400, 600), (200, 60))
+        inputs.core(f"{region} signup", "signup", "x", (400, 400), (400, 400))
+    command = ["budget-review", "--output", str(tmp_path / "out"), "--run-date", str(MONDAY), "--input"]
+    assert cli.main([*command, inputs.write(tmp_path / "stale")]) == cli.EXIT_TRY_LATER
+    assert not (tmp_path / "out").exists()
+
+    for feed in ("android_region_daily", "ios_region_daily"):
+        inputs.rows[feed].append({"p_date": weeks.curr_end})
+    for region, events in later.items():
+        for event, figures in zip(("purchase", "signup"), events):
+            campaign = {"title": f"{region} {event}", "payout_event": event}
+            inputs.rows["delivery_core"].append((weeks.curr_end, campaign, "x", *figures))
+    assert cli.main([*command, inputs.write(tmp_path / "in")]) == 0
+    assert capsys.readouterr().out == "failed=1 held=1 unknown=1\n"
+    moves = ReportStore(spark, str(tmp_path / "out"), "budget_review").find(weeks).unstamped("moves")
+    assert values(moves.drop("os", "app_id", "position", "from_event", "to_event")) == [
+        ("BR", 80, 72, -600, 0, None, 1, None, "unknown"),
+        ("DE", 80, 72, 0, 0, 2, 4, -20, "failed"),
+        ("US", 80, 72, -100, 80, 5, 2, 24, "held"),
+    ]
