@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import time
 from collections.abc import Iterator, Mapping, Sequence
 from urllib.parse import unquote
 
@@ -18,6 +19,9 @@ from adswing.sources.schemas import DATE_COLUMNS, SCHEMAS, SchemaError, check_co
 
 Tables = Mapping[str, DataFrame]
 
+# A file may appear this much later than its modification time says, after a slow upload or by a wrong clock.
+_ARRIVAL_GRACE_SECONDS = 3600
+
 
 class TableFolder(Tables):
     """The input tables in a folder, each a Parquet file or folder called ``NAME.parquet``.
@@ -95,6 +99,32 @@ def read_stream(
     return reader.parquet(path)
 
 
+class ArrivalCheck:
+    """Checks the files that reach some tables' folders while a stream follows them.
+
+    Each call reads only the footers of the files written since about the call before it, on the executors. A file that
+    is moved in with a much older modification time is left to the check of :func:`read_stream` at the next start.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, *names: str) -> None:
+        self._spark = spark
+        self._paths = {name: table_path(folder, name) for name in names}
+        self._checked_at = time.time()
+
+    def __call__(self) -> None:
+        """Raise ``SchemaError`` if a new file lacks a column."""
+        started, since = time.time(), int(self._checked_at) - _ARRIVAL_GRACE_SECONDS
+        for name, path in self._paths.items():
+            table = self._spark.read.schema(declared_schema(name)).parquet(path)
+            _require_columns(name, table, f"_metadata.file_modification_time >= timestamp_seconds({since})")
+        self._checked_at = started
+
+
+def _require_columns(name: str, table: DataFrame, wanted_rows: str) -> None:
+    if missing := missing_column(table, wanted_rows):
+        raise SchemaError("table {}: column {} is missing in {}".format(name, *missing))
+
+
 def _open_checked(spark: SparkSession, path: str, name: str, periods: Periods | None = None) -> DataFrame:
     """Every wanted file is checked for its columns, and one for their types. Elsewhere a wrong type fails loudly."""
     declared = declared_schema(name)
@@ -105,8 +135,7 @@ def _open_checked(spark: SparkSession, path: str, name: str, periods: Periods |
 
     day = next((column for column in DATE_COLUMNS if column in declared.names), None)
     wanted = between(day, periods.prev_start, periods.curr_end) if day and periods else "true"
-    if missing := missing_column(table, wanted):
-        raise SchemaError("table {}: column {} is missing in {}".format(name, *missing))
+    _require_columns(name, table, wanted)
     if sample := table.where(wanted).select("_metadata.file_path").first():
         # What the file lacks by now is a partition column.
         stored = {field.name: field for field in file_schema(spark, unquote(sample.file_path))}

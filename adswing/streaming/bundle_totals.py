@@ -10,7 +10,7 @@ from adswing.functions.metrics import exact
 from adswing.operators.delivery import BUNDLE_WEEK, weekly_bundle_totals
 from adswing.relational.frames import project
 from adswing.sources.keyed import KeyedTable
-from adswing.sources.tables import read_stream
+from adswing.sources.tables import ArrivalCheck, read_stream
 from adswing.streaming.runner import Pace, start_updates
 
 
@@ -25,7 +25,8 @@ class BundleTotals:
     def start(self, input_dir: str, pace: Pace = Pace()) -> StreamingQuery:
         """Start or resume the stream."""
         facts = read_stream(self._spark, input_dir, "delivery_publisher", pace.files_per_batch)
-        return start_updates(weekly_bundle_totals(facts), self._totals.upsert, self._folder, pace)
+        check = ArrivalCheck(self._spark, input_dir, "delivery_publisher")
+        return start_updates(weekly_bundle_totals(facts), self._totals.upsert, self._folder, pace, check)
 
     def read(self) -> DataFrame:
         """The totals as of the last finished batch."""

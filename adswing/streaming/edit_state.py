@@ -7,7 +7,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from adswing.operators.edits import OBJECT_FIELD, edit_state
 from adswing.sources.keyed import KeyedTable
-from adswing.sources.tables import read_stream
+from adswing.sources.tables import ArrivalCheck, read_stream
 from adswing.streaming.runner import Pace, start_updates
 
 
@@ -26,7 +26,8 @@ class EditState:
     def start(self, input_dir: str, pace: Pace = Pace()) -> StreamingQuery:
         """Start or resume the stream."""
         log = read_stream(self._spark, input_dir, "edit_history", pace.files_per_batch)
-        return start_updates(edit_state(log), self._objects.upsert, self._folder, pace)
+        check = ArrivalCheck(self._spark, input_dir, "edit_history")
+        return start_updates(edit_state(log), self._objects.upsert, self._folder, pace, check)
 
     def read(self) -> DataFrame:
         """The objects' state as of the last finished batch."""

@@ -18,7 +18,7 @@ from adswing.rules import Rules
 from adswing.sources.keyed import KeyedTable
 from adswing.sources.reports import ReportStore
 from adswing.sources.schemas import CAMPAIGN_FEEDS, REGION_FEEDS
-from adswing.sources.tables import Tables, read_checked, read_stream
+from adswing.sources.tables import ArrivalCheck, Tables, read_checked, read_stream
 from adswing.streaming.runner import Pace, start_updates
 
 
@@ -46,7 +46,8 @@ class MediaDrilldown:
         bridge = self._settled_bridge(feeds or input_dir)
         core = read_stream(self._spark, input_dir, "delivery_core", pace.files_per_batch)
         totals = member_subtotals({"delivery_core": core}, self._periods, ["media"])
-        return start_updates(totals, partial(self._refresh, bridge), self._folder, pace)
+        check = ArrivalCheck(self._spark, input_dir, "delivery_core")
+        return start_updates(totals, partial(self._refresh, bridge), self._folder, pace, check)
 
     def read(self) -> DataFrame:
         """The drill-down as of the last finished batch."""

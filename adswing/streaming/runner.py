@@ -21,17 +21,24 @@ class Pace:
 
 
 def start_updates(
-    state: DataFrame, on_change: Callable[[DataFrame], object], folder: str, pace: Pace
+    state: DataFrame, on_change: Callable[[DataFrame], object], folder: str, pace: Pace, check: Callable[[], None]
 ) -> StreamingQuery:
     """Call ``on_change`` with each batch's changed rows, resuming from the progress in ``folder``.
 
-    The state is never evicted, so it goes to RocksDB unless the session names a store of its own.
+    The state is never evicted, so it goes to RocksDB unless the session names a store of its own. A stream that keeps
+    running calls ``check`` first. If that raises, nothing of the batch is kept, and the next start takes it in again.
     """
+
+    def take_in(changed: DataFrame, _batch_id: int) -> None:
+        if pace.every:
+            check()
+        on_change(changed)
+
     apply_defaults(state.sparkSession)
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
     return (
         state.writeStream.outputMode("update")
-        .foreachBatch(lambda changed, _batch_id: on_change(changed))
+        .foreachBatch(take_in)
         .option("checkpointLocation", f"{folder}/_progress")
         .trigger(**trigger)
         .start()

@@ -14,7 +14,7 @@ from adswing.relational.frames import aggregate, look_up
 from adswing.rules import Rules
 from adswing.sources.keyed import KeyedTable
 from adswing.sources.schemas import REGION_FEEDS
-from adswing.sources.tables import read_stream
+from adswing.sources.tables import ArrivalCheck, read_stream
 from adswing.streaming.runner import Pace, start_updates
 
 _RUN = ("run_date", *SEGMENT)
@@ -37,7 +37,8 @@ class WeeklyFlags:
     def start(self, input_dir: str, pace: Pace = Pace()) -> StreamingQuery:
         """Start or resume the stream."""
         feeds = (read_stream(self._spark, input_dir, name, pace.files_per_batch) for name in REGION_FEEDS)
-        return start_updates(weekly.weekly_totals(stack_feeds(*feeds)), self._revise, self._folder, pace)
+        check = ArrivalCheck(self._spark, input_dir, *REGION_FEEDS)
+        return start_updates(weekly.weekly_totals(stack_feeds(*feeds)), self._revise, self._folder, pace, check)
 
     def read(self) -> DataFrame:
         """The flags as of the last finished batch."""

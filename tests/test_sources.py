@@ -16,7 +16,7 @@ from adswing.sources.footers import missing_column
 from adswing.sources.keyed import KeyedTable
 from adswing.sources.reports import ReportStore
 from adswing.sources.schemas import IOS_SPEND, SCHEMAS, SchemaError, check_schema, declared_schema
-from adswing.sources.tables import TableFolder, read_stream, table_path
+from adswing.sources.tables import ArrivalCheck, TableFolder, read_stream, table_path
 from adswing.streaming.weekly_flags import WeeklyFlags
 from tests.builders import add_file, arrow_table, frame, values
 
@@ -73,6 +73,21 @@ def test_a_column_that_only_some_files_lack_is_noticed(spark, tmp_path, written_
             open_table("ios_region_daily")
 
 
+def test_the_check_of_arrivals_opens_no_old_file(spark, tmp_path):
+    folder = tmp_path / "market_daily.parquet"
+    folder.mkdir()
+    check = ArrivalCheck(spark, str(tmp_path), "market_daily")
+    check()
+
+    renamed = frame(spark, SCHEMAS["market_daily"].replace("installs", "downloads"), [(WEEK.curr_end, "US")])
+    renamed.coalesce(1).write.mode("append").parquet(str(folder))
+    with pytest.raises(SchemaError, match="table market_daily: column installs is missing"):
+        check()
+    for file in folder.iterdir():
+        os.utime(file, (1_000, 1_000))
+    check()
+
+
 def test_only_the_partitions_of_the_periods_are_checked_and_no_file_name_is_collected(spark, tmp_path, monkeypatch):
     for day, field in (("01-01", "goals"), ("07-01", "kpi_actions"), ("07-06", "kpis"), ("07-07", "kpi_actions")):
         ddl = SCHEMAS["delivery_core"].replace("date_utc date, ", "").replace("kpi_actions", field)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -11,14 +12,14 @@ from adswing import Rules
 from adswing.plans.attribution import Attribution
 from adswing.queries.definitions import definition
 from adswing.sources.keyed import KeyedTable
-from adswing.sources.schemas import check_schema
+from adswing.sources.schemas import SCHEMAS, check_schema
 from adswing.sources.tables import TableFolder
 from adswing.streaming.bundle_totals import BundleTotals
 from adswing.streaming.edit_state import EditState
 from adswing.streaming.media_drilldown import MediaDrilldown
 from adswing.streaming.runner import Pace
 from adswing.streaming.weekly_flags import WeeklyFlags
-from tests.builders import CURR, PERIODS, Inputs, add_file, utc, values
+from tests.builders import CURR, PERIODS, Inputs, add_file, arrow_table, utc, values
 from tests.sql_check import assert_matches_sql
 
 
@@ -55,6 +56,29 @@ def test_bundle_totals_count_a_replayed_batch_once(spark, tmp_path, monkeypatch)
     ]
 
 
+def test_a_running_stream_stops_at_a_file_without_a_column_and_counts_it_once_when_mended(spark, tmp_path):
+    fact = (CURR, {"title": "c"}, None, 10)
+
+    def deliver(ddl):
+        pq.write_table(arrow_table(ddl, [fact]), tmp_path / "upload")
+        (tmp_path / "upload").replace(tmp_path / "delivery_publisher.parquet" / "late.parquet")
+
+    job = BundleTotals(spark, str(tmp_path / "out"))
+    add_file(tmp_path, "delivery_publisher", [fact])
+    stream = job.start(str(tmp_path), Pace(every="100 milliseconds"))
+    try:
+        stream.processAllAvailable()
+        deliver(SCHEMAS["delivery_publisher"].replace("gross_spend_usd", "cost"))
+        with pytest.raises(StreamingQueryException, match="column gross_spend_usd is missing in .*late.parquet"):
+            stream.awaitTermination(60)
+    finally:
+        stream.stop()
+    assert values(job.read(), "fact_rows", "spend") == [(1, 10)]
+
+    deliver(SCHEMAS["delivery_publisher"])
+    assert values(catch_up(job, tmp_path), "fact_rows", "spend") == [(2, 20)]
+
+
 def test_a_drilldown_from_the_weekly_totals_equals_that_from_the_daily_rows(spark, awkward_dir, tmp_path):
     job = BundleTotals(spark, str(tmp_path))
     catch_up(job, awkward_dir)
