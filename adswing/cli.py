@@ -128,7 +128,7 @@ def _date_stops(spark: SparkSession, args: argparse.Namespace, settings: Setting
 
 
 def _date_shifts(spark: SparkSession, args: argparse.Namespace, settings: Settings) -> None:
-    """Date and count the campaigns' rises, cuts, pauses and restarts, and show how the dates agree with the log."""
+    """Date and count the campaigns' starts, rises, cuts and stops, and show how the dates agree with the log."""
     report = run_spend_shifts(spark, args.input, args.output, settings.periods, settings.rules)
     _print_counts(report.table("shifts"), "change")
     report.unstamped("agreement").orderBy("object_type", "field", "intent").show()

@@ -82,13 +82,13 @@ def review_moves(moves: DataFrame, campaigns: DataFrame) -> DataFrame:
     events = add_up(derive(campaigns, event_name=EVENT_NAME), _EVENT, both("spend", "installs"))
     cpi = f"IF(curr_spend > 0 AND curr_installs > 0, {ratio('curr_spend', 'curr_installs')}, NULL)"
     for side in ("from", "to"):
-        figures = {f"{side}_spend": "curr_spend", f"{side}_spend_chg": "curr_spend - prev_spend", f"next_{side}_cpi": cpi}
-        named = project(events, [*SEGMENT, f"event_name AS {side}_event"], **figures)
+        figures = {f"{side}_spend_chg": "curr_spend - prev_spend", f"next_{side}_cpi": cpi}
+        named = project(events, [*SEGMENT, f"event_name AS {side}_event", f"curr_spend > 0 AS {side}_ran"], **figures)
         moves = moves.join(named, [*SEGMENT, f"{side}_event"], "left")
 
     gain = " - ".join(f"ifnull({ratio('amount', f'next_{side}_cpi')}, 0)" for side in ("to", "from"))
     planned = [*SEGMENT, "position", "from_event", "to_event", "amount", "extra_installs AS planned_installs"]
     observed = ["from_spend_chg", "to_spend_chg", "next_from_cpi", "next_to_cpi"]
-    repriced = project(moves, planned + observed, repriced_installs=f"IF(from_spend > 0 AND to_spend > 0, {gain}, NULL)")
+    repriced = project(moves, planned + observed, repriced_installs=f"IF(from_ran AND to_ran, {gain}, NULL)")
     verdicts = {"held": "repriced_installs > 0", "failed": "repriced_installs <= 0"}
     return as_doubles(derive(repriced, verdict=first_label(verdicts, "unknown")))

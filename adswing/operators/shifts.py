@@ -1,4 +1,4 @@
-"""Dating every lasting change in a campaign's daily spend: budget rises and cuts, pauses and restarts.
+"""Dating every lasting change in a campaign's daily spend: starts, budget rises and cuts, and pauses.
 
 Two periods' totals show only that a campaign was scaled, and hide a change that was undone. Here its days are cut
 into levels without a look at the edit log, which then tells the changes that it knows from those that it misses.
@@ -6,7 +6,7 @@ into levels without a look at the edit log, which then tells the changes that it
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 from fractions import Fraction
 
 from pyspark.sql import DataFrame
@@ -17,11 +17,12 @@ from adswing.functions.metrics import ratio, total
 from adswing.operators.delivery import titled_facts
 from adswing.operators.edits import intent
 from adswing.periods import Periods
-from adswing.relational.frames import aggregate, derive, look_up, project
+from adswing.relational.frames import aggregate, derive, look_up, project, shuffle_partitions
 from adswing.relational.levels import level_starts
 from adswing.rules import Rules
+from adswing.session import materialize
 
-_DIRECTIONS = {"stopped": "down", "resumed": "up", "scaled_down": "down", "scaled_up": "up"}
+_DIRECTIONS = {"stopped": "down", "started": "up", "scaled_down": "down", "scaled_up": "up"}
 _EDIT_KIND = ("object_type", "field", "intent")
 _SHIFT = ("campaign_name", "shift_date", "intent")
 
@@ -37,17 +38,22 @@ def campaign_days(delivery_core: DataFrame, periods: Periods) -> DataFrame:
     return aggregate(facts, ["campaign_name", "date_utc"], spend=total("spend"))
 
 
-def spend_levels(daily: DataFrame, last_day: date, rules: Rules) -> DataFrame:
+def spend_levels(daily: DataFrame, periods: Periods, rules: Rules) -> DataFrame:
     """Each campaign's stretches of steady spend, with their ``level_start``, number of ``days`` and exact ``spend``.
 
-    They cover the campaign's first positive day to ``last_day``; a day without a row or with a net refund is 0. A
-    median of three days hides single gaps and spikes. A new level has to stand out from the campaign's own noise, the
-    median step between two spending days. A campaign has a row per day at most, so its series is small.
+    They cover both periods for any campaign with a positive day; a day without a row or with a net refund is 0. The
+    weekday pattern that all campaigns share is taken out, and a median of three days hides single gaps and spikes. A
+    new level has to stand out from the campaign's own noise, the median step between two spending days. A campaign has
+    a row per day at most, so its series is small.
     """
     by_day = "map_from_entries(collect_list((date_utc, spend)))"
-    series = aggregate(daily.where("spend > 0"), ["campaign_name"], first_day="min(date_utc)", by_day=by_day)
-    series = derive(series, spends=f"transform(sequence(first_day, {literal(last_day)}), day -> nvl(by_day[day], 0))")
+    first_day, last_day = literal(periods.prev_start), literal(periods.curr_end)
+    # Cutting a series takes far longer than its size suggests, so partitions must not be merged.
+    spending = daily.where("spend > 0").repartition(shuffle_partitions(daily), "campaign_name")
+    series = aggregate(spending, ["campaign_name"], by_day=by_day)
+    series = derive(series, spends=f"transform(sequence({first_day}, {last_day}), day -> nvl(by_day[day], 0))")
     series = derive(series, logs=f"transform(spends, spend -> floor({_LOG_SCALE} * ln(1 + double(spend))))")
+    series = _without_weekdays(materialize(series.drop("by_day")))
 
     steps = "transform(logs, (x, day) -> IF(x > 0 AND get(logs, day + 1) > 0, abs(x - logs[day + 1]), NULL))"
     three_days = "sort_array(slice(logs, greatest(least(day, size(logs) - 2), 1), 3))"
@@ -61,14 +67,14 @@ def spend_levels(daily: DataFrame, last_day: date, rules: Rules) -> DataFrame:
     return project(
         series.selectExpr("*", f"inline(transform(starts, (first, number) -> {level}))"),
         ["campaign_name"],
-        level_start="date_add(first_day, first)",
+        level_start=f"date_add({first_day}, first)",
         days="days",
         spend="aggregate(slice(spends, first + 1, days), CAST(0 AS DECIMAL(38, 6)), (sum, spend) -> sum + spend)",
     )
 
 
 def level_changes(levels: DataFrame, rules: Rules) -> DataFrame:
-    """Each ``shift_date`` on which a campaign ``stopped``, ``resumed``, ``scaled_down`` or ``scaled_up``.
+    """Each ``shift_date`` on which a campaign ``stopped``, ``started``, ``scaled_down`` or ``scaled_up``.
 
     One of the two levels must reach the members' spend floor, and their daily means must be a move apart.
     """
@@ -79,7 +85,7 @@ def level_changes(levels: DataFrame, rules: Rules) -> DataFrame:
     trickle, move = Fraction(str(rules.trickle_fraction)), Fraction(str(rules.move_pct)) / 100
     changes = {
         "stopped": f"{after} * {trickle.denominator} <= {before} * {trickle.numerator}",
-        "resumed": f"{before} * {trickle.denominator} <= {after} * {trickle.numerator}",
+        "started": f"{before} * {trickle.denominator} <= {after} * {trickle.numerator}",
         "scaled_down": f"({before} - {after}) * {move.denominator} >= {before} * {move.numerator}",
         "scaled_up": f"({after} - {before}) * {move.denominator} >= {before} * {move.numerator}",
     }
@@ -124,6 +130,16 @@ def shift_date_agreement(changes: DataFrame, logged: DataFrame, periods: Periods
     return aggregate(edits, _EDIT_KIND, logged="count(*)", near="count_if(found)", on_the_day="count_if(at_once)")
 
 
+def _without_weekdays(series: DataFrame) -> DataFrame:
+    """Lower the spending days' ``logs`` by their weekday's median excess over the unbroken weeks around such days."""
+    day = record(weekday="day % 7", x="x", week="IF(day >= 3, sort_array(slice(logs, day - 2, 7)), array())")
+    days = series.selectExpr(f"inline(transform(logs, (x, day) -> {day}))").where("size(week) = 7 AND get(week, 0) > 0")
+    # An exact median keeps a count per distinct value, and whole logarithms have few of those.
+    found = dict(aggregate(days, ["weekday"], excess="floor(median(x - week[3]))").collect())
+    excess = ", ".join(f"{found.get(weekday, 0)}L" for weekday in range(7))
+    return derive(series, logs=f"transform(logs, (x, day) -> IF(x > 0, greatest(x - array({excess})[day % 7], 1), 0))")
+
+
 def _with_intent(changes: DataFrame) -> DataFrame:
     return derive(changes, intent=relabel("change", _DIRECTIONS))
 

@@ -85,7 +85,7 @@ def run_spend_shifts(
 ) -> Publication:
     """Store the campaigns' ``levels`` of spend, the ``shifts`` between them, and their ``agreement`` with the log."""
     tables = read_checked(spark, source, ("delivery_core", "edit_history"), periods)
-    levels = shifts.spend_levels(shifts.campaign_days(tables["delivery_core"], periods), periods.curr_end, rules)
+    levels = shifts.spend_levels(shifts.campaign_days(tables["delivery_core"], periods), periods, rules)
     logged = shifts.logged_changes(tables["edit_history"], periods, rules)
     levels, logged = concurrently(spark, materialize, (levels, logged))
     changes = shifts.level_changes(levels, rules)

@@ -66,7 +66,7 @@ def spend_levels(spark: SparkSession, data_dir: str, settings: Settings = DEFAUL
 
 
 def spend_shifts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Date all changes of spend; one row per rise, cut, pause or restart of a campaign, with its edit if logged."""
+    """Date all changes of spend; one row per start, rise, cut or stop of a campaign, with its edit if logged."""
     return _shifts(spark, data_dir, settings).unstamped("shifts")
 
 

@@ -17,7 +17,8 @@ SELECT m.region, m.os, m.app_id, position, from_event, to_event, amount, extra_i
        g.cpi AS next_from_cpi, t.cpi AS next_to_cpi,
        CASE WHEN g.later > 0 AND t.later > 0 THEN coalesce(amount / t.cpi, 0) - coalesce(amount / g.cpi, 0) END
            AS repriced_installs,
-       CASE WHEN repriced_installs > 0 THEN 'held' WHEN repriced_installs <= 0 THEN 'failed' ELSE 'unknown' END AS verdict
+       CASE WHEN repriced_installs > 0 THEN 'held' WHEN repriced_installs <= 0 THEN 'failed'
+            ELSE 'unknown' END AS verdict
 FROM weekly_budget_plan m
 JOIN events g ON (g.region, g.os, g.app_id, g.event_name) = (m.region, m.os, m.app_id, from_event)
 JOIN events t ON (t.region, t.os, t.app_id, t.event_name) = (m.region, m.os, m.app_id, to_event)

@@ -5,18 +5,25 @@ WITH RECURSIVE spending AS (
     FROM dated_objects JOIN periods ON date_utc BETWEEN prev_start AND curr_end
     WHERE kind = 'campaign' GROUP BY ALL HAVING sum(spend) > 0
 ), calendar AS (
-    SELECT title, min(date_utc) AS first_day, unnest(range(max(curr_end) - min(date_utc) + 1))::INT AS day
-    FROM spending, periods GROUP BY title
+    SELECT title, prev_start AS first_day, unnest(range(curr_end - prev_start + 1))::INT AS day
+    FROM (SELECT DISTINCT title FROM spending), periods
 ), days AS (
     SELECT c.title, day, first_day + day AS date_utc, coalesce(spend, 0) AS spent,
            floor(1000 * ln(1 + spent::DOUBLE))::BIGINT AS x
     FROM calendar c LEFT JOIN spending s ON s.title = c.title AND s.date_utc = first_day + day
+), weekdays AS (
+    SELECT day % 7 AS weekday, floor(median(excess))::BIGINT AS excess
+    FROM (SELECT day, x - median(x) OVER week AS excess FROM days
+          WINDOW week AS (PARTITION BY title ORDER BY day ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING)
+          QUALIFY sum((x > 0)::INT) OVER week = 7)
+    GROUP BY day % 7
 ), series AS (
     SELECT title, len(xs) AS n,
-           [coalesce(list_sort(xs[i:i + 2])[2], xs[1]) FOR i IN [greatest(least(d, len(xs) - 2), 1) FOR d IN range(len(xs))]]
-               AS smooth,
+           [coalesce(list_sort(xs[i:i + 2])[2], xs[1])
+            FOR i IN [greatest(least(d, len(xs) - 2), 1) FOR d IN range(len(xs))]] AS smooth,
            list_sort([abs(xs[i] - xs[i + 1]) FOR i IN range(1, len(xs)) IF xs[i] > 0 AND xs[i + 1] > 0]) AS steps
-    FROM (SELECT title, list(x ORDER BY day) AS xs FROM days GROUP BY title)
+    FROM (SELECT title, list(IF(x > 0, greatest(x - coalesce(excess, 0), 1), 0) ORDER BY day) AS xs
+          FROM days LEFT JOIN weekdays ON weekday = day % 7 GROUP BY title)
 ), prefixes AS (
     SELECT title, 0 AS stop, [{'cost': 0::HUGEINT, 'cut': 0::BIGINT}] AS best FROM series
     UNION ALL

@@ -22,7 +22,7 @@ DAYS = [PERIODS.prev_start + timedelta(offset) for offset in range(28)]
 def shifts_of(spark, series):
     rows = [(name, day, spend) for name, spends in series.items() for day, spend in zip(DAYS, spends) if spend]
     daily = frame(spark, "campaign_name string, date_utc date, spend decimal(18,6)", rows)
-    changes = level_changes(spend_levels(daily, DAYS[-1], Rules()), Rules())
+    changes = level_changes(spend_levels(daily, PERIODS, Rules()), Rules())
     found = {name: [] for name in series}
     for name, day, change in values(changes, "campaign_name", "shift_date", "change"):
         found[name].append((DAYS.index(day), change))
@@ -47,7 +47,7 @@ def test_levels_are_the_best_of_all_cuts(spark, shortest):
     drawn = (chance.choices([-4, 0, 0, 1, 3, 3, 9], k=chance.randint(1, 9)) for _ in range(300))
     rows = [(number, numbers, chance.choice([0, 2, 20])) for number, numbers in enumerate(drawn)]
     cut = level_starts(frame(spark, "id int, numbers array<long>, price long", rows), "numbers", "price", shortest)
-    assert values(cut, "id", "starts") == [(number, starts_by_trying_every_cut(*row, shortest)) for number, *row in rows]
+    assert values(cut, "id", "starts") == [(key, starts_by_trying_every_cut(*row, shortest)) for key, *row in rows]
 
 
 def test_planted_changes_are_dated_through_noise_and_steady_spend_is_left_alone(spark):
@@ -63,11 +63,18 @@ def test_planted_changes_are_dated_through_noise_and_steady_spend_is_left_alone(
     assert sum(bool(found[name]) for name in series.keys() - planted.keys()) <= 4
 
 
+def test_weekends_that_all_campaigns_share_are_no_changes(spark):
+    usual = [150 if day.isoweekday() > 5 else 100 for day in DAYS]
+    series = {str(size): [size * spend for spend in usual] for size in range(1, 6)}
+    cut = [spend * (0.7 if day >= 13 else 1) for day, spend in enumerate(usual)]
+    assert shifts_of(spark, series | {"cut": cut}) == dict.fromkeys(series, []) | {"cut": [(13, "scaled_down")]}
+
+
 def test_each_rule_on_and_just_off_its_edge(spark):
     cases = {
-        "paused and resumed": ([50] * 10 + [0] * 10 + [50] * 8, [(10, "stopped"), (20, "resumed")]),
+        "paused and resumed": ([50] * 10 + [0] * 10 + [50] * 8, [(10, "stopped"), (20, "started")]),
         "one missing day": ([50] * 10 + [0] + [50] * 17, []),
-        "two missing days": ([50] * 10 + [0] * 2 + [50] * 16, [(10, "stopped"), (12, "resumed")]),
+        "two missing days": ([50] * 10 + [0] * 2 + [50] * 16, [(10, "stopped"), (12, "started")]),
         "a spike and a refund": ([50] * 5 + [900] + [50] * 5 + [-900] + [50] * 16, []),
         "a twentieth": ([100] * 14 + [5] * 14, [(14, "stopped")]),
         "over a twentieth": ([100] * 14 + [5.000001] * 14, [(14, "scaled_down")]),
@@ -75,7 +82,7 @@ def test_each_rule_on_and_just_off_its_edge(spark):
         "under a move": ([100] * 14 + [109.999999] * 14, []),
         "enough spend": ([3] * 10, [(10, "stopped")]),
         "too little spend": ([2.999999] * 10, []),
-        "a late start": ([0] * 20 + [50] * 8, []),
+        "a late start": ([0] * 20 + [50] * 8, [(20, "started")]),
         "the last day only": ([0] * 27 + [50], []),
         "refunds only": ([-50] * 28, []),
     }
