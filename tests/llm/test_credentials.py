@@ -28,7 +28,7 @@ def test_standalone_secrets_are_those_of_the_plain_rules(spark, tmp_path):
     expected = []
     for number, text in enumerate(texts):
         spans = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in PLAIN_RULES.items()
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -40,6 +40,17 @@ def test_standalone_secrets_are_those_of_the_plain_rules(spark, tmp_path):
     assert values(secret_spans(spark, str(tmp_path)).drop("spans")) == expected
 
 
+def test_an_assignment_is_listed_from_its_name_on(spark, tmp_path):
+    texts = ['🙂 Token = "0123456789abcdef"', f"user=ann secret={ACCESS}", "0123456789abcdeapi_key=MadeUpForTests", None]
+    documents(spark, enumerate(texts)).write.parquet(f"{tmp_path}/documents.parquet")
+    standalone = ["assign:2:27,hex:11:27", "assign:9:35,access:16:35", "hex:0:16,assign:15:37", ""]
+    linked = ["", "account:5:8,", "", ""]
+    assert values(secret_spans(spark, str(tmp_path)), "doc_id", "base_sha256", "spans") == [
+        (number, hashlib.sha256(spans.encode()).hexdigest(), linked[number] + spans)
+        for number, spans in enumerate(standalone)
+    ]
+
+
 def test_weak_parts_are_reported_only_with_a_partner_in_reach_and_in_scope(spark):
     cases = {
         "password = tulip7": [],
