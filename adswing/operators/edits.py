@@ -12,6 +12,7 @@ from adswing.operators.drivers import EXIT_KINDS
 from adswing.operators.feeds import SEGMENT
 from adswing.operators.members import BREAKDOWN
 from adswing.periods import Periods
+from adswing.relational.broadcasts import shuffled
 from adswing.relational.frames import aggregate, as_doubles, derive, look_up, project
 from adswing.relational.sieve import sift
 from adswing.rules import Rules
@@ -146,29 +147,35 @@ def evidence_grade(findings: DataFrame, edits: DataFrame) -> DataFrame:
 def edit_effect(edit_history: DataFrame, delivery_core: DataFrame, days: int) -> DataFrame:
     """How each edited campaign did in the ``days`` after an edit against the ``days`` before it.
 
-    Only the facts of days around an edit leave the scan. Both sides shrink to one row per campaign and day, and the
-    date range becomes an equi-join on its days. So a campaign with very many edits and facts never pairs the two.
+    The calendar is cut into stretches so long that the days around an edit touch at most two, and only the facts of
+    those leave the scan. Both sides shrink to one row per campaign and day, and the date range becomes an equi-join on
+    its stretches. So a campaign with very many edits and facts never pairs the two.
     """
+
+    def stretch(day: str, shift: int = 0) -> str:
+        return f"floor((unix_date({day}) + {shift}) / {2 * days + 1})"
+
     edit_day = ["campaign_name", "edit_date"]
     edits = project(
         edit_history.dropna(subset=["edited_at", "campaign_name"]),
         ["edit_id", "campaign_name"],
         edit_date=utc_date("edited_at"),
     )
-    around = f"explode(sequence(date_sub(edit_date, {days}), date_add(edit_date, {days})))"
-    wanted = project(materialize(edits.select(*edit_day).distinct()), edit_day, date_utc=around)
-    fact_day = ["campaign_name", "date_utc"]
-    span = aggregate(wanted, [], first="min(date_utc)", last="max(date_utc)").first()
-    facts = sift(titled_facts(delivery_core).where(between("date_utc", *span)), wanted, fact_day)
-    daily = aggregate(facts, fact_day, spend="sum(spend)", installs="sum(installs)")
+    edited = materialize(edits.select(*edit_day).distinct())
+    around = f"explode(sequence({stretch('edit_date', -days)}, {stretch('edit_date', days)}))"
+    wanted, nearby = project(edited, edit_day, stretch=around), ["campaign_name", "stretch"]
+    span = aggregate(edited, [], first=f"date_sub(min(edit_date), {days})", last=f"date_add(max(edit_date), {days})")
+    facts = derive(titled_facts(delivery_core).where(between("date_utc", *span.first())), stretch=stretch("date_utc"))
+    daily = aggregate(sift(facts, wanted, nearby), [*nearby, "date_utc"], spend="sum(spend)", installs="sum(installs)")
+    in_reach = shuffled(wanted).join(daily, nearby).where(f"abs(datediff(date_utc, edit_date)) <= {days}")
 
     sides = {"before": "date_utc < edit_date", "after": "date_utc > edit_date"}
     sums = {f"{side}_days": f"count_if({test})" for side, test in sides.items()}
     for measure in ("spend", "installs"):
         sums |= {f"{side}_{measure}": total(measure, test) for side, test in sides.items()}
-    figures = as_doubles(aggregate(wanted.join(daily, fact_day), edit_day, **sums))
+    figures = as_doubles(aggregate(in_reach, edit_day, **sums))
 
-    effects = look_up(edits.distinct(), figures, edit_day, "left").fillna(0, list(sums))
+    effects = look_up(edits.distinct(), shuffled(figures), edit_day, "left").fillna(0, list(sums))
     effects = derive(effects, **{f"{s}_cpi": ratio(f"{s}_spend", f"{s}_installs") for s in sides})
     return derive(effects, cpi_chg_pct=pct_change("before_cpi", "after_cpi"))
 

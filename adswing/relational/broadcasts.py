@@ -33,6 +33,15 @@ def measured(table: DataFrame) -> DataFrame:
     return measure(table)[0]
 
 
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a table so that its next join broadcasts neither side. For joins in which both sides grow with the input.
+
+    Spark guesses a table's size from the compressed files behind it, even once it is stored, and counts none of the
+    rows that an explode adds. So it may try to build a hash table a hundred times its guess on the driver.
+    """
+    return table.hint("merge")
+
+
 def _width(field: StructField) -> str:
     if isinstance(field.dataType, StringType | BinaryType):
         return f"ifnull(octet_length({field.name}), 0)"

@@ -62,6 +62,17 @@ def test_edit_effects_read_only_the_days_around_the_edits(awkward_dir, plans_of)
     assert "GreaterThanOrEqual(date_utc,2026-06-06), LessThanOrEqual(date_utc,2026-07-19)" in scan
 
 
+def broadcast_keys(plans):
+    """The columns on which some plans join by a broadcast."""
+    return set(re.findall(r"(\w+)#", " ".join(re.findall(r"BroadcastHashJoin (\[.*?\], \[.*?\])", plans))))
+
+
+@pytest.mark.parametrize("name", ["edit_effect"])
+def test_campaigns_and_their_edits_are_not_broadcast_however_small_their_files(spark, awkward_dir, plans_of, name):
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        assert "campaign_name" not in broadcast_keys(plans_of(name, awkward_dir))
+
+
 def test_the_freshness_gate_reads_no_history_of_current_feeds(spark, sample_dir, plan_of, monkeypatch):
     plans, common_date = [], feeds.common_date
     monkeypatch.setattr(feeds, "common_date", lambda days: plans.append(plan_of(days)) or common_date(days))
