@@ -10,13 +10,13 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
-from adswing.functions.dates import between, days_around, utc_date
+from adswing.functions.dates import between, utc_date
 from adswing.functions.metrics import pct_change, ratio, sum_or_null
 from adswing.operators.delivery import add_up, titled_facts
 from adswing.operators.edits import intent
 from adswing.operators.feeds import active_campaigns
 from adswing.operators.market import MARKET
-from adswing.relational.broadcasts import measured
+from adswing.relational.broadcasts import measured, shuffled
 from adswing.relational.frames import aggregate, derive, look_up, project
 from adswing.relational.nearest import nearest_neighbours
 from adswing.rules import Rules
@@ -45,13 +45,10 @@ def matched_control_lift(
     span = aggregate(edits, [], first=f"date_sub(min(edit_date), {reach})", last=f"date_add(max(edit_date), {reach})")
     windows = materialize(campaign_windows(delivery_core, *span.first(), reach))
 
-    edited = look_up(edits, windows, _CAMPAIGN_DAY, "left")
+    edited = materialize(look_up(edits, shuffled(windows), _CAMPAIGN_DAY, "left"))
     seekers = edited.where(_MEASURABLE).dropna(subset=MARKET)
-    near_edit = ", ".join(days_around(f"date_add(edit_date, {shift})", reach) for shift in (0, days_early))
-    disturbed = project(edits, ["campaign_name"], edit_date=f"explode(array_union({near_edit}))").distinct()
-    untouched = look_up(windows.where(_MEASURABLE), disturbed, _CAMPAIGN_DAY, "left_anti")
     markets = active_campaigns(campaign_feed).select("campaign_name", *MARKET).distinct()
-    candidates = look_up(untouched, markets, ["campaign_name"])
+    candidates = _left_alone(windows.where(_MEASURABLE), markets, edits, reach, days_early)
     candidates = look_up(candidates, measured(edits.select(*_MARKET_DAY).distinct()), _MARKET_DAY, "left_semi")
 
     point = [*_MARKET_DAY, "before_spend"]
@@ -97,6 +94,18 @@ def campaign_windows(delivery_core: DataFrame, first: date | None, last: date |
     return project(derive(gaps, edit_date="explode(sequence(date_utc, until))"), _CAMPAIGN_DAY, **sums)
 
 
+def _left_alone(windows: DataFrame, markets: DataFrame, edits: DataFrame, reach: int, days_early: int) -> DataFrame:
+    """The windows with no real or pretended edit within ``reach`` days, once for each market of their campaign.
+
+    A campaign's edits travel as one list of dates, which is never longer than the log has days.
+    """
+    logged = aggregate(edits, ["campaign_name"], edit_dates="collect_set(edit_date)")
+    campaigns = look_up(markets, shuffled(logged), ["campaign_name"], "left")
+    near = " OR ".join(f"abs(datediff(edit_date, day) - {shift}) <= {reach}" for shift in sorted({0, days_early}))
+    placed = look_up(windows, shuffled(campaigns), ["campaign_name"])
+    return placed.where(f"exists(edit_dates, day -> {near}) IS NOT TRUE").drop("edit_dates")
+
+
 def _net_changes(compared: DataFrame) -> DataFrame:
     def growth(metric: str, whose: str) -> str:
         def level(side: str) -> str:
