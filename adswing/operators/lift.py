@@ -72,7 +72,7 @@ def lift_by_edit_kind(lifts: DataFrame, edit_history: DataFrame) -> DataFrame:
         figures[f"net_{metric}_pct"] = f"100 * (exp(avg({growth})) - 1)"
         error = ratio(f"stddev({growth})", f"sqrt(count({growth}))")
         figures[f"{metric}_error_pp"] = f"100 * exp(avg({growth})) * {error}"
-    return aggregate(look_up(lifts, kinds, case), ["kind"], **figures).select("kind.*", *figures)
+    return aggregate(look_up(lifts, shuffled(kinds), case), ["kind"], **figures).select("kind.*", *figures)
 
 
 def campaign_windows(delivery_core: DataFrame, first: date | None, last: date | None, days: int) -> DataFrame:
