@@ -77,3 +77,14 @@ def test_only_measurable_unedited_campaigns_of_the_same_market_are_controls(spar
         ("nowhere", None, 0, 3, None, None, 1, None, None),
         ("stopped", "US", 0, None, None, None, 0, None, None),
     ]
+
+
+def test_a_placebo_control_has_no_edit_near_either_its_real_or_its_pretended_day(spark, tmp_path):
+    inputs, steady = Inputs(), {-9: (100, 100), -7: (100, 100)}
+    # The placebo's day is eight days before the edit. Each market has one candidate, edited on the day that names it.
+    controls = {-16: 1, -15: 0, -1: 0, 7: 0, 8: 1}
+    for day in controls:
+        run_campaign(inputs, f"edited {day}", str(day), steady, edited=0)
+        run_campaign(inputs, f"candidate {day}", str(day), steady, edited=day)
+    lifts = placebo_lift(spark, inputs.write(tmp_path)).where("campaign_name LIKE 'edited%'")
+    assert dict(values(lifts, "region", "controls")) == {str(day): count for day, count in controls.items()}

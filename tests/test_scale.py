@@ -67,7 +67,7 @@ def broadcast_keys(plans):
     return set(re.findall(r"(\w+)#", " ".join(re.findall(r"BroadcastHashJoin (\[.*?\], \[.*?\])", plans))))
 
 
-@pytest.mark.parametrize("name", ["edit_effect", "matched_control_lift", "lift_by_edit_kind"])
+@pytest.mark.parametrize("name", ["edit_effect", "matched_control_lift", "lift_by_edit_kind", "placebo_lift"])
 def test_campaigns_and_their_edits_are_not_broadcast_however_small_their_files(spark, awkward_dir, plans_of, name):
     with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
         assert "campaign_name" not in broadcast_keys(plans_of(name, awkward_dir))
