@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DecimalType
 
+ROWS_PER_TASK = 400_000
+
 # Slices land on partitions by hash, so it takes several per partition to fill them evenly.
 _SLICES_PER_PARTITION = 4
 _LEAST_SLICE_ROWS = 16
@@ -77,6 +80,12 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def tasks_for(table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
+    """How many tasks it takes to hold a table's rows. If one won't do, each core gets one at least."""
+    tasks = math.ceil(table.count() / rows_per_task)
+    return max(tasks, table.sparkSession.sparkContext.defaultParallelism) if tasks > 1 else 1
+
+
 def unnest(frame: DataFrame, records: str, position: str = "position") -> DataFrame:
     """One row per struct of an array: the struct in ``item`` and its place, counted from 1."""
     items = frame.selectExpr("*", f"posexplode({records}) AS (_index, item)")

@@ -9,7 +9,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from adswing.functions.dates import week_start
-from adswing.relational.frames import derive
+from adswing.relational.frames import ROWS_PER_TASK, derive, tasks_for
 from adswing.relational.ranking import pick
 from adswing.sources.commits import CommitLog, Record, read_committed, subfolders
 
@@ -41,7 +41,7 @@ class KeyedTable:
         self._keys = keys
         self._newest_by = newest_by
         self._max_parts = max_parts
-        self._week = week_start(dated_by) if dated_by else "'all'"
+        self._dated_by = dated_by
         self._log = CommitLog(spark, folder)
 
     def upsert(
@@ -83,7 +83,7 @@ class KeyedTable:
         layered = _with_more_parts(weeks, 1)
         current = prune(self._read_parts(record, {week: weeks[week] for week in weeks if week not in layered}))
         if layered:
-            current = current.unionByName(self._merged(prune(self._read_parts(record, layered))))
+            current = current.unionByName(self._merged(self._read_parts(record, layered), prune))
         return _visible(current)
 
     def note(self) -> Record:
@@ -112,7 +112,12 @@ class KeyedTable:
 
     def _write(self, rows: DataFrame) -> Weeks:
         part = f"part-{uuid.uuid4().hex}"
-        derive(rows, stored_week=self._week).write.partitionBy("stored_week").parquet(f"{self._folder}/{part}")
+        path = f"{self._folder}/{part}"
+        if self._dated_by:
+            derive(rows, stored_week=week_start(self._dated_by)).write.partitionBy("stored_week").parquet(path)
+        else:
+            # A partitioned write holds all of a task's rows to sort them, even by a constant.
+            rows.write.parquet(f"{path}/stored_week=all")
         return self._weeks_in(part)
 
     def _weeks_in(self, part: str) -> Weeks:
@@ -124,8 +129,11 @@ class KeyedTable:
     def _read_parts(self, record: Record, weeks: Weeks) -> DataFrame:
         return read_committed(self._spark, record["schema"], *self._paths(weeks))
 
-    def _merged(self, stored: DataFrame) -> DataFrame:
-        return pick(stored, self._keys, f"({', '.join([*self._newest_by, '_commit', '_live'])})")
+    def _merged(self, stored: DataFrame, prune: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
+        # Picking sorts, and versions compress so well that one file split may hold too many for that.
+        tasks = tasks_for(stored, ROWS_PER_TASK)
+        versions = prune(stored).repartition(tasks, *self._keys) if tasks > 1 else prune(stored)
+        return pick(versions, self._keys, f"({', '.join([*self._newest_by, '_commit', '_live'])})")
 
 
 def _with_more_parts(weeks: Weeks, count: int) -> Weeks:

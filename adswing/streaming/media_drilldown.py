@@ -13,8 +13,10 @@ from adswing.operators.delivery import member_subtotals
 from adswing.operators.feeds import SEGMENT
 from adswing.periods import Periods
 from adswing.plans.attribution import Attribution
-from adswing.relational.frames import look_up, project
+from adswing.relational.broadcasts import shuffled
+from adswing.relational.frames import look_up, project, shuffle_partitions
 from adswing.rules import Rules
+from adswing.session import materialize
 from adswing.sources.keyed import KeyedTable
 from adswing.sources.reports import ReportStore
 from adswing.sources.schemas import CAMPAIGN_FEEDS, REGION_FEEDS
@@ -64,7 +66,9 @@ class MediaDrilldown:
 
     def _refresh(self, bridge: DataFrame, changed: DataFrame) -> None:
         campaigns = self._totals.upsert(changed).select("campaign_name")
-        touched = bridge.join(campaigns, "campaign_name", "left_semi").select(*SEGMENT).distinct()
+        reached = bridge.join(shuffled(campaigns), "campaign_name", "left_semi").select(*SEGMENT)
+        # Adaptive execution would gather these short rows in one task, which would then write all segments' places.
+        touched = materialize(reached.repartition(shuffle_partitions(reached), *SEGMENT).distinct())
         links = measure_bridge(look_up(bridge, touched, SEGMENT, "left_semi"))
         exchanges = members.member_pivot(links.credit(self._totals.read(prune=links.prune)))
         leaders = members.top_members(members.material_members(exchanges, self._rules), self._rules)

@@ -155,3 +155,27 @@ def test_exchanges_leave_the_drilldown_when_overtaken_or_refunded(spark, tmp_pat
     assert places() == [("JP", 1, "a", 100), ("US", 1, "c", 50), ("US", 2, "a", 30)]
     arrive("jp", a=-25)
     assert places() == [("US", 1, "c", 50), ("US", 2, "a", 30)]
+
+
+def test_the_places_of_many_segments_are_withdrawn_by_several_tasks(spark, tmp_path):
+    inputs = Inputs()
+    for number in range(60):
+        inputs.segment(f"R{number}", spend=(1000, 1500), dnu=(500, 500), campaigns=[f"c{number}"])
+    inbox = inputs.write(tmp_path / "in")
+    add_file(inbox, "delivery_core", [(CURR, {"title": f"c{number}"}, "a", 50) for number in range(60)])
+    assert catch_up(MediaDrilldown(spark, str(tmp_path / "out"), PERIODS), inbox).count() == 60
+
+    files = (tmp_path / "out").glob("media_drilldown/*/details/part-*/*/*.parquet")
+    withdrawn = [pq.ParquetFile(file).read(["_live"])["_live"].to_pylist().count(False) for file in files]
+    assert sum(withdrawn) == 60 * Rules().members_kept
+    assert max(withdrawn) < 0.6 * sum(withdrawn)
+
+
+def test_stored_versions_are_merged_by_as_many_tasks_as_their_number_calls_for(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("adswing.sources.keyed.ROWS_PER_TASK", 100)
+    stored = KeyedTable(spark, str(tmp_path), ["id"])
+    for version in (1, 2):
+        stored.upsert(spark.range(1000).selectExpr("id", f"{version} AS version"))
+    assert values(stored.read()) == [(key, 2) for key in range(1000)]
+    tasks = stored.read().selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(values(tasks, "count")) < 100
