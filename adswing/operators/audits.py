@@ -16,6 +16,7 @@ from adswing.operators.compare import within_periods
 from adswing.operators.delivery import conform_facts, titled_facts
 from adswing.operators.feeds import FEED_MEASURES, SEGMENT, campaign_links
 from adswing.periods import Periods
+from adswing.relational.copies import ROWS_PER_TASK, count_copies
 from adswing.relational.frames import aggregate, as_doubles, derive, project
 from adswing.sources.schemas import DATE_COLUMNS, IOS_SPEND
 from adswing.sources.tables import Tables
@@ -25,9 +26,9 @@ SPEND_COLUMNS = ("gross_spend_usd", IOS_SPEND, "spend")
 KEY_COLUMNS = ("region", "app_id", "campaign_name", "campaign.title")
 
 
-def input_quality_report(tables: Tables) -> DataFrame:
-    """One row of defect counts per BI feed or delivery table."""
-    return reduce(DataFrame.unionByName, (_quality(name, table) for name, table in tables.items()))
+def input_quality_report(tables: Tables, rows_per_task: int = ROWS_PER_TASK) -> DataFrame:
+    """One row of defect counts per BI feed or delivery table. A task compares about ``rows_per_task`` rows at most."""
+    return reduce(DataFrame.unionByName, (_quality(name, table, rows_per_task) for name, table in tables.items()))
 
 
 def feed_reconciliation(
@@ -87,14 +88,14 @@ def campaign_match_audit(
     return as_doubles(audited.drop("delivered"))
 
 
-def _quality(name: str, table: DataFrame) -> DataFrame:
+def _quality(name: str, table: DataFrame, rows_per_task: int) -> DataFrame:
     def present(columns: Sequence[str]) -> list[str]:
         return [column for column in columns if column.split(".")[0] in table.columns]
 
     day, spend = present(DATE_COLUMNS)[0], present(SPEND_COLUMNS)[0]
     unlinked = " OR ".join(f"coalesce(string({key}), '') = ''" for key in present(KEY_COLUMNS))
     return aggregate(
-        aggregate(table, table.columns, copies="count(*)"),
+        count_copies(table, rows_per_task),
         [],
         table_name=literal(name),
         row_count=total("copies"),

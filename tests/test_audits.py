@@ -7,6 +7,7 @@ from datetime import date, timedelta
 from adswing import Rules
 from adswing.operators import audits, edits, traffic
 from adswing.queries import audits as queries
+from adswing.relational.copies import count_copies
 from tests.builders import CURR, PREV, Inputs, table, utc, values
 
 
@@ -23,6 +24,24 @@ def test_repeats_tell_a_null_struct_from_a_struct_of_nulls(spark):
     ]
 
 
+def test_repeats_are_the_same_when_rows_are_dealt_to_many_tasks(spark):
+    publisher = [(CURR, None)] * 300 + [(CURR, {"title": None})] * 2 + [(CURR, {"title": f"c{n}"}) for n in range(50)]
+    ios = [(app, "US", CURR, 1, dnu) for app in range(30) for dnu in (float("nan"), float("nan"), 0.0, -0.0, None)]
+    rows = {"delivery_publisher": publisher, "ios_region_daily": ios}
+    report = audits.input_quality_report({name: table(spark, name, rows[name]) for name in rows}, rows_per_task=50)
+    assert values(report, "row_count", "repeated_rows") == [(150, 60), (352, 300)]
+
+
+def test_more_rows_make_more_tasks_and_common_rows_are_counted_where_they_lie(spark, capsys):
+    rows = spark.range(30_000).selectExpr("IF(id < 20000, id, -1) AS value")
+    counted = count_copies(rows, rows_per_task=1000)
+    tasks = counted.selectExpr("spark_partition_id() AS task").groupBy("task").count()
+    assert max(values(tasks, "count")) < 1500
+    assert values(counted.groupBy("copies").count()) == [(1, 20_000), (10_000, 1)]
+    counted.explain()
+    assert "Filter NOT (xxhash64" in capsys.readouterr().out
+
+
 def test_feeds_agree_up_to_exactly_one_percent(spark, tmp_path):
     inputs = Inputs()
     inputs.rows["android_region_daily"] += [(1, region, CURR, 100, 100) for region in ("A", "B", "C", None)]
