@@ -16,7 +16,7 @@ from adswing.operators.delivery import add_up, titled_facts
 from adswing.operators.edits import intent
 from adswing.operators.feeds import active_campaigns
 from adswing.operators.market import MARKET
-from adswing.relational.broadcasts import measured, shuffled
+from adswing.relational.broadcasts import shuffled
 from adswing.relational.frames import aggregate, derive, look_up, project
 from adswing.relational.nearest import nearest_neighbours
 from adswing.rules import Rules
@@ -49,13 +49,14 @@ def matched_control_lift(
     seekers = edited.where(_MEASURABLE).dropna(subset=MARKET)
     markets = active_campaigns(campaign_feed).select("campaign_name", *MARKET).distinct()
     candidates = _left_alone(windows.where(_MEASURABLE), markets, edits, reach, days_early)
-    candidates = look_up(candidates, measured(edits.select(*_MARKET_DAY).distinct()), _MARKET_DAY, "left_semi")
+    candidates = look_up(candidates, shuffled(edits.select(*_MARKET_DAY).distinct()), _MARKET_DAY, "left_semi")
 
     point = [*_MARKET_DAY, "before_spend"]
     chosen = nearest_neighbours(seekers, candidates, _MARKET_DAY, point[-1], "campaign_name", rules.matched_controls)
     sums = {f"control_{column}": f"sum(neighbour.{column})" for column in _SUMS}
     pools = derive(aggregate(chosen, point, controls="count(*)", **sums), measurable="true")
-    return _net_changes(look_up(derive(edited, measurable=_MEASURABLE), pools, [*point, "measurable"], "left"))
+    compared = look_up(derive(edited, measurable=_MEASURABLE), shuffled(pools), [*point, "measurable"], "left")
+    return _net_changes(compared)
 
 
 def lift_by_edit_kind(lifts: DataFrame, edit_history: DataFrame) -> DataFrame:

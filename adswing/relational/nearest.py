@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from adswing.relational.broadcasts import shuffled
 from adswing.relational.frames import aggregate, look_up, project
 from adswing.relational.ranking import ordering, running_sum, top_within
 from adswing.session import materialize
@@ -30,5 +31,5 @@ def nearest_neighbours(
     around = project(points.where("sought"), point, level=f"explode(sequence(level - {k - 1}, level + {k}))")
     offered = project(points, [*within, "level"], neighbour="explode(neighbours)")
     closest = ordering(then=[f"abs(neighbour.{value} - {value})", f"neighbour.{name}"])
-    chosen = top_within(look_up(around, offered, [*within, "level"]), point, closest, k, totals={})
+    chosen = top_within(look_up(around, shuffled(offered), [*within, "level"]), point, closest, k, totals={})
     return chosen.select(*point, "neighbour")

@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from adswing.relational.broadcasts import shuffled
 from adswing.relational.frames import aggregate, derive, look_up, project
 from adswing.session import materialize
 
@@ -87,7 +88,8 @@ def running_sum(frame: DataFrame, within: Sequence[str], order: Sequence[Column]
     earlier = f"sum(_own) OVER (PARTITION BY {', '.join(within)} ORDER BY _block) - _own"
     summary = project(aggregate(ranges, keys, _own=f"sum({term})"), keys, _earlier=earlier)
     in_range = f"sum({term}) OVER (PARTITION BY {', '.join(keys)} ORDER BY _row)"
-    return derive(look_up(ranges, summary, keys), **{name: f"_earlier + {in_range}"}).drop("_block", "_row", "_earlier")
+    summed = derive(look_up(ranges, shuffled(summary), keys), **{name: f"_earlier + {in_range}"})
+    return summed.drop("_block", "_row", "_earlier")
 
 
 def number_blocks(

@@ -73,6 +73,20 @@ def test_campaigns_and_their_edits_are_not_broadcast_however_small_their_files(s
         assert "campaign_name" not in broadcast_keys(plans_of(name, awkward_dir))
 
 
+@pytest.mark.parametrize("name", ["matched_control_lift", "lift_by_edit_kind", "placebo_lift"])
+def test_matching_controls_broadcasts_nothing_while_it_runs(spark, sample_dir, plan_of, monkeypatch, name):
+    steps, frame_class = [], type(spark.range(1))
+    checkpoint = frame_class.checkpoint
+    monkeypatch.setattr(frame_class, "checkpoint", lambda frame: steps.append(frame) or checkpoint(frame))
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        lifts = QUERIES[name](spark, sample_dir)
+        assert lifts.collect()
+    # Adaptive execution chooses broadcasts of its own, which a plan shows only once it has run.
+    plans = [plan_of(step) for step in [*steps, lifts]]
+    assert all("isFinalPlan=true" in plan for plan in plans)
+    assert not re.findall(r"Broadcast\w+Join", "\n".join(plans))
+
+
 def test_the_freshness_gate_reads_no_history_of_current_feeds(spark, sample_dir, plan_of, monkeypatch):
     plans, common_date = [], feeds.common_date
     monkeypatch.setattr(feeds, "common_date", lambda days: plans.append(plan_of(days)) or common_date(days))
