stop_timeline: shuffle members' daily spend once

Symptom: Dating stops shuffled 5.15 times its input, over the disk budget of 4.
Evidence: On 0.13 GB, summing by object and day wrote 308 MB and merged almost no rows; the windows then shuffled the same 7 million rows again by object, 350 MB.
Fix: Partition members' facts by object once, in smaller tasks, for both the sums and the windows. Whole campaigns are still summed during a scan of their own, so a hot one doesn't land in one task.
Effect: at 1 GB of input CPU 1116 -> 1186 s, shuffle 7.69 -> 3.07 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.02 GB, longest task 13 -> 9 s, peak JVM execution memory of a task 772 -> 608 MB; at 6 GB of input CPU 5370 -> 4408 s, shuffle 48.13 -> 20.05 GB, spill 2.36 -> 0.00 GB, read 4.91 -> 5.97 GB, longest task 30 -> 17 s, peak JVM execution memory of a task 1174 -> 705 MB; with hot keys, at 1 GB of input CPU 1136 -> 1293 s, shuffle 7.67 -> 3.05 GB, spill 0.00 -> 0.00 GB, read 0.83 -> 1.02 GB, longest task 13 -> 10 s, peak JVM execution memory of a task 772 -> 541 MB.

@@ -14,15 +14,26 @@ from adswing.functions.metrics import ratio, total
 from adswing.operators.delivery import CAMPAIGN_OBJECT, dated_facts
 from adswing.operators.timeline import logged_stops
 from adswing.periods import Periods
-from adswing.relational.frames import aggregate, derive, look_up, project
+from adswing.relational.frames import aggregate, derive, finer_partitions, look_up, project
 from adswing.rules import Rules
 from adswing.sources.tables import Tables
 
+# A task that both sums and searches its series holds two hash tables and two sorts, so it gets this much fewer of them.
+_SERIES_SPLIT = 6
+
 
 def daily_spend(tables: Tables, periods: Periods) -> DataFrame:
-    """Each campaign's objects with their exact spend per day, from the first day of the periods to the last."""
+    """Each campaign's objects with their exact spend per day, from the first day of the periods to the last.
+
+    The result is partitioned by object, so :func:`find_stops` needs no shuffle of its own. Members have about one fact
+    a day, and are summed after that shuffle. A whole campaign is summed before it, so a hot one sends only its days.
+    """
     facts = dated_facts(tables, between("date_utc", periods.prev_start, periods.curr_end))
-    return aggregate(facts, [*CAMPAIGN_OBJECT, "date_utc"], spend=total("spend"))
+    object_day, tasks = [*CAMPAIGN_OBJECT, "date_utc"], finer_partitions(facts, _SERIES_SPLIT)
+    members = facts.where("detail_type != 'campaign'").repartition(tasks, *CAMPAIGN_OBJECT)
+    member_days = aggregate(members, object_day, spend=total("spend"))
+    campaign_days = aggregate(facts.where("detail_type = 'campaign'"), object_day, spend=total("spend"))
+    return member_days.unionByName(campaign_days.repartition(tasks, *CAMPAIGN_OBJECT))
 
 
 def find_stops(daily: DataFrame, keys: Sequence[str], last_day: date, rules: Rules) -> DataFrame:

@@ -14,6 +14,8 @@ ROWS_PER_TASK = 400_000
 # Slices land on partitions by hash, so it takes several per partition to fill them evenly.
 _SLICES_PER_PARTITION = 4
 _LEAST_SLICE_ROWS = 16
+# Less than this much of the input files isn't worth a task of its own.
+_LEAST_TASK_BYTES = 256 << 10
 
 
 def derive(frame: DataFrame, /, **columns: str) -> DataFrame:
@@ -80,6 +82,17 @@ def shuffle_partitions(frame: DataFrame) -> int:
     return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
+def finer_partitions(frame: DataFrame, factor: int) -> int:
+    """``factor`` times the session's partitions, for a shuffle whose tasks hold their rows several times over.
+
+    Adaptive execution never merges partitions that are asked for by number, so a small input gets fewer, down to one
+    per core. Its size is taken from the files behind it, without reading them.
+    """
+    size = int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+    worthwhile = max(1 + size // _LEAST_TASK_BYTES, frame.sparkSession.sparkContext.defaultParallelism)
+    return min(factor * shuffle_partitions(frame), worthwhile)
+
+
 def tasks_for(table: DataFrame, rows_per_task: int = ROWS_PER_TASK) -> int:
     """How many tasks it takes to hold a table's rows. If one won't do, each core gets one at least."""
     tasks = math.ceil(table.count() / rows_per_task)

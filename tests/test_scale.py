@@ -7,10 +7,11 @@ from types import SimpleNamespace
 
 import pytest
 
-from adswing.operators import delivery, feeds
+from adswing.operators import delivery, feeds, stops
 from adswing.queries.catalog import QUERIES
-from adswing.relational.frames import aggregate, fan_out, look_up, shuffle_partitions
+from adswing.relational.frames import aggregate, fan_out, finer_partitions, look_up, shuffle_partitions
 from adswing.relational.sieve import sift
+from adswing.rules import Rules
 from adswing.session import build_session, shared_folder
 from adswing.sources.schemas import REGION_FEEDS
 from adswing.sources.tables import TableFolder, table_path
@@ -62,6 +63,30 @@ def test_edit_effects_read_only_the_days_around_the_edits(awkward_dir, plans_of)
     assert "GreaterThanOrEqual(date_utc,2026-06-06), LessThanOrEqual(date_utc,2026-07-19)" in scan
 
 
+def steps_after(plan, pattern):
+    """For each node of a plan that matches, the nodes that its rows go through, in order."""
+    found, path = [], {}
+    for indent, node in re.findall(r"^([ :+-]*)(\w.*)", plan, re.MULTILINE):
+        path = {depth: step for depth, step in path.items() if depth < len(indent)}
+        if re.match(pattern, node):
+            found.append("\n".join(reversed(path.values())))
+        path[len(indent)] = node
+    return found
+
+
+def test_dating_stops_shuffles_members_once_and_sums_whole_campaigns_first(spark, awkward_dir, plan_of):
+    daily = stops.daily_spend(TableFolder(spark, awkward_dir), PERIODS)
+    plan = plan_of(stops.find_stops(daily, delivery.CAMPAIGN_OBJECT, PERIODS.curr_end, Rules()))
+    *members, campaigns = steps_after(plan, "FileScan")
+    assert [steps.count("Exchange") for steps in members] == [1, 1, 1]
+    assert campaigns.index("partial_sum") < campaigns.index("Exchange")
+
+
+def test_finer_partitions_follow_the_session_unless_the_input_is_small(spark):
+    assert finer_partitions(spark.range(10), 1000) == spark.sparkContext.defaultParallelism
+    assert finer_partitions(spark.range(10**12), 6) == 6 * shuffle_partitions(spark.range(1))
+
+
 def broadcast_keys(plans):
     """The columns on which some plans join by a broadcast."""
     return set(re.findall(r"(\w+)#", " ".join(re.findall(r"BroadcastHashJoin (\[.*?\], \[.*?\])", plans))))

@@ -10,6 +10,7 @@ from statistics import mean
 
 from adswing import Rules, cli
 from adswing.operators.stops import find_stops
+from adswing.queries.reports import stop_timeline
 from adswing.sources.reports import ReportStore
 from tests.builders import PERIODS, Inputs, frame, values
 
@@ -76,6 +77,32 @@ def test_each_rule_on_and_just_off_its_edge(spark):
     assert stop_days(spark, series) == expected
 
 
+def test_repeated_refunded_and_nameless_facts_are_summed_by_day_before_a_stop_is_dated(spark, tmp_path):
+    inputs, campaign = Inputs(), {"title": "c"}
+    spends = [(DAYS[0], 50), (DAYS[0], -50), (DAYS[1], 20), (DAYS[1], 20), (DAYS[2], None), (None, 99)]
+    for name in ("delivery_core", "delivery_creative", "delivery_publisher"):
+        inputs.rows[name] += [(day, campaign, None, spend) for day, spend in spends]
+        inputs.rows[name] += [(DAYS[5], untitled, None, 99) for untitled in (None, {"title": None})]
+    inputs.rows["delivery_core"].append((DAYS[1], campaign, "", 30))
+
+    found = stop_timeline(spark, inputs.write(tmp_path))
+    assert values(found, "detail_type", "dim_name", "stop_date", "before_daily", "after_daily") == [
+        ("bundle", "(unknown)", DAYS[2], 40, 0),
+        ("campaign", "c", DAYS[2], 70, 0),
+        ("creative", "(unknown)", DAYS[2], 40, 0),
+        ("media", "", DAYS[2], 30, 0),
+        ("media", None, DAYS[2], 40, 0),
+    ]
+
+
+def test_empty_tables_have_no_stops_and_hide_none_of_the_others(spark, tmp_path):
+    inputs = Inputs()
+    assert values(stop_timeline(spark, inputs.write(tmp_path / "none"))) == []
+    inputs.publisher("c", "app", (30, 0))
+    found = stop_timeline(spark, inputs.write(tmp_path / "one"))
+    assert values(found, "dim_name", "stop_date", "source") == [("app", DAYS[14], "unlogged")]
+
+
 def test_the_job_tells_logged_stops_from_others_and_measures_its_dates(spark, tmp_path, capsys):
     inputs = Inputs()
     lasting = {("off", "follows"): 12, ("on", "blocked"): 10, ("on", "late"): 20, ("on", "quiet"): 8, ("on", "x"): 28}
